@@ -1,0 +1,128 @@
+"""Offline-analysis jobs: buckets, profiles, CTR, distributions and the
+traffic cleaner, over ``activities`` (and ``holdout_activities``) in
+``data_dir``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from adsentry.operators import buckets, cleaning, ctr as ctr_ops, distributions as dist, profiles
+from adsentry.operators.comparison import detector_notebook_disagreement as disagreement
+from adsentry.sinks.tables import write_new_table
+from adsentry.sources.tables import read_activities
+from adsentry.storage import run_dir
+
+
+def _complete_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buckets.complete_buckets(read_activities(spark, data_dir))
+
+
+def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buckets.time_buckets(read_activities(spark, data_dir)).select(*buckets.BUCKETED_COLUMNS)
+
+
+def drop_last_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buckets.drop_last_bucket(buckets.time_buckets(read_activities(spark, data_dir))).select(
+        *buckets.BUCKETED_COLUMNS
+    )
+
+
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ctr_ops.dataset_summary(read_activities(spark, data_dir))
+
+
+def ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ctr_ops.ctr(read_activities(spark, data_dir))
+
+
+def ctr_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ctr_ops.ctr_by_window(read_activities(spark, data_dir))
+
+
+def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ctr_ops.event_type_counts(_complete_buckets(spark, data_dir))
+
+
+def ip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.ip_profiles(_complete_buckets(spark, data_dir))
+
+
+def top_ip_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.top_ip_buckets(profiles.ip_profiles(_complete_buckets(spark, data_dir)))
+
+
+def click_delays_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.click_delays_by_time(_complete_buckets(spark, data_dir)).select(
+        "seq", "uid", "time_bucket", "delay_seconds"
+    )
+
+
+def user_reaction_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.user_reaction_profiles(_complete_buckets(spark, data_dir))
+
+
+def fast_user_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.fast_user_set(_complete_buckets(spark, data_dir))
+
+
+def user_activity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.user_activity_profiles(_complete_buckets(spark, data_dir))
+
+
+def remove_busy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.remove_busy_ips(_complete_buckets(spark, data_dir))
+
+
+def remove_fast_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.remove_fast_users(_complete_buckets(spark, data_dir))
+
+
+def remove_multi_ip_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.remove_multi_ip_users(_complete_buckets(spark, data_dir))
+
+
+def traffic_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned capture, written as a table and read back."""
+    cleaned = cleaning.traffic_cleaning(read_activities(spark, data_dir))
+    folder = write_new_table(cleaned, run_dir(spark, "traffic_cleaning", data_dir))
+    return spark.read.parquet(folder).select(*buckets.BUCKETED_COLUMNS)
+
+
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    captures = {
+        "development": read_activities(spark, data_dir, "activities"),
+        "holdout": read_activities(spark, data_dir, "holdout_activities"),
+    }
+    return cleaning.cleaning_report(captures)
+
+
+def ctr_by_window_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ctr_ops.ctr_by_window(cleaning.traffic_cleaning(read_activities(spark, data_dir)))
+
+
+def ip_event_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.ip_event_distribution(profiles.ip_profiles(_complete_buckets(spark, data_dir)))
+
+
+def reaction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.reaction_distribution(profiles.user_reaction_means(_complete_buckets(spark, data_dir)))
+
+
+def reaction_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.reaction_histogram(profiles.user_reaction_means(_complete_buckets(spark, data_dir)))
+
+
+def ip_click_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.ip_click_distribution(profiles.user_activity_profiles(_complete_buckets(spark, data_dir)))
+
+
+def approx_ip_event_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.approx_ip_event_quantiles(profiles.ip_profiles(_complete_buckets(spark, data_dir)))
+
+
+def approx_reaction_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.approx_reaction_quantiles(profiles.user_reaction_means(_complete_buckets(spark, data_dir)))
+
+
+def detector_notebook_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disagreement(read_activities(spark, data_dir))
