@@ -295,82 +295,99 @@ def enrich_activity_stats(
     ).select(*activities.columns, "window_start", "ip_event_count", "reaction_time", "num_clicks")
 
 
-# Reference SQL (DuckDB, over a view named ``activities``) for the tests.
-_WINDOWED_ACTIVITIES_SQL = """
-    SELECT *, to_timestamp(floor(epoch_us(record_time) / 600000000) * 600) AS window_start
-    FROM activities
-"""
-
-IP_EVENT_COUNTS_SQL = f"""
-WITH a AS ({_WINDOWED_ACTIVITIES_SQL})
-SELECT window_start, window_start + INTERVAL 600 SECOND AS window_end, ip, count(*) AS ip_event_count
-FROM a WHERE ip IS NOT NULL GROUP BY window_start, ip
-"""
-
-USER_CLICK_COUNTS_SQL = f"""
-WITH a AS ({_WINDOWED_ACTIVITIES_SQL})
-SELECT window_start, window_start + INTERVAL 600 SECOND AS window_end, uid,
-       count(*) FILTER (WHERE event_type = 'click') AS num_clicks
-FROM a WHERE uid IS NOT NULL GROUP BY window_start, uid
-"""
-
-# Matching written as a self-join with NOT EXISTS, independent of the
-# first-display aggregate used above.
-CLICK_DELAYS_BY_ARRIVAL_SQL = f"""
-WITH a AS ({_WINDOWED_ACTIVITIES_SQL}),
-c AS (SELECT * FROM a WHERE event_type = 'click' AND uid IS NOT NULL AND ip IS NOT NULL AND impression_id IS NOT NULL),
-d AS (SELECT * FROM a WHERE event_type = 'display' AND uid IS NOT NULL AND ip IS NOT NULL AND impression_id IS NOT NULL)
-SELECT c.window_start, c.uid, c.seq AS click_seq, d.seq AS display_seq,
-       abs(epoch_us(c.event_time) - epoch_us(d.event_time)) / 1e6 AS delay_seconds
-FROM c JOIN (SELECT DISTINCT window_start, uid, ip, impression_id, seq, event_time FROM d) d
-  ON c.window_start = d.window_start AND c.uid = d.uid AND c.ip = d.ip
- AND c.impression_id = d.impression_id AND d.seq < c.seq
-WHERE NOT EXISTS (
-  SELECT 1 FROM d d2 WHERE d2.window_start = c.window_start AND d2.uid = c.uid AND d2.ip = c.ip
-   AND d2.impression_id = c.impression_id AND d2.seq < d.seq)
-"""
-
-USER_REACTION_TIMES_SQL = f"""
-WITH m AS ({CLICK_DELAYS_BY_ARRIVAL_SQL}),
-a AS ({_WINDOWED_ACTIVITIES_SQL}),
-u AS (SELECT DISTINCT window_start, uid FROM a WHERE uid IS NOT NULL),
-s AS (SELECT window_start, uid, avg(delay_seconds) AS mean_delay, count(*) AS n FROM m GROUP BY ALL)
-SELECT u.window_start, u.window_start + INTERVAL 600 SECOND AS window_end, u.uid,
-       coalesce(s.mean_delay, 10000.0) AS reaction_time, coalesce(s.n, 0) AS num_matched
-FROM u LEFT JOIN s USING (window_start, uid)
-"""
-
-IP_ALERTS_SQL = f"""
-SELECT window_start, window_end, ip, ip_event_count, 'MANY_EVENTS_FOR_IP' AS pattern
-FROM ({IP_EVENT_COUNTS_SQL}) WHERE ip_event_count >= 10
-"""
-
-REACTION_ALERTS_SQL = f"""
-SELECT window_start, window_end, uid, reaction_time, 'LOW_REACTION_TIME' AS pattern
-FROM ({USER_REACTION_TIMES_SQL}) WHERE reaction_time < 3
-"""
-
-CLICK_ALERTS_SQL = f"""
-SELECT window_start, window_end, uid, num_clicks, 'MANY_CLICKS' AS pattern
-FROM ({USER_CLICK_COUNTS_SQL}) WHERE num_clicks > 15
-"""
-
-FRAUD_ALERTS_SQL = f"""
-SELECT window_start, window_end, pattern, NULL::VARCHAR AS uid, ip, NULL::DOUBLE AS reaction_time,
-       NULL::BIGINT AS num_clicks, ip_event_count FROM ({IP_ALERTS_SQL})
-UNION ALL
-SELECT window_start, window_end, pattern, uid, NULL, reaction_time, NULL, NULL FROM ({REACTION_ALERTS_SQL})
-UNION ALL
-SELECT window_start, window_end, pattern, uid, NULL, NULL, num_clicks, NULL FROM ({CLICK_ALERTS_SQL})
-"""
-
-ACTIVITY_STATS_SQL = f"""
-WITH a AS ({_WINDOWED_ACTIVITIES_SQL}),
-ipc AS (SELECT window_start, ip, count(*) AS ip_event_count FROM a WHERE ip IS NOT NULL GROUP BY ALL),
-rt AS ({USER_REACTION_TIMES_SQL}),
-cc AS ({USER_CLICK_COUNTS_SQL})
-SELECT a.seq, a.event_type, a.uid, a.event_time, a.ip, a.impression_id, a.window_start,
-       ipc.ip_event_count, rt.reaction_time, cc.num_clicks
-FROM a JOIN ipc USING (window_start, ip) JOIN rt USING (window_start, uid) JOIN cc USING (window_start, uid)
-WHERE a.uid IS NOT NULL AND a.ip IS NOT NULL
-"""
+# Reference SQL (DuckDB) for the tests. ``detector_sql`` states each result
+# over a relation ``src`` with columns seq, event_type, uid, event_time, ip,
+# impression_id and the window time column ``time_col``; matching is written
+# as a self-join with NOT EXISTS, independently of the aggregates above.
+def detector_sql(src: str = "activities", time_col: str = "record_time", keep: str = "seq") -> dict[str, str]:
+    windowed = f"""
+        SELECT *, to_timestamp(floor(epoch_us({time_col}) / 600000000) * 600) AS window_start FROM {src}
+    """
+    ip_counts = f"""
+        WITH a AS ({windowed})
+        SELECT window_start, window_start + INTERVAL 600 SECOND AS window_end, ip, count(*) AS ip_event_count
+        FROM a WHERE ip IS NOT NULL GROUP BY window_start, ip
+    """
+    click_counts = f"""
+        WITH a AS ({windowed})
+        SELECT window_start, window_start + INTERVAL 600 SECOND AS window_end, uid,
+               count(*) FILTER (WHERE event_type = 'click') AS num_clicks
+        FROM a WHERE uid IS NOT NULL GROUP BY window_start, uid
+    """
+    delays = f"""
+        WITH a AS ({windowed}),
+        c AS (SELECT * FROM a WHERE event_type = 'click' AND uid IS NOT NULL AND ip IS NOT NULL
+                                AND impression_id IS NOT NULL),
+        d AS (SELECT * FROM a WHERE event_type = 'display' AND uid IS NOT NULL AND ip IS NOT NULL
+                                AND impression_id IS NOT NULL)
+        SELECT c.window_start, c.uid, c.seq AS click_seq, d.seq AS display_seq,
+               abs(epoch_us(c.event_time) - epoch_us(d.event_time)) / 1e6 AS delay_seconds
+        FROM c JOIN (SELECT DISTINCT window_start, uid, ip, impression_id, seq, event_time FROM d) d
+          ON c.window_start = d.window_start AND c.uid = d.uid AND c.ip = d.ip
+         AND c.impression_id = d.impression_id AND d.seq < c.seq
+        WHERE NOT EXISTS (
+          SELECT 1 FROM d d2 WHERE d2.window_start = c.window_start AND d2.uid = c.uid AND d2.ip = c.ip
+           AND d2.impression_id = c.impression_id AND d2.seq < d.seq)
+    """
+    reaction = f"""
+        WITH m AS ({delays}),
+        a AS ({windowed}),
+        u AS (SELECT DISTINCT window_start, uid FROM a WHERE uid IS NOT NULL),
+        s AS (SELECT window_start, uid, avg(delay_seconds) AS mean_delay, count(*) AS n FROM m GROUP BY ALL)
+        SELECT u.window_start, u.window_start + INTERVAL 600 SECOND AS window_end, u.uid,
+               coalesce(s.mean_delay, 10000.0) AS reaction_time, coalesce(s.n, 0) AS num_matched
+        FROM u LEFT JOIN s USING (window_start, uid)
+    """
+    ip_alerts = f"""
+        SELECT window_start, window_end, ip, ip_event_count, 'MANY_EVENTS_FOR_IP' AS pattern
+        FROM ({ip_counts}) WHERE ip_event_count >= 10
+    """
+    reaction_alerts = f"""
+        SELECT window_start, window_end, uid, reaction_time, 'LOW_REACTION_TIME' AS pattern
+        FROM ({reaction}) WHERE reaction_time < 3
+    """
+    click_alerts = f"""
+        SELECT window_start, window_end, uid, num_clicks, 'MANY_CLICKS' AS pattern
+        FROM ({click_counts}) WHERE num_clicks > 15
+    """
+    alerts = f"""
+        SELECT window_start, window_end, pattern, NULL::VARCHAR AS uid, ip, NULL::DOUBLE AS reaction_time,
+               NULL::BIGINT AS num_clicks, ip_event_count FROM ({ip_alerts})
+        UNION ALL
+        SELECT window_start, window_end, pattern, uid, NULL, reaction_time, NULL, NULL FROM ({reaction_alerts})
+        UNION ALL
+        SELECT window_start, window_end, pattern, uid, NULL, NULL, num_clicks, NULL FROM ({click_alerts})
+    """
+    stats = f"""
+        WITH a AS ({windowed}),
+        ipc AS (SELECT window_start, ip, count(*) AS ip_event_count FROM a WHERE ip IS NOT NULL GROUP BY ALL),
+        rt AS ({reaction}),
+        cc AS ({click_counts})
+        SELECT a.{keep}, a.event_type, a.uid, a.event_time, a.ip, a.impression_id, a.window_start,
+               ipc.ip_event_count, rt.reaction_time, cc.num_clicks
+        FROM a JOIN ipc USING (window_start, ip) JOIN rt USING (window_start, uid) JOIN cc USING (window_start, uid)
+        WHERE a.uid IS NOT NULL AND a.ip IS NOT NULL
+    """
+    return {
+        "ip_event_counts": ip_counts,
+        "user_click_counts": click_counts,
+        "click_delays_by_arrival": delays,
+        "user_reaction_times": reaction,
+        "ip_alerts": ip_alerts,
+        "reaction_alerts": reaction_alerts,
+        "click_alerts": click_alerts,
+        "fraud_alerts": alerts,
+        "activity_stats": stats,
+    }
+
+
+_CAPTURE_SQL = detector_sql()
+IP_EVENT_COUNTS_SQL = _CAPTURE_SQL["ip_event_counts"]
+USER_CLICK_COUNTS_SQL = _CAPTURE_SQL["user_click_counts"]
+CLICK_DELAYS_BY_ARRIVAL_SQL = _CAPTURE_SQL["click_delays_by_arrival"]
+USER_REACTION_TIMES_SQL = _CAPTURE_SQL["user_reaction_times"]
+IP_ALERTS_SQL = _CAPTURE_SQL["ip_alerts"]
+REACTION_ALERTS_SQL = _CAPTURE_SQL["reaction_alerts"]
+CLICK_ALERTS_SQL = _CAPTURE_SQL["click_alerts"]
+FRAUD_ALERTS_SQL = _CAPTURE_SQL["fraud_alerts"]
+ACTIVITY_STATS_SQL = _CAPTURE_SQL["activity_stats"]

@@ -174,14 +174,14 @@ WITH m AS (
   FROM (SELECT *, row_number() OVER () AS rid FROM b WHERE event_type = 'click') c
   JOIN b d ON d.event_type = 'display' AND d.uid = c.uid AND d.time_bucket = c.time_bucket
           AND d.ip = c.ip AND d.impression_id = c.impression_id AND d.event_time < c.event_time
-  GROUP BY ALL
+  GROUP BY c.rid, c.seq, c.uid, c.time_bucket, c.event_time, c.ip, c.impression_id
 ),
-e AS (SELECT uid, time_bucket, count(*) AS num_events FROM b WHERE uid IS NOT NULL GROUP BY ALL),
+e AS (SELECT uid, time_bucket, count(*) AS num_events FROM b WHERE uid IS NOT NULL GROUP BY uid, time_bucket),
 s AS (
   SELECT uid, time_bucket, count(*) AS num_matched,
          list(delay_seconds ORDER BY event_time, ip, impression_id, seq) AS reaction_times,
          min(delay_seconds) AS min_reaction_time, avg(delay_seconds) AS avg_reaction_time
-  FROM m GROUP BY ALL
+  FROM m GROUP BY uid, time_bucket
 )
 SELECT e.uid, e.time_bucket, e.num_events, coalesce(s.num_matched, 0) AS num_matched,
        coalesce(s.reaction_times, []::DOUBLE[]) AS reaction_times, s.min_reaction_time, s.avg_reaction_time

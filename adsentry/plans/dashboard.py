@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adsentry.operators import dashboard as panels
+from adsentry.operators.dedupe import DEDUPE_STAT_DOCUMENTS_SQL as DEDUPE_DOCUMENTS_SQL
 from adsentry.operators.dedupe import dedupe_stat_documents as collapse_documents
 from adsentry.sources.tables import read_stat_documents
 
@@ -54,3 +55,16 @@ def dashboard_top_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_stat_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_documents(read_stat_documents(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over a view named ``stat_documents``) for the tests.
+DASHBOARD_METRIC_FILTER_SQL = panels.METRIC_FILTER_SQL
+DASHBOARD_TIME_FILTER_SQL = panels.TIME_FILTER_SQL
+DASHBOARD_EXCLUDE_UNMATCHED_SQL = panels.EXCLUDE_UNMATCHED_SQL
+DASHBOARD_CTR_TIMESERIES_SQL = panels.CTR_TIMESERIES_SQL
+DASHBOARD_CTR_HEADLINE_SQL = panels.CTR_HEADLINE_SQL
+DASHBOARD_TOP_USERS_BY_CLICKS_SQL = panels.TOP_USERS_BY_CLICKS_SQL
+DASHBOARD_FASTEST_USERS_SQL = panels.FASTEST_USERS_SQL
+DASHBOARD_EVENT_TYPE_SHARES_SQL = panels.EVENT_TYPE_SHARES_SQL
+DASHBOARD_TOP_IPS_SQL = panels.TOP_IPS_SQL
+DEDUPE_STAT_DOCUMENTS_SQL = DEDUPE_DOCUMENTS_SQL

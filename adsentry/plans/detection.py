@@ -16,6 +16,8 @@ from adsentry.operators import detector as det
 from adsentry.operators.distributions import approx_distinct_users_per_ip as distinct_users_estimate
 from adsentry.operators.documents import STAT_DOCUMENT_WIRE_COLUMNS, stat_documents
 from adsentry.operators.lateness import (
+    ARRIVAL_LAG_PROFILE_SQL as LAG_PROFILE_SQL,
+    LATE_EVENT_AUDIT_SQL as LATE_AUDIT_SQL,
     arrival_lag_profile as lag_profile,
     late_event_audit as audit,
     replay_detection_backfill as backfill,
@@ -133,3 +135,66 @@ def replay_detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_users_estimate(read_activities(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the tests.
+IP_EVENT_COUNTS_SQL = det.IP_EVENT_COUNTS_SQL
+USER_CLICK_COUNTS_SQL = det.USER_CLICK_COUNTS_SQL
+USER_REACTION_TIMES_SQL = det.USER_REACTION_TIMES_SQL
+CLICK_DELAYS_BY_ARRIVAL_SQL = det.CLICK_DELAYS_BY_ARRIVAL_SQL
+IP_ALERTS_SQL = det.IP_ALERTS_SQL
+REACTION_ALERTS_SQL = det.REACTION_ALERTS_SQL
+CLICK_ALERTS_SQL = det.CLICK_ALERTS_SQL
+FRAUD_DETECTION_BATCH_SQL = det.FRAUD_ALERTS_SQL
+ACTIVITY_STATS_ENRICHMENT_SQL = det.ACTIVITY_STATS_SQL
+
+
+def _over_alerts(sql: str) -> str:
+    return f"WITH alerts AS ({det.FRAUD_ALERTS_SQL}) SELECT * FROM ({sql})"
+
+
+ALERT_MESSAGES_SQL = _over_alerts(
+    f"""
+    SELECT window_start, pattern, uid, ip,
+      CASE pattern
+        WHEN 'LOW_REACTION_TIME' THEN '{alert_ops.MESSAGE_PREFIX} uid : ' || uid || ' average time reaction :'
+             || CAST(reaction_time AS VARCHAR) || 'secs with a LOW_REACTION_TIME pattern'
+        WHEN 'MANY_CLICKS' THEN '{alert_ops.MESSAGE_PREFIX} uid : ' || uid || ' num clicks : '
+             || CAST(num_clicks AS VARCHAR) || ' with a MANY_CLICKS pattern'
+        WHEN 'MANY_EVENTS_FOR_IP' THEN '{alert_ops.MESSAGE_PREFIX} ip : ' || ip || ' with a MANY_EVENTS_FOR_IP pattern'
+      END AS message
+    FROM alerts
+    """
+)
+ALERT_COUNTS_BY_WINDOW_SQL = _over_alerts(alert_ops.ALERT_COUNTS_BY_WINDOW_SQL)
+USER_ALERT_SUMMARY_SQL = _over_alerts(alert_ops.USER_ALERT_SUMMARY_SQL)
+IP_ALERT_SUMMARY_SQL = _over_alerts(alert_ops.IP_ALERT_SUMMARY_SQL)
+REMOVE_ALERTED_TRAFFIC_SQL = _over_alerts(
+    """
+    SELECT seq, event_type, uid, event_time, ip, impression_id, record_time
+    FROM (SELECT *, to_timestamp(floor(epoch_us(record_time) / 600000000) * 600) AS ws FROM activities) a
+    WHERE NOT EXISTS (SELECT 1 FROM alerts x WHERE x.pattern = 'MANY_EVENTS_FOR_IP'
+                      AND x.window_start = a.ws AND x.ip = a.ip)
+      AND NOT EXISTS (SELECT 1 FROM alerts x WHERE x.pattern IN ('LOW_REACTION_TIME', 'MANY_CLICKS')
+                      AND x.window_start = a.ws AND x.uid = a.uid)
+    """
+)
+STAT_DOCUMENTS_UPSERT_SQL = f"""
+SELECT DISTINCT ON (seq) seq AS doc_id, event_time AS "timestamp", event_type AS "eventType", uid, ip,
+       impression_id AS "impressionId", CAST(ip_event_count AS INTEGER) AS "numIpByUid",
+       reaction_time AS "reactionTime", CAST(num_clicks AS INTEGER) AS "numClicks",
+       CAST(timezone('UTC', event_time) AS DATE) AS event_date
+FROM ({det.ACTIVITY_STATS_SQL})
+"""
+LATE_EVENT_AUDIT_SQL = LATE_AUDIT_SQL
+ARRIVAL_LAG_PROFILE_SQL = LAG_PROFILE_SQL
+REPLAY_DETECTION_BACKFILL_SQL = f"""
+WITH s AS (SELECT seq, max(event_time) AS mx FROM activities GROUP BY seq),
+w AS (SELECT seq, max(mx) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM s),
+on_time AS (
+  SELECT a.* FROM activities a JOIN w USING (seq)
+  WHERE NOT coalesce(epoch_us(a.event_time) // 600000000 * 600000000 + 600000000
+                     <= epoch_us(w.seen) - 1000000, false)
+)
+SELECT * FROM ({det.detector_sql("on_time", "event_time")["fraud_alerts"]})
+"""

@@ -10,7 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from adsentry.operators.dedupe import DEDUPE_RAW_MESSAGES_SQL as FIRST_ARRIVALS_SQL
 from adsentry.operators.dedupe import dedupe_raw_messages as first_arrivals
+from adsentry.operators.detector import detector_sql
+from adsentry.operators.wordcount import SPLIT_WORDS_SQL as LINE_WORDS_SQL
+from adsentry.operators.wordcount import WORD_COUNT_SQL as WORDS_BY_SPACE_SQL
+from adsentry.operators.wordcount import WORD_COUNT_SQL_FUNCTION_SQL as WORDS_BY_FUNCTION_SQL
 from adsentry.operators.wordcount import split_words as split_line_words, sql_word_count, word_count
 from adsentry.sources.activity_log import load_activity_log
 from adsentry.sources.tables import read_raw_messages, read_text_lines, stream_table
@@ -25,6 +30,7 @@ from adsentry.streaming.raw import (
 )
 from adsentry.streaming.text import current_counts, run_sql_word_count_stream, run_word_count_stream
 
+
 def decode_activity_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(read_raw_messages(spark, data_dir))
 
@@ -118,3 +124,80 @@ def word_count_sql_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     read_text_lines(spark, data_dir).createOrReplaceTempView("text_lines")
     return sql_word_count(spark, "text_lines")
 
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the tests.
+_WIRE_KEY_LIST = "['eventType', 'uid', 'timestamp', 'ip', 'impressionId']"
+_PARSED_MESSAGES_SQL = f"""
+SELECT *,
+  CASE
+    WHEN value IS NULL OR NOT json_valid(value) THEN 'malformed'
+    WHEN json_type(value) <> 'OBJECT' THEN 'malformed'
+    WHEN len(list_filter(json_keys(value), lambda k: NOT list_contains({_WIRE_KEY_LIST}, k))) > 0 THEN 'unknown_key'
+    WHEN coalesce(json_type(value, '$.eventType'), 'NULL') = 'NULL' THEN 'missing_event_type'
+    WHEN NOT (json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+              OR (json_type(value, '$.timestamp') = 'VARCHAR'
+                  AND regexp_full_match(json_extract_string(value, '$.timestamp'), '[0-9]+'))) THEN 'bad_timestamp'
+  END AS reason
+FROM raw_messages
+"""
+_DECODED_SQL = f"""
+SELECT topic, partition, "offset", record_time,
+       json_extract_string(value, '$.eventType') AS event_type, json_extract_string(value, '$.uid') AS uid,
+       to_timestamp(CAST(json_extract_string(value, '$.timestamp') AS BIGINT)) AS event_time,
+       json_extract_string(value, '$.ip') AS ip, json_extract_string(value, '$.impressionId') AS impression_id
+FROM ({_PARSED_MESSAGES_SQL}) WHERE reason IS NULL
+"""
+DECODE_ACTIVITY_MESSAGES_SQL = _DECODED_SQL
+REJECTED_ACTIVITY_MESSAGES_SQL = f"""
+SELECT topic, partition, "offset", record_time, value, reason FROM ({_PARSED_MESSAGES_SQL}) WHERE reason IS NOT NULL
+"""
+ACTIVITY_LOG_LOAD_SQL = f"""
+SELECT topic, partition, "offset",
+       json_extract_string(value, '$.eventType') AS event_type, json_extract_string(value, '$.uid') AS uid,
+       to_timestamp(CAST(json_extract_string(value, '$.timestamp') AS BIGINT)) AS event_time,
+       json_extract_string(value, '$.ip') AS ip, json_extract_string(value, '$.impressionId') AS impression_id
+FROM raw_messages
+WHERE value IS NOT NULL AND json_valid(value)
+  AND CASE WHEN json_type(value) = 'OBJECT' THEN
+        list_has_all(json_keys(value), {_WIRE_KEY_LIST})
+        AND (json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+             OR (json_type(value, '$.timestamp') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(value, '$.timestamp'), '[0-9]+')))
+      ELSE false END
+"""
+DEDUPE_RAW_MESSAGES_SQL = FIRST_ARRIVALS_SQL
+
+# The streams' arrival order replaces seq: broker time, clicks after other
+# events, then topic, partition and offset.
+_ARRIVALS_SQL = f"""
+SELECT row_number() OVER (ORDER BY record_time, event_type = 'click', topic, partition, "offset") AS seq, *
+FROM ({_DECODED_SQL})
+"""
+_STREAM_SQL = detector_sql("arrivals", "record_time", keep='topic, a.partition, a."offset"')
+FRAUD_DETECTION_STREAM_SQL = f"WITH arrivals AS ({_ARRIVALS_SQL}) SELECT * FROM ({_STREAM_SQL['fraud_alerts']})"
+ACTIVITY_STATS_STREAM_SQL = f"WITH arrivals AS ({_ARRIVALS_SQL}) SELECT * FROM ({_STREAM_SQL['activity_stats']})"
+IP_ALERTS_STREAM_SQL = f"WITH arrivals AS ({_ARRIVALS_SQL}) SELECT * FROM ({_STREAM_SQL['ip_alerts']})"
+CLICK_ALERTS_STREAM_SQL = f"WITH arrivals AS ({_ARRIVALS_SQL}) SELECT * FROM ({_STREAM_SQL['click_alerts']})"
+USER_CLICK_COUNTS_STREAM_SQL = f"WITH arrivals AS ({_ARRIVALS_SQL}) SELECT * FROM ({_STREAM_SQL['user_click_counts']})"
+RAW_EVENT_INDEXING_SQL = """
+WITH r AS (
+  SELECT topic, partition, "offset", substring(value, 2, greatest(length(value) - 2, 0)) AS inner_text
+  FROM raw_messages WHERE value IS NOT NULL
+),
+s AS (SELECT *, regexp_replace(inner_text, ',+$', '') AS stripped FROM r),
+f AS (
+  SELECT topic, partition, "offset",
+         CASE WHEN inner_text = '' THEN [''] WHEN stripped = '' THEN []::VARCHAR[]
+              ELSE string_split(stripped, ',') END AS data
+  FROM s
+)
+SELECT topic, partition, "offset", data, [data[3]] AS "timestamp" FROM f WHERE len(data) >= 3
+"""
+ACTIVITY_LOG_ARCHIVE_SQL = """
+SELECT topic, partition, "offset", value FROM raw_messages WHERE value IS NOT NULL
+"""
+WORD_COUNT_BATCH_SQL = WORDS_BY_SPACE_SQL
+WORD_COUNT_STREAM_SQL = WORDS_BY_SPACE_SQL
+SPLIT_WORDS_SQL = LINE_WORDS_SQL
+WORD_COUNT_SQL_SQL = WORDS_BY_FUNCTION_SQL

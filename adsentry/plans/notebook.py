@@ -126,3 +126,73 @@ def approx_reaction_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_notebook_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return disagreement(read_activities(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the tests.
+def _over_complete_buckets(sql: str, src: str = "activities") -> str:
+    return f"WITH b AS ({buckets.COMPLETE_BUCKETS_SQL.replace('activities', src)}) SELECT * FROM ({sql})"
+
+
+def _box_stats_over(values_sql: str, value_col: str) -> str:
+    return (
+        f"WITH v AS (SELECT time_bucket AS g, {value_col} AS x FROM ({values_sql})) "
+        f"SELECT g AS time_bucket, n, q1, median, q3, whisker_low, whisker_high, num_outliers "
+        f"FROM ({dist.BOX_STATS_SQL})"
+    )
+
+
+TIME_BUCKETS_SQL = buckets.TIME_BUCKETS_SQL
+DROP_LAST_BUCKET_SQL = buckets.COMPLETE_BUCKETS_SQL
+DATASET_SUMMARY_SQL = ctr_ops.DATASET_SUMMARY_SQL
+CTR_SQL = ctr_ops.CTR_SQL
+CTR_BY_WINDOW_SQL = ctr_ops.CTR_BY_WINDOW_SQL.format(src="activities")
+EVENT_TYPE_COUNTS_SQL = _over_complete_buckets(ctr_ops.EVENT_TYPE_COUNTS_SQL)
+IP_PROFILES_SQL = _over_complete_buckets(profiles.IP_PROFILES_SQL)
+TOP_IP_BUCKETS_SQL = _over_complete_buckets(profiles.TOP_IP_BUCKETS_SQL)
+CLICK_DELAYS_BY_TIME_SQL = _over_complete_buckets(profiles.CLICK_DELAYS_BY_TIME_SQL)
+USER_REACTION_PROFILES_SQL = _over_complete_buckets(profiles.USER_REACTION_PROFILES_SQL)
+FAST_USER_SET_SQL = _over_complete_buckets(profiles.FAST_USER_SET_SQL)
+USER_ACTIVITY_PROFILES_SQL = _over_complete_buckets(profiles.USER_ACTIVITY_PROFILES_SQL)
+REMOVE_BUSY_IPS_SQL = _over_complete_buckets(cleaning.REMOVE_BUSY_IPS_SQL)
+REMOVE_FAST_USERS_SQL = _over_complete_buckets(cleaning.REMOVE_FAST_USERS_SQL)
+REMOVE_MULTI_IP_USERS_SQL = _over_complete_buckets(cleaning.REMOVE_MULTI_IP_USERS_SQL)
+TRAFFIC_CLEANING_SQL = _over_complete_buckets(cleaning.TRAFFIC_CLEANING_SQL)
+CTR_BY_WINDOW_AFTER_CLEANING_SQL = (
+    f"WITH cleaned AS ({TRAFFIC_CLEANING_SQL}) SELECT * FROM ({ctr_ops.CTR_BY_WINDOW_SQL.format(src='cleaned')})"
+)
+IP_EVENT_DISTRIBUTION_SQL = _box_stats_over(IP_PROFILES_SQL, "num_events")
+REACTION_DISTRIBUTION_SQL = _box_stats_over(USER_REACTION_PROFILES_SQL, "avg_reaction_time")
+REACTION_HISTOGRAM_SQL = (
+    f"WITH v AS (SELECT avg_reaction_time AS x FROM ({USER_REACTION_PROFILES_SQL})) "
+    f"SELECT * FROM ({dist.REACTION_HISTOGRAM_SQL})"
+)
+IP_CLICK_DISTRIBUTION_SQL = (
+    f"WITH p AS ({USER_ACTIVITY_PROFILES_SQL}) SELECT * FROM ({dist.IP_CLICK_DISTRIBUTION_SQL})"
+)
+
+
+def _stage_counts_sql(src: str, capture: str) -> str:
+    stage_sql = {
+        1: "SELECT * FROM b",
+        2: "SELECT * FROM s2",
+        3: "SELECT * FROM s3",
+        4: "SELECT * FROM s4",
+    }
+    cleaned = cleaning.TRAFFIC_CLEANING_SQL.split("SELECT seq, event_type")[0]
+    parts = []
+    for number, name in cleaning.STAGES:
+        parts.append(
+            f"SELECT '{capture}' AS capture, {number} AS stage_no, '{name}' AS stage, count(*) AS num_rows, "
+            f"count(*) FILTER (WHERE event_type = 'click') AS clicks, "
+            f"count(*) FILTER (WHERE event_type = 'display') AS displays FROM ({stage_sql[number]})"
+        )
+    body = " UNION ALL ".join(parts)
+    return _over_complete_buckets(f"{cleaned} {body}", src)
+
+
+CLEANING_REPORT_SQL = (
+    f"SELECT capture, stage_no, stage, num_rows, clicks, displays, "
+    f"round_even(100.0 * clicks / nullif(displays, 0), 4) AS ctr FROM ("
+    f"SELECT * FROM ({_stage_counts_sql('activities', 'development')}) UNION ALL "
+    f"SELECT * FROM ({_stage_counts_sql('holdout_activities', 'holdout')}))"
+)
