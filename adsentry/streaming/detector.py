@@ -74,9 +74,10 @@ def _messages(raw_stream: DataFrame) -> DataFrame:
     )
 
 
-def _with_end_of_input(spark: SparkSession, stream: DataFrame, control_dir: str | None) -> DataFrame:
-    if control_dir is None:
-        return stream
+def _with_end_of_input(spark: SparkSession, stream: DataFrame, control_dir: str) -> DataFrame:
+    """The stream plus its control folder. Continuous runs read the control
+    folder too (it stays empty), so a stopped continuous query can be resumed
+    and finished as a bounded replay from the same checkpoint."""
     return stream.unionByName(control_stream(spark, control_dir, stream.schema))
 
 
@@ -168,9 +169,7 @@ def run_detector_stream(
     A restart with the same ``root`` resumes from the checkpoint.
     """
     paths = DetectorStreamPaths(root)
-    messages = _messages(raw_stream)
-    if bounded:
-        messages = _with_end_of_input(spark, messages, paths.control)
+    messages = _with_end_of_input(spark, _messages(raw_stream), paths.control)
     writer = (
         closed_windows(messages, rules)
         .writeStream.foreachBatch(_process_closed_batch(paths, rules))
@@ -208,10 +207,8 @@ def _run_windowed_sink(
     rules: DetectorRules,
     bounded: bool,
 ):
-    decoded = _decoded(raw_stream)
     control = f"{root}/control"
-    if bounded:
-        decoded = _with_end_of_input(spark, decoded, control)
+    decoded = _with_end_of_input(spark, _decoded(raw_stream), control)
     result = build(decoded.withWatermark("record_time", rules.watermark_delay))
     writer = (
         result.writeStream.format("parquet")
