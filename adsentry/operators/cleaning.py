@@ -62,49 +62,75 @@ def remove_multi_ip_users(bucketed: DataFrame, rules: CleaningRules = CLEANING)
 
 
 def cleaning_stages(
-    activities: DataFrame, rules: CleaningRules = CLEANING, time_col: str = "event_time"
+    activities: DataFrame,
+    rules: CleaningRules = CLEANING,
+    time_col: str = "event_time",
+    materialize: bool = True,
 ) -> DataFrame:
     """Bucketed rows (last bucket dropped) with ``removed_at``: 2, 3 or 4 for
-    the stage that removed the row, null for survivors."""
+    the stage that removed the row, null for survivors.
+
+    Each stage reads the marked rows of the stage before twice (for its view
+    and for the join back). With ``materialize`` every stage is written once
+    with a reliable checkpoint (to ``spark.checkpoint.dir``), so the plan stays
+    linear in the number of stages instead of re-deriving every earlier stage
+    in every branch, and a lost executor costs one stage, not the chain.
+    """
+
+    def settle(df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if materialize else df
+
     bucketed = complete_buckets(activities, rules, time_col)
 
     busy = ip_profiles(bucketed).select(
         "ip", "time_bucket", (F.col("num_events") >= rules.busy_ip_limit).alias("_busy")
     )
-    marked = bucketed.join(busy, ["ip", "time_bucket"], "left").withColumn(
-        "removed_at", F.when(F.coalesce(F.col("_busy"), F.lit(True)), F.lit(2))
-    ).drop("_busy")
-
-    after_busy = marked.where(F.col("removed_at").isNull())
-    fast = fast_user_set(after_busy, rules).select("uid", F.lit(True).alias("_fast"))
-    marked = marked.join(fast, "uid", "left").withColumn(
-        "removed_at",
-        F.when(F.col("removed_at").isNull() & F.coalesce(F.col("_fast"), F.lit(False)), F.lit(3)).otherwise(
-            F.col("removed_at")
-        ),
-    ).drop("_fast")
-
-    after_fast = marked.where(F.col("removed_at").isNull())
-    spread = user_activity_profiles(after_fast).select(
+    marked = settle(
+        bucketed.join(busy, ["ip", "time_bucket"], "left")
+        .withColumn("removed_at", F.when(F.coalesce(F.col("_busy"), F.lit(True)), F.lit(2)))
+        .select(*BUCKETED_COLUMNS, "removed_at")
+    )
+
+    fast = fast_user_set(marked.where(F.col("removed_at").isNull()), rules).select(
+        "uid", F.lit(True).alias("_fast")
+    )
+    marked = settle(
+        marked.join(fast, "uid", "left")
+        .withColumn(
+            "removed_at",
+            F.when(
+                F.col("removed_at").isNull() & F.coalesce(F.col("_fast"), F.lit(False)), F.lit(3)
+            ).otherwise(F.col("removed_at")),
+        )
+        .select(*BUCKETED_COLUMNS, "removed_at")
+    )
+
+    spread = user_activity_profiles(marked.where(F.col("removed_at").isNull())).select(
         "time_bucket", "uid", (F.col("num_ip") >= rules.multi_ip_limit).alias("_spread")
     )
-    marked = marked.join(spread, ["time_bucket", "uid"], "left").withColumn(
-        "removed_at",
-        F.when(
-            F.col("removed_at").isNull() & F.coalesce(F.col("_spread"), F.lit(True)), F.lit(4)
-        ).otherwise(F.col("removed_at")),
-    ).drop("_spread")
-    return marked.select(*BUCKETED_COLUMNS, "removed_at")
+    return (
+        marked.join(spread, ["time_bucket", "uid"], "left")
+        .withColumn(
+            "removed_at",
+            F.when(
+                F.col("removed_at").isNull() & F.coalesce(F.col("_spread"), F.lit(True)), F.lit(4)
+            ).otherwise(F.col("removed_at")),
+        )
+        .select(*BUCKETED_COLUMNS, "removed_at")
+    )
 
 
 def traffic_cleaning(
-    activities: DataFrame, rules: CleaningRules = CLEANING, time_col: str = "event_time"
+    activities: DataFrame, rules: CleaningRules = CLEANING, time_col: str = "event_time", materialize: bool = True
 ) -> DataFrame:
     """The surviving bucketed rows of all three cleaning stages."""
-    return cleaning_stages(activities, rules, time_col).where(F.col("removed_at").isNull()).select(*BUCKETED_COLUMNS)
+    staged = cleaning_stages(activities, rules, time_col, materialize)
+    return staged.where(F.col("removed_at").isNull()).select(*BUCKETED_COLUMNS)
 
 
-def cleaning_report(captures: dict[str, DataFrame], rules: CleaningRules = CLEANING) -> DataFrame:
+def cleaning_report(
+    captures: dict[str, DataFrame], rules: CleaningRules = CLEANING, materialize: bool = True
+) -> DataFrame:
     """Rows, clicks, displays and CTR before and after each stage, per capture.
 
     Each capture is cleaned on its own (its own bucket anchor). One aggregate
@@ -114,7 +140,7 @@ def cleaning_report(captures: dict[str, DataFrame], rules: CleaningRules = CLEAN
     parts = []
     for name, activities in captures.items():
         parts.append(
-            cleaning_stages(activities, rules)
+            cleaning_stages(activities, rules, materialize=materialize)
             .groupBy(F.coalesce(F.col("removed_at"), F.lit(5)).alias("_until"))
             .agg(
                 F.count(F.lit(1)).alias("_rows"),

@@ -96,24 +96,29 @@ def _matched_clicks(
         rules,
         time_col,
     ).withColumn("_arrival", arrival)
+    # min and min_by keep fixed-width buffers, so the aggregate stays a hash
+    # aggregate when arrival is a number.
     first_display = (
         keyed.where(is_display())
         .groupBy(*_MATCH_KEYS)
-        .agg(F.min(F.struct(F.col("_arrival").alias("arrival"), F.col("event_time").alias("time"))).alias("_first"))
+        .agg(
+            F.min("_arrival").alias("display_arrival"),
+            F.min_by("event_time", "_arrival").alias("display_time"),
+        )
     )
     clicks = keyed.where(is_click()).select(
         *_MATCH_KEYS, F.col("_arrival").alias("click_arrival"), F.col("event_time").alias("click_time")
     )
     return (
         clicks.join(first_display, _MATCH_KEYS, "inner")
-        .where(F.col("_first.arrival") < F.col("click_arrival"))
+        .where(F.col("display_arrival") < F.col("click_arrival"))
         .select(
             *_MATCH_KEYS,
             "click_arrival",
-            F.col("_first.arrival").alias("display_arrival"),
+            "display_arrival",
             "click_time",
-            F.col("_first.time").alias("display_time"),
-            F.abs(seconds_between("click_time", F.col("_first.time"))).alias("delay_seconds"),
+            "display_time",
+            F.abs(seconds_between("click_time", "display_time")).alias("delay_seconds"),
         )
     )
 
@@ -231,20 +236,48 @@ class Detection:
     rules: DetectorRules
 
     def alerts(self) -> DataFrame:
-        """All alerts of the three patterns, one row each, in the alert schema."""
-        ip = ip_alerts_from_counts(self.ip_counts, self.rules)
-        reaction = reaction_alerts_from_stats(self.user_stats, self.rules)
-        clicks = click_alerts_from_stats(self.user_stats, self.rules)
-        return (
-            ip.unionByName(reaction, allowMissingColumns=True)
-            .unionByName(clicks, allowMissingColumns=True)
+        """All alerts of the three patterns, one row each, in the alert schema.
+
+        Both user patterns come from one pass over the user statistics (an
+        array of candidate alerts per user window, exploded), so the user
+        branch of the plan is computed once.
+        """
+        rules = self.rules
+        ip = ip_alerts_from_counts(self.ip_counts, rules).select(
+            "window_start", "window_end", "pattern", F.lit(None).cast("string").alias("uid"), "ip",
+            F.lit(None).cast("double").alias("reaction_time"), F.lit(None).cast("bigint").alias("num_clicks"),
+            "ip_event_count",
+        )
+        candidates = F.array(
+            F.when(
+                F.col("reaction_time") < rules.reaction_limit,
+                F.struct(
+                    F.lit(LOW_REACTION_TIME).alias("pattern"),
+                    F.col("reaction_time").alias("reaction_time"),
+                    F.lit(None).cast("bigint").alias("num_clicks"),
+                ),
+            ),
+            F.when(
+                F.col("num_clicks") > rules.click_limit,
+                F.struct(
+                    F.lit(MANY_CLICKS).alias("pattern"),
+                    F.lit(None).cast("double").alias("reaction_time"),
+                    F.col("num_clicks").alias("num_clicks"),
+                ),
+            ),
+        )
+        users = (
+            self.user_stats.where(
+                (F.col("reaction_time") < rules.reaction_limit) | (F.col("num_clicks") > rules.click_limit)
+            )
+            .select("window_start", "window_end", "uid", F.explode(F.filter(candidates, lambda a: a.isNotNull())).alias("_a"))
             .select(
-                "window_start", "window_end", "pattern",
-                F.col("uid").cast("string"), F.col("ip").cast("string"),
-                F.col("reaction_time").cast("double"), F.col("num_clicks").cast("bigint"),
-                F.col("ip_event_count").cast("bigint"),
+                "window_start", "window_end", F.col("_a.pattern").alias("pattern"), "uid",
+                F.lit(None).cast("string").alias("ip"), F.col("_a.reaction_time").alias("reaction_time"),
+                F.col("_a.num_clicks").alias("num_clicks"), F.lit(None).cast("bigint").alias("ip_event_count"),
             )
         )
+        return ip.unionByName(users)
 
 
 def detect(

@@ -102,14 +102,22 @@ def replay_detection_backfill(
     rules: DetectorRules = DETECTOR,
     observation: Observation | None = None,
     block_size: int = DEFAULT_BLOCK_SIZE,
+    materialize: bool = True,
 ) -> DataFrame:
     """The detector over a replayed capture: windows on event time, rows a
     watermark would drop removed first. ``observation`` receives
-    ``late_rows_dropped`` when the result is consumed."""
+    ``late_rows_dropped`` once the on-time rows are computed.
+
+    The detector reads its input in several branches; with ``materialize``
+    the on-time rows are written once with a reliable checkpoint so the
+    lateness scan is not repeated per branch.
+    """
     marked = mark_late_events(activities, rules, block_size=block_size)
     if observation is not None:
         marked = marked.observe(observation, F.count_if("is_late").alias("late_rows_dropped"))
     on_time = marked.where(~F.col("is_late")).select(*activities.columns)
+    if materialize:
+        on_time = on_time.checkpoint(eager=True)
     return fraud_alerts(on_time, rules, time_col="event_time")
 
 
