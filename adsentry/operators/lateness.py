@@ -97,6 +97,20 @@ def arrival_lag_profile(activities: DataFrame, window_seconds: int = 600) -> Dat
     )
 
 
+def partition_lag_profile(decoded: DataFrame) -> DataFrame:
+    """Broker lag per topic partition of decoded messages: how many arrive
+    more than a second or ten minutes after their payload time, or before it,
+    and the largest lag. Sizes the watermark per producer path."""
+    lag = seconds_between("record_time", "event_time")
+    return decoded.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("num_messages"),
+        F.count_if(lag > 1).alias("num_over_1s"),
+        F.count_if(lag > 600).alias("num_over_10min"),
+        F.count_if(lag < 0).alias("num_negative"),
+        F.max(lag).alias("max_lag_seconds"),
+    )
+
+
 def replay_detection_backfill(
     activities: DataFrame,
     rules: DetectorRules = DETECTOR,

@@ -19,7 +19,9 @@ from adsentry.operators.wordcount import WORD_COUNT_SQL_FUNCTION_SQL as WORDS_BY
 from adsentry.operators.wordcount import split_words as split_line_words, sql_word_count, word_count
 from adsentry.sources.activity_log import load_activity_log
 from adsentry.sources.tables import read_raw_messages, read_text_lines, stream_table
-from adsentry.sources.wire import decode_activity_messages as decode, rejected_activity_messages as rejects
+from adsentry.operators.lateness import partition_lag_profile as lag_by_partition
+from adsentry.sources.wire import decode_activity_messages as decode, parse_messages
+from adsentry.sources.wire import rejected_activity_messages as rejects, rejection_summary as quarantine_summary
 from adsentry.storage import state_dir
 from adsentry.streaming import detector as stream_detector
 from adsentry.streaming.raw import (
@@ -39,6 +41,16 @@ def rejected_activity_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects(read_raw_messages(spark, data_dir))
 
 
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused broker records per topic and reason."""
+    return quarantine_summary(parse_messages(read_raw_messages(spark, data_dir)))
+
+
+def partition_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker lag of accepted messages per topic partition."""
+    return lag_by_partition(decode(read_raw_messages(spark, data_dir)))
+
+
 def activity_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic values loaded as an activity log; failures are observed as
     ``lines_not_loaded`` on the pass that loads the rows."""
@@ -167,6 +179,18 @@ WHERE value IS NOT NULL AND json_valid(value)
       ELSE false END
 """
 DEDUPE_RAW_MESSAGES_SQL = FIRST_ARRIVALS_SQL
+REJECTION_SUMMARY_SQL = f"""
+SELECT topic, reason, count(*) AS num_records, min(record_time) AS first_record_time,
+       max(record_time) AS last_record_time
+FROM ({_PARSED_MESSAGES_SQL}) WHERE reason IS NOT NULL GROUP BY topic, reason
+"""
+PARTITION_LAG_PROFILE_SQL = f"""
+WITH d AS (SELECT *, (epoch_us(record_time) - epoch_us(event_time)) / 1e6 AS lag FROM ({_DECODED_SQL}))
+SELECT topic, partition, count(*) AS num_messages, count(*) FILTER (WHERE lag > 1) AS num_over_1s,
+       count(*) FILTER (WHERE lag > 600) AS num_over_10min, count(*) FILTER (WHERE lag < 0) AS num_negative,
+       max(lag) AS max_lag_seconds
+FROM d GROUP BY topic, partition
+"""
 
 # The streams' arrival order replaces seq: broker time, clicks after other
 # events, then topic, partition and offset.
