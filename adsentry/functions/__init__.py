@@ -7,6 +7,7 @@ from adsentry.functions.events import (
     count_clicks,
     count_displays,
     ctr_percent,
+    filter_event_type,
     int_div,
     is_click,
     is_display,
@@ -31,6 +32,7 @@ __all__ = [
     "count_clicks",
     "count_displays",
     "ctr_percent",
+    "filter_event_type",
     "int_div",
     "is_click",
     "is_display",

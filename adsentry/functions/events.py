@@ -23,6 +23,11 @@ def is_display(event_type: str | Column = "event_type") -> Column:
     return _col(event_type) == F.lit(DISPLAY)
 
 
+def filter_event_type(df, event_type: str, column: str = "event_type"):
+    """Rows whose event type is exactly ``event_type`` (case-sensitive)."""
+    return df.where(F.col(column) == F.lit(event_type))
+
+
 def count_clicks(event_type: str | Column = "event_type") -> Column:
     return F.count_if(is_click(event_type))
 

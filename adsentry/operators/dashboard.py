@@ -65,8 +65,24 @@ def ctr_timeseries(documents: DataFrame, interval_seconds: int = 60, time_col: s
     )
 
 
-def ctr_headline(documents: DataFrame) -> DataFrame:
-    """One row: clicks, displays and their ratio over the whole range."""
+def ctr_headline(
+    documents: DataFrame, mode: str = "range", interval_seconds: int = 600, time_col: str = "event_time"
+) -> DataFrame:
+    """One row: clicks, displays and their ratio.
+
+    ``mode="range"`` covers the whole selected range; ``mode="latest"`` shows
+    only the latest ``interval_seconds`` bucket, as a metric panel with an
+    interval but no range setting does.
+    """
+    if mode == "latest":
+        documents = (
+            documents.withColumn("_bucket", F.window(time_col, f"{interval_seconds} seconds").start)
+            .crossJoin(F.broadcast(documents.agg(F.max(F.window(time_col, f"{interval_seconds} seconds").start)
+                                                 .alias("_latest"))))
+            .where(F.col("_bucket") == F.col("_latest"))
+        )
+    elif mode != "range":
+        raise ValueError(f"unknown mode {mode!r}")
     return documents.agg(count_clicks().alias("clicks"), count_displays().alias("displays")).select(
         "clicks", "displays", ratio("clicks", "displays").alias("ratio")
     )

@@ -84,3 +84,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir.rstrip("/"))
+
+
+def read_text_file(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a text file or folder as ``value``."""
+    return spark.read.text(path)
+
+
+def stream_text_file(spark: SparkSession, path: str) -> DataFrame:
+    """New lines of files arriving in a folder, as a stream of ``value``."""
+    return spark.readStream.text(path)

@@ -115,6 +115,10 @@ class DetectorStreamPaths:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def progress(self) -> str:
+        return f"{self.root}/progress"
+
 
 def closed_windows(messages: DataFrame, rules: DetectorRules = DETECTOR) -> DataFrame:
     """Messages re-emitted once their broker-time window has closed."""
@@ -153,6 +157,34 @@ def _process_closed_batch(paths: DetectorStreamPaths, rules: DetectorRules):
     return process
 
 
+PROGRESS_SCHEMA = "batch_id BIGINT, num_input_rows BIGINT, rows_dropped_by_watermark BIGINT, watermark STRING"
+
+
+def record_progress(spark: SparkSession, query, folder: str) -> int:
+    """Commit each finished micro-batch's input rows and watermark drops (the
+    rows that arrived after their window had closed) under ``folder``, and
+    return the rows dropped in this run."""
+    dropped = 0
+    for progress in query.recentProgress:
+        operators = progress.get("stateOperators") or []
+        batch_dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in operators)
+        dropped += batch_dropped
+        row = [(
+            int(progress["batchId"]),
+            int(progress.get("numInputRows", 0)),
+            batch_dropped,
+            (progress.get("eventTime") or {}).get("watermark"),
+        )]
+        commit_batch(spark.createDataFrame(row, PROGRESS_SCHEMA), f"{folder}/batch_id={progress['batchId']}")
+    return dropped
+
+
+def _run_available(spark: SparkSession, writer, folder: str) -> int:
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return record_progress(spark, query, folder)
+
+
 def run_detector_stream(
     spark: SparkSession,
     raw_stream: DataFrame,
@@ -177,9 +209,9 @@ def run_detector_stream(
     )
     if not bounded:
         return writer.start()
-    writer.trigger(availableNow=True).start().awaitTermination()
+    _run_available(spark, writer, paths.progress)
     signal_end_of_input(spark, paths.control, messages.schema, ["record_time", "event_time"])
-    writer.trigger(availableNow=True).start().awaitTermination()
+    _run_available(spark, writer, paths.progress)
     return paths
 
 
@@ -191,6 +223,11 @@ def read_stream_alerts(spark: SparkSession, paths: DetectorStreamPaths) -> DataF
     return spark.read.parquet(paths.alerts).select(*ALERT_COLUMNS)
 
 
+def watermark_drops(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:
+    """Per micro-batch: input rows and rows dropped as late by the watermark."""
+    return spark.read.parquet(paths.progress).select("batch_id", "num_input_rows", "rows_dropped_by_watermark", "watermark")
+
+
 def read_stream_quarantine(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:
     return spark.read.parquet(paths.quarantine).select(
         "topic", "partition", "offset", "record_time", "value", "reason"
@@ -218,9 +255,9 @@ def _run_windowed_sink(
     )
     if not bounded:
         return writer.start()
-    writer.trigger(availableNow=True).start().awaitTermination()
+    _run_available(spark, writer, f"{root}/progress")
     signal_end_of_input(spark, control, decoded.schema, ["record_time", "event_time"])
-    writer.trigger(availableNow=True).start().awaitTermination()
+    _run_available(spark, writer, f"{root}/progress")
     return f"{root}/output"
 
 
@@ -280,4 +317,5 @@ __all__ = [
     "run_detector_stream",
     "run_ip_alerts_stream",
     "run_user_click_counts_stream",
+    "watermark_drops",
 ]

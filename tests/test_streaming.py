@@ -153,3 +153,11 @@ def test_word_count_stream_keeps_counts_across_restarts(spark, scratch):
     batch = sorted(map(tuple, word_count(spark.read.parquet(src)).collect()))
     assert streamed == batch == [("", 1), ("A", 1), ("a", 3), ("b", 2), ("c", 1)]
     assert F is not None
+
+
+def test_watermark_drops_are_recorded(spark, scratch):
+    src = os.path.join(scratch, "src")
+    _late_data_files(src)
+    paths = sd.run_detector_stream(spark, _stream(spark, src), os.path.join(scratch, "job"))
+    drops = sd.watermark_drops(spark, paths).agg(F.sum("rows_dropped_by_watermark")).first()[0]
+    assert drops == 1
