@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adsentry.operators import dashboard as panels
-from adsentry.operators.dedupe import DEDUPE_STAT_DOCUMENTS_SQL as DEDUPE_DOCUMENTS_SQL
-from adsentry.operators.dedupe import dedupe_stat_documents as collapse_documents
+from adsentry.operators import dedupe
 from adsentry.sources.tables import read_stat_documents
 
 # The time range the dashboard's time picker is saved with (UTC, inclusive).
@@ -54,7 +53,7 @@ def dashboard_top_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_stat_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return collapse_documents(read_stat_documents(spark, data_dir))
+    return dedupe.dedupe_stat_documents(read_stat_documents(spark, data_dir))
 
 
 # Reference SQL (DuckDB, over a view named ``stat_documents``) for the tests.
@@ -67,4 +66,4 @@ DASHBOARD_TOP_USERS_BY_CLICKS_SQL = panels.TOP_USERS_BY_CLICKS_SQL
 DASHBOARD_FASTEST_USERS_SQL = panels.FASTEST_USERS_SQL
 DASHBOARD_EVENT_TYPE_SHARES_SQL = panels.EVENT_TYPE_SHARES_SQL
 DASHBOARD_TOP_IPS_SQL = panels.TOP_IPS_SQL
-DEDUPE_STAT_DOCUMENTS_SQL = DEDUPE_DOCUMENTS_SQL
+DEDUPE_STAT_DOCUMENTS_SQL = dedupe.DEDUPE_STAT_DOCUMENTS_SQL

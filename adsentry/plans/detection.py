@@ -13,15 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from adsentry.operators import alerts as alert_ops
 from adsentry.operators import detector as det
-from adsentry.operators.distributions import approx_distinct_users_per_ip as distinct_users_estimate
+from adsentry.operators import distributions, lateness
 from adsentry.operators.documents import STAT_DOCUMENT_WIRE_COLUMNS, stat_documents
-from adsentry.operators.lateness import (
-    ARRIVAL_LAG_PROFILE_SQL as LAG_PROFILE_SQL,
-    LATE_EVENT_AUDIT_SQL as LATE_AUDIT_SQL,
-    arrival_lag_profile as lag_profile,
-    late_event_audit as audit,
-    replay_detection_backfill as backfill,
-)
 from adsentry.rules import DETECTOR
 from adsentry.sinks.tables import upsert_by_key, write_new_table, write_text_lines
 from adsentry.sources.tables import ACTIVITY_COLUMNS, read_activities
@@ -76,8 +69,12 @@ def activity_stats_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert log lines; also written as a text folder (one line per alert)."""
-    lines = alert_ops.alert_messages(det.fraud_alerts(read_activities(spark, data_dir)))
+    """Alert log lines, also appended to a new alert text folder.
+
+    The lines are materialized once (a reliable checkpoint), so writing the
+    log and returning the rows do not run the detector twice.
+    """
+    lines = alert_ops.alert_messages(det.fraud_alerts(read_activities(spark, data_dir))).checkpoint(eager=True)
     folder = run_dir(spark, "alert_log", data_dir)
     write_text_lines(lines, "message", folder)
     log.info("alert log written to %s", folder)
@@ -117,11 +114,11 @@ def stat_documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit(read_activities(spark, data_dir))
+    return lateness.late_event_audit(read_activities(spark, data_dir))
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lag_profile(read_activities(spark, data_dir))
+    return lateness.arrival_lag_profile(read_activities(spark, data_dir))
 
 
 def replay_detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,11 +127,11 @@ def replay_detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     The number of dropped rows is observed on the pass that computes the
     alerts (see :func:`adsentry.operators.lateness.replay_detection_backfill`).
     """
-    return backfill(read_activities(spark, data_dir), DETECTOR, Observation("late_rows"))
+    return lateness.replay_detection_backfill(read_activities(spark, data_dir), DETECTOR, Observation("late_rows"))
 
 
 def approx_distinct_users_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_users_estimate(read_activities(spark, data_dir))
+    return distributions.approx_distinct_users_per_ip(read_activities(spark, data_dir))
 
 
 # Reference SQL (DuckDB, over views named after the tables) for the tests.
@@ -186,8 +183,8 @@ SELECT DISTINCT ON (seq) seq AS doc_id, event_time AS "timestamp", event_type AS
        CAST(timezone('UTC', event_time) AS DATE) AS event_date
 FROM ({det.ACTIVITY_STATS_SQL})
 """
-LATE_EVENT_AUDIT_SQL = LATE_AUDIT_SQL
-ARRIVAL_LAG_PROFILE_SQL = LAG_PROFILE_SQL
+LATE_EVENT_AUDIT_SQL = lateness.LATE_EVENT_AUDIT_SQL
+ARRIVAL_LAG_PROFILE_SQL = lateness.ARRIVAL_LAG_PROFILE_SQL
 REPLAY_DETECTION_BACKFILL_SQL = f"""
 WITH s AS (SELECT seq, max(event_time) AS mx FROM activities GROUP BY seq),
 w AS (SELECT seq, max(mx) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM s),

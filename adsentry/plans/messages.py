@@ -10,18 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from adsentry.operators.dedupe import DEDUPE_RAW_MESSAGES_SQL as FIRST_ARRIVALS_SQL
-from adsentry.operators.dedupe import dedupe_raw_messages as first_arrivals
+from adsentry.operators import dedupe, lateness, wordcount
 from adsentry.operators.detector import detector_sql
-from adsentry.operators.wordcount import SPLIT_WORDS_SQL as LINE_WORDS_SQL
-from adsentry.operators.wordcount import WORD_COUNT_SQL as WORDS_BY_SPACE_SQL
-from adsentry.operators.wordcount import WORD_COUNT_SQL_FUNCTION_SQL as WORDS_BY_FUNCTION_SQL
-from adsentry.operators.wordcount import split_words as split_line_words, sql_word_count, word_count
+from adsentry.sources import wire
 from adsentry.sources.activity_log import load_activity_log
 from adsentry.sources.tables import read_raw_messages, read_text_lines, stream_table
-from adsentry.operators.lateness import partition_lag_profile as lag_by_partition
-from adsentry.sources.wire import decode_activity_messages as decode, parse_messages
-from adsentry.sources.wire import rejected_activity_messages as rejects, rejection_summary as quarantine_summary
 from adsentry.storage import state_dir
 from adsentry.streaming import detector as stream_detector
 from adsentry.streaming.raw import (
@@ -34,21 +27,21 @@ from adsentry.streaming.text import current_counts, run_sql_word_count_stream, r
 
 
 def decode_activity_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode(read_raw_messages(spark, data_dir))
+    return wire.decode_activity_messages(read_raw_messages(spark, data_dir))
 
 
 def rejected_activity_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejects(read_raw_messages(spark, data_dir))
+    return wire.rejected_activity_messages(read_raw_messages(spark, data_dir))
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused broker records per topic and reason."""
-    return quarantine_summary(parse_messages(read_raw_messages(spark, data_dir)))
+    return wire.rejection_summary(wire.parse_messages(read_raw_messages(spark, data_dir)))
 
 
 def partition_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker lag of accepted messages per topic partition."""
-    return lag_by_partition(decode(read_raw_messages(spark, data_dir)))
+    return lateness.partition_lag_profile(wire.decode_activity_messages(read_raw_messages(spark, data_dir)))
 
 
 def activity_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +52,7 @@ def activity_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_arrivals(read_raw_messages(spark, data_dir))
+    return dedupe.dedupe_raw_messages(read_raw_messages(spark, data_dir))
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +105,11 @@ def activity_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_count(read_text_lines(spark, data_dir))
+    return wordcount.word_count(read_text_lines(spark, data_dir))
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_line_words(read_text_lines(spark, data_dir))
+    return wordcount.split_words(read_text_lines(spark, data_dir))
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +127,7 @@ def word_count_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_sql_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same SQL over the stored lines, without a stream."""
     read_text_lines(spark, data_dir).createOrReplaceTempView("text_lines")
-    return sql_word_count(spark, "text_lines")
+    return wordcount.sql_word_count(spark, "text_lines")
 
 
 
@@ -178,7 +171,7 @@ WHERE value IS NOT NULL AND json_valid(value)
                  AND regexp_full_match(json_extract_string(value, '$.timestamp'), '[0-9]+')))
       ELSE false END
 """
-DEDUPE_RAW_MESSAGES_SQL = FIRST_ARRIVALS_SQL
+DEDUPE_RAW_MESSAGES_SQL = dedupe.DEDUPE_RAW_MESSAGES_SQL
 REJECTION_SUMMARY_SQL = f"""
 SELECT topic, reason, count(*) AS num_records, min(record_time) AS first_record_time,
        max(record_time) AS last_record_time
@@ -221,7 +214,7 @@ SELECT topic, partition, "offset", data, [data[3]] AS "timestamp" FROM f WHERE l
 ACTIVITY_LOG_ARCHIVE_SQL = """
 SELECT topic, partition, "offset", value FROM raw_messages WHERE value IS NOT NULL
 """
-WORD_COUNT_BATCH_SQL = WORDS_BY_SPACE_SQL
-WORD_COUNT_STREAM_SQL = WORDS_BY_SPACE_SQL
-SPLIT_WORDS_SQL = LINE_WORDS_SQL
-WORD_COUNT_SQL_SQL = WORDS_BY_FUNCTION_SQL
+WORD_COUNT_BATCH_SQL = wordcount.WORD_COUNT_SQL
+WORD_COUNT_STREAM_SQL = wordcount.WORD_COUNT_SQL
+SPLIT_WORDS_SQL = wordcount.SPLIT_WORDS_SQL
+WORD_COUNT_SQL_SQL = wordcount.WORD_COUNT_SQL_FUNCTION_SQL

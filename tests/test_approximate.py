@@ -69,3 +69,25 @@ def test_disagreement_covers_both_sides(spark):
         assert (r["cleaner_rows_removed"] > 0) == (r["verdict"] != "detector_only")
     alerted_ips = {r["ip"] for r in detection.ip_alert_summary(spark, folder).collect()}
     assert alerted_ips == {r["entity"] for r in rows if r["entity_type"] == "ip" and r["detector_windows"] > 0}
+
+
+@pytest.mark.parametrize("accuracy", [10_000, 40, 7])
+def test_exact_quantiles_match_percentile_for_any_bracket_width(spark, accuracy):
+    from adsentry.operators.distributions import exact_quantiles
+
+    folder = data_dir("sf0.01")
+    profiles = ip_profiles(complete_buckets(read_activities(spark, folder)))
+    means = user_reaction_means(complete_buckets(read_activities(spark, folder)))
+    for values, column in ((profiles, "num_events"), (means, "avg_reaction_time")):
+        probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+        names = [f"p{i}" for i in range(len(probs))]
+        got = {r["time_bucket"]: r for r in exact_quantiles(values, "time_bucket", column, probs, names, accuracy).collect()}
+        exact = values.where(F.col(column).isNotNull()).groupBy("time_bucket").agg(
+            F.count(F.lit(1)).alias("n"), F.percentile(F.col(column).cast("double"), probs).alias("q")
+        ).collect()
+        assert len(got) == len(exact)
+        for r in exact:
+            row = got[r["time_bucket"]]
+            assert row["n"] == r["n"]
+            for name, want in zip(names, r["q"]):
+                assert row[name] == pytest.approx(want, rel=1e-12, abs=1e-12), (column, r["time_bucket"], name)
