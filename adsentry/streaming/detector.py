@@ -40,6 +40,7 @@ from adsentry.operators.detector import (
 )
 from adsentry.rules import DETECTOR, DetectorRules
 from adsentry.sinks.tables import commit_batch
+from adsentry.storage import path_exists
 from adsentry.sources.wire import parse_messages
 from adsentry.streaming.control import control_stream, signal_end_of_input
 
@@ -135,6 +136,9 @@ def _process_closed_batch(paths: DetectorStreamPaths, rules: DetectorRules):
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                # No window closed in this micro-batch: nothing to detect or commit.
+                return
             suffix = f"batch_id={batch_id}"
             rejected = batch.where(F.col("reject_reason").isNotNull()).select(
                 "topic", "partition", "offset", "record_time", "value", F.col("reject_reason").alias("reason")
@@ -161,22 +165,22 @@ PROGRESS_SCHEMA = "batch_id BIGINT, num_input_rows BIGINT, rows_dropped_by_water
 
 
 def record_progress(spark: SparkSession, query, folder: str) -> int:
-    """Commit each finished micro-batch's input rows and watermark drops (the
-    rows that arrived after their window had closed) under ``folder``, and
-    return the rows dropped in this run."""
-    dropped = 0
+    """Commit the run's micro-batches (input rows, rows dropped by the
+    watermark because their window had already closed, watermark) as one
+    small table under ``folder``, and return the rows dropped in this run."""
+    rows = []
     for progress in query.recentProgress:
         operators = progress.get("stateOperators") or []
-        batch_dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in operators)
-        dropped += batch_dropped
-        row = [(
+        rows.append((
             int(progress["batchId"]),
             int(progress.get("numInputRows", 0)),
-            batch_dropped,
+            sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in operators),
             (progress.get("eventTime") or {}).get("watermark"),
-        )]
-        commit_batch(spark.createDataFrame(row, PROGRESS_SCHEMA), f"{folder}/batch_id={progress['batchId']}")
-    return dropped
+        ))
+    if rows:
+        first, last = rows[0][0], rows[-1][0]
+        commit_batch(spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1), f"{folder}/batches={first}-{last}")
+    return sum(row[2] for row in rows)
 
 
 def _run_available(spark: SparkSession, writer, folder: str) -> int:
@@ -215,12 +219,32 @@ def run_detector_stream(
     return paths
 
 
+STREAM_STATS_SCHEMA = (
+    "topic STRING, partition INT, offset BIGINT, event_type STRING, uid STRING, event_time TIMESTAMP, "
+    "ip STRING, impression_id STRING, window_start TIMESTAMP, ip_event_count BIGINT, reaction_time DOUBLE, "
+    "num_clicks BIGINT"
+)
+ALERT_SCHEMA = (
+    "window_start TIMESTAMP, window_end TIMESTAMP, pattern STRING, uid STRING, ip STRING, "
+    "reaction_time DOUBLE, num_clicks BIGINT, ip_event_count BIGINT"
+)
+QUARANTINE_SCHEMA = "topic STRING, partition INT, offset BIGINT, record_time TIMESTAMP, value STRING, reason STRING"
+
+
+def _read_commits(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Rows committed under ``folder``; empty when no batch produced any."""
+    columns = [part.split()[0] for part in schema.split(", ")]
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(folder).select(*columns)
+
+
 def read_stream_stats(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.stats).select(*STREAM_STATS_COLUMNS)
+    return _read_commits(spark, paths.stats, STREAM_STATS_SCHEMA)
 
 
 def read_stream_alerts(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.alerts).select(*ALERT_COLUMNS)
+    return _read_commits(spark, paths.alerts, ALERT_SCHEMA)
 
 
 def watermark_drops(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:
@@ -229,9 +253,7 @@ def watermark_drops(spark: SparkSession, paths: DetectorStreamPaths) -> DataFram
 
 
 def read_stream_quarantine(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.quarantine).select(
-        "topic", "partition", "offset", "record_time", "value", "reason"
-    )
+    return _read_commits(spark, paths.quarantine, QUARANTINE_SCHEMA)
 
 
 # Windowed counters written by the exactly-once file sink.

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -161,3 +162,56 @@ def test_watermark_drops_are_recorded(spark, scratch):
     paths = sd.run_detector_stream(spark, _stream(spark, src), os.path.join(scratch, "job"))
     drops = sd.watermark_drops(spark, paths).agg(F.sum("rows_dropped_by_watermark")).first()[0]
     assert drops == 1
+
+
+def _two_phase_capture(spark, scratch):
+    """Raw messages of the smallest table set in four files; the first two
+    are present at the first run, the rest arrive before the second."""
+    from tests.conftest import data_dir
+
+    staging = os.path.join(scratch, "staging")
+    raw = _capture_files(spark, staging, data_dir("sf0.001"), 4)
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    files = sorted(os.listdir(staging))
+    return raw, staging, src, files
+
+
+def _move(staging, src, name):
+    """Make one staged file visible to the stream (copied, keeping its time)."""
+    shutil.copy2(os.path.join(staging, name), os.path.join(src, name))
+
+
+def test_archive_resumes_without_loss_or_duplicates(spark, scratch):
+    from adsentry.streaming.raw import read_archive_ledger, run_activity_log_archive
+
+    raw, staging, src, files = _two_phase_capture(spark, scratch)
+    root = os.path.join(scratch, "job")
+    for name in files[:2]:
+        _move(staging, src, name)
+    run_activity_log_archive(_stream(spark, src), root)
+    for name in files[2:]:
+        _move(staging, src, name)
+    run_activity_log_archive(_stream(spark, src), root)
+    run_activity_log_archive(_stream(spark, src), root)
+    ledger = read_archive_ledger(spark, root)
+    assert ledger.count() == int(raw["value"].notna().sum())
+    assert ledger.select("topic", "partition", "offset").distinct().count() == ledger.count()
+    lines = spark.read.text(os.path.join(root, "archive"))
+    assert lines.count() == ledger.count()
+
+
+def test_raw_index_resumes_and_counts_rejects(spark, scratch):
+    from adsentry.streaming.raw import read_raw_index, rejected_record_count, run_raw_event_indexing
+
+    raw, staging, src, files = _two_phase_capture(spark, scratch)
+    root = os.path.join(scratch, "job")
+    for name in files[:2]:
+        _move(staging, src, name)
+    run_raw_event_indexing(_stream(spark, src), root, echo_rows=0)
+    for name in files[2:]:
+        _move(staging, src, name)
+    run_raw_event_indexing(_stream(spark, src), root, echo_rows=0)
+    index = read_raw_index(spark, root)
+    assert index.select("topic", "partition", "offset").distinct().count() == index.count()
+    assert index.count() + rejected_record_count(spark, root) == len(raw)
