@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from adsentry.operators import alerts as alert_ops
 from adsentry.operators import detector as det
 from adsentry.operators import distributions, lateness
 from adsentry.operators.documents import STAT_DOCUMENT_WIRE_COLUMNS, stat_documents
-from adsentry.rules import DETECTOR
 from adsentry.sinks.tables import upsert_by_key, write_new_table, write_text_lines
-from adsentry.sources.tables import ACTIVITY_COLUMNS, read_activities
+from adsentry.sources.tables import ACTIVITY_COLUMNS, read_activities, stream_table
 from adsentry.storage import run_dir, state_dir
+from adsentry.streaming import replay
 
 log = logging.getLogger(__name__)
 
@@ -122,12 +122,13 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detector alerts on payload-time windows, late rows dropped first.
-
-    The number of dropped rows is observed on the pass that computes the
-    alerts (see :func:`adsentry.operators.lateness.replay_detection_backfill`).
-    """
-    return lateness.replay_detection_backfill(read_activities(spark, data_dir), DETECTOR, Observation("late_rows"))
+    """Detector alerts on payload-time windows of a capture replayed as a
+    stream in arrival order, rows a one-second watermark would drop removed
+    first; the number of dropped rows is logged."""
+    root = state_dir(spark, "replay_detection_backfill", data_dir)
+    replay.run_replay_backfill(spark, stream_table(spark, data_dir, "activities"), root)
+    log.info("replay dropped %d late rows", replay.late_rows_dropped(spark, root))
+    return replay.backfill_alerts(spark, root, ACTIVITY_COLUMNS)
 
 
 def approx_distinct_users_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:

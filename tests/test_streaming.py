@@ -215,3 +215,28 @@ def test_raw_index_resumes_and_counts_rejects(spark, scratch):
     index = read_raw_index(spark, root)
     assert index.select("topic", "partition", "offset").distinct().count() == index.count()
     assert index.count() + rejected_record_count(spark, root) == len(raw)
+
+
+def test_replay_backfill_stream_equals_batch_marking(spark, scratch):
+    from adsentry.operators.lateness import replay_detection_backfill
+    from adsentry.sources.tables import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
+    from adsentry.streaming import replay
+    from tests.conftest import data_dir
+
+    acts = spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{data_dir('sf0.01')}/activities.parquet")
+    src = os.path.join(scratch, "archive")
+    # The archive in arrival order, split into files of consecutive seq ranges.
+    os.makedirs(src)
+    for i, (lo, hi) in enumerate([(0, 4000), (4000, 9000), (9000, 10**12)]):
+        written = os.path.join(scratch, f"part{i}")
+        acts.where((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.parquet(written)
+        (name,) = [n for n in os.listdir(written) if n.endswith(".parquet")]
+        path = os.path.join(src, f"part-{i:04d}.parquet")
+        shutil.copy2(os.path.join(written, name), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = spark.readStream.schema(ACTIVITY_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    root = replay.run_replay_backfill(spark, stream, os.path.join(scratch, "job"), block_size=1000)
+    streamed = sorted(map(tuple, replay.backfill_alerts(spark, root, ACTIVITY_COLUMNS).collect()))
+    batch = sorted(map(tuple, replay_detection_backfill(acts, materialize=False).collect()))
+    assert streamed == batch
+    assert replay.late_rows_dropped(spark, root) > 0
