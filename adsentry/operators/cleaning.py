@@ -154,14 +154,15 @@ def cleaning_report(
         by_stage = by_stage.unionByName(part)
     stages = by_stage.sparkSession.createDataFrame(STAGES, "stage_no INT, stage STRING")
     names = by_stage.sparkSession.createDataFrame([(n,) for n in captures], "capture STRING")
-    grid = names.crossJoin(stages)
-    joined = grid.join(by_stage, (grid.capture == by_stage.capture) & (by_stage._until > grid.stage_no), "left")
+    grid = names.crossJoin(F.broadcast(stages))
+    joined = grid.join(by_stage, "capture", "left")
+    survives = F.col("_until") > F.col("stage_no")
     return (
-        joined.groupBy(grid.capture, grid.stage_no, grid.stage)
+        joined.groupBy("capture", "stage_no", "stage")
         .agg(
-            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("num_rows"),
-            F.coalesce(F.sum("_clicks"), F.lit(0)).cast("bigint").alias("clicks"),
-            F.coalesce(F.sum("_displays"), F.lit(0)).cast("bigint").alias("displays"),
+            F.coalesce(F.sum(F.when(survives, F.col("_rows"))), F.lit(0)).cast("bigint").alias("num_rows"),
+            F.coalesce(F.sum(F.when(survives, F.col("_clicks"))), F.lit(0)).cast("bigint").alias("clicks"),
+            F.coalesce(F.sum(F.when(survives, F.col("_displays"))), F.lit(0)).cast("bigint").alias("displays"),
         )
         .select("capture", "stage_no", "stage", "num_rows", "clicks", "displays",
                 ctr_percent("clicks", "displays").alias("ctr"))
