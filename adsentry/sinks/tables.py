@@ -52,24 +52,22 @@ def commit_batch(df: DataFrame, path: str, fmt: str = "parquet", partition_by: l
     return True
 
 
-def upsert_by_key(rows: DataFrame, target: str, key: str, partition_col: str, files_per_partition: int = 8) -> None:
+def upsert_by_key(rows: DataFrame, target: str, key: str, partition_col: str) -> None:
     """Insert or replace ``rows`` in the Parquet table at ``target`` by ``key``.
 
     Rows are assumed unique per key (callers deduplicate). A key keeps its
     partition value: a row that moves partition would leave its old copy.
-    Each table partition is written by up to ``files_per_partition`` tasks
-    (rows spread by a hash of the key), so one large day never lands in a
-    single task.
+    The merged rows stay spread by key across tasks (no repartition by the
+    partition column), so one large day is written by many tasks.
     """
     spark = rows.sparkSession
-    spread = F.pmod(F.xxhash64(key), F.lit(files_per_partition))
     if not path_exists(spark, target):
-        rows.repartition(partition_col, spread).write.mode("errorifexists").partitionBy(partition_col).parquet(target)
+        rows.write.mode("errorifexists").partitionBy(partition_col).parquet(target)
         return
     existing = spark.read.parquet(target).select(*rows.columns)
     touched = rows.select(partition_col).distinct()
     kept = existing.join(touched, partition_col, "left_semi").join(rows.select(key), key, "left_anti")
-    merged = kept.unionByName(rows).repartition(partition_col, spread).checkpoint(eager=True)
+    merged = kept.unionByName(rows).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
