@@ -10,7 +10,7 @@ Layout:
 
 - ``functions``  column expressions (event predicates, CTR, tokenizers, formatting)
 - ``sources``    table readers and the wire-format decoder for broker messages
-- ``operators``  DataFrame -> DataFrame building blocks (detector, notebook
+- ``operators``  DataFrame -> DataFrame building blocks (detector, analysis
                  profiles, cleaning, dashboard panels, distributions, text)
 - ``sinks``      idempotent table writers (document upserts, alert logs)
 - ``streaming``  Structured Streaming jobs (detector, raw indexing, archive,

@@ -15,10 +15,10 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from adsentry.plans import dashboard, detection, messages, notebook
+from adsentry.plans import analysis, dashboard, detection, messages
 from adsentry.session import build_session
 
-_PLAN_MODULES = [detection, notebook, dashboard, messages]
+_PLAN_MODULES = [detection, analysis, dashboard, messages]
 
 
 def jobs() -> dict[str, Callable]:

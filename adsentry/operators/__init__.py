@@ -2,7 +2,7 @@
 
 - ``detector``       windowed metrics, click matching by arrival, alerts, enrichment
 - ``alerts``         alert log lines, alert summaries, removal of flagged traffic
-- ``buckets``        notebook time buckets
+- ``buckets``        time buckets of the offline analysis
 - ``profiles``       address and user profiles per bucket, matching by event time
 - ``cleaning``       the three-stage traffic cleaner and its report
 - ``ctr``            capture summary and click-through rates

@@ -1,4 +1,4 @@
-"""Notebook time buckets: fixed-width buckets numbered from 1, anchored at the
+"""Analysis time buckets: fixed-width buckets numbered from 1, anchored at the
 capture's first event time (not at the epoch).
 
 The anchor is a one-row aggregate, joined to every event as a broadcast of

@@ -17,7 +17,7 @@ from adsentry.operators.detector import LOW_REACTION_TIME, MANY_CLICKS, MANY_EVE
 from adsentry.rules import CLEANING, DETECTOR, CleaningRules, DetectorRules
 
 
-def detector_notebook_disagreement(
+def detector_cleaner_disagreement(
     activities: DataFrame, detector: DetectorRules = DETECTOR, cleaning: CleaningRules = CLEANING
 ) -> DataFrame:
     """One row per address or user flagged by either side.

@@ -1,4 +1,4 @@
-"""Capture summaries and click-through rates, as the notebook computes them."""
+"""Capture summaries and click-through rates of the offline analysis."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
-"""Notebook profiles per time bucket: addresses, users' reaction delays and
+"""Analysis profiles per time bucket: addresses, users' reaction delays and
 users' activity. Inputs are bucketed rows (see :mod:`adsentry.operators.buckets`).
 
-The notebook's matching differs from the detector's: a click takes the
+The offline analysis matches clicks differently from the detector: a click takes the
 earliest display of its (user, bucket, address, impression) that is strictly
 earlier in *event time*; arrival order plays no part and a display in the same
 second never matches. As in the detector, the earliest display is an

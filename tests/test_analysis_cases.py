@@ -1,4 +1,4 @@
-"""Notebook buckets, CTR and cleaning rules on small invented inputs."""
+"""Analysis buckets, CTR and cleaning rules on small invented inputs."""
 
 from __future__ import annotations
 

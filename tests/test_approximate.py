@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from adsentry.plans import detection, notebook
+from adsentry.plans import analysis, detection
 from adsentry.operators.buckets import complete_buckets
 from adsentry.operators.profiles import ip_profiles, user_reaction_means
 from adsentry.sources.tables import read_activities
@@ -44,7 +44,7 @@ def test_approx_quantiles_rank_error(spark, table_set):
     events = {}
     for r in ip_profiles(bucketed).collect():
         events.setdefault(r["time_bucket"], []).append(r["num_events"])
-    for r in notebook.approx_ip_event_quantiles(spark, folder).collect():
+    for r in analysis.approx_ip_event_quantiles(spark, folder).collect():
         values = events[r["time_bucket"]]
         assert r["n"] == len(values)
         for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
@@ -52,7 +52,7 @@ def test_approx_quantiles_rank_error(spark, table_set):
     means = {}
     for r in user_reaction_means(bucketed).where("avg_reaction_time IS NOT NULL").collect():
         means.setdefault(r["time_bucket"], []).append(r["avg_reaction_time"])
-    rows = notebook.approx_reaction_quantiles(spark, folder).collect()
+    rows = analysis.approx_reaction_quantiles(spark, folder).collect()
     assert {r["time_bucket"] for r in rows} == set(means)
     for r in rows:
         for name, p in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
@@ -61,7 +61,7 @@ def test_approx_quantiles_rank_error(spark, table_set):
 
 def test_disagreement_covers_both_sides(spark):
     folder = data_dir("sf0.001")
-    rows = notebook.detector_notebook_disagreement(spark, folder).collect()
+    rows = analysis.detector_cleaner_disagreement(spark, folder).collect()
     assert rows
     for r in rows:
         assert r["verdict"] in {"both", "detector_only", "cleaner_only"}

@@ -56,7 +56,7 @@ MATCH_CASES = {
 def test_click_matching_rules(spark, case):
     events, by_arrival, by_time = MATCH_CASES[case]
     rows = [(seq, kind, "u", sec, ip, imp) for seq, (kind, sec, ip, imp) in enumerate(events, start=1)]
-    # Another user's event at second 0 anchors the notebook buckets on the window grid.
+    # Another user's event at second 0 anchors the analysis buckets on the window grid.
     acts = activities(spark, rows + [(0, "display", "anchor", 0, "z", "z")])
     reaction = {r["window_start"]: r["reaction_time"] for r in det.user_reaction_times(acts).where("uid = 'u'").collect()}
     matched = [v for v in reaction.values() if v != 10000.0]

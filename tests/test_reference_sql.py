@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from adsentry.plans import dashboard, detection, messages, notebook
+from adsentry.plans import analysis, dashboard, detection, messages
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
 
-MODULES = [detection, notebook, dashboard, messages]
+MODULES = [detection, analysis, dashboard, messages]
 
 
 def _jobs_with_sql():
