@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adsentry.operators import buckets, cleaning, ctr as ctr_ops, distributions as dist, profiles
-from adsentry.operators.comparison import detector_cleaner_disagreement
+from adsentry.operators import comparison
 from adsentry.sinks.tables import write_new_table
 from adsentry.sources.tables import read_activities
 from adsentry.storage import run_dir
@@ -125,7 +125,7 @@ def approx_reaction_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detector_cleaner_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detector_cleaner_disagreement(read_activities(spark, data_dir))
+    return comparison.detector_cleaner_disagreement(read_activities(spark, data_dir))
 
 
 # Reference SQL (DuckDB, over views named after the tables) for the tests.
