@@ -56,12 +56,14 @@ def dedupe_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored topics as a file stream; with no per-trigger limit, all
+    available records arrive in the first micro-batch."""
     return stream_table(spark, data_dir, "raw_messages")
 
 
 def _detector_paths(spark: SparkSession, data_dir: str) -> stream_detector.DetectorStreamPaths:
     root = state_dir(spark, "fraud_detection_stream", data_dir)
-    return stream_detector.run_detector_stream(spark, _raw_stream(spark, data_dir), root)
+    return stream_detector.run_detector_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
 
 
 def fraud_detection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,19 +78,19 @@ def activity_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = state_dir(spark, "ip_alerts_stream", data_dir)
-    out = stream_detector.run_ip_alerts_stream(spark, _raw_stream(spark, data_dir), root)
+    out = stream_detector.run_ip_alerts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
     return spark.read.parquet(out).select("window_start", "window_end", "ip", "ip_event_count", "pattern")
 
 
 def click_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = state_dir(spark, "click_alerts_stream", data_dir)
-    out = stream_detector.run_click_alerts_stream(spark, _raw_stream(spark, data_dir), root)
+    out = stream_detector.run_click_alerts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
     return spark.read.parquet(out).select("window_start", "window_end", "uid", "num_clicks", "pattern")
 
 
 def user_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = state_dir(spark, "user_click_counts_stream", data_dir)
-    out = stream_detector.run_user_click_counts_stream(spark, _raw_stream(spark, data_dir), root)
+    out = stream_detector.run_user_click_counts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
     return spark.read.parquet(out).select("window_start", "window_end", "uid", "num_clicks")
 
 

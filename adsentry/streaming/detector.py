@@ -189,20 +189,43 @@ def _run_available(spark: SparkSession, writer, folder: str) -> int:
     return record_progress(spark, query, folder)
 
 
+def _replay_to_end(
+    spark: SparkSession, writer, control_dir: str, schema, progress_dir: str, input_in_one_batch: bool
+) -> int:
+    """Consume the available input, then close every window; returns the rows
+    dropped by the watermark.
+
+    In general the end-of-input marker may only follow the input, so the query
+    runs twice. When the source hands over all available input in its first
+    micro-batch (a file source without a per-trigger limit), the marker can
+    ride along in that batch and one run suffices.
+    """
+    times = ["record_time", "event_time"]
+    if input_in_one_batch:
+        signal_end_of_input(spark, control_dir, schema, times)
+        return _run_available(spark, writer, progress_dir)
+    dropped = _run_available(spark, writer, progress_dir)
+    signal_end_of_input(spark, control_dir, schema, times)
+    return dropped + _run_available(spark, writer, progress_dir)
+
+
 def run_detector_stream(
     spark: SparkSession,
     raw_stream: DataFrame,
     root: str,
     rules: DetectorRules = DETECTOR,
     bounded: bool = True,
+    input_in_one_batch: bool = False,
 ):
     """Run the detector over a stream of raw broker records.
 
     With ``bounded=True`` (replays of a capture) the query consumes all
-    available input, then signals end of input and runs once more so every
-    window closes; it returns the folders. Otherwise it starts a continuous
-    query and returns the :class:`~pyspark.sql.streaming.StreamingQuery`.
-    A restart with the same ``root`` resumes from the checkpoint.
+    available input and then closes every window (see ``_replay_to_end``;
+    ``input_in_one_batch`` declares that the source delivers everything in
+    its first micro-batch); it returns the folders. Otherwise it starts a
+    continuous query and returns the
+    :class:`~pyspark.sql.streaming.StreamingQuery`. A restart with the same
+    ``root`` resumes from the checkpoint.
     """
     paths = DetectorStreamPaths(root)
     messages = _with_end_of_input(spark, _messages(raw_stream), paths.control)
@@ -213,9 +236,7 @@ def run_detector_stream(
     )
     if not bounded:
         return writer.start()
-    _run_available(spark, writer, paths.progress)
-    signal_end_of_input(spark, paths.control, messages.schema, ["record_time", "event_time"])
-    _run_available(spark, writer, paths.progress)
+    _replay_to_end(spark, writer, paths.control, messages.schema, paths.progress, input_in_one_batch)
     return paths
 
 
@@ -265,6 +286,7 @@ def _run_windowed_sink(
     build,
     rules: DetectorRules,
     bounded: bool,
+    input_in_one_batch: bool,
 ):
     control = f"{root}/control"
     decoded = _with_end_of_input(spark, _decoded(raw_stream), control)
@@ -277,9 +299,7 @@ def _run_windowed_sink(
     )
     if not bounded:
         return writer.start()
-    _run_available(spark, writer, f"{root}/progress")
-    signal_end_of_input(spark, control, decoded.schema, ["record_time", "event_time"])
-    _run_available(spark, writer, f"{root}/progress")
+    _replay_to_end(spark, writer, control, decoded.schema, f"{root}/progress", input_in_one_batch)
     return f"{root}/output"
 
 
@@ -313,19 +333,25 @@ def _click_counts_stream(rules: DetectorRules, alerts_only: bool):
     return build
 
 
-def run_ip_alerts_stream(spark, raw_stream, root, rules: DetectorRules = DETECTOR, bounded: bool = True):
+def run_ip_alerts_stream(
+    spark, raw_stream, root, rules: DetectorRules = DETECTOR, bounded: bool = True, input_in_one_batch: bool = False
+):
     """Address alerts, appended as their windows close."""
-    return _run_windowed_sink(spark, raw_stream, root, _ip_counts_stream(rules), rules, bounded)
+    return _run_windowed_sink(spark, raw_stream, root, _ip_counts_stream(rules), rules, bounded, input_in_one_batch)
 
 
-def run_click_alerts_stream(spark, raw_stream, root, rules: DetectorRules = DETECTOR, bounded: bool = True):
+def run_click_alerts_stream(
+    spark, raw_stream, root, rules: DetectorRules = DETECTOR, bounded: bool = True, input_in_one_batch: bool = False
+):
     """Click alerts, appended as their windows close."""
-    return _run_windowed_sink(spark, raw_stream, root, _click_counts_stream(rules, True), rules, bounded)
+    return _run_windowed_sink(spark, raw_stream, root, _click_counts_stream(rules, True), rules, bounded, input_in_one_batch)
 
 
-def run_user_click_counts_stream(spark, raw_stream, root, rules: DetectorRules = DETECTOR, bounded: bool = True):
+def run_user_click_counts_stream(
+    spark, raw_stream, root, rules: DetectorRules = DETECTOR, bounded: bool = True, input_in_one_batch: bool = False
+):
     """Final click count per (window, user), one row per closed window."""
-    return _run_windowed_sink(spark, raw_stream, root, _click_counts_stream(rules, False), rules, bounded)
+    return _run_windowed_sink(spark, raw_stream, root, _click_counts_stream(rules, False), rules, bounded, input_in_one_batch)
 
 
 __all__ = [
