@@ -83,6 +83,20 @@ def ip_alert_summary(alerts: DataFrame) -> DataFrame:
     )
 
 
+def alert_pattern_overlap(alerts: DataFrame) -> DataFrame:
+    """How often user patterns fire together: per combination of user alert
+    patterns raised in the same (window, user), the number of such user
+    windows and of distinct users."""
+    per_user_window = (
+        alerts.where(F.col("pattern").isin(LOW_REACTION_TIME, MANY_CLICKS))
+        .groupBy("window_start", "uid")
+        .agg(F.array_join(F.sort_array(F.collect_set("pattern")), "+").alias("patterns"))
+    )
+    return per_user_window.groupBy("patterns").agg(
+        F.count(F.lit(1)).alias("user_windows"), F.count_distinct("uid").alias("users")
+    )
+
+
 def remove_alerted_traffic(
     activities: DataFrame, alerts: DataFrame, rules: DetectorRules = DETECTOR, time_col: str = "record_time"
 ) -> DataFrame:
@@ -118,6 +132,13 @@ SELECT uid,
 FROM alerts WHERE pattern IN ('LOW_REACTION_TIME', 'MANY_CLICKS') GROUP BY uid
 """
 
+ALERT_PATTERN_OVERLAP_SQL = """
+SELECT patterns, count(*) AS user_windows, count(DISTINCT uid) AS users FROM (
+  SELECT window_start, uid, array_to_string(list_sort(list_distinct(list(pattern))), '+') AS patterns
+  FROM alerts WHERE pattern IN ('LOW_REACTION_TIME', 'MANY_CLICKS') GROUP BY window_start, uid
+) GROUP BY patterns
+"""
+
 IP_ALERT_SUMMARY_SQL = """
 SELECT ip, count(*) AS alert_windows, sum(ip_event_count)::BIGINT AS total_events,
        max(ip_event_count) AS max_events, min(window_start) AS first_alert_window,

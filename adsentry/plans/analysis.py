@@ -100,6 +100,13 @@ def ctr_by_window_after_cleaning(spark: SparkSession, data_dir: str) -> DataFram
     return ctr_ops.ctr_by_window(cleaning.traffic_cleaning(read_activities(spark, data_dir)))
 
 
+def holdout_ctr_by_window_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CTR over time of the cleaned held-out capture, the series the cleaning
+    rules are validated against."""
+    holdout = read_activities(spark, data_dir, "holdout_activities")
+    return ctr_ops.ctr_by_window(cleaning.traffic_cleaning(holdout))
+
+
 def ip_event_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.ip_event_distribution(profiles.ip_profiles(_complete_buckets(spark, data_dir)))
 
@@ -160,6 +167,10 @@ TRAFFIC_CLEANING_SQL = _over_complete_buckets(cleaning.TRAFFIC_CLEANING_SQL)
 CTR_BY_WINDOW_AFTER_CLEANING_SQL = (
     f"WITH cleaned AS ({TRAFFIC_CLEANING_SQL}) SELECT * FROM ({ctr_ops.CTR_BY_WINDOW_SQL.format(src='cleaned')})"
 )
+HOLDOUT_CTR_BY_WINDOW_AFTER_CLEANING_SQL = (
+    f"WITH cleaned AS ({_over_complete_buckets(cleaning.TRAFFIC_CLEANING_SQL, 'holdout_activities')}) "
+    f"SELECT * FROM ({ctr_ops.CTR_BY_WINDOW_SQL.format(src='cleaned')})"
+)
 IP_EVENT_DISTRIBUTION_SQL = _box_stats_over(IP_PROFILES_SQL, "num_events")
 REACTION_DISTRIBUTION_SQL = _box_stats_over(USER_REACTION_PROFILES_SQL, "avg_reaction_time")
 REACTION_HISTOGRAM_SQL = (

@@ -93,6 +93,11 @@ def ip_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.ip_alert_summary(det.fraud_alerts(read_activities(spark, data_dir)))
 
 
+def alert_pattern_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User alert patterns that fire together in one window, and how often."""
+    return alert_ops.alert_pattern_overlap(det.fraud_alerts(read_activities(spark, data_dir)))
+
+
 def remove_alerted_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capture without the traffic the detector flagged, written as a table."""
     activities = read_activities(spark, data_dir)
@@ -167,6 +172,7 @@ ALERT_MESSAGES_SQL = _over_alerts(
 ALERT_COUNTS_BY_WINDOW_SQL = _over_alerts(alert_ops.ALERT_COUNTS_BY_WINDOW_SQL)
 USER_ALERT_SUMMARY_SQL = _over_alerts(alert_ops.USER_ALERT_SUMMARY_SQL)
 IP_ALERT_SUMMARY_SQL = _over_alerts(alert_ops.IP_ALERT_SUMMARY_SQL)
+ALERT_PATTERN_OVERLAP_SQL = _over_alerts(alert_ops.ALERT_PATTERN_OVERLAP_SQL)
 REMOVE_ALERTED_TRAFFIC_SQL = _over_alerts(
     """
     SELECT seq, event_type, uid, event_time, ip, impression_id, record_time

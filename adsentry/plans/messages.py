@@ -76,6 +76,12 @@ def activity_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_detector.read_stream_stats(spark, _detector_paths(spark, data_dir))
 
 
+def detector_stream_watermark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch of the streaming detector: input rows and rows its
+    watermark dropped because their window had already closed."""
+    return stream_detector.watermark_drops(spark, _detector_paths(spark, data_dir))
+
+
 def ip_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = state_dir(spark, "ip_alerts_stream", data_dir)
     out = stream_detector.run_ip_alerts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)

@@ -240,3 +240,16 @@ def test_replay_backfill_stream_equals_batch_marking(spark, scratch):
     batch = sorted(map(tuple, replay_detection_backfill(acts, materialize=False).collect()))
     assert streamed == batch
     assert replay.late_rows_dropped(spark, root) > 0
+
+
+def test_detector_stream_progress_counts_every_message(spark):
+    from adsentry.plans import messages
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    progress = messages.detector_stream_watermark_drops(spark, folder)
+    total_input = progress.agg(F.sum("num_input_rows")).first()[0]
+    raw = spark.read.schema(RAW_MESSAGE_SCHEMA).parquet(f"{folder}/raw_messages.parquet").count()
+    # Every record plus the end-of-input marker went through the query once.
+    assert total_input == raw + 1
+    assert progress.agg(F.sum("rows_dropped_by_watermark")).first()[0] == 0
