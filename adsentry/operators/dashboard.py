@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adsentry.functions import count_clicks, count_displays, ratio
-from adsentry.sources.tables import STAT_DOCUMENT_COLUMNS
 
 # The saved panel filter: inclusive ranges on the three detector metrics.
 SAVED_METRIC_RANGES = {
@@ -129,8 +128,6 @@ def top_ips(documents: DataFrame, k: int = 5) -> DataFrame:
     return _ranked(per_ip, order, k, ["ip", "num_documents"])
 
 
-DOCUMENT_COLUMNS = STAT_DOCUMENT_COLUMNS
-
 # Reference SQL (DuckDB, over a view named ``stat_documents``) for the tests.
 _FILTERED_SQL = """
 SELECT * FROM stat_documents

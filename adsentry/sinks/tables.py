@@ -15,7 +15,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adsentry.storage import path_exists
 
@@ -74,10 +73,3 @@ def upsert_by_key(rows: DataFrame, target: str, key: str, partition_col: str) ->
         .partitionBy(partition_col)
         .parquet(target)
     )
-
-
-def read_committed(spark, path: str, columns: list[str]) -> DataFrame:
-    """Read a folder of per-batch commits (``batch_id=N`` sub-folders)."""
-    if not path_exists(spark, path):
-        raise FileNotFoundError(path)
-    return spark.read.parquet(path).select(*[F.col(c) for c in columns])

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from adsentry.functions import is_click
 from adsentry.operators.alerts import alert_messages
 from adsentry.operators.detector import (
-    ALERT_COLUMNS,
     click_alerts_from_stats,
     detect,
     enrich_activity_stats,
@@ -167,7 +166,11 @@ PROGRESS_SCHEMA = "batch_id BIGINT, num_input_rows BIGINT, rows_dropped_by_water
 def record_progress(spark: SparkSession, query, folder: str) -> int:
     """Commit the run's micro-batches (input rows, rows dropped by the
     watermark because their window had already closed, watermark) as one
-    small table under ``folder``, and return the rows dropped in this run."""
+    small table under ``folder``, and return the rows dropped in this run.
+
+    Progress comes from the query's recent progress, which holds the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` micro-batches of a run.
+    """
     rows = []
     for progress in query.recentProgress:
         operators = progress.get("stateOperators") or []
@@ -303,7 +306,7 @@ def _run_windowed_sink(
     return f"{root}/output"
 
 
-def _window_columns(rules: DetectorRules) -> list[Column]:
+def _window_columns() -> list[Column]:
     return [F.col("_window.start").alias("window_start"), F.col("_window.end").alias("window_end")]
 
 
@@ -313,7 +316,7 @@ def _ip_counts_stream(rules: DetectorRules):
             decoded.where(F.col("ip").isNotNull())
             .groupBy(F.window("record_time", rules.window_duration).alias("_window"), "ip")
             .agg(F.count(F.lit(1)).alias("ip_event_count"))
-            .select(*_window_columns(rules), "ip", "ip_event_count")
+            .select(*_window_columns(), "ip", "ip_event_count")
         )
         return ip_alerts_from_counts(counts, rules)
 
@@ -326,7 +329,7 @@ def _click_counts_stream(rules: DetectorRules, alerts_only: bool):
             decoded.where(F.col("uid").isNotNull())
             .groupBy(F.window("record_time", rules.window_duration).alias("_window"), "uid")
             .agg(F.count_if(is_click()).alias("num_clicks"))
-            .select(*_window_columns(rules), "uid", "num_clicks")
+            .select(*_window_columns(), "uid", "num_clicks")
         )
         return click_alerts_from_stats(counts, rules) if alerts_only else counts
 
