@@ -46,24 +46,36 @@ def drop_last_bucket(bucketed: DataFrame) -> DataFrame:
     )
 
 
-def complete_buckets(
+def bucket_bounds(
     activities: DataFrame, rules: CleaningRules = CLEANING, time_col: str = "event_time"
 ) -> DataFrame:
-    """:func:`time_buckets` then :func:`drop_last_bucket`, from one aggregate.
+    """One row: the bucket anchor (first event time) and the last bucket.
 
-    The last bucket is the bucket of the latest event, so the first and last
-    event times give both the anchor and the bucket to drop in a single scan.
+    The last bucket is the bucket of the latest event, so one scan gives both.
     """
     bounds = activities.agg(F.min(time_col).alias("_anchor"), F.max(time_col).alias("_latest"))
-    bounds = bounds.withColumn("_last_bucket", _bucket_of("_latest", "_anchor", rules.bucket_seconds))
+    return bounds.select("_anchor", _bucket_of("_latest", "_anchor", rules.bucket_seconds).alias("_last_bucket"))
+
+
+def apply_bucket_bounds(
+    activities: DataFrame, bounds: DataFrame, rules: CleaningRules = CLEANING, time_col: str = "event_time"
+) -> DataFrame:
+    """Bucket the rows with precomputed :func:`bucket_bounds`, dropping the last bucket."""
     return (
-        activities.crossJoin(F.broadcast(bounds.select("_anchor", "_last_bucket")))
+        activities.crossJoin(F.broadcast(bounds))
         .withColumn("time_bucket", _bucket_of(time_col, "_anchor", rules.bucket_seconds))
         .where(F.col("time_bucket") < F.col("_last_bucket"))
         .drop("_anchor", "_last_bucket")
     )
 
 
+def complete_buckets(
+    activities: DataFrame, rules: CleaningRules = CLEANING, time_col: str = "event_time"
+) -> DataFrame:
+    """:func:`time_buckets` then :func:`drop_last_bucket`, from one aggregate."""
+    return apply_bucket_bounds(activities, bucket_bounds(activities, rules, time_col), rules, time_col)
+
+
 _BUCKETED_SQL = """
     SELECT a.*, CAST(floor((epoch_us(a.event_time) - epoch_us(m.t0)) / 600000000) AS BIGINT) + 1 AS time_bucket
     FROM activities a, (SELECT min(event_time) AS t0 FROM activities) m

@@ -9,8 +9,8 @@ Stages, each recomputing its view on the survivors of the stage before:
 
 :func:`cleaning_stages` marks every bucketed row with the stage that removed
 it instead of filtering, so one pass yields both the cleaned capture and the
-per-stage report. Views are joined back as aggregates, which adaptive
-execution broadcasts when small and splits when a key is skewed.
+per-stage report. Each stage's verdict is a key set joined back to the rows;
+adaptive execution broadcasts it when small and splits skewed keys.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsentry.functions import count_clicks, count_displays, ctr_percent
-from adsentry.operators.buckets import BUCKETED_COLUMNS, complete_buckets
+from adsentry.operators.buckets import BUCKETED_COLUMNS, apply_bucket_bounds, bucket_bounds
 from adsentry.operators.profiles import fast_user_set, ip_profiles, user_activity_profiles
 from adsentry.rules import CLEANING, CleaningRules
 
@@ -70,54 +70,43 @@ def cleaning_stages(
     """Bucketed rows (last bucket dropped) with ``removed_at``: 2, 3 or 4 for
     the stage that removed the row, null for survivors.
 
-    Each stage reads the marked rows of the stage before twice (for its view
-    and for the join back). With ``materialize`` every stage is written once
-    with a reliable checkpoint (to ``spark.checkpoint.dir``), so the plan stays
-    linear in the number of stages instead of re-deriving every earlier stage
-    in every branch, and a lost executor costs one stage, not the chain.
+    Each stage's verdict is a small key set computed on the survivors of the
+    stages before: busy (address, bucket) pairs, fast users, and (bucket,
+    user) pairs with too many addresses. Survivors are the bucketed rows
+    anti-joined with the earlier key sets, so no stage re-derives the ones
+    before it from scratch. With ``materialize`` the bucket bounds and each
+    key set are written once with a reliable checkpoint (to
+    ``spark.checkpoint.dir``): the plan stays linear, the event rows are only
+    scanned, never copied, and a lost executor costs one small stage.
     """
 
     def settle(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True) if materialize else df
 
-    bucketed = complete_buckets(activities, rules, time_col)
+    bounds = settle(bucket_bounds(activities, rules, time_col))
+    bucketed = apply_bucket_bounds(activities, bounds, rules, time_col)
 
-    busy = ip_profiles(bucketed).select(
-        "ip", "time_bucket", (F.col("num_events") >= rules.busy_ip_limit).alias("_busy")
+    busy = settle(
+        ip_profiles(bucketed).where(F.col("num_events") >= rules.busy_ip_limit).select("ip", "time_bucket")
     )
-    marked = settle(
-        bucketed.join(busy, ["ip", "time_bucket"], "left")
-        .withColumn("removed_at", F.when(F.coalesce(F.col("_busy"), F.lit(True)), F.lit(2)))
-        .select(*BUCKETED_COLUMNS, "removed_at")
+    after_busy = bucketed.where(F.col("ip").isNotNull()).join(busy, ["ip", "time_bucket"], "left_anti")
+    fast = settle(fast_user_set(after_busy, rules))
+    after_fast = after_busy.join(fast, "uid", "left_anti")
+    spread = settle(
+        user_activity_profiles(after_fast).where(F.col("num_ip") >= rules.multi_ip_limit).select("time_bucket", "uid")
     )
 
-    fast = fast_user_set(marked.where(F.col("removed_at").isNull()), rules).select(
-        "uid", F.lit(True).alias("_fast")
+    flagged = (
+        bucketed.join(busy.withColumn("_busy", F.lit(True)), ["ip", "time_bucket"], "left")
+        .join(fast.withColumn("_fast", F.lit(True)), "uid", "left")
+        .join(spread.withColumn("_spread", F.lit(True)), ["time_bucket", "uid"], "left")
     )
-    marked = settle(
-        marked.join(fast, "uid", "left")
-        .withColumn(
-            "removed_at",
-            F.when(
-                F.col("removed_at").isNull() & F.coalesce(F.col("_fast"), F.lit(False)), F.lit(3)
-            ).otherwise(F.col("removed_at")),
-        )
-        .select(*BUCKETED_COLUMNS, "removed_at")
-    )
-
-    spread = user_activity_profiles(marked.where(F.col("removed_at").isNull())).select(
-        "time_bucket", "uid", (F.col("num_ip") >= rules.multi_ip_limit).alias("_spread")
-    )
-    return (
-        marked.join(spread, ["time_bucket", "uid"], "left")
-        .withColumn(
-            "removed_at",
-            F.when(
-                F.col("removed_at").isNull() & F.coalesce(F.col("_spread"), F.lit(True)), F.lit(4)
-            ).otherwise(F.col("removed_at")),
-        )
-        .select(*BUCKETED_COLUMNS, "removed_at")
+    removed_at = (
+        F.when(F.col("ip").isNull() | F.col("_busy").isNotNull(), F.lit(2))
+        .when(F.col("_fast").isNotNull(), F.lit(3))
+        .when(F.col("uid").isNull() | F.col("_spread").isNotNull(), F.lit(4))
     )
+    return flagged.select(*BUCKETED_COLUMNS, removed_at.alias("removed_at"))
 
 
 def traffic_cleaning(
