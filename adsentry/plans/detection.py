@@ -131,7 +131,8 @@ def replay_detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     stream in arrival order, rows a one-second watermark would drop removed
     first; the number of dropped rows is logged."""
     root = state_dir(spark, "replay_detection_backfill", data_dir)
-    replay.run_replay_backfill(spark, stream_table(spark, data_dir, "activities"), root)
+    archive = stream_table(spark, data_dir, "activities", max_files_per_trigger=16)
+    replay.run_replay_backfill(spark, archive, root)
     log.info("replay dropped %d late rows", replay.late_rows_dropped(spark, root))
     return replay.backfill_alerts(spark, root, ACTIVITY_COLUMNS)
 

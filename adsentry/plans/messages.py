@@ -55,15 +55,20 @@ def dedupe_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.dedupe_raw_messages(read_raw_messages(spark, data_dir))
 
 
+# Files per micro-batch when a stored table is replayed as a stream: a large
+# capture then flows through several micro-batches, so the watermark closes
+# windows (and frees their state) as the replay advances.
+REPLAY_FILES_PER_TRIGGER = 16
+
+
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored topics as a file stream; with no per-trigger limit, all
-    available records arrive in the first micro-batch."""
-    return stream_table(spark, data_dir, "raw_messages")
+    """The stored topics as a rate-limited file stream."""
+    return stream_table(spark, data_dir, "raw_messages", max_files_per_trigger=REPLAY_FILES_PER_TRIGGER)
 
 
 def _detector_paths(spark: SparkSession, data_dir: str) -> stream_detector.DetectorStreamPaths:
     root = state_dir(spark, "fraud_detection_stream", data_dir)
-    return stream_detector.run_detector_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
+    return stream_detector.run_detector_stream(spark, _raw_stream(spark, data_dir), root)
 
 
 def fraud_detection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,19 +89,19 @@ def detector_stream_watermark_drops(spark: SparkSession, data_dir: str) -> DataF
 
 def ip_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = state_dir(spark, "ip_alerts_stream", data_dir)
-    out = stream_detector.run_ip_alerts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
+    out = stream_detector.run_ip_alerts_stream(spark, _raw_stream(spark, data_dir), root)
     return spark.read.parquet(out).select("window_start", "window_end", "ip", "ip_event_count", "pattern")
 
 
 def click_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = state_dir(spark, "click_alerts_stream", data_dir)
-    out = stream_detector.run_click_alerts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
+    out = stream_detector.run_click_alerts_stream(spark, _raw_stream(spark, data_dir), root)
     return spark.read.parquet(out).select("window_start", "window_end", "uid", "num_clicks", "pattern")
 
 
 def user_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = state_dir(spark, "user_click_counts_stream", data_dir)
-    out = stream_detector.run_user_click_counts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
+    out = stream_detector.run_user_click_counts_stream(spark, _raw_stream(spark, data_dir), root)
     return spark.read.parquet(out).select("window_start", "window_end", "uid", "num_clicks")
 
 
@@ -122,13 +127,15 @@ def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = state_dir(spark, "word_count_stream", data_dir)
-    updates = run_word_count_stream(stream_table(spark, data_dir, "text_lines"), root)
+    lines = stream_table(spark, data_dir, "text_lines", max_files_per_trigger=REPLAY_FILES_PER_TRIGGER)
+    updates = run_word_count_stream(lines, root)
     return current_counts(spark, updates)
 
 
 def word_count_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     root = state_dir(spark, "word_count_sql", data_dir)
-    updates = run_sql_word_count_stream(spark, stream_table(spark, data_dir, "text_lines"), root)
+    lines = stream_table(spark, data_dir, "text_lines", max_files_per_trigger=REPLAY_FILES_PER_TRIGGER)
+    updates = run_sql_word_count_stream(spark, lines, root)
     return current_counts(spark, updates)
 
 
