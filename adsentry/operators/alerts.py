@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adsentry.functions import shortest_double_text
@@ -97,6 +97,39 @@ def alert_pattern_overlap(alerts: DataFrame) -> DataFrame:
     )
 
 
+def ip_alert_persistence(alerts: DataFrame, window_seconds: int = 600) -> DataFrame:
+    """Per alerted address: alerted windows and its longest run of consecutive
+    alerted windows (first and last window of that run; the earliest run wins
+    a tie), to tell a permanently busy shared gateway from a burst.
+
+    Runs are islands of consecutive window numbers: the window number minus
+    the address's alert rank is constant within a run. The ranking is a
+    window over one address's alerts, at most one row per window of the
+    capture's time span, so it stays small however hot the address is.
+    """
+    ip_alerts = alerts.where(F.col("pattern") == MANY_EVENTS_FOR_IP).select("ip", "window_start").distinct()
+    number = F.floor(F.unix_seconds("window_start") / F.lit(window_seconds)).cast("bigint")
+    ranked = ip_alerts.select(
+        "ip", "window_start",
+        (number - F.row_number().over(Window.partitionBy("ip").orderBy("window_start"))).alias("_island"),
+    )
+    runs = ranked.groupBy("ip", "_island").agg(
+        F.count(F.lit(1)).alias("run_windows"),
+        F.min("window_start").alias("run_start"),
+        F.max("window_start").alias("run_end"),
+    )
+    longest = F.max_by(F.struct("run_windows", "run_start", "run_end"), F.struct("run_windows", -F.unix_seconds("run_start")))
+    return runs.groupBy("ip").agg(
+        F.sum("run_windows").cast("bigint").alias("alert_windows"),
+        longest.alias("_longest"),
+    ).select(
+        "ip", "alert_windows",
+        F.col("_longest.run_windows").alias("longest_run_windows"),
+        F.col("_longest.run_start").alias("longest_run_start"),
+        F.col("_longest.run_end").alias("longest_run_end"),
+    )
+
+
 def remove_alerted_traffic(
     activities: DataFrame, alerts: DataFrame, rules: DetectorRules = DETECTOR, time_col: str = "record_time"
 ) -> DataFrame:
@@ -139,6 +172,19 @@ SELECT patterns, count(*) AS user_windows, count(DISTINCT uid) AS users FROM (
 ) GROUP BY patterns
 """
 
+IP_ALERT_PERSISTENCE_SQL = """
+WITH a AS (SELECT DISTINCT ip, window_start FROM alerts WHERE pattern = 'MANY_EVENTS_FOR_IP'),
+r AS (
+  SELECT ip, window_start,
+         CAST(epoch(window_start) // 600 AS BIGINT) - row_number() OVER (PARTITION BY ip ORDER BY window_start) AS isl
+  FROM a
+),
+runs AS (SELECT ip, isl, count(*) AS n, min(window_start) AS s, max(window_start) AS e FROM r GROUP BY ip, isl)
+SELECT ip, sum(n)::BIGINT AS alert_windows, arg_max(n, (n, -epoch(s))) AS longest_run_windows,
+       arg_max(s, (n, -epoch(s))) AS longest_run_start, arg_max(e, (n, -epoch(s))) AS longest_run_end
+FROM runs GROUP BY ip
+"""
+
 IP_ALERT_SUMMARY_SQL = """
 SELECT ip, count(*) AS alert_windows, sum(ip_event_count)::BIGINT AS total_events,
        max(ip_event_count) AS max_events, min(window_start) AS first_alert_window,

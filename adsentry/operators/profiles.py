@@ -118,6 +118,25 @@ def user_reaction_profiles(bucketed: DataFrame) -> DataFrame:
     )
 
 
+def user_reaction_drift(development: DataFrame, holdout: DataFrame) -> DataFrame:
+    """Per user matched in both bucketed captures: the mean event-time
+    reaction delay in each, the number of matched clicks in each, and the
+    change (held-out minus development), to check that fast users stay fast.
+    """
+
+    def means(bucketed: DataFrame, prefix: str) -> DataFrame:
+        return click_delays_by_time(bucketed).groupBy("uid").agg(
+            F.avg("delay_seconds").alias(f"{prefix}_mean_reaction"),
+            F.count(F.lit(1)).alias(f"{prefix}_matched"),
+        )
+
+    joined = means(development, "development").join(means(holdout, "holdout"), "uid")
+    return joined.select(
+        "uid", "development_mean_reaction", "holdout_mean_reaction", "development_matched", "holdout_matched",
+        (F.col("holdout_mean_reaction") - F.col("development_mean_reaction")).alias("drift_seconds"),
+    )
+
+
 def fast_user_set(bucketed: DataFrame, rules: CleaningRules = CLEANING) -> DataFrame:
     """Distinct users whose mean reaction is at most the limit in some bucket."""
     means = user_reaction_means(bucketed)
@@ -188,6 +207,14 @@ SELECT e.uid, e.time_bucket, e.num_events, coalesce(s.num_matched, 0) AS num_mat
 FROM e LEFT JOIN s USING (uid, time_bucket)
 """
 
+USER_REACTION_DRIFT_SQL = """
+WITH d AS (SELECT uid, avg(delay_seconds) AS m, count(*) AS n FROM ({dev}) GROUP BY uid),
+h AS (SELECT uid, avg(delay_seconds) AS m, count(*) AS n FROM ({holdout}) GROUP BY uid)
+SELECT d.uid, d.m AS development_mean_reaction, h.m AS holdout_mean_reaction, d.n AS development_matched,
+       h.n AS holdout_matched, h.m - d.m AS drift_seconds
+FROM d JOIN h USING (uid)
+"""
+
 FAST_USER_SET_SQL = f"""
 SELECT DISTINCT uid FROM ({USER_REACTION_PROFILES_SQL}) WHERE avg_reaction_time <= 3
 """

@@ -107,6 +107,13 @@ def holdout_ctr_by_window_after_cleaning(spark: SparkSession, data_dir: str) ->
     return ctr_ops.ctr_by_window(cleaning.traffic_cleaning(holdout))
 
 
+def user_reaction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' mean reaction delay in the development and held-out captures."""
+    development = buckets.complete_buckets(read_activities(spark, data_dir, "activities"))
+    holdout = buckets.complete_buckets(read_activities(spark, data_dir, "holdout_activities"))
+    return profiles.user_reaction_drift(development, holdout)
+
+
 def ip_event_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.ip_event_distribution(profiles.ip_profiles(_complete_buckets(spark, data_dir)))
 
@@ -171,6 +178,10 @@ HOLDOUT_CTR_BY_WINDOW_AFTER_CLEANING_SQL = (
     f"WITH cleaned AS ({_over_complete_buckets(cleaning.TRAFFIC_CLEANING_SQL, 'holdout_activities')}) "
     f"SELECT * FROM ({ctr_ops.CTR_BY_WINDOW_SQL.format(src='cleaned')})"
 )
+USER_REACTION_DRIFT_SQL = profiles.USER_REACTION_DRIFT_SQL.format(
+    dev=_over_complete_buckets(profiles.CLICK_DELAYS_BY_TIME_SQL),
+    holdout=_over_complete_buckets(profiles.CLICK_DELAYS_BY_TIME_SQL, "holdout_activities"),
+)
 IP_EVENT_DISTRIBUTION_SQL = _box_stats_over(IP_PROFILES_SQL, "num_events")
 REACTION_DISTRIBUTION_SQL = _box_stats_over(USER_REACTION_PROFILES_SQL, "avg_reaction_time")
 REACTION_HISTOGRAM_SQL = (

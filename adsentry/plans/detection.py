@@ -98,6 +98,11 @@ def alert_pattern_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.alert_pattern_overlap(det.fraud_alerts(read_activities(spark, data_dir)))
 
 
+def ip_alert_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alerted address, its longest run of consecutive alerted windows."""
+    return alert_ops.ip_alert_persistence(det.fraud_alerts(read_activities(spark, data_dir)))
+
+
 def remove_alerted_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capture without the traffic the detector flagged, written as a table."""
     activities = read_activities(spark, data_dir)
@@ -174,6 +179,7 @@ ALERT_COUNTS_BY_WINDOW_SQL = _over_alerts(alert_ops.ALERT_COUNTS_BY_WINDOW_SQL)
 USER_ALERT_SUMMARY_SQL = _over_alerts(alert_ops.USER_ALERT_SUMMARY_SQL)
 IP_ALERT_SUMMARY_SQL = _over_alerts(alert_ops.IP_ALERT_SUMMARY_SQL)
 ALERT_PATTERN_OVERLAP_SQL = _over_alerts(alert_ops.ALERT_PATTERN_OVERLAP_SQL)
+IP_ALERT_PERSISTENCE_SQL = _over_alerts(alert_ops.IP_ALERT_PERSISTENCE_SQL)
 REMOVE_ALERTED_TRAFFIC_SQL = _over_alerts(
     """
     SELECT seq, event_type, uid, event_time, ip, impression_id, record_time
