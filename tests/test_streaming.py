@@ -153,7 +153,6 @@ def test_word_count_stream_keeps_counts_across_restarts(spark, scratch):
     streamed = sorted(map(tuple, current_counts(spark, updates).collect()))
     batch = sorted(map(tuple, word_count(spark.read.parquet(src)).collect()))
     assert streamed == batch == [("", 1), ("A", 1), ("a", 3), ("b", 2), ("c", 1)]
-    assert F is not None
 
 
 def test_watermark_drops_are_recorded(spark, scratch):
