@@ -35,6 +35,10 @@ class DetectorRules:
             raise ValueError("window_seconds must be positive")
         if self.no_match_sentinel <= self.reaction_limit:
             raise ValueError("the no-match sentinel must exceed the reaction limit")
+        if self.no_match_sentinel <= self.window_seconds:
+            # Matched delays within a window are usually shorter than the
+            # window; a sentinel inside that range could pass for a real mean.
+            raise ValueError("the no-match sentinel must exceed the window width in seconds")
 
     @property
     def window_duration(self) -> str:
