@@ -18,66 +18,81 @@ def _complete_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its 10-minute bucket counted from the first event."""
     return buckets.time_buckets(read_activities(spark, data_dir)).select(*buckets.BUCKETED_COLUMNS)
 
 
 def drop_last_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucketed rows without the last (incomplete) bucket."""
     return buckets.drop_last_bucket(buckets.time_buckets(read_activities(spark, data_dir))).select(
         *buckets.BUCKETED_COLUMNS
     )
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, first and last event time and span of the capture."""
     return ctr_ops.dataset_summary(read_activities(spark, data_dir))
 
 
 def ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per hundred displays over the whole capture."""
     return ctr_ops.ctr(read_activities(spark, data_dir))
 
 
 def ctr_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CTR per 10-minute window counted from the capture's first event."""
     return ctr_ops.ctr_by_window(read_activities(spark, data_dir))
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of each stored type per time bucket."""
     return ctr_ops.event_type_counts(_complete_buckets(spark, data_dir))
 
 
 def ip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, distinct users and clicks per address and time bucket."""
     return profiles.ip_profiles(_complete_buckets(spark, data_dir))
 
 
 def top_ip_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14 busiest (address, bucket) profiles."""
     return profiles.top_ip_buckets(profiles.ip_profiles(_complete_buckets(spark, data_dir)))
 
 
 def click_delays_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click with the earliest strictly earlier matching display of its bucket."""
     return profiles.click_delays_by_time(_complete_buckets(spark, data_dir)).select(
         "seq", "uid", "time_bucket", "delay_seconds"
     )
 
 
 def user_reaction_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reaction delays per user and bucket, in click order, with minimum and mean."""
     return profiles.user_reaction_profiles(_complete_buckets(spark, data_dir))
 
 
 def fast_user_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose mean reaction is 3 seconds or less in some bucket."""
     return profiles.fast_user_set(_complete_buckets(spark, data_dir))
 
 
 def user_activity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, clicks, displays, click ratio and distinct addresses per user and bucket."""
     return profiles.user_activity_profiles(_complete_buckets(spark, data_dir))
 
 
 def remove_busy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning stage one: drop busy (address, bucket) traffic."""
     return cleaning.remove_busy_ips(_complete_buckets(spark, data_dir))
 
 
 def remove_fast_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning stage two: drop every row of fast-reacting users."""
     return cleaning.remove_fast_users(_complete_buckets(spark, data_dir))
 
 
 def remove_multi_ip_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning stage three: drop user buckets spread over 40 or more addresses."""
     return cleaning.remove_multi_ip_users(_complete_buckets(spark, data_dir))
 
 
@@ -89,6 +104,7 @@ def traffic_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CTR before and after each cleaning stage, for the development and held-out captures."""
     captures = {
         "development": read_activities(spark, data_dir, "activities"),
         "holdout": read_activities(spark, data_dir, "holdout_activities"),
@@ -97,6 +113,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ctr_by_window_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CTR over time of the cleaned capture."""
     return ctr_ops.ctr_by_window(cleaning.traffic_cleaning(read_activities(spark, data_dir)))
 
 
@@ -115,30 +132,37 @@ def user_reaction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ip_event_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of events per address for each time bucket."""
     return dist.ip_event_distribution(profiles.ip_profiles(_complete_buckets(spark, data_dir)))
 
 
 def reaction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of users' mean reaction delays for each time bucket."""
     return dist.reaction_distribution(profiles.user_reaction_means(_complete_buckets(spark, data_dir)))
 
 
 def reaction_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of users' mean reaction delays in one-second bins from 0 to 29."""
     return dist.reaction_histogram(profiles.user_reaction_means(_complete_buckets(spark, data_dir)))
 
 
 def ip_click_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint and marginal counts of user profiles by distinct addresses and clicks."""
     return dist.ip_click_distribution(profiles.user_activity_profiles(_complete_buckets(spark, data_dir)))
 
 
 def approx_ip_event_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of events per address for each time bucket."""
     return dist.approx_ip_event_quantiles(profiles.ip_profiles(_complete_buckets(spark, data_dir)))
 
 
 def approx_reaction_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and tail quantiles of users' mean reaction per bucket."""
     return dist.approx_reaction_quantiles(profiles.user_reaction_means(_complete_buckets(spark, data_dir)))
 
 
 def detector_cleaner_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses and users flagged by the detector, the cleaner, or both."""
     return comparison.detector_cleaner_disagreement(read_activities(spark, data_dir))
 
 

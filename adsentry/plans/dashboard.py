@@ -17,42 +17,52 @@ def _filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_metric_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents inside the saved ranges of the three detector metrics."""
     return _filtered(spark, data_dir)
 
 
 def dashboard_time_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents inside the saved time range."""
     return panels.time_filter(read_stat_documents(spark, data_dir), *SAVED_TIME_RANGE)
 
 
 def dashboard_exclude_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose reaction time is not the no-match sentinel."""
     return panels.exclude_unmatched(read_stat_documents(spark, data_dir))
 
 
 def dashboard_ctr_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks over displays per minute of the filtered documents."""
     return panels.ctr_timeseries(_filtered(spark, data_dir))
 
 
 def dashboard_ctr_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline clicks over displays of the filtered documents."""
     return panels.ctr_headline(_filtered(spark, data_dir))
 
 
 def dashboard_top_users_by_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five users with the highest mean click count over their documents."""
     return panels.top_users_by_clicks(_filtered(spark, data_dir))
 
 
 def dashboard_fastest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five users with the lowest mean reaction time."""
     return panels.fastest_users(_filtered(spark, data_dir))
 
 
 def dashboard_event_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent event types of the filtered documents and their shares."""
     return panels.event_type_shares(_filtered(spark, data_dir))
 
 
 def dashboard_top_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five addresses with the most documents."""
     return panels.top_ips(_filtered(spark, data_dir))
 
 
 def dedupe_stat_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct enriched document once, with its number of copies."""
     return dedupe.dedupe_stat_documents(read_stat_documents(spark, data_dir))
 
 

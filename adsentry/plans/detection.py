@@ -29,32 +29,39 @@ ENRICHED_COLUMNS = [
 
 
 def ip_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per address in each 10-minute broker-time window."""
     return det.ip_event_counts(read_activities(spark, data_dir))
 
 
 def user_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per user in each 10-minute broker-time window."""
     return det.user_click_counts(read_activities(spark, data_dir))
 
 
 def user_reaction_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean display-to-click delay per user and broker-time window."""
     return det.user_reaction_times(read_activities(spark, data_dir))
 
 
 def click_delays_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click with the first earlier-arriving matching display and the delay."""
     return det.click_delays_by_arrival(read_activities(spark, data_dir))
 
 
 def ip_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses with at least 10 events in a 10-minute broker-time window."""
     return det.ip_alerts(read_activities(spark, data_dir)).select(
         "window_start", "window_end", "ip", "ip_event_count", "pattern"
     )
 
 
 def reaction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose mean reaction in a broker-time window is below 3 seconds."""
     return det.reaction_alerts(read_activities(spark, data_dir))
 
 
 def click_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with more than 15 clicks in a 10-minute broker-time window."""
     return det.click_alerts(read_activities(spark, data_dir))
 
 
@@ -82,14 +89,17 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_counts_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of each pattern per 10-minute window, to monitor alert volume."""
     return alert_ops.alert_counts_by_window(det.fraud_alerts(read_activities(spark, data_dir)))
 
 
 def user_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alerted user: windows per pattern, first and last alert, extreme values."""
     return alert_ops.user_alert_summary(det.fraud_alerts(read_activities(spark, data_dir)))
 
 
 def ip_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alerted address: alerted windows, total and peak events, first and last alert."""
     return alert_ops.ip_alert_summary(det.fraud_alerts(read_activities(spark, data_dir)))
 
 
@@ -124,10 +134,12 @@ def stat_documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event-time window, rows a one-second watermark would drop on replay."""
     return lateness.late_event_audit(read_activities(spark, data_dir))
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker lag per event-time window: late, far-behind and early arrivals."""
     return lateness.arrival_lag_profile(read_activities(spark, data_dir))
 
 
@@ -143,6 +155,7 @@ def replay_detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and estimated distinct users per address and window (HyperLogLog++)."""
     return distributions.approx_distinct_users_per_ip(read_activities(spark, data_dir))
 
 

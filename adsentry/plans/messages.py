@@ -27,10 +27,12 @@ from adsentry.streaming.text import current_counts, run_sql_word_count_stream, r
 
 
 def decode_activity_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker records decoded into typed activities, with broker coordinates."""
     return wire.decode_activity_messages(read_raw_messages(spark, data_dir))
 
 
 def rejected_activity_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker records that break the wire format, with the first reason."""
     return wire.rejected_activity_messages(read_raw_messages(spark, data_dir))
 
 
@@ -52,6 +54,7 @@ def activity_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first arrival of each distinct topic value, with its number of copies."""
     return dedupe.dedupe_raw_messages(read_raw_messages(spark, data_dir))
 
 
@@ -88,44 +91,52 @@ def detector_stream_watermark_drops(spark: SparkSession, data_dir: str) -> DataF
 
 
 def ip_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address alerts of the topic stream, appended as windows close."""
     root = state_dir(spark, "ip_alerts_stream", data_dir)
     out = stream_detector.run_ip_alerts_stream(spark, _raw_stream(spark, data_dir), root)
     return spark.read.parquet(out).select("window_start", "window_end", "ip", "ip_event_count", "pattern")
 
 
 def click_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click alerts of the topic stream, appended as windows close."""
     root = state_dir(spark, "click_alerts_stream", data_dir)
     out = stream_detector.run_click_alerts_stream(spark, _raw_stream(spark, data_dir), root)
     return spark.read.parquet(out).select("window_start", "window_end", "uid", "num_clicks", "pattern")
 
 
 def user_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final click count per user and closed window of the topic stream."""
     root = state_dir(spark, "user_click_counts_stream", data_dir)
     out = stream_detector.run_user_click_counts_stream(spark, _raw_stream(spark, data_dir), root)
     return spark.read.parquet(out).select("window_start", "window_end", "uid", "num_clicks")
 
 
 def raw_event_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw topic values as comma-fragment documents, resumable, with a reject count."""
     root = state_dir(spark, "raw_event_indexing", data_dir)
     run_raw_event_indexing(_raw_stream(spark, data_dir), root)
     return read_raw_index(spark, root)
 
 
 def activity_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the non-null raw topic values of a capture as text lines, resumable."""
     root = state_dir(spark, "activity_log_archive", data_dir)
     run_activity_log_archive(_raw_stream(spark, data_dir), root)
     return read_archive_ledger(spark, root)
 
 
 def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each space-separated token of the text lines."""
     return wordcount.word_count(read_text_lines(spark, data_dir))
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased word tokens of every line, with their positions."""
     return wordcount.split_words(read_text_lines(spark, data_dir))
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of space-separated tokens over a text stream."""
     root = state_dir(spark, "word_count_stream", data_dir)
     lines = stream_table(spark, data_dir, "text_lines", max_files_per_trigger=REPLAY_FILES_PER_TRIGGER)
     updates = run_word_count_stream(lines, root)
@@ -133,6 +144,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running SQL word count with the registered word-splitting table function."""
     root = state_dir(spark, "word_count_sql", data_dir)
     lines = stream_table(spark, data_dir, "text_lines", max_files_per_trigger=REPLAY_FILES_PER_TRIGGER)
     updates = run_sql_word_count_stream(spark, lines, root)
