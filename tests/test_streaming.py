@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from adsentry.operators.detector import fraud_alerts
+from adsentry.rules import DetectorRules
 from adsentry.sinks.tables import commit_batch, upsert_by_key
 from adsentry.sources.tables import RAW_MESSAGE_SCHEMA, TEXT_LINE_SCHEMA
 from adsentry.sources.wire import decode_activity_messages
@@ -252,3 +253,31 @@ def test_detector_stream_progress_counts_every_message(spark):
     # Every record plus the end-of-input marker went through the query once.
     assert total_input == raw + 1
     assert progress.agg(F.sum("rows_dropped_by_watermark")).first()[0] == 0
+
+
+def test_counts_accumulate_across_micro_batches(spark, scratch):
+    # Two events of an address and three clicks of a user, then one more of each
+    # in a later micro-batch of the same window: the counts reach 3 and 4.
+    src = os.path.join(scratch, "src")
+    first = [("displays", 0, i, 10 + i, _message("display", f"u{i}", 10 + i, "10.0.0.5", f"i{i}")) for i in range(2)]
+    first += [("clicks", 0, 10 + i, 20 + i, _message("click", "clicker", 20 + i, f"10.1.0.{i}", f"c{i}")) for i in range(3)]
+    _write_file(src, 0, first)
+    _write_file(src, 1, [("displays", 0, 2, 30, _message("display", "u9", 30, "10.0.0.5", "i9")),
+                         ("clicks", 0, 13, 31, _message("click", "clicker", 31, "10.1.0.9", "c9"))])
+    ips = sd.run_ip_alerts_stream(spark, _stream(spark, src), os.path.join(scratch, "ips"),
+                                  rules=DetectorRules(ip_event_limit=3))
+    assert [(r["ip"], r["ip_event_count"]) for r in spark.read.parquet(ips).collect()] == [("10.0.0.5", 3)]
+    clicks = sd.run_user_click_counts_stream(spark, _stream(spark, src), os.path.join(scratch, "clicks"))
+    got = {r["uid"]: r["num_clicks"] for r in spark.read.parquet(clicks).collect()}
+    assert got["clicker"] == 4 and got["u0"] == 0
+
+
+def test_reaction_delay_is_absolute(spark):
+    from adsentry.functions import seconds_between
+
+    base = 1624959723
+    row = spark.range(1).select(
+        *[F.abs(seconds_between(F.timestamp_seconds(F.lit(base + d)), F.timestamp_seconds(F.lit(base)))).alias(f"d{i}")
+          for i, d in enumerate((0, 1, -3))]
+    ).first()
+    assert (row["d0"], row["d1"], row["d2"]) == (0.0, 1.0, 3.0)
