@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from adsentry.operators.detector import fraud_alerts
+from adsentry.operators.detector import enrich_activity_stats, fraud_alerts
 from adsentry.rules import DetectorRules
 from adsentry.sinks.tables import commit_batch, upsert_by_key
 from adsentry.sources.tables import RAW_MESSAGE_SCHEMA, TEXT_LINE_SCHEMA
@@ -119,6 +119,8 @@ def test_detector_stream_equals_batch_after_a_restart(spark, scratch):
     stats = sd.read_stream_stats(spark, paths)
     assert stats.count() == decoded.where("uid IS NOT NULL AND ip IS NOT NULL").count()
     assert stats.select("topic", "partition", "offset").distinct().count() == stats.count()
+    expected = enrich_activity_stats(decoded, arrival=sd.arrival_order()).select(*sd.STREAM_STATS_COLUMNS)
+    assert sorted(map(tuple, stats.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_commit_batch_skips_a_replayed_batch(spark, scratch):
