@@ -19,8 +19,6 @@ A row's watermark is the larger of its prior-blocks max and its in-block max.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -44,13 +42,14 @@ def mark_late_events(
     time_col: str = "event_time",
     order_col: str = "seq",
     block_size: int = DEFAULT_BLOCK_SIZE,
-    seen_before: datetime | None = None,
+    seen_before_micros: int | None = None,
 ) -> DataFrame:
     """Add ``window_start`` (of ``time_col``) and ``is_late``.
 
     Rows with equal ``order_col`` arrive together: none sees the others.
-    ``seen_before`` is the largest event time of rows that arrived before
-    this input (when it continues an earlier part of the same replay).
+    ``seen_before_micros`` is the largest event time (epoch microseconds) of
+    rows that arrived before this input, when it continues an earlier part of
+    the same replay.
     """
     blocked = activities.withColumn("_block", int_div(F.col(order_col), block_size))
     block_max = blocked.groupBy("_block").agg(F.max(time_col).alias("_block_max"))
@@ -61,7 +60,10 @@ def mark_late_events(
         .alias("_prior_max"),
     )
     in_block = Window.partitionBy("_block").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
-    earlier = F.lit(seen_before).cast("timestamp") if seen_before is not None else F.lit(None).cast("timestamp")
+    earlier = (
+        F.timestamp_micros(F.lit(seen_before_micros)) if seen_before_micros is not None
+        else F.lit(None).cast("timestamp")
+    )
     seen = (
         blocked.join(prior_blocks, "_block", "left")
         .withColumn("_seen_max", F.greatest(earlier, F.col("_prior_max"), F.max(time_col).over(in_block)))

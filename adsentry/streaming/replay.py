@@ -24,11 +24,12 @@ from adsentry.storage import path_exists
 MARKS_SCHEMA = "batch_id BIGINT, num_rows BIGINT, num_late BIGINT, max_event_time TIMESTAMP"
 
 
-def _seen_before(spark: SparkSession, marks_dir: str, batch_id: int):
+def _seen_before_micros(spark: SparkSession, marks_dir: str, batch_id: int) -> int | None:
+    """Largest event time (epoch microseconds) committed by earlier batches."""
     if not path_exists(spark, marks_dir):
         return None
     earlier = spark.read.schema(MARKS_SCHEMA).parquet(marks_dir).where(F.col("batch_id") < batch_id)
-    return earlier.agg(F.max("max_event_time")).first()[0]
+    return earlier.agg(F.unix_micros(F.max("max_event_time"))).first()[0]
 
 
 def run_replay_backfill(
@@ -43,8 +44,8 @@ def run_replay_backfill(
     marks_dir = f"{root}/marks"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = _seen_before(spark, marks_dir, batch_id)
-        marked = mark_late_events(batch, rules, block_size=block_size, seen_before=seen).persist()
+        seen = _seen_before_micros(spark, marks_dir, batch_id)
+        marked = mark_late_events(batch, rules, block_size=block_size, seen_before_micros=seen).persist()
         try:
             commit_batch(marked.where(~F.col("is_late")).select(*columns), f"{root}/on_time/batch_id={batch_id}")
             counts = marked.agg(
