@@ -8,14 +8,17 @@ job again resumes from its checkpoint and returns the same final result.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from adsentry.operators import dedupe, lateness, wordcount
 from adsentry.operators.detector import detector_sql
 from adsentry.sources import wire
 from adsentry.sources.activity_log import load_activity_log
+from adsentry.sinks.tables import write_new_table
 from adsentry.sources.tables import read_raw_messages, read_text_lines, stream_table
-from adsentry.storage import state_dir
+from adsentry.storage import run_dir, state_dir
 from adsentry.streaming import detector as stream_detector
 from adsentry.streaming.raw import (
     read_archive_ledger,
@@ -25,10 +28,21 @@ from adsentry.streaming.raw import (
 )
 from adsentry.streaming.text import current_counts, run_sql_word_count_stream, run_word_count_stream
 
+log = logging.getLogger(__name__)
+
+LOADED_COLUMNS = ["topic", "partition", "offset", "event_type", "uid", "event_time", "ip", "impression_id"]
+
 
 def decode_activity_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broker records decoded into typed activities, with broker coordinates."""
-    return wire.decode_activity_messages(read_raw_messages(spark, data_dir))
+    """Broker records decoded into typed activities, with broker coordinates.
+
+    The refused records are written to a new quarantine table (with their
+    first reason) before the accepted rows are returned.
+    """
+    parsed = wire.parse_messages(read_raw_messages(spark, data_dir))
+    quarantine = write_new_table(wire.rejected_messages(parsed), run_dir(spark, "quarantine", data_dir))
+    log.info("quarantined records written to %s", quarantine)
+    return wire.accepted_messages(parsed)
 
 
 def rejected_activity_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +61,16 @@ def partition_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic values loaded as an activity log; failures are observed as
-    ``lines_not_loaded`` on the pass that loads the rows."""
+    """Topic values loaded as an activity log into a new event table.
+
+    The number of lines not loaded is observed on the same pass that writes
+    the table, then logged.
+    """
     raw = read_raw_messages(spark, data_dir).select("topic", "partition", "offset", "value")
-    return load_activity_log(raw, observation=Observation("activity_log_load"))
+    observation = Observation("activity_log_load")
+    folder = write_new_table(load_activity_log(raw, observation=observation), run_dir(spark, "activity_log", data_dir))
+    log.info("activity log loaded to %s; %d lines not loaded", folder, observation.get["lines_not_loaded"])
+    return spark.read.parquet(folder).select(*LOADED_COLUMNS)
 
 
 def dedupe_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
