@@ -25,7 +25,7 @@ _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, read from ``spark.checkpoint.dir``."""
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
