@@ -6,7 +6,6 @@ from __future__ import annotations
 import random
 import re
 
-
 from adsentry.functions import space_tokens, word_tokens
 
 ALPHABET = list("abcAB019_ ,.;'-\t") + ["é", "ü", "  ", "..."]
