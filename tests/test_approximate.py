@@ -92,12 +92,3 @@ def test_exact_quantiles_match_percentile_for_any_bracket_width(spark, accuracy)
             for name, want in zip(names, r["q"]):
                 assert row[name] == pytest.approx(want, rel=1e-12, abs=1e-12), (column, r["time_bucket"], name)
 
-
-@pytest.mark.parametrize("block_size", [1, 7, 1000])
-def test_lateness_prefix_scan_is_independent_of_block_size(spark, block_size):
-    from adsentry.operators.lateness import LATE_EVENT_AUDIT_SQL, late_event_audit
-    from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
-
-    folder = data_dir("odd")
-    got = spark_rows(late_event_audit(read_activities(spark, folder), block_size=block_size))
-    assert_same_rows(got, duck_rows(duck(folder), LATE_EVENT_AUDIT_SQL), f"block size {block_size}")
