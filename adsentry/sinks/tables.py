@@ -1,10 +1,12 @@
 """Writers with the guarantees the jobs rely on.
 
 - :func:`write_new_table` writes a table to a folder that must not exist yet.
-- :func:`commit_batch` makes a micro-batch write idempotent: a batch whose
-  folder already holds a ``_SUCCESS`` marker was fully written by an earlier
-  attempt and is skipped, so a replayed batch after a restart neither loses
-  nor repeats rows.
+- :func:`commit_batch` makes a micro-batch write idempotent: after a batch's
+  rows are written, a ``_COMMITTED`` marker is created in its folder; a batch
+  whose folder holds the marker was fully written by an earlier attempt and
+  is skipped, so a replayed batch after a restart neither loses nor repeats
+  rows. (The marker is the package's own, so it does not depend on the file
+  committer writing ``_SUCCESS`` files.)
 - :func:`upsert_by_key` merges rows into a key-partitioned Parquet table:
   only the partitions the new rows touch are rewritten (dynamic partition
   overwrite), the merged partitions are first materialized with a reliable
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from adsentry.storage import path_exists
+from adsentry.storage import path_exists, touch
 
 
 def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
@@ -37,17 +39,24 @@ def write_text_lines(df: DataFrame, column: str, path: str, partition_by: list[s
     return path
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
 def commit_batch(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> bool:
     """Write one micro-batch's rows to ``path`` unless an earlier attempt did.
 
-    Returns whether rows were written now.
+    An attempt that failed before its marker was written left at most
+    uncommitted task output, which readers ignore. Returns whether rows were
+    written now.
     """
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+    spark = df.sparkSession
+    if path_exists(spark, f"{path}/{COMMIT_MARKER}"):
         return False
     writer = df.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    touch(spark, f"{path}/{COMMIT_MARKER}")
     return True
 
 

@@ -88,3 +88,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hadoop_path = _hadoop_path(spark, path)
     fs.mkdirs(hadoop_path)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (kept if it already exists)."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    fs.create(hadoop_path, True).close()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adsentry.storage import make_dirs, path_exists
+from adsentry.storage import make_dirs, path_exists, touch
 
 # Event time of the end-of-input marker.
 END_OF_INPUT_TIME = datetime(9000, 1, 1, tzinfo=timezone.utc)
@@ -54,7 +54,9 @@ def marker_row(spark: SparkSession, schema: StructType, time_columns: list[str])
 
 def signal_end_of_input(spark: SparkSession, control_dir: str, schema: StructType, time_columns: list[str]) -> bool:
     """Write the marker once; returns whether it was written now."""
-    if path_exists(spark, f"{control_dir}/_SUCCESS"):
+    done = f"{control_dir}/_END_OF_INPUT"
+    if path_exists(spark, done):
         return False
     marker_row(spark, schema, time_columns).coalesce(1).write.mode("append").parquet(control_dir)
+    touch(spark, done)
     return True
