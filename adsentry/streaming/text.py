@@ -17,7 +17,8 @@ from adsentry.sinks.tables import commit_batch
 
 def _run_updates(counts: DataFrame, root: str, bounded: bool):
     def process(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.withColumn("batch_id", F.lit(batch_id)), f"{root}/updates/batch_id={batch_id}")
+        # The batch id comes back as a partition column of the updates folder.
+        commit_batch(batch, f"{root}/updates/batch_id={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("update")
