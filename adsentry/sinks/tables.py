@@ -82,3 +82,12 @@ def upsert_by_key(rows: DataFrame, target: str, key: str, partition_col: str) ->
         .partitionBy(partition_col)
         .parquet(target)
     )
+
+
+def read_commits(spark, folder: str, schema: str) -> DataFrame:
+    """Rows committed under ``folder`` (per-batch sub-folders), in ``schema``'s
+    columns; empty when no batch has committed yet."""
+    columns = [part.split()[0] for part in schema.split(", ")]
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(folder).select(*columns)

@@ -38,8 +38,7 @@ from adsentry.operators.detector import (
     ip_alerts_from_counts,
 )
 from adsentry.rules import DETECTOR, DetectorRules
-from adsentry.sinks.tables import commit_batch
-from adsentry.storage import path_exists
+from adsentry.sinks.tables import commit_batch, read_commits
 from adsentry.sources.wire import parse_messages
 from adsentry.streaming.control import control_stream, signal_end_of_input
 
@@ -255,20 +254,12 @@ ALERT_SCHEMA = (
 QUARANTINE_SCHEMA = "topic STRING, partition INT, offset BIGINT, record_time TIMESTAMP, value STRING, reason STRING"
 
 
-def _read_commits(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Rows committed under ``folder``; empty when no batch produced any."""
-    columns = [part.split()[0] for part in schema.split(", ")]
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder).select(*columns)
-
-
 def read_stream_stats(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:
-    return _read_commits(spark, paths.stats, STREAM_STATS_SCHEMA)
+    return read_commits(spark, paths.stats, STREAM_STATS_SCHEMA)
 
 
 def read_stream_alerts(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:
-    return _read_commits(spark, paths.alerts, ALERT_SCHEMA)
+    return read_commits(spark, paths.alerts, ALERT_SCHEMA)
 
 
 def watermark_drops(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:
@@ -277,7 +268,7 @@ def watermark_drops(spark: SparkSession, paths: DetectorStreamPaths) -> DataFram
 
 
 def read_stream_quarantine(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:
-    return _read_commits(spark, paths.quarantine, QUARANTINE_SCHEMA)
+    return read_commits(spark, paths.quarantine, QUARANTINE_SCHEMA)
 
 
 # Windowed counters written by the exactly-once file sink.

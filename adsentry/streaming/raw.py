@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsentry.operators.documents import raw_documents
-from adsentry.sinks.tables import commit_batch
+from adsentry.sinks.tables import commit_batch, read_commits
 
 RAW_DOCUMENT_COLUMNS = ["topic", "partition", "offset", "data", "timestamp"]
+RAW_DOCUMENT_SCHEMA = "topic STRING, partition INT, offset BIGINT, data ARRAY<STRING>, timestamp ARRAY<STRING>"
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "value"]
+ARCHIVE_SCHEMA = "topic STRING, partition INT, offset BIGINT, value STRING"
 
 
 def run_raw_event_indexing(raw_stream: DataFrame, root: str, echo_rows: int = 20, bounded: bool = True):
@@ -47,11 +49,11 @@ def run_raw_event_indexing(raw_stream: DataFrame, root: str, echo_rows: int = 20
 
 
 def read_raw_index(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/index").select(*RAW_DOCUMENT_COLUMNS)
+    return read_commits(spark, f"{root}/index", RAW_DOCUMENT_SCHEMA)
 
 
 def rejected_record_count(spark: SparkSession, root: str) -> int:
-    row = spark.read.parquet(f"{root}/rejects").agg(F.sum("rejected")).first()
+    row = read_commits(spark, f"{root}/rejects", "rejected BIGINT").agg(F.sum("rejected")).first()
     return int(row[0] or 0)
 
 
@@ -86,4 +88,4 @@ def run_activity_log_archive(raw_stream: DataFrame, root: str):
 
 
 def read_archive_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/ledger").select(*ARCHIVE_COLUMNS)
+    return read_commits(spark, f"{root}/ledger", ARCHIVE_SCHEMA)

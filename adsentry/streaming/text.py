@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsentry.operators.wordcount import register_split_words, space_words
-from adsentry.sinks.tables import commit_batch
-from adsentry.storage import path_exists
+from adsentry.sinks.tables import commit_batch, read_commits
 
 
 def _run_updates(counts: DataFrame, root: str, bounded: bool):
@@ -34,9 +33,7 @@ def _run_updates(counts: DataFrame, root: str, bounded: bool):
 
 def current_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
     """The latest committed count of every word (none before the first batch)."""
-    if not path_exists(spark, updates_dir):
-        return spark.createDataFrame([], "word STRING, count BIGINT")
-    updates = spark.read.parquet(updates_dir)
+    updates = read_commits(spark, updates_dir, "word STRING, count BIGINT, batch_id INT")
     return updates.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
