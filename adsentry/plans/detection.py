@@ -16,7 +16,7 @@ from adsentry.operators import detector as det
 from adsentry.operators import distributions, lateness
 from adsentry.operators.documents import STAT_DOCUMENT_WIRE_COLUMNS, stat_documents
 from adsentry.sinks.tables import upsert_by_key, write_new_table, write_text_lines
-from adsentry.sources.tables import ACTIVITY_COLUMNS, read_activities, stream_table
+from adsentry.sources.tables import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, read_activities, stream_table
 from adsentry.storage import run_dir, state_dir
 from adsentry.streaming import replay
 
@@ -151,7 +151,7 @@ def replay_detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = stream_table(spark, data_dir, "activities", max_files_per_trigger=16)
     replay.run_replay_backfill(spark, archive, root)
     log.info("replay dropped %d late rows", replay.late_rows_dropped(spark, root))
-    return replay.backfill_alerts(spark, root, ACTIVITY_COLUMNS)
+    return replay.backfill_alerts(spark, root, ACTIVITY_SCHEMA)
 
 
 def approx_distinct_users_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:

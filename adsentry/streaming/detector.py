@@ -264,7 +264,7 @@ def read_stream_alerts(spark: SparkSession, paths: DetectorStreamPaths) -> DataF
 
 def watermark_drops(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:
     """Per micro-batch: input rows and rows dropped as late by the watermark."""
-    return spark.read.parquet(paths.progress).select("batch_id", "num_input_rows", "rows_dropped_by_watermark", "watermark")
+    return read_commits(spark, paths.progress, PROGRESS_SCHEMA)
 
 
 def read_stream_quarantine(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from adsentry.operators.detector import fraud_alerts
 from adsentry.operators.lateness import DEFAULT_BLOCK_SIZE, mark_late_events
 from adsentry.rules import DETECTOR, DetectorRules
-from adsentry.sinks.tables import commit_batch
+from adsentry.sinks.tables import commit_batch, read_commits
 from adsentry.storage import path_exists
 
 MARKS_SCHEMA = "batch_id BIGINT, num_rows BIGINT, num_late BIGINT, max_event_time TIMESTAMP"
@@ -68,10 +68,11 @@ def run_replay_backfill(
 
 
 def late_rows_dropped(spark: SparkSession, root: str) -> int:
-    return int(spark.read.schema(MARKS_SCHEMA).parquet(f"{root}/marks").agg(F.sum("num_late")).first()[0] or 0)
+    return int(read_commits(spark, f"{root}/marks", MARKS_SCHEMA).agg(F.sum("num_late")).first()[0] or 0)
 
 
-def backfill_alerts(spark: SparkSession, root: str, columns: list[str], rules: DetectorRules = DETECTOR) -> DataFrame:
-    """The detector's alerts over the replay's on-time rows (event-time windows)."""
-    on_time = spark.read.parquet(f"{root}/on_time").select(*columns)
+def backfill_alerts(spark: SparkSession, root: str, schema: str, rules: DetectorRules = DETECTOR) -> DataFrame:
+    """The detector's alerts over the replay's on-time rows (event-time
+    windows); ``schema`` is the archive's row schema."""
+    on_time = read_commits(spark, f"{root}/on_time", schema)
     return fraud_alerts(on_time, rules, time_col="event_time")

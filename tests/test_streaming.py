@@ -221,7 +221,7 @@ def test_raw_index_resumes_and_counts_rejects(spark, scratch):
 
 def test_replay_backfill_stream_equals_batch_marking(spark, scratch):
     from adsentry.operators.lateness import replay_detection_backfill
-    from adsentry.sources.tables import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA
+    from adsentry.sources.tables import ACTIVITY_SCHEMA
     from adsentry.streaming import replay
     from tests.conftest import data_dir
 
@@ -238,7 +238,7 @@ def test_replay_backfill_stream_equals_batch_marking(spark, scratch):
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     stream = spark.readStream.schema(ACTIVITY_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
     root = replay.run_replay_backfill(spark, stream, os.path.join(scratch, "job"), block_size=1000)
-    streamed = sorted(map(tuple, replay.backfill_alerts(spark, root, ACTIVITY_COLUMNS).collect()))
+    streamed = sorted(map(tuple, replay.backfill_alerts(spark, root, ACTIVITY_SCHEMA).collect()))
     batch = sorted(map(tuple, replay_detection_backfill(acts, materialize=False).collect()))
     assert streamed == batch
     assert replay.late_rows_dropped(spark, root) > 0
