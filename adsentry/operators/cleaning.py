@@ -190,8 +190,9 @@ SELECT b.*, p.num_ip, p.num_clicks FROM b JOIN (
 ) p USING (time_bucket, uid) WHERE p.num_ip < 40
 """
 
-TRAFFIC_CLEANING_SQL = f"""
-WITH s2 AS (
+# The three stages as common table expressions s2, s3 and s4 over ``b``.
+CLEANING_STAGES_CTE = f"""
+s2 AS (
   SELECT b.* FROM b JOIN (SELECT ip, time_bucket, count(*) AS n FROM b WHERE ip IS NOT NULL GROUP BY ALL) c
   USING (ip, time_bucket) WHERE c.n < 10
 ),
@@ -201,5 +202,9 @@ s4 AS (
     SELECT time_bucket, uid, count(DISTINCT ip) AS num_ip FROM s3 WHERE uid IS NOT NULL GROUP BY ALL
   ) p USING (time_bucket, uid) WHERE p.num_ip < 40
 )
+"""
+
+TRAFFIC_CLEANING_SQL = f"""
+WITH {CLEANING_STAGES_CTE}
 SELECT seq, event_type, uid, event_time, ip, impression_id, record_time, time_bucket FROM s4
 """

@@ -224,7 +224,6 @@ def _stage_counts_sql(src: str, capture: str) -> str:
         3: "SELECT * FROM s3",
         4: "SELECT * FROM s4",
     }
-    cleaned = cleaning.TRAFFIC_CLEANING_SQL.split("SELECT seq, event_type")[0]
     parts = []
     for number, name in cleaning.STAGES:
         parts.append(
@@ -233,7 +232,7 @@ def _stage_counts_sql(src: str, capture: str) -> str:
             f"count(*) FILTER (WHERE event_type = 'display') AS displays FROM ({stage_sql[number]})"
         )
     body = " UNION ALL ".join(parts)
-    return _over_complete_buckets(f"{cleaned} {body}", src)
+    return _over_complete_buckets(f"WITH {cleaning.CLEANING_STAGES_CTE} {body}", src)
 
 
 CLEANING_REPORT_SQL = (
