@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from adsentry.functions import is_click
 from adsentry.operators.alerts import alert_messages
 from adsentry.operators.detector import (
+    Detection,
     click_alerts_from_stats,
     detect,
     enrich_activity_stats,
@@ -143,16 +144,19 @@ def _process_closed_batch(paths: DetectorStreamPaths, rules: DetectorRules):
             )
             commit_batch(rejected, f"{paths.quarantine}/{suffix}")
             accepted = batch.where(F.col("reject_reason").isNull()).drop("reject_reason", "value")
-            detection = detect(accepted, rules, "record_time", arrival_order())
-            alerts = detection.alerts().persist()
+            # The window metrics feed alerts, alert lines and stats; keep them
+            # (aggregates, far smaller than the events) for this batch only.
+            computed = detect(accepted, rules, "record_time", arrival_order())
+            detection = Detection(computed.ip_counts.persist(), computed.user_stats.persist(), rules)
             try:
+                alerts = detection.alerts()
                 commit_batch(alerts, f"{paths.alerts}/{suffix}")
-                lines = alert_messages(alerts).select("message")
-                commit_batch(lines, f"{paths.alert_log}/{suffix}", fmt="text")
+                commit_batch(alert_messages(alerts).select("message"), f"{paths.alert_log}/{suffix}", fmt="text")
+                stats = enrich_activity_stats(accepted, rules, "record_time", arrival_order(), detection)
+                commit_batch(stats.select(*STREAM_STATS_COLUMNS), f"{paths.stats}/{suffix}")
             finally:
-                alerts.unpersist()
-            stats = enrich_activity_stats(accepted, rules, "record_time", arrival_order(), detection)
-            commit_batch(stats.select(*STREAM_STATS_COLUMNS), f"{paths.stats}/{suffix}")
+                detection.ip_counts.unpersist()
+                detection.user_stats.unpersist()
         finally:
             batch.unpersist()
 
