@@ -283,3 +283,14 @@ def test_reaction_delay_is_absolute(spark):
           for i, d in enumerate((0, 1, -3))]
     ).first()
     assert (row["d0"], row["d1"], row["d2"]) == (0.0, 1.0, 3.0)
+
+
+def test_document_upsert_job_rerun_changes_nothing(spark):
+    from adsentry.plans import detection
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    first = sorted(map(tuple, detection.stat_documents_upsert(spark, folder).collect()))
+    again = sorted(map(tuple, detection.stat_documents_upsert(spark, folder).collect()))
+    assert first == again
+    assert len({row[0] for row in first}) == len(first)
