@@ -1,14 +1,14 @@
 """Analysis time buckets: fixed-width buckets numbered from 1, anchored at the
 capture's first event time (not at the epoch).
 
-The anchor is a one-row aggregate, joined to every event as a broadcast of
-exactly one row; no unpartitioned window function is used, so bucketing stays
-a map-side projection after a single global aggregate.
+The anchor is a one-row aggregate that enters the row projection as a scalar
+subquery; no unpartitioned window function is used, so bucketing stays a
+map-side projection after a single global aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsentry.functions import int_div
@@ -19,8 +19,8 @@ BUCKETED_COLUMNS = [
 ]
 
 
-def _bucket_of(time_col: str, anchor_col: str, width_seconds: int):
-    offset = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col(anchor_col))
+def _bucket_of(time: Column, anchor: Column, width_seconds: int) -> Column:
+    offset = F.unix_micros(time) - F.unix_micros(anchor)
     return int_div(offset, width_seconds * 1_000_000) + F.lit(1)
 
 
@@ -28,22 +28,13 @@ def time_buckets(
     activities: DataFrame, rules: CleaningRules = CLEANING, time_col: str = "event_time"
 ) -> DataFrame:
     """Add ``time_bucket`` = floor((t - first t) / width) + 1 to every row."""
-    anchor = activities.agg(F.min(time_col).alias("_anchor"))
-    return (
-        activities.crossJoin(F.broadcast(anchor))
-        .withColumn("time_bucket", _bucket_of(time_col, "_anchor", rules.bucket_seconds))
-        .drop("_anchor")
-    )
+    anchor = activities.select(F.min(time_col)).scalar()
+    return activities.withColumn("time_bucket", _bucket_of(F.col(time_col), anchor, rules.bucket_seconds))
 
 
 def drop_last_bucket(bucketed: DataFrame) -> DataFrame:
     """Remove the rows of the highest bucket present; one bucket becomes empty."""
-    last = bucketed.agg(F.max("time_bucket").alias("_last_bucket"))
-    return (
-        bucketed.crossJoin(F.broadcast(last))
-        .where(F.col("time_bucket") < F.col("_last_bucket"))
-        .drop("_last_bucket")
-    )
+    return bucketed.where(F.col("time_bucket") < bucketed.select(F.max("time_bucket")).scalar())
 
 
 def bucket_bounds(
@@ -54,18 +45,24 @@ def bucket_bounds(
     The last bucket is the bucket of the latest event, so one scan gives both.
     """
     bounds = activities.agg(F.min(time_col).alias("_anchor"), F.max(time_col).alias("_latest"))
-    return bounds.select("_anchor", _bucket_of("_latest", "_anchor", rules.bucket_seconds).alias("_last_bucket"))
+    return bounds.select(
+        "_anchor", _bucket_of(F.col("_latest"), F.col("_anchor"), rules.bucket_seconds).alias("_last_bucket")
+    )
 
 
 def apply_bucket_bounds(
     activities: DataFrame, bounds: DataFrame, rules: CleaningRules = CLEANING, time_col: str = "event_time"
 ) -> DataFrame:
-    """Bucket the rows with precomputed :func:`bucket_bounds`, dropping the last bucket."""
+    """Bucket the rows with precomputed :func:`bucket_bounds`, dropping the last bucket.
+
+    The bounds enter as scalar subqueries (one value each, evaluated once),
+    so bucketing is a projection and a filter over the rows.
+    """
+    anchor = bounds.select("_anchor").scalar()
+    last_bucket = bounds.select("_last_bucket").scalar()
     return (
-        activities.crossJoin(F.broadcast(bounds))
-        .withColumn("time_bucket", _bucket_of(time_col, "_anchor", rules.bucket_seconds))
-        .where(F.col("time_bucket") < F.col("_last_bucket"))
-        .drop("_anchor", "_last_bucket")
+        activities.withColumn("time_bucket", _bucket_of(F.col(time_col), anchor, rules.bucket_seconds))
+        .where(F.col("time_bucket") < last_bucket)
     )
 
 

@@ -141,9 +141,10 @@ def cleaning_report(
     by_stage = parts[0]
     for part in parts[1:]:
         by_stage = by_stage.unionByName(part)
-    stages = by_stage.sparkSession.createDataFrame(STAGES, "stage_no INT, stage STRING")
-    names = by_stage.sparkSession.createDataFrame([(n,) for n in captures], "capture STRING")
-    grid = names.crossJoin(F.broadcast(stages))
+    grid = by_stage.sparkSession.createDataFrame(
+        [(name, number, stage) for name in captures for number, stage in STAGES],
+        "capture STRING, stage_no INT, stage STRING",
+    )
     joined = grid.join(by_stage, "capture", "left")
     survives = F.col("_until") > F.col("stage_no")
     return (

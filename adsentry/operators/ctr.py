@@ -36,8 +36,9 @@ def ctr_by_window(activities: DataFrame, width_seconds: int = 600, time_col: str
     Window k holds rows with ``m + W*k < t < m + W*(k+1)``: both bounds are
     exclusive, so rows on a boundary (the first row included) count nowhere.
     Windows exist while ``m + W*(k+1) < M``; empty ones are included. The
-    window list comes from the one-row bounds aggregate (its length depends on
-    the time span only) and is left-joined to the per-window counts.
+    first event time enters the row projection as a scalar subquery; the
+    window list comes from the one-row bounds aggregate (its length depends
+    on the time span only) and is left-joined to the per-window counts.
     """
     width_us = width_seconds * 1_000_000
     bounds = activities.agg(F.min(time_col).alias("_m"), F.max(time_col).alias("_last"))
@@ -53,10 +54,9 @@ def ctr_by_window(activities: DataFrame, width_seconds: int = 600, time_col: str
         ).alias("k"),
     ).select("k", "_m", (F.col("k") * F.lit(width_us)).alias("_offset"))
 
-    offset = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("_m"))
+    offset = F.unix_micros(F.col(time_col)) - F.unix_micros(bounds.select("_m").scalar())
     counted = (
-        activities.crossJoin(F.broadcast(bounds.select("_m")))
-        .select(offset.alias("_o"), "event_type")
+        activities.select(offset.alias("_o"), "event_type")
         .where((F.col("_o") % F.lit(width_us)) != 0)
         .groupBy(int_div(F.col("_o"), width_us).alias("k"))
         .agg(count_clicks().alias("clicks"), count_displays().alias("displays"))

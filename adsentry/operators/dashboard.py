@@ -56,11 +56,9 @@ def ctr_timeseries(documents: DataFrame, interval_seconds: int = 60, time_col: s
         documents.groupBy(F.window(time_col, f"{interval_seconds} seconds").start.alias("minute_start"))
         .agg(count_clicks().alias("clicks"), count_displays().alias("displays"))
     )
-    latest = per_minute.agg(F.max("minute_start").alias("_latest"))
-    return (
-        per_minute.crossJoin(F.broadcast(latest))
-        .where(F.col("minute_start") < F.col("_latest"))
-        .select("minute_start", "clicks", "displays", ratio("clicks", "displays").alias("ratio"))
+    latest = per_minute.select(F.max("minute_start")).scalar()
+    return per_minute.where(F.col("minute_start") < latest).select(
+        "minute_start", "clicks", "displays", ratio("clicks", "displays").alias("ratio")
     )
 
 
@@ -74,12 +72,8 @@ def ctr_headline(
     interval but no range setting does.
     """
     if mode == "latest":
-        documents = (
-            documents.withColumn("_bucket", F.window(time_col, f"{interval_seconds} seconds").start)
-            .crossJoin(F.broadcast(documents.agg(F.max(F.window(time_col, f"{interval_seconds} seconds").start)
-                                                 .alias("_latest"))))
-            .where(F.col("_bucket") == F.col("_latest"))
-        )
+        bucket = F.window(time_col, f"{interval_seconds} seconds").start
+        documents = documents.where(bucket == documents.select(F.max(bucket)).scalar())
     elif mode != "range":
         raise ValueError(f"unknown mode {mode!r}")
     return documents.agg(count_clicks().alias("clicks"), count_displays().alias("displays")).select(
