@@ -17,8 +17,8 @@ from adsentry.operators.detector import detector_sql
 from adsentry.sources import wire
 from adsentry.sources.activity_log import load_activity_log
 from adsentry.sinks.tables import write_new_table
-from adsentry.sources.tables import read_raw_messages, read_text_lines, stream_table
-from adsentry.storage import run_dir, state_dir
+from adsentry.sources.tables import read_raw_messages, read_text_lines, stream_table, table_path
+from adsentry.storage import count_files, run_dir, state_dir
 from adsentry.streaming import detector as stream_detector
 from adsentry.streaming.raw import (
     read_archive_ledger,
@@ -89,9 +89,17 @@ def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "raw_messages", max_files_per_trigger=REPLAY_FILES_PER_TRIGGER)
 
 
+def _fits_one_batch(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a replay of the table hands over all its files in the first
+    micro-batch (then the end-of-input marker may ride along with them)."""
+    return count_files(spark, table_path(data_dir, name)) <= REPLAY_FILES_PER_TRIGGER
+
+
 def _detector_paths(spark: SparkSession, data_dir: str) -> stream_detector.DetectorStreamPaths:
     root = state_dir(spark, "fraud_detection_stream", data_dir)
-    return stream_detector.run_detector_stream(spark, _raw_stream(spark, data_dir), root)
+    return stream_detector.run_detector_stream(
+        spark, _raw_stream(spark, data_dir), root, input_in_one_batch=_fits_one_batch(spark, data_dir, "raw_messages")
+    )
 
 
 def fraud_detection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,21 +121,24 @@ def detector_stream_watermark_drops(spark: SparkSession, data_dir: str) -> DataF
 def ip_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address alerts of the topic stream, appended as windows close."""
     root = state_dir(spark, "ip_alerts_stream", data_dir)
-    out = stream_detector.run_ip_alerts_stream(spark, _raw_stream(spark, data_dir), root)
+    one_batch = _fits_one_batch(spark, data_dir, "raw_messages")
+    out = stream_detector.run_ip_alerts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=one_batch)
     return spark.read.parquet(out).select("window_start", "window_end", "ip", "ip_event_count", "pattern")
 
 
 def click_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click alerts of the topic stream, appended as windows close."""
     root = state_dir(spark, "click_alerts_stream", data_dir)
-    out = stream_detector.run_click_alerts_stream(spark, _raw_stream(spark, data_dir), root)
+    one_batch = _fits_one_batch(spark, data_dir, "raw_messages")
+    out = stream_detector.run_click_alerts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=one_batch)
     return spark.read.parquet(out).select("window_start", "window_end", "uid", "num_clicks", "pattern")
 
 
 def user_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final click count per user and closed window of the topic stream."""
     root = state_dir(spark, "user_click_counts_stream", data_dir)
-    out = stream_detector.run_user_click_counts_stream(spark, _raw_stream(spark, data_dir), root)
+    one_batch = _fits_one_batch(spark, data_dir, "raw_messages")
+    out = stream_detector.run_user_click_counts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=one_batch)
     return spark.read.parquet(out).select("window_start", "window_end", "uid", "num_clicks")
 
 

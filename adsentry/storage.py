@@ -85,6 +85,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """Number of files or folders matching a glob pattern."""
+    fs, hadoop_path = _hadoop_path(spark, pattern)
+    matches = fs.globStatus(hadoop_path)
+    return 0 if matches is None else len(matches)
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hadoop_path = _hadoop_path(spark, path)
     fs.mkdirs(hadoop_path)
