@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     # Prune the display side of click matching with a runtime Bloom filter
     # built from the (much smaller) click side.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Remove reliable-checkpoint files (cleaning key sets, merged upserts) once
+    # the DataFrames that used them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state (open windows) in RocksDB rather than on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
