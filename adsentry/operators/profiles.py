@@ -90,7 +90,12 @@ def user_reaction_means(bucketed: DataFrame) -> DataFrame:
 
 def user_reaction_profiles(bucketed: DataFrame) -> DataFrame:
     """:func:`user_reaction_means` plus ``reaction_times``: the delays in click
-    order (click time, then address, impression and seq); empty without a match."""
+    order (click time, then address, impression and seq); empty without a match.
+
+    The list is the profile's own output, so one row holds as many delays as
+    the user had matched clicks in the bucket; the statistics that do not
+    need it (:func:`user_reaction_means`) are plain partial aggregates.
+    """
     rows = bucketed.where(F.col("uid").isNotNull()).select(
         "uid", "time_bucket", F.lit(1).alias("_row"), F.lit(None).alias("_click")
     )
