@@ -131,7 +131,7 @@ def closed_windows(messages: DataFrame, rules: DetectorRules = DETECTOR) -> Data
     )
 
 
-def _process_closed_batch(paths: DetectorStreamPaths, rules: DetectorRules):
+def _process_closed_batch(paths: DetectorStreamPaths, rules: DetectorRules, document_writer=None):
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -154,6 +154,8 @@ def _process_closed_batch(paths: DetectorStreamPaths, rules: DetectorRules):
                 commit_batch(alert_messages(alerts).select("message"), f"{paths.alert_log}/{suffix}", fmt="text")
                 stats = enrich_activity_stats(accepted, rules, "record_time", arrival_order(), detection)
                 commit_batch(stats.select(*STREAM_STATS_COLUMNS), f"{paths.stats}/{suffix}")
+                if document_writer is not None:
+                    document_writer(stats.select(*STREAM_STATS_COLUMNS), batch_id)
             finally:
                 detection.ip_counts.unpersist()
                 detection.user_stats.unpersist()
@@ -222,9 +224,15 @@ def run_detector_stream(
     rules: DetectorRules = DETECTOR,
     bounded: bool = True,
     input_in_one_batch: bool = False,
+    document_writer=None,
 ):
     """Run the detector over a stream of raw broker records.
 
+    ``document_writer(stats, batch_id)``, when given, also receives each
+    micro-batch's enriched events, for example to index them in a search
+    engine through its Spark connector under a stable document id (topic,
+    partition, offset), so that a replayed batch overwrites its documents.
+
     With ``bounded=True`` (replays of a capture) the query consumes all
     available input and then closes every window (see ``_replay_to_end``;
     ``input_in_one_batch`` declares that the source delivers everything in
@@ -237,7 +245,7 @@ def run_detector_stream(
     messages = _with_end_of_input(spark, _messages(raw_stream), paths.control)
     writer = (
         closed_windows(messages, rules)
-        .writeStream.foreachBatch(_process_closed_batch(paths, rules))
+        .writeStream.foreachBatch(_process_closed_batch(paths, rules, document_writer))
         .option("checkpointLocation", paths.checkpoint)
     )
     if not bounded:

@@ -294,3 +294,16 @@ def test_document_upsert_job_rerun_changes_nothing(spark):
     again = sorted(map(tuple, detection.stat_documents_upsert(spark, folder).collect()))
     assert first == again
     assert len({row[0] for row in first}) == len(first)
+
+
+def test_detector_stream_hands_stats_to_a_document_writer(spark, scratch):
+    src = os.path.join(scratch, "src")
+    _late_data_files(src)
+    seen = []
+
+    def index_documents(stats, batch_id):
+        seen.append((batch_id, stats.count()))
+
+    paths = sd.run_detector_stream(spark, _stream(spark, src), os.path.join(scratch, "job"),
+                                   document_writer=index_documents)
+    assert sum(n for _, n in seen) == sd.read_stream_stats(spark, paths).count() > 0
