@@ -30,6 +30,12 @@ CASES = [
     ('[1, 2]', "malformed"),
     (None, "malformed"),
     (GOOD + " trailing", "malformed"),
+    ('{"eventType":"click", "timestamp":-12}', None),
+    ('{"eventType":"click", "timestamp":"-12"}', "bad_timestamp"),
+    ('{"eventType":"click", "timestamp" :  "0012"}', None),
+    ('{"eventType":"click", "uid":"a,\\"timestamp\\":\\"x", "timestamp":5}', None),
+    ('{"eventType":"click", "timestamp":1e3}', "bad_timestamp"),
+    ('{"eventType":"click", "timestamp":99999999999999999999}', "bad_timestamp"),
 ]
 
 
