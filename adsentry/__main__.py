@@ -3,6 +3,7 @@
     python -m adsentry list
     python -m adsentry run fraud_detection_batch /data/capture --output /data/out/alerts
     python -m adsentry run ctr /data/capture --show 20
+    python -m adsentry run activity_stats_enrichment /data/capture --explain
 
 With ``--output`` the result is written as Parquet to a new folder; otherwise
 the first ``--show`` rows are printed.
@@ -42,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("--output", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    run.add_argument("--explain", action="store_true", help="print the formatted physical plan first")
     run.add_argument("--master", help="Spark master, when not given by spark-submit")
     args = parser.parse_args(argv)
 
@@ -55,6 +57,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = build_session(f"adsentry-{args.job}", args.master)
     result = available[args.job](spark, args.data_dir)
+    if args.explain:
+        result.explain("formatted")
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
