@@ -18,7 +18,7 @@ from adsentry.sources import wire
 from adsentry.sources.activity_log import load_activity_log
 from adsentry.sinks.tables import write_new_table
 from adsentry.sources.tables import read_raw_messages, read_text_lines, stream_table, table_path
-from adsentry.storage import count_files, run_dir, state_dir
+from adsentry.storage import count_files, is_dir, run_dir, state_dir
 from adsentry.streaming import detector as stream_detector
 from adsentry.streaming.raw import (
     read_archive_ledger,
@@ -92,7 +92,9 @@ def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fits_one_batch(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a replay of the table hands over all its files in the first
     micro-batch (then the end-of-input marker may ride along with them)."""
-    return count_files(spark, table_path(data_dir, name)) <= REPLAY_FILES_PER_TRIGGER
+    path = table_path(data_dir, name)
+    files = count_files(spark, f"{path}/*.parquet") if is_dir(spark, path) else count_files(spark, path)
+    return files <= REPLAY_FILES_PER_TRIGGER
 
 
 def _detector_paths(spark: SparkSession, data_dir: str) -> stream_detector.DetectorStreamPaths:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adsentry.storage import is_dir
+
 # Decoded ad traffic: one row per display or click, in arrival order by seq.
 ACTIVITY_SCHEMA = (
     "seq BIGINT, event_type STRING, uid STRING, event_time TIMESTAMP, "
@@ -75,15 +77,19 @@ def read_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a stored table as a file stream (a replay of its files)."""
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    """Read a stored table as a file stream (a replay of its files).
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as one file is streamed from the data folder, filtered to
+    its name.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    path = table_path(data_dir, name)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
 def read_text_file(spark: SparkSession, path: str) -> DataFrame:

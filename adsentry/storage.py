@@ -85,6 +85,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _hadoop_path(spark, path)
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def count_files(spark: SparkSession, pattern: str) -> int:
     """Number of files or folders matching a glob pattern."""
     fs, hadoop_path = _hadoop_path(spark, pattern)

@@ -307,3 +307,17 @@ def test_detector_stream_hands_stats_to_a_document_writer(spark, scratch):
     paths = sd.run_detector_stream(spark, _stream(spark, src), os.path.join(scratch, "job"),
                                    document_writer=index_documents)
     assert sum(n for _, n in seen) == sd.read_stream_stats(spark, paths).count() > 0
+
+
+def test_stream_table_reads_a_table_folder(spark, scratch):
+    from adsentry.sources.tables import read_table, stream_table
+    from tests.conftest import data_dir
+
+    folder = os.path.join(scratch, "tables")
+    lines = read_table(spark, data_dir("sf0.001"), "text_lines")
+    lines.repartition(3).write.parquet(os.path.join(folder, "text_lines.parquet"))
+    updates = run_word_count_stream(stream_table(spark, folder, "text_lines", max_files_per_trigger=1),
+                                    os.path.join(scratch, "job"))
+    assert sorted(map(tuple, current_counts(spark, updates).collect())) == sorted(
+        map(tuple, word_count(lines).collect())
+    )
