@@ -8,6 +8,10 @@ commits alongside its on-time rows. On-time rows and per-batch counts are
 committed under the batch id, so a restarted replay continues where it
 stopped. When the archive is consumed, the detector runs over the on-time
 rows with windows on event time.
+
+Within a micro-batch, rows are ordered by ``seq``; across micro-batches the
+replay order is the source's (for files, their modification order), so an
+archive written in arrival order replays exactly like a per-row watermark.
 """
 
 from __future__ import annotations
