@@ -103,9 +103,9 @@ def test_shortest_double_text(spark, value, text):
 def test_project_and_merge_topics(spark):
     from adsentry.sources.wire import merge_topics, project_activities
 
-    clicks = spark.createDataFrame([("click", "u1", 1, "ip", "i")], "eventType string, uid string, timestamp long, ip string, impressionId string")
-    displays = spark.createDataFrame([("display", "u2", 2, "ip", "j", "x")],
-                                     "eventType string, uid string, timestamp long, ip string, impressionId string, extra string")
+    wire = "eventType string, uid string, timestamp long, ip string, impressionId string"
+    clicks = spark.createDataFrame([("click", "u1", 1, "ip", "i")], wire)
+    displays = spark.createDataFrame([("display", "u2", 2, "ip", "j", "x")], wire + ", extra string")
     merged = merge_topics(project_activities(clicks), project_activities(displays))
     assert merged.columns == ["event_type", "uid", "event_time", "ip", "impression_id"]
     assert sorted(r["event_type"] for r in merged.collect()) == ["click", "display"]
