@@ -94,82 +94,96 @@ def tiles(item_at: np.ndarray, doc_at: np.ndarray) -> list[tuple[int, int, int]]
 
 
 _LEAKS = (
-    "doc_id long, item_id long, coverage double, matched_words long, text_key long, "
+    "doc_id long, item_id long, coverage double, matched_words long, "
     "tiles array<struct<item_word:long,start:long,end:long>>"
 )
 
 
-def _search(batches: Iterable[pa.RecordBatch], index: SeedIndex, min_coverage: float) -> Iterator[pa.RecordBatch]:
+def _leaks(texts: pa.Array, index: SeedIndex, min_coverage: float) -> Iterator[tuple[int, dict]]:
+    """Row number and findings of every text and item with enough coverage."""
+    data, starts = utf8(texts)
+    for a, b in blocks(starts):
+        text = data[starts[a] : starts[b]]
+        hashes, first, end, at = words(text, starts[a : b + 1] - starts[a])
+        item, word, place = index.matches(runs(hashes, WORDS_PER_SHINGLE))
+        doc = np.searchsorted(at, place, side="right") - 1
+        inside = place + WORDS_PER_SHINGLE <= at[doc + 1]
+        item, word, place, doc = item[inside], word[inside], place[inside], doc[inside]
+        order = np.lexsort((item, doc))
+        item, word, place, doc = item[order], word[order], place[order], doc[order]
+        cuts = np.flatnonzero((np.diff(item) != 0) | (np.diff(doc) != 0)) + 1
+        for x, y in zip([0, *cuts.tolist()], [*cuts.tolist(), len(item)]) if len(item) else ():
+            found = tiles(word[x:y], place[x:y])
+            matched = sum(n for _, _, n in found)
+            coverage = matched / int(index.lengths[item[x]])
+            if coverage >= min_coverage:
+                begin = int(starts[a + doc[x]] - starts[a])
+                chars = lambda byte: len(text[begin:byte].tobytes().decode())
+                yield int(a + doc[x]), {
+                    "item_id": index.item_ids[item[x]], "coverage": coverage, "matched_words": matched,
+                    "tiles": [
+                        {"item_word": i, "start": chars(first[j]), "end": chars(end[j + n - 1])} for i, j, n in sorted(found)
+                    ],
+                }
+
+
+def _findings(batches: Iterable[pa.RecordBatch], index: SeedIndex, min_coverage: float) -> Iterator[pa.RecordBatch]:
+    tile = pa.struct([("item_word", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
     schema = pa.schema([
         ("doc_id", pa.int64()), ("item_id", pa.int64()), ("coverage", pa.float64()), ("matched_words", pa.int64()),
-        ("text_key", pa.int64()),
-        ("tiles", pa.list_(pa.struct([("item_word", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]))),
+        ("tiles", pa.list_(tile)),
     ])
     for batch in batches:
-        data, starts = utf8(batch.column("text"))
-        ids, keys, out = batch.column("doc_id"), batch.column("text_key"), []
-        for a, b in blocks(starts):
-            text = data[starts[a] : starts[b]]
-            hashes, first, end, at = words(text, starts[a : b + 1] - starts[a])
-            item, word, place = index.matches(runs(hashes, WORDS_PER_SHINGLE))
-            doc = np.searchsorted(at, place, side="right") - 1
-            inside = place + WORDS_PER_SHINGLE <= at[doc + 1]
-            item, word, place, doc = item[inside], word[inside], place[inside], doc[inside]
-            order = np.lexsort((item, doc))
-            item, word, place, doc = item[order], word[order], place[order], doc[order]
-            cuts = np.flatnonzero((np.diff(item) != 0) | (np.diff(doc) != 0)) + 1
-            for x, y in zip([0, *cuts.tolist()], [*cuts.tolist(), len(item)]) if len(item) else ():
-                found = tiles(word[x:y], place[x:y])
-                matched = sum(n for _, _, n in found)
-                coverage = matched / int(index.lengths[item[x]])
-                if coverage >= min_coverage:
-                    d = int(doc[x])
-                    begin = int(starts[a + d] - starts[a])
-                    chars = lambda byte: len(text[begin:byte].tobytes().decode())
-                    out.append({
-                        "doc_id": ids[a + d].as_py(), "item_id": index.item_ids[item[x]], "coverage": coverage,
-                        "matched_words": matched, "text_key": keys[a + d].as_py(),
-                        "tiles": [
-                            {"item_word": i, "start": chars(first[j]), "end": chars(end[j + n - 1])}
-                            for i, j, n in sorted(found)
-                        ],
-                    })
-        yield pa.RecordBatch.from_pylist(out, schema)
+        ids = batch.column("doc_id")
+        found = [{"doc_id": ids[row].as_py(), **leak} for row, leak in _leaks(batch.column("text"), index, min_coverage)]
+        yield pa.RecordBatch.from_pylist(found, schema)
 
 
-def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """Documents that hold at least ``min_coverage`` of a benchmark item's words.
+def _clean(batches: Iterable[pa.RecordBatch], at: int, index: SeedIndex, min_coverage: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = np.ones(batch.num_rows, bool)
+        keep[[row for row, _ in _leaks(batch.column(at), index, min_coverage)]] = False
+        yield batch.filter(pa.array(keep))
 
-    One row per document and item: doc_id, item_id, coverage, matched_words,
-    text_key (tells apart rows that share a doc_id), and tiles with their first
-    word in the item and their characters in the text. Null texts match
-    nothing, nor do items of fewer than five words, which prove nothing.
-    """
-    spark = documents.sparkSession
+
+def indexes(benchmark: DataFrame) -> Iterator[SeedIndex]:
+    """Indexes of the whole benchmark, each over a bounded block of it."""
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     volume = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = int(volume // BENCHMARK_BYTES) + 1
-    texts = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_key"),
-        F.col("text").cast("string").alias("text"),
-    )
-    found = []
-    for k in range(passes):
-        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
+    parts = int(volume // BENCHMARK_BYTES) + 1
+    for k in range(parts):
+        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).collect()
         index = SeedIndex([r["item_id"] for r in items], [r["text"] for r in items])
         if len(index.seeds):
-            found.append(texts.mapInArrow(lambda batches, index=index: _search(batches, index, min_coverage), _LEAKS))
-    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], _LEAKS)
+            yield index
+
+
+def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """Documents that hold at least ``min_coverage`` of a benchmark item's words.
+
+    One row per document and item: doc_id, item_id, coverage, matched_words,
+    and tiles with their first word in the item and their characters in the
+    text. Repeated rows are reported each. Null texts match nothing, nor do
+    items of fewer than five words, which prove nothing.
+    """
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    found = [
+        texts.mapInArrow(lambda batches, index=index: _findings(batches, index, min_coverage), _LEAKS)
+        for index in indexes(benchmark)
+    ]
+    return reduce(DataFrame.unionByName, found) if found else documents.sparkSession.createDataFrame([], _LEAKS)
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``documents`` without those that :func:`benchmark_leaks` finds; columns stay as they are."""
-    leaks = benchmark_leaks(documents, benchmark, min_coverage).select("doc_id", "text_key").distinct()
-    d, k = documents.alias("d"), leaks.alias("k")
-    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.xxhash64(F.col("d.text").cast("string")) == F.col("k.text_key"))
-    return d.join(k, same, "left_anti")
+    at = documents.columns.index("text")
+    for index in indexes(benchmark):
+        documents = documents.mapInArrow(
+            lambda batches, index=index: _clean(batches, at, index, min_coverage), documents.schema
+        )
+    return documents
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that leaked into ``documents``, with its coverage."""
-    return benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).drop("text_key")
+    return benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -244,6 +244,17 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one document of each component: that with the smallest doc_id.
+
+    Exact repeats of a row count once. Texts without words have no duplicates
+    and all stay. Columns stay as they are.
+    """
+    keep = near_duplicate_components(documents).where("component_id <=> doc_id").select(F.col("doc_id").alias("_kept"))
+    kept = documents.join(keep.distinct(), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"])
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document: doc_id, n_shingles, component_id."""
     return near_duplicate_components(read_table(spark, data_dir, "documents"))

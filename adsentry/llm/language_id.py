@@ -31,7 +31,7 @@ EPOCHS = 3
 # Step size, smoothing and elastic-net penalties of the training.
 ALPHA, BETA, L1, L2 = 0.5, 1e-3, 1e-4, 1e-4
 # Documents with a lower probability of their best language are rejected.
-MIN_SCORE = 0.5
+MIN_SCORE = 0.4
 UNKNOWN = "und"
 
 
@@ -197,6 +197,16 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def in_known_language(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """``documents`` whose text is in one of the languages that their ``lang`` column teaches.
+
+    Texts without letters go, and those whose best language is too unsure.
+    Columns stay as they are.
+    """
+    judged = with_language(documents.select(F.struct("*").alias("row"), "text"), train(documents.where(~held_out())))
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("row.*")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, by a model trained on those not held out."""
     documents = read_table(spark, data_dir, "documents")
