@@ -16,8 +16,8 @@ from adsentry.operators import detector as det
 from adsentry.operators import distributions, lateness
 from adsentry.operators.documents import STAT_DOCUMENT_WIRE_COLUMNS, stat_documents
 from adsentry.sinks.tables import upsert_by_key, write_new_table, write_text_lines
-from adsentry.sources.tables import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, read_activities, stream_table
-from adsentry.storage import run_dir, state_dir
+from adsentry.sources.tables import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, read_activities, stream_table, table_path
+from adsentry.storage import input_digest, run_dir, state_dir
 from adsentry.streaming import replay
 
 log = logging.getLogger(__name__)
@@ -147,8 +147,8 @@ def replay_detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detector alerts on payload-time windows of a capture replayed as a
     stream in arrival order, rows a one-second watermark would drop removed
     first; the number of dropped rows is logged."""
-    root = state_dir(spark, "replay_detection_backfill", data_dir)
-    archive = stream_table(spark, data_dir, "activities", max_files_per_trigger=16)
+    root = state_dir(spark, "replay_detection_backfill", data_dir, input_digest(spark, table_path(data_dir, "activities")))
+    archive = stream_table(spark, data_dir, "activities")
     replay.run_replay_backfill(spark, archive, root)
     log.info("replay dropped %d late rows", replay.late_rows_dropped(spark, root))
     return replay.backfill_alerts(spark, root, ACTIVITY_SCHEMA)

@@ -18,7 +18,7 @@ from adsentry.sources import wire
 from adsentry.sources.activity_log import load_activity_log
 from adsentry.sinks.tables import write_new_table
 from adsentry.sources.tables import read_raw_messages, read_text_lines, stream_table, table_path
-from adsentry.storage import count_files, is_dir, run_dir, state_dir
+from adsentry.storage import input_digest, run_dir, state_dir
 from adsentry.streaming import detector as stream_detector
 from adsentry.streaming.raw import (
     read_archive_ledger,
@@ -78,29 +78,25 @@ def dedupe_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.dedupe_raw_messages(read_raw_messages(spark, data_dir))
 
 
-# Files per micro-batch when a stored table is replayed as a stream: a large
-# capture then flows through several micro-batches, so the watermark closes
-# windows (and frees their state) as the replay advances.
-REPLAY_FILES_PER_TRIGGER = 16
-
-
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored topics as a rate-limited file stream."""
-    return stream_table(spark, data_dir, "raw_messages", max_files_per_trigger=REPLAY_FILES_PER_TRIGGER)
+    """The stored topics as a file stream.
+
+    All files arrive in one micro-batch: they are stored by topic, partition
+    and offset, so a watermark that moved from file to file would drop on-time
+    messages of later files.
+    """
+    return stream_table(spark, data_dir, "raw_messages")
 
 
-def _fits_one_batch(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether a replay of the table hands over all its files in the first
-    micro-batch (then the end-of-input marker may ride along with them)."""
-    path = table_path(data_dir, name)
-    files = count_files(spark, f"{path}/*.parquet") if is_dir(spark, path) else count_files(spark, path)
-    return files <= REPLAY_FILES_PER_TRIGGER
+def _capture_dir(spark: SparkSession, job: str, data_dir: str, name: str = "raw_messages") -> str:
+    """State folder of a replay; a capture that changed gets a new one."""
+    return state_dir(spark, job, data_dir, input_digest(spark, table_path(data_dir, name)))
 
 
 def _detector_paths(spark: SparkSession, data_dir: str) -> stream_detector.DetectorStreamPaths:
-    root = state_dir(spark, "fraud_detection_stream", data_dir)
+    root = _capture_dir(spark, "fraud_detection_stream", data_dir)
     return stream_detector.run_detector_stream(
-        spark, _raw_stream(spark, data_dir), root, input_in_one_batch=_fits_one_batch(spark, data_dir, "raw_messages")
+        spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True
     )
 
 
@@ -122,38 +118,35 @@ def detector_stream_watermark_drops(spark: SparkSession, data_dir: str) -> DataF
 
 def ip_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address alerts of the topic stream, appended as windows close."""
-    root = state_dir(spark, "ip_alerts_stream", data_dir)
-    one_batch = _fits_one_batch(spark, data_dir, "raw_messages")
-    out = stream_detector.run_ip_alerts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=one_batch)
+    root = _capture_dir(spark, "ip_alerts_stream", data_dir)
+    out = stream_detector.run_ip_alerts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
     return spark.read.parquet(out).select("window_start", "window_end", "ip", "ip_event_count", "pattern")
 
 
 def click_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click alerts of the topic stream, appended as windows close."""
-    root = state_dir(spark, "click_alerts_stream", data_dir)
-    one_batch = _fits_one_batch(spark, data_dir, "raw_messages")
-    out = stream_detector.run_click_alerts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=one_batch)
+    root = _capture_dir(spark, "click_alerts_stream", data_dir)
+    out = stream_detector.run_click_alerts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
     return spark.read.parquet(out).select("window_start", "window_end", "uid", "num_clicks", "pattern")
 
 
 def user_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final click count per user and closed window of the topic stream."""
-    root = state_dir(spark, "user_click_counts_stream", data_dir)
-    one_batch = _fits_one_batch(spark, data_dir, "raw_messages")
-    out = stream_detector.run_user_click_counts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=one_batch)
+    root = _capture_dir(spark, "user_click_counts_stream", data_dir)
+    out = stream_detector.run_user_click_counts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
     return spark.read.parquet(out).select("window_start", "window_end", "uid", "num_clicks")
 
 
 def raw_event_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw topic values as comma-fragment documents, resumable, with a reject count."""
-    root = state_dir(spark, "raw_event_indexing", data_dir)
+    root = _capture_dir(spark, "raw_event_indexing", data_dir)
     run_raw_event_indexing(_raw_stream(spark, data_dir), root)
     return read_raw_index(spark, root)
 
 
 def activity_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the non-null raw topic values of a capture as text lines, resumable."""
-    root = state_dir(spark, "activity_log_archive", data_dir)
+    root = _capture_dir(spark, "activity_log_archive", data_dir)
     run_activity_log_archive(_raw_stream(spark, data_dir), root)
     return read_archive_ledger(spark, root)
 
@@ -170,16 +163,16 @@ def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of space-separated tokens over a text stream."""
-    root = state_dir(spark, "word_count_stream", data_dir)
-    lines = stream_table(spark, data_dir, "text_lines", max_files_per_trigger=REPLAY_FILES_PER_TRIGGER)
+    root = _capture_dir(spark, "word_count_stream", data_dir, "text_lines")
+    lines = stream_table(spark, data_dir, "text_lines")
     updates = run_word_count_stream(lines, root)
     return current_counts(spark, updates)
 
 
 def word_count_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running SQL word count with the registered word-splitting table function."""
-    root = state_dir(spark, "word_count_sql", data_dir)
-    lines = stream_table(spark, data_dir, "text_lines", max_files_per_trigger=REPLAY_FILES_PER_TRIGGER)
+    root = _capture_dir(spark, "word_count_sql", data_dir, "text_lines")
+    lines = stream_table(spark, data_dir, "text_lines")
     updates = run_sql_word_count_stream(spark, lines, root)
     return current_counts(spark, updates)
 

@@ -45,14 +45,14 @@ COMMIT_MARKER = "_COMMITTED"
 def commit_batch(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> bool:
     """Write one micro-batch's rows to ``path`` unless an earlier attempt did.
 
-    An attempt that failed before its marker was written left at most
-    uncommitted task output, which readers ignore. Returns whether rows were
-    written now.
+    ``path`` belongs to this batch alone. Rows that an attempt left there
+    without its marker are replaced, so a retry repeats none. Returns whether
+    rows were written now.
     """
     spark = df.sparkSession
     if path_exists(spark, f"{path}/{COMMIT_MARKER}"):
         return False
-    writer = df.write.mode("append").format(fmt)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

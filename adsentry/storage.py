@@ -90,11 +90,14 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
 
 
-def count_files(spark: SparkSession, pattern: str) -> int:
-    """Number of files or folders matching a glob pattern."""
-    fs, hadoop_path = _hadoop_path(spark, pattern)
-    matches = fs.globStatus(hadoop_path)
-    return 0 if matches is None else len(matches)
+def input_digest(spark: SparkSession, path: str) -> str:
+    """A hash of a table's files (path, size, modification time): it changes when the table does."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    files, found = fs.listFiles(hadoop_path, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:

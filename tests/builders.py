@@ -37,15 +37,15 @@ def raw_messages(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     )
 
 
-def golden_reaction_case(spark: SparkSession) -> DataFrame:
-    """Nine events of one user; pairs 1..3 are (address, impression) pairs.
-    Matched delays are 1, 2 and 1 seconds."""
-    kinds = {
-        1: ("display", 1), 2: ("click", 1), 3: ("display", 1), 4: ("display", 2), 5: ("display", 1),
-        6: ("click", 2), 7: ("display", 3), 8: ("click", 3), 9: ("display", 1),
-    }
-    rows = [
-        (seq, kind, "uid1", 120 + seq, f"10.0.0.{pair}", f"imp{pair}")
-        for seq, (kind, pair) in kinds.items()
-    ]
-    return activities(spark, rows)
+def reaction_case(spark: SparkSession) -> DataFrame:
+    """One visitor behind three addresses. The banner is clicked twice (1 s and 3 s
+    after its display), the video after 2 s and the coupon after 1 s: a mean of 1.75 s."""
+    return activities(spark, [
+        (1, "display", "visitor", 40, "192.0.2.1", "banner"),
+        (2, "click", "visitor", 41, "192.0.2.1", "banner"),
+        (3, "click", "visitor", 43, "192.0.2.1", "banner"),
+        (4, "display", "visitor", 200, "192.0.2.2", "video"),
+        (5, "click", "visitor", 202, "192.0.2.2", "video"),
+        (6, "display", "visitor", 310, "192.0.2.3", "coupon"),
+        (7, "click", "visitor", 311, "192.0.2.3", "coupon"),
+    ])

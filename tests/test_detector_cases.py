@@ -1,4 +1,4 @@
-"""Detector rules on small invented inputs: the golden reaction case,
+"""Detector rules on small invented inputs: one visitor with several addresses,
 matching edge cases and threshold edges."""
 
 from __future__ import annotations
@@ -10,30 +10,30 @@ from adsentry.operators import detector as det
 from adsentry.operators.alerts import alert_messages
 from adsentry.operators.buckets import time_buckets
 from adsentry.operators.profiles import user_reaction_means
-from tests.builders import activities, golden_reaction_case
+from tests.builders import activities, reaction_case
 
 
-def test_golden_reaction_mean(spark):
-    acts = golden_reaction_case(spark)
+def test_visitor_reaction_mean(spark):
+    acts = reaction_case(spark)
     stats = det.user_window_stats(acts).collect()
     assert len(stats) == 1
-    assert stats[0]["reaction_time"] == pytest.approx(4 / 3, abs=1e-15)
-    assert stats[0]["num_matched"] == 3
-    assert stats[0]["num_clicks"] == 3
+    assert stats[0]["reaction_time"] == pytest.approx(1.75)
+    assert stats[0]["num_matched"] == 4
+    assert stats[0]["num_clicks"] == 4
 
 
-def test_golden_alerts_and_enrichment(spark):
-    acts = golden_reaction_case(spark)
+def test_visitor_alerts_and_enrichment(spark):
+    acts = reaction_case(spark)
     alerts = det.fraud_alerts(acts).collect()
     assert [a["pattern"] for a in alerts] == ["LOW_REACTION_TIME"]
     enriched = det.enrich_activity_stats(acts)
-    assert enriched.count() == 9
+    assert enriched.count() == 7
     counts = sorted(r["ip_event_count"] for r in enriched.select("ip", "ip_event_count").distinct().collect())
-    assert counts == [2, 2, 5]
+    assert counts == [2, 2, 3]
     line = alert_messages(det.fraud_alerts(acts)).first()["message"]
     assert line == (
-        "Potential fraudulent action detected for user with uid : uid1 average time reaction "
-        ":1.3333333333333333secs with a LOW_REACTION_TIME pattern"
+        "Potential fraudulent action detected for user with uid : visitor average time reaction "
+        ":1.75secs with a LOW_REACTION_TIME pattern"
     )
 
 
@@ -120,13 +120,13 @@ def test_enrichment_keeps_one_row_per_event_with_keys(spark):
 
 
 def test_plan_has_no_python_and_no_single_partition_exchange(spark):
-    plan = det.enrich_activity_stats(golden_reaction_case(spark))._jdf.queryExecution().executedPlan().toString()
+    plan = det.enrich_activity_stats(reaction_case(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
 
 
 def test_repartitioning_changes_nothing(spark):
-    acts = golden_reaction_case(spark)
+    acts = reaction_case(spark)
     a = sorted(map(tuple, det.fraud_alerts(acts).collect()))
     b = sorted(map(tuple, det.fraud_alerts(acts.repartition(7, F.col("seq"))).collect()))
     assert a == b

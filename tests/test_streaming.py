@@ -20,7 +20,7 @@ from adsentry.sources.wire import decode_activity_messages
 from adsentry.streaming import detector as sd
 from adsentry.streaming.text import current_counts, run_word_count_stream
 from adsentry.operators.wordcount import word_count
-from tests.builders import BASE, golden_reaction_case
+from tests.builders import BASE, reaction_case
 
 _RAW_ARROW = pa.schema([
     ("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
@@ -52,18 +52,18 @@ def _stream(spark, folder):
 
 
 def _late_data_files(folder):
-    # The golden nine events, then D@1020, D@1021, C@130 with C@920, D@9120 (all one user).
-    kinds = ["display", "click", "display", "display", "display", "click", "display", "click", "display"]
-    pairs = [1, 1, 1, 2, 1, 2, 3, 3, 1]
-    first = [("displays" if k == "display" else "clicks", 0, i, 120 + i + 1,
-              _message(k, "uid1", 120 + i + 1, f"10.0.0.{p}", f"imp{p}"))
-             for i, (k, p) in enumerate(zip(kinds, pairs))]
-    _write_file(folder, 0, first)
-    _write_file(folder, 1, [("displays", 0, 100, 1020, _message("display", "uid1", 1020, "10.0.0.9", "x"))])
-    _write_file(folder, 2, [("displays", 0, 101, 1021, _message("display", "uid1", 1021, "10.0.0.9", "y"))])
-    _write_file(folder, 3, [("clicks", 0, 102, 130, _message("click", "uid1", 130, "10.0.0.9", "z")),
-                            ("clicks", 0, 103, 920, _message("click", "uid1", 920, "10.0.0.9", "x"))])
-    _write_file(folder, 4, [("displays", 0, 104, 9120, _message("display", "uid1", 9120, "10.0.0.9", "w"))])
+    """A visitor's three clicks, then two files that move the watermark to 1505 s,
+    then a click at 250 s (window closed) and one at 1310 s (window still open)."""
+    def row(kind, offset, seconds, item):
+        topic = "displays" if kind == "display" else "clicks"
+        return topic, 0, offset, seconds, _message(kind, "visitor", seconds, "192.0.2.7", item)
+
+    _write_file(folder, 0, [row("display", 0, 200, "banner"), row("click", 0, 204, "banner"),
+                            row("click", 1, 211, "banner"), row("display", 1, 300, "video"), row("click", 2, 302, "video")])
+    _write_file(folder, 1, [row("display", 10, 1505, "coupon")])
+    _write_file(folder, 2, [row("display", 11, 1506, "poster")])
+    _write_file(folder, 3, [row("click", 12, 250, "banner"), row("click", 13, 1310, "coupon")])
+    _write_file(folder, 4, [row("display", 14, 7300, "banner")])
 
 
 def test_click_counts_stream_drops_only_rows_of_closed_windows(spark, scratch):
@@ -71,9 +71,9 @@ def test_click_counts_stream_drops_only_rows_of_closed_windows(spark, scratch):
     _late_data_files(src)
     out = sd.run_user_click_counts_stream(spark, _stream(spark, src), os.path.join(scratch, "job"))
     got = sorted((r["window_start"].timestamp() - BASE, r["num_clicks"]) for r in spark.read.parquet(out).collect())
-    # The click at 130 s arrives after its window closed; the click at 920 s is behind the
+    # The click at 250 s arrives after its window closed; the click at 1310 s is behind the
     # watermark but its window is still open, so it counts.
-    assert got == [(0, 3), (600, 1), (9000, 0)]
+    assert got == [(0, 3), (1200, 1), (7200, 0)]
 
 
 def _capture_files(spark, folder, data_dir, pieces):
@@ -124,11 +124,46 @@ def test_detector_stream_equals_batch_after_a_restart(spark, scratch):
 
 
 def test_commit_batch_skips_a_replayed_batch(spark, scratch):
-    rows = golden_reaction_case(spark)
+    rows = reaction_case(spark)
     path = os.path.join(scratch, "batch_id=0")
     assert commit_batch(rows, path)
     assert not commit_batch(rows, path)
-    assert spark.read.parquet(path).count() == 9
+    assert spark.read.parquet(path).count() == 7
+
+
+def test_commit_batch_replaces_rows_of_an_attempt_without_marker(spark, scratch):
+    rows = reaction_case(spark)
+    for fmt in ("parquet", "text"):
+        path = os.path.join(scratch, fmt)
+        out = rows if fmt == "parquet" else rows.select("impression_id")
+        out.write.format(fmt).save(path)  # stopped before the marker
+        assert commit_batch(out, path, fmt)
+        assert spark.read.format(fmt).load(path).count() == 7
+
+
+def test_stream_replays_do_not_depend_on_files_and_follow_changes(spark, scratch):
+    """Alerts equal those of one file when the rows lie in 60 files in storage order; added files count."""
+    from adsentry.plans import messages
+    from tests.conftest import data_dir
+
+    raw = spark.read.schema(RAW_MESSAGE_SCHEMA).parquet(f"{data_dir('sf0.001')}/raw_messages.parquet").toPandas()
+    raw = raw.sort_values(["topic", "partition", "offset"])
+    folder = os.path.join(scratch, "tables", "raw_messages.parquet")
+    os.makedirs(folder)
+
+    def write(pieces):
+        for i in pieces:
+            table = pa.Table.from_pandas(raw.iloc[i::60] if i % 2 else raw.iloc[i::60][::-1], preserve_index=False)
+            pq.write_table(table.cast(_RAW_ARROW), os.path.join(folder, f"part-{i:04d}.parquet"))
+            os.utime(os.path.join(folder, f"part-{i:04d}.parquet"), (1_700_000_000 + i * 37 % 60,) * 2)
+
+    write(range(30))
+    half = messages.user_click_counts_stream(spark, os.path.dirname(folder)).collect()
+    write(range(30, 60))
+    whole = messages.user_click_counts_stream(spark, os.path.dirname(folder)).collect()
+    single = messages.user_click_counts_stream(spark, data_dir("sf0.001")).collect()
+    assert len(half) < len(whole)
+    assert sorted(map(tuple, whole)) == sorted(map(tuple, single))
 
 
 def test_upsert_by_key_is_idempotent_and_updates(spark, scratch):
@@ -277,12 +312,12 @@ def test_counts_accumulate_across_micro_batches(spark, scratch):
 def test_reaction_delay_is_absolute(spark):
     from adsentry.functions import seconds_between
 
-    base = 1624959723
+    base = 1_700_000_041
     row = spark.range(1).select(
         *[F.abs(seconds_between(F.timestamp_seconds(F.lit(base + d)), F.timestamp_seconds(F.lit(base)))).alias(f"d{i}")
-          for i, d in enumerate((0, 1, -3))]
+          for i, d in enumerate((0, 7, -12))]
     ).first()
-    assert (row["d0"], row["d1"], row["d2"]) == (0.0, 1.0, 3.0)
+    assert (row["d0"], row["d1"], row["d2"]) == (0.0, 7.0, 12.0)
 
 
 def test_document_upsert_job_rerun_changes_nothing(spark):
