@@ -20,9 +20,8 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsentry.llm.shingles import mix, shingle_sets
@@ -31,6 +30,8 @@ BIN_BITS = 9
 BINS = 1 << BIN_BITS
 LOW_BITS = 4
 _TRIES = 16
+# Texts hashed at a time, to keep few copies of them in memory.
+_ROWS = 256
 
 
 @lru_cache(maxsize=4096)
@@ -64,7 +65,7 @@ def bin_minima(hashes: np.ndarray) -> np.ndarray:
 def fingerprint_texts(texts: pa.Array) -> list[str]:
     """A fingerprint for every text."""
     out = []
-    for hashes in shingle_sets(texts):
+    for hashes in (h for i in range(0, len(texts), _ROWS) for h in shingle_sets(texts.slice(i, _ROWS))):
         if len(hashes):
             low = (bin_minima(hashes) & np.uint64((1 << LOW_BITS) - 1)).astype(np.uint8)
             out.append((low[0::2] << LOW_BITS | low[1::2]).tobytes().hex())
@@ -73,28 +74,33 @@ def fingerprint_texts(texts: pa.Array) -> list[str]:
     return out
 
 
-def likeness_of(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Estimated Jaccard index of two columns of fingerprints, from 0 to 1."""
-    out = np.zeros(len(a))
-    for i, (x, y) in enumerate(zip(a, b)):
-        if x == y:
-            out[i] = 1.0
-        elif x and y:
-            same = np.count_nonzero(np.frombuffer(x.encode(), np.uint8) == np.frombuffer(y.encode(), np.uint8)) / BINS
-            chance = 0.5**LOW_BITS
-            out[i] = max(0.0, (same - chance) / (1 - chance))
-    return pd.Series(out)
+def likeness(a: str, b: str) -> float:
+    """Estimated Jaccard index of the texts behind two fingerprints, from 0 to 1."""
+    if a == b:
+        return 1.0
+    if not a or not b:
+        return 0.0
+    same = np.count_nonzero(np.frombuffer(a.encode(), np.uint8) == np.frombuffer(b.encode(), np.uint8)) / BINS
+    chance = 0.5**LOW_BITS
+    return max(0.0, (same - chance) / (1 - chance))
 
 
-def likeness(a: Column | str, b: Column | str) -> Column:
-    """Estimated Jaccard index of the texts behind two fingerprint columns."""
-    return F.pandas_udf(likeness_of, "double")(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
-
-
-def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add a fingerprint column for each text column: {text column: new name}.
+def with_fingerprints(df: DataFrame, text: str, others: list[str] | None = None) -> DataFrame:
+    """Add ``<text>_fingerprint``, and for each other text column its fingerprint and ``<other>_likeness`` to ``text``.
 
     Rows stay where they are; nothing is shuffled. All other columns are kept.
     """
-    fingerprint = F.arrow_udf(lambda texts: pa.array(fingerprint_texts(texts), pa.string()), "string")
-    return df.withColumns({name: fingerprint(F.col(text).cast("string")) for text, name in columns.items()})
+    columns = [text, *(others or [])]
+    fields = [(f"{c}_fingerprint", pa.string()) for c in columns] + [(f"{c}_likeness", pa.float64()) for c in columns[1:]]
+
+    def compare(*texts: pa.Array) -> pa.Array:
+        first, *rest = found = [fingerprint_texts(t) for t in texts]
+        near = [[likeness(a, b) for a, b in zip(first, other)] for other in rest]
+        return pa.StructArray.from_arrays(
+            [pa.array(values, kind) for values, (_, kind) in zip([*found, *near], fields)], [name for name, _ in fields]
+        )
+
+    kinds = ", ".join(f"{name} {'string' if kind == pa.string() else 'double'}" for name, kind in fields)
+    compared = F.arrow_udf(compare, kinds)(*[F.col(c).cast("string") for c in columns])
+    kept = [f"`{c}`" for c in df.columns if c not in dict(fields)]
+    return df.select(*kept, compared.alias("_compared")).select(*kept, "_compared.*")
