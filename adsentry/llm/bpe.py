@@ -182,14 +182,17 @@ def read_spec(path: str | None = None) -> str:
         return file.read()
 
 
+def _ids_array(lists: list[np.ndarray]) -> pa.Array:
+    starts = np.cumsum([0, *map(len, lists)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate([*lists, np.zeros(0, np.int32)])))
+
+
 def encoded(text: Column | str, spec: str) -> Column:
     """Token ids of a text column (array of int); a null text has none."""
 
     def encode(texts: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(spec)
-        ids = [np.array(tokenizer.encode(t or ""), np.int32) for t in texts.to_pylist()]
-        starts = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+        return _ids_array([np.array(tokenizer.encode(t.as_py() or ""), np.int32) for t in texts])
 
     return F.arrow_udf(encode, "array<int>")(text)
 
@@ -208,11 +211,21 @@ def decoded(ids: Column | str, spec: str) -> Column:
 def encode_and_decode(documents: DataFrame, spec: str) -> DataFrame:
     """``documents`` plus ``token_ids`` and ``decoded``; all rows and columns stay.
 
+    Each text is encoded once and decoded from its ids in the same task.
     Existing columns of these names are replaced. A null or blank text has no
     tokens and decodes to an empty text.
     """
-    with_ids = documents.withColumn("token_ids", encoded(F.col("text").cast("string"), spec))
-    return with_ids.withColumn("decoded", decoded("token_ids", spec))
+
+    def both(texts: pa.Array) -> pa.Array:
+        tokenizer = _tokenizer(spec)
+        ids = [np.array(tokenizer.encode(t.as_py() or ""), np.int32) for t in texts]
+        return pa.StructArray.from_arrays(
+            [_ids_array(ids), pa.array([tokenizer.decode(i) for i in ids], pa.string())], ["token_ids", "decoded"]
+        )
+
+    names = [f"`{c}`" for c in documents.columns if c not in ("token_ids", "decoded")]
+    coded = F.arrow_udf(both, "token_ids array<int>, decoded string")(F.col("text").cast("string"))
+    return documents.select(*names, coded.alias("_coded")).select(*names, "_coded.token_ids", "_coded.decoded")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
