@@ -50,21 +50,22 @@ def root_paths(messages: DataFrame) -> DataFrame:
         "paths",
     )
     rows, covered = paths.count(), 1
-    while covered <= rows and not paths.where("top is not null").isEmpty():
-        above = paths.select(
+    finished, open_ = paths.where("top is null"), paths.where("top is not null")
+    while covered <= rows and not open_.isEmpty():
+        above = finished.unionByName(open_).select(
             "tree_id", F.col("message_id").alias("top"), F.col("path").alias("above"), F.col("score").alias("more"),
             F.col("top").alias("next"),
         )
-        paths = materialize(
-            paths.join(above, ["tree_id", "top"], "left").select(
-                "tree_id", "message_id",
-                F.when(F.col("above").isNull(), F.col("path")).otherwise(F.concat("above", "path")).alias("path"),
-                (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"), F.col("next").alias("top"),
+        longer = materialize(
+            open_.join(above, ["tree_id", "top"]).select(
+                "tree_id", "message_id", F.concat("above", "path").alias("path"),
+                (F.col("score") + F.col("more")).alias("score"), F.col("next").alias("top"),
             ),
             "paths",
         )
+        finished, open_ = finished.unionByName(longer.where("top is null")), longer.where("top is not null")
         covered *= 2
-    return paths.where("top is null").drop("top")
+    return finished.drop("top")
 
 
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
