@@ -4,7 +4,8 @@ Both tokenizers split the way Java's ``String.split`` does: trailing empty
 tokens are dropped, a leading empty token is kept, an empty input gives one
 empty token, and a non-empty input made only of separators gives none.
 Spark's ``split`` keeps trailing empty strings, so trailing separators are
-stripped before splitting.
+trimmed before splitting (by ``rtrim``: a pattern anchored at the end would try
+every separator of a long run anew).
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ SPACE = " "
 WORD_SEPARATORS = "[^a-zA-Z0-9_]+"
 
 
-def split_dropping_trailing_empty(text: Column, separator_regex: str) -> Column:
-    """``ARRAY<STRING>`` of the tokens of ``text`` under Java split rules."""
-    stripped = F.regexp_replace(text, f"(?:{separator_regex})+\\z", "")
+def split_dropping_trailing_empty(text: Column, separator: str) -> Column:
+    """``ARRAY<STRING>`` of the tokens of ``text`` between single characters
+    ``separator`` (a space or a comma), under Java split rules."""
+    stripped = F.rtrim(text, F.lit(separator))
     return (
         F.when(text == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, separator_regex, -1))
+        .otherwise(F.split(stripped, separator, -1))
     )
 
 
@@ -36,17 +38,20 @@ def space_tokens(text: str | Column) -> Column:
 
 
 def word_tokens(text: str | Column) -> Column:
-    """Lower-cased tokens split at every run of non-word characters."""
+    """Lower-cased tokens split at every run of non-word characters.
+
+    Each run becomes one space first, which takes time in proportion to the
+    text however long its runs are.
+    """
     column = F.col(text) if isinstance(text, str) else text
-    return split_dropping_trailing_empty(F.lower(column), WORD_SEPARATORS)
+    return space_tokens(F.regexp_replace(F.lower(column), WORD_SEPARATORS, SPACE))
 
 
 def word_tokens_sql(text_sql: str) -> str:
     """The SQL form of :func:`word_tokens` over a SQL expression."""
-    lowered = f"lower({text_sql})"
-    stripped = f"regexp_replace({lowered}, '(?:{WORD_SEPARATORS})+\\\\z', '')"
+    spaced = f"regexp_replace(lower({text_sql}), '{WORD_SEPARATORS}', ' ')"
     return (
-        f"CASE WHEN {lowered} = '' THEN array('') "
-        f"WHEN {stripped} = '' THEN CAST(array() AS ARRAY<STRING>) "
-        f"ELSE split({stripped}, '{WORD_SEPARATORS}', -1) END"
+        f"CASE WHEN {spaced} = '' THEN array('') "
+        f"WHEN rtrim({spaced}) = '' THEN CAST(array() AS ARRAY<STRING>) "
+        f"ELSE split(rtrim({spaced}), ' ', -1) END"
     )

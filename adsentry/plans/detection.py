@@ -155,7 +155,7 @@ def replay_detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and estimated distinct users per address and window (HyperLogLog++)."""
+    """Events and estimated distinct users per address and window (HyperLogLog)."""
     return distributions.approx_distinct_users_per_ip(read_activities(spark, data_dir))
 
 

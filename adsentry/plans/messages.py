@@ -60,17 +60,27 @@ def partition_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.partition_lag_profile(wire.decode_activity_messages(read_raw_messages(spark, data_dir)))
 
 
+def _load_log(spark: SparkSession, data_dir: str, strict: bool) -> DataFrame:
+    raw = read_raw_messages(spark, data_dir).select("topic", "partition", "offset", "value")
+    observation = Observation("activity_log_load")
+    loaded = load_activity_log(raw, strict=strict, observation=observation)
+    folder = write_new_table(loaded, run_dir(spark, "activity_log", data_dir))
+    log.info("activity log loaded to %s; %d lines not loaded", folder, observation.get["lines_not_loaded"])
+    return spark.read.parquet(folder).select(*LOADED_COLUMNS)
+
+
 def activity_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic values loaded as an activity log into a new event table.
 
     The number of lines not loaded is observed on the same pass that writes
     the table, then logged.
     """
-    raw = read_raw_messages(spark, data_dir).select("topic", "partition", "offset", "value")
-    observation = Observation("activity_log_load")
-    folder = write_new_table(load_activity_log(raw, observation=observation), run_dir(spark, "activity_log", data_dir))
-    log.info("activity log loaded to %s; %d lines not loaded", folder, observation.get["lines_not_loaded"])
-    return spark.read.parquet(folder).select(*LOADED_COLUMNS)
+    return _load_log(spark, data_dir, strict=False)
+
+
+def activity_log_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``activity_log_load``, but the first line that does not load fails the job."""
+    return _load_log(spark, data_dir, strict=True)
 
 
 def dedupe_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,7 @@ def upsert_by_key(rows: DataFrame, target: str, key: str, partition_col: str) ->
     if not path_exists(spark, target):
         rows.write.mode("errorifexists").partitionBy(partition_col).parquet(target)
         return
+    rows = rows.checkpoint(eager=True)  # used three times below
     existing = spark.read.parquet(target).select(*rows.columns)
     touched = rows.select(partition_col).distinct()
     kept = existing.join(touched, partition_col, "left_semi").join(rows.select(key), key, "left_anti")

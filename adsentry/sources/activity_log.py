@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from adsentry.sources.wire import WIRE_KEYS, _epoch_seconds, _single_object
+from adsentry.sources.wire import WIRE_KEYS, _epoch_seconds, is_single_object
 
 _TEXT_SCHEMA = "eventType STRING, uid STRING, ip STRING, impressionId STRING"
 
@@ -35,10 +35,7 @@ def load_activity_log(
     fields = F.from_json(value, _TEXT_SCHEMA)
     seconds, timestamp_ok = _epoch_seconds(value)
     has_all_keys = F.size(F.array_except(F.array(*[F.lit(k) for k in WIRE_KEYS]), keys)) == 0
-    loads = F.coalesce(
-        value.isNotNull() & keys.isNotNull() & _single_object(value) & has_all_keys & timestamp_ok,
-        F.lit(False),
-    )
+    loads = F.coalesce(is_single_object(value) & has_all_keys & timestamp_ok, F.lit(False))
     checked = lines.withColumn("_loads", loads)
     if strict:
         checked = checked.withColumn(

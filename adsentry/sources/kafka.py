@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 TOPICS = ["clicks", "displays"]
 
 
-def _broker_rows(df: DataFrame) -> DataFrame:
+def broker_rows(df: DataFrame) -> DataFrame:
     """Kafka rows to the raw-message shape used throughout the package."""
     return df.select(
         "topic",
@@ -22,28 +22,24 @@ def _broker_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def subscription(servers: str, topics: list[str] | None = None, starting_offsets: str = "earliest") -> dict[str, str]:
+    """Options of a reader over the given topics, by default both of the ad server."""
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": ",".join(topics or TOPICS),
+        "startingOffsets": starting_offsets,
+    }
+
+
 def read_topics_stream(
     spark: SparkSession, servers: str, topics: list[str] | None = None, starting_offsets: str = "earliest"
 ) -> DataFrame:
     """One stream over the click and display topics, in raw-message shape."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", ",".join(topics or TOPICS))
-        .option("startingOffsets", starting_offsets)
-    )
-    return _broker_rows(reader.load())
+    options = subscription(servers, topics, starting_offsets)
+    return broker_rows(spark.readStream.format("kafka").options(**options).load())
 
 
-def read_topics_bounded(
-    spark: SparkSession, servers: str, topics: list[str] | None = None
-) -> DataFrame:
+def read_topics_bounded(spark: SparkSession, servers: str, topics: list[str] | None = None) -> DataFrame:
     """A bounded batch read of the topics, up to the offsets present now."""
-    reader = (
-        spark.read.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", ",".join(topics or TOPICS))
-        .option("startingOffsets", "earliest")
-        .option("endingOffsets", "latest")
-    )
-    return _broker_rows(reader.load())
+    options = subscription(servers, topics) | {"endingOffsets": "latest"}
+    return broker_rows(spark.read.format("kafka").options(**options).load())

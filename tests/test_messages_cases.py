@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adsentry.functions import shortest_double_text, space_tokens, word_tokens
 from adsentry.operators.documents import raw_documents
+from adsentry.plans import messages
 from adsentry.sources.activity_log import load_activity_log
 from adsentry.sources.wire import parse_messages
 from tests.builders import raw_messages
@@ -36,6 +37,16 @@ CASES = [
     ('{"eventType":"click", "uid":"a,\\"timestamp\\":\\"x", "timestamp":5}', None),
     ('{"eventType":"click", "timestamp":1e3}', "bad_timestamp"),
     ('{"eventType":"click", "timestamp":99999999999999999999}', "bad_timestamp"),
+    (f"{GOOD} {GOOD}", "malformed"),
+    (f"{GOOD},{GOOD}", "malformed"),
+    (f"{GOOD}],[{GOOD}", "malformed"),
+    (f"{GOOD}}},{{{GOOD}", "malformed"),
+    (GOOD + "}", "malformed"),
+    (GOOD.replace('"', "'"), "malformed"),
+    ('{"eventType":"click", "timestamp":NaN}', "malformed"),
+    ("", "malformed"),
+    (f" {GOOD}\n", None),
+    ('{"eventType":"click", "timestamp":5, "timestamp":6}', None),
 ]
 
 
@@ -56,8 +67,8 @@ def test_activity_log_load_counts_failures(spark):
     lines = spark.createDataFrame([(v,) for v, _ in CASES], "value string")
     observation = Observation("log")
     loaded = load_activity_log(lines, observation=observation)
-    assert loaded.count() == 3
-    assert observation.get["lines_not_loaded"] == len(CASES) - 3
+    assert loaded.count() == 4
+    assert observation.get["lines_not_loaded"] == len(CASES) - 4
 
 
 def test_activity_log_strict_mode_fails(spark):
@@ -66,6 +77,14 @@ def test_activity_log_strict_mode_fails(spark):
         load_activity_log(lines, strict=True).collect()
 
 
+def test_strict_log_job_stops_at_a_bad_line(spark, scratch):
+    for name, value in (("good", GOOD), ("bad", "{broken")):
+        raw_messages(spark, [("clicks", 0, 0, 0, value)]).write.parquet(f"{scratch}/{name}/raw_messages.parquet")
+    assert messages.activity_log_load_strict(spark, f"{scratch}/good").count() == 1
+    with pytest.raises(Exception, match="not loaded"):
+        messages.activity_log_load_strict(spark, f"{scratch}/bad")
+
+
 def test_raw_document_fragments(spark):
     raw = raw_messages(spark, [("clicks", 0, 0, 0, GOOD), ("clicks", 0, 1, 0, "{a,b}"), ("clicks", 0, 2, 0, None)])
     rows = {r["offset"]: r for r in raw_documents(raw).collect()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from adsentry.functions import space_tokens, word_tokens
 
@@ -32,3 +33,14 @@ def test_tokenizers_match_plain_python(spark):
         line = lines[row["i"]]
         assert row["w"] == java_split(line.lower(), r"[^a-zA-Z0-9_]+"), repr(line)
         assert row["s"] == java_split(line, " "), repr(line)
+
+
+def test_long_runs_of_separators_take_linear_time(spark):
+    lines = ["a" + run * 200_000 + "b" for run in (" ", "ж", ",")]
+    df = spark.createDataFrame([(v,) for v in lines], "v string").coalesce(1)
+    df.select(word_tokens("v")).collect()
+    start = time.monotonic()
+    words = [r[0] for r in df.select(word_tokens("v")).collect()]
+    spaces = [len(r[0]) for r in df.select(space_tokens("v")).collect()]
+    assert time.monotonic() - start < 10  # minutes, if time grew with the square of a run
+    assert words == [["a", "b"]] * 3 and spaces == [200_001, 1, 1]
