@@ -19,6 +19,7 @@ import json
 import os
 import unicodedata
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from adsentry.sources.tables import read_table
 
 CACHED_WORDS = 250_000
+CACHED_PAIRS = 1_000_000
 # Stands for the end of a word inside token strings; a private-use character
 # that the byte alphabet never gives.
 _END = ""
@@ -46,6 +48,28 @@ def byte_alphabet() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+class _Words(dict):
+    """Token ids by word, worked out when first asked for.
+
+    At most ``CACHED_WORDS`` are held, and as many from before the last turn:
+    common words move over from there, so only rare ones are encoded again.
+    """
+
+    def __init__(self, encode):
+        self.encode = encode
+        self.older: dict[str, tuple[int, ...]] = {}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        self[word] = ids
+        return ids
+
+
 class Tokenizer:
     """Encoder and decoder for one tokenizer file."""
 
@@ -68,7 +92,7 @@ class Tokenizer:
         self.letters = byte_alphabet()
         self.edges: dict[str, tuple[list, list]] = {}
         self.compatible: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words = _Words(self.encode_word)
         self.automaton = ahocorasick.Automaton()
         for token in self.ids:
             if token in self.parts or len(token.removesuffix(_END)) == 1:
@@ -112,13 +136,15 @@ class Tokenizer:
                     rank = self.merges.get((a, b))
                     if rank is not None and rank < a_until and rank <= b_until:
                         known = False
-            if len(self.compatible) >= 4 * CACHED_WORDS:
+            if len(self.compatible) >= CACHED_PAIRS:
                 self.compatible.clear()
             self.compatible[left, right] = known
         return known
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         symbols = "".join([self.letters[b] for b in word.encode()]) + _END
+        if symbols in self.automaton:  # the longest match is the whole word
+            return (self.ids[symbols],)
         at: list[list[str]] = [[] for _ in symbols]
         for end, token in self.automaton.iter(symbols):
             at[end - len(token) + 1].append(token)  # ever longer
@@ -146,20 +172,13 @@ class Tokenizer:
 
     def encode(self, text: str) -> list[int]:
         out: list[int] = []
-        words = self.words
         for piece in self.special_pattern.split(text) if self.special_pattern else [text]:
             if piece in self.special:
                 out.append(self.special[piece])
                 continue
             # Capital sigma becomes the same letter wherever it stands.
             piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-            for word in self.word_pattern.findall(piece):
-                ids = words.get(word)
-                if ids is None:
-                    if len(words) >= CACHED_WORDS:
-                        words.clear()
-                    ids = words[word] = self.encode_word(word)
-                out += ids
+            out += chain.from_iterable(map(self.words.__getitem__, self.word_pattern.findall(piece)))
         return out
 
     def decode(self, ids: np.ndarray) -> str:
