@@ -13,6 +13,7 @@ from adsentry.operators.detector import (
     with_window_start,
 )
 from adsentry.rules import DETECTOR, DetectorRules
+from adsentry.sinks.tables import commit_batch
 
 # The alert log's sentence, as the alert sink writes it (spacing included).
 MESSAGE_PREFIX = "Potential fraudulent action detected for user with"
@@ -51,6 +52,23 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
     )
 
 
+def append_to_alert_log(alerts: DataFrame, log_dir: str, run: str) -> None:
+    """Add one detector run's messages to the alert log at ``log_dir``.
+
+    The log is a table, so a line break inside an id does not divide a
+    message. Each run has a folder of its own: no run touches another's
+    messages, and a repeated ``run`` adds nothing.
+    """
+    commit_batch(alert_messages(alerts).select("message"), f"{log_dir}/run={run}")
+
+
+def recurring_messages(alert_log: DataFrame) -> DataFrame:
+    """How often each message stands in the log, and in how many runs."""
+    return alert_log.groupBy("message").agg(
+        F.count(F.lit(1)).alias("num_alerts"), F.count_distinct("run").cast("int").alias("num_runs")
+    )
+
+
 def alert_counts_by_window(alerts: DataFrame) -> DataFrame:
     """Alerts per (window, pattern)."""
     return alerts.groupBy("window_start", "pattern").agg(F.count(F.lit(1)).alias("num_alerts"))

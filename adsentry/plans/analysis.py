@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adsentry.operators import buckets, cleaning, ctr as ctr_ops, distributions as dist, profiles
-from adsentry.operators import comparison
+from adsentry.operators import comparison, rings, tuning
+from adsentry.operators.detector import FRAUD_ALERTS_SQL
 from adsentry.sinks.tables import write_new_table
 from adsentry.sources.tables import read_activities
 from adsentry.storage import run_dir
@@ -166,6 +167,21 @@ def detector_cleaner_disagreement(spark: SparkSession, data_dir: str) -> DataFra
     return comparison.detector_cleaner_disagreement(read_activities(spark, data_dir))
 
 
+def cleaning_limit_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All combinations of halved, usual and doubled cleaning limits, ranked on
+    the development capture and checked on the held-out capture."""
+    return tuning.cleaning_limit_tuning(
+        read_activities(spark, data_dir), read_activities(spark, data_dir, "holdout_activities")
+    )
+
+
+def alert_precision_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the users the detector flags in the development capture that
+    the cleaner removes from the held-out capture."""
+    flagged = rings.alerted_users(read_activities(spark, data_dir))
+    return tuning.alert_precision(flagged, read_activities(spark, data_dir, "holdout_activities"))
+
+
 # Reference SQL (DuckDB, over views named after the tables) for the tests.
 def _over_complete_buckets(sql: str, src: str = "activities") -> str:
     return f"WITH b AS ({buckets.COMPLETE_BUCKETS_SQL.replace('activities', src)}) SELECT * FROM ({sql})"
@@ -241,3 +257,28 @@ CLEANING_REPORT_SQL = (
     f"SELECT * FROM ({_stage_counts_sql('activities', 'development')}) UNION ALL "
     f"SELECT * FROM ({_stage_counts_sql('holdout_activities', 'holdout')}))"
 )
+CLEANING_LIMIT_TUNING_SQL = f"""
+WITH dev AS ({_over_complete_buckets(tuning.LIMIT_TRIALS_SQL)}),
+holdout AS ({_over_complete_buckets(tuning.LIMIT_TRIALS_SQL, "holdout_activities")}),
+tried AS (
+  SELECT ip_limit, reaction_limit, multi_ip_limit, coalesce(dev.num_rows, 0) AS dev_rows, dev.ctr AS dev_ctr,
+         round(abs(dev.ctr - 10), 4) AS distance, coalesce(holdout.num_rows, 0) AS holdout_rows, holdout.ctr AS holdout_ctr
+  FROM (VALUES (5), (10), (20)) i(ip_limit) CROSS JOIN (VALUES (1.5), (3.0), (6.0)) r(reaction_limit)
+  CROSS JOIN (VALUES (20), (40), (80)) m(multi_ip_limit)
+  LEFT JOIN dev USING (ip_limit, reaction_limit, multi_ip_limit)
+  LEFT JOIN holdout USING (ip_limit, reaction_limit, multi_ip_limit)
+)
+SELECT row_number() OVER (ORDER BY distance NULLS LAST, dev_rows DESC, ip_limit, reaction_limit, multi_ip_limit) AS rank,
+       ip_limit, CAST(reaction_limit AS DOUBLE) AS reaction_limit, multi_ip_limit,
+       dev_rows, dev_ctr, distance, holdout_rows, holdout_ctr
+FROM tried
+"""
+ALERT_PRECISION_ON_HOLDOUT_SQL = f"""
+WITH flagged AS (SELECT DISTINCT uid FROM ({FRAUD_ALERTS_SQL}) WHERE uid IS NOT NULL),
+present AS (SELECT DISTINCT uid FROM ({buckets.COMPLETE_BUCKETS_SQL.replace("activities", "holdout_activities")})),
+kept AS (SELECT DISTINCT uid FROM ({_over_complete_buckets(cleaning.TRAFFIC_CLEANING_SQL, "holdout_activities")}))
+SELECT count(*) AS flagged_users, count(present.uid) AS present_users,
+       count(present.uid) FILTER (WHERE kept.uid IS NULL) AS removed_users,
+       count(present.uid) FILTER (WHERE kept.uid IS NULL) / nullif(count(*), 0) AS share_removed
+FROM flagged LEFT JOIN present USING (uid) LEFT JOIN kept USING (uid)
+"""

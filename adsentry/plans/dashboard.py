@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adsentry.operators import dashboard as panels
 from adsentry.operators import dedupe
+from adsentry.operators.documents import INDEX_GAPS_SQL, index_gaps
 from adsentry.sources.tables import read_stat_documents
 
 # The time range the dashboard's time picker is saved with (UTC, inclusive).
@@ -66,6 +67,11 @@ def dedupe_stat_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.dedupe_stat_documents(read_stat_documents(spark, data_dir))
 
 
+def stats_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents the index lost or holds twice, per 10-minute window."""
+    return index_gaps(read_stat_documents(spark, data_dir))
+
+
 # Reference SQL (DuckDB, over a view named ``stat_documents``) for the tests.
 DASHBOARD_METRIC_FILTER_SQL = panels.METRIC_FILTER_SQL
 DASHBOARD_TIME_FILTER_SQL = panels.TIME_FILTER_SQL
@@ -77,3 +83,4 @@ DASHBOARD_FASTEST_USERS_SQL = panels.FASTEST_USERS_SQL
 DASHBOARD_EVENT_TYPE_SHARES_SQL = panels.EVENT_TYPE_SHARES_SQL
 DASHBOARD_TOP_IPS_SQL = panels.TOP_IPS_SQL
 DEDUPE_STAT_DOCUMENTS_SQL = dedupe.DEDUPE_STAT_DOCUMENTS_SQL
+STATS_INDEX_AUDIT_SQL = INDEX_GAPS_SQL

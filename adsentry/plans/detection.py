@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adsentry.operators import alerts as alert_ops
 from adsentry.operators import detector as det
-from adsentry.operators import distributions, lateness
+from adsentry.operators import buckets, distributions, impressions, lateness, profiles, rings
 from adsentry.operators.documents import STAT_DOCUMENT_WIRE_COLUMNS, stat_documents
-from adsentry.sinks.tables import upsert_by_key, write_new_table, write_text_lines
+from adsentry.sinks.tables import read_commits, upsert_by_key, write_new_table, write_text_lines
 from adsentry.sources.tables import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, read_activities, stream_table, table_path
 from adsentry.storage import input_digest, run_dir, state_dir
 from adsentry.streaming import replay
@@ -88,6 +88,16 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
+def alert_log_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert log over two detector runs: the development capture's alerts,
+    then the held-out capture's; returns each message with its recurrences."""
+    log_dir = run_dir(spark, "accumulated_alert_log", data_dir)
+    for capture in ("activities", "holdout_activities"):
+        alerts = det.fraud_alerts(read_activities(spark, data_dir, capture))
+        alert_ops.append_to_alert_log(alerts, log_dir, capture)
+    return alert_ops.recurring_messages(read_commits(spark, log_dir, "run STRING, message STRING"))
+
+
 def alert_counts_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of each pattern per 10-minute window, to monitor alert volume."""
     return alert_ops.alert_counts_by_window(det.fraud_alerts(read_activities(spark, data_dir)))
@@ -113,6 +123,17 @@ def ip_alert_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_ops.ip_alert_persistence(det.fraud_alerts(read_activities(spark, data_dir)))
 
 
+def impression_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Displays, clicks, delay and unexplained clicks of every ad impression."""
+    return impressions.impression_outcomes(read_activities(spark, data_dir))
+
+
+def linked_suspicious_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspicious users in rings that share addresses, directly or through others."""
+    activities = read_activities(spark, data_dir)
+    return rings.linked_users(activities, rings.suspicious_users(activities))
+
+
 def remove_alerted_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capture without the traffic the detector flagged, written as a table."""
     activities = read_activities(spark, data_dir)
@@ -175,8 +196,7 @@ def _over_alerts(sql: str) -> str:
     return f"WITH alerts AS ({det.FRAUD_ALERTS_SQL}) SELECT * FROM ({sql})"
 
 
-ALERT_MESSAGES_SQL = _over_alerts(
-    f"""
+_MESSAGES_SQL = f"""
     SELECT window_start, pattern, uid, ip,
       CASE pattern
         WHEN 'LOW_REACTION_TIME' THEN '{alert_ops.MESSAGE_PREFIX} uid : ' || uid || ' average time reaction :'
@@ -186,8 +206,25 @@ ALERT_MESSAGES_SQL = _over_alerts(
         WHEN 'MANY_EVENTS_FOR_IP' THEN '{alert_ops.MESSAGE_PREFIX} ip : ' || ip || ' with a MANY_EVENTS_FOR_IP pattern'
       END AS message
     FROM alerts
-    """
+"""
+ALERT_MESSAGES_SQL = _over_alerts(_MESSAGES_SQL)
+ALERT_LOG_ACCUMULATION_SQL = f"""
+WITH alerts AS (
+  SELECT 1 AS run, * FROM ({det.FRAUD_ALERTS_SQL})
+  UNION ALL SELECT 2, * FROM ({det.detector_sql("holdout_activities")["fraud_alerts"]})
 )
+SELECT message, count(*) AS num_alerts, CAST(count(DISTINCT run) AS INTEGER) AS num_runs
+FROM ({_MESSAGES_SQL.replace("SELECT window_start", "SELECT run, window_start", 1)}) GROUP BY message
+"""
+IMPRESSION_OUTCOMES_SQL = impressions.IMPRESSION_OUTCOMES_SQL
+LINKED_SUSPICIOUS_USERS_SQL = f"""
+WITH b AS ({buckets.COMPLETE_BUCKETS_SQL}),
+suspects AS (
+  SELECT uid FROM ({det.FRAUD_ALERTS_SQL}) WHERE uid IS NOT NULL
+  UNION SELECT uid FROM ({profiles.USER_ACTIVITY_PROFILES_SQL}) WHERE num_ip >= 40
+)
+SELECT * FROM ({rings.LINKED_USERS_SQL})
+"""
 ALERT_COUNTS_BY_WINDOW_SQL = _over_alerts(alert_ops.ALERT_COUNTS_BY_WINDOW_SQL)
 USER_ALERT_SUMMARY_SQL = _over_alerts(alert_ops.USER_ALERT_SUMMARY_SQL)
 IP_ALERT_SUMMARY_SQL = _over_alerts(alert_ops.IP_ALERT_SUMMARY_SQL)

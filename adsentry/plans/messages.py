@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from adsentry.operators import dedupe, lateness, wordcount
 from adsentry.operators.detector import detector_sql
+from adsentry.operators.documents import message_document_id, stat_documents
 from adsentry.sources import wire
 from adsentry.sources.activity_log import load_activity_log
-from adsentry.sinks.tables import write_new_table
+from adsentry.sinks.tables import commit_batch, read_commits, write_new_table
 from adsentry.sources.tables import read_raw_messages, read_text_lines, stream_table, table_path
 from adsentry.storage import input_digest, run_dir, state_dir
 from adsentry.streaming import detector as stream_detector
@@ -30,6 +31,10 @@ from adsentry.streaming.text import current_counts, run_sql_word_count_stream, r
 
 log = logging.getLogger(__name__)
 
+STREAM_DOCUMENT_SCHEMA = (
+    "topic STRING, partition INT, offset BIGINT, doc_id STRING, timestamp TIMESTAMP, eventType STRING, uid STRING, "
+    "ip STRING, impressionId STRING, numIpByUid INT, reactionTime DOUBLE, numClicks INT"
+)
 LOADED_COLUMNS = ["topic", "partition", "offset", "event_type", "uid", "event_time", "ip", "impression_id"]
 
 
@@ -120,6 +125,27 @@ def activity_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_detector.read_stream_stats(spark, _detector_paths(spark, data_dir))
 
 
+def dashboard_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming detector's events as the documents the dashboard reads.
+
+    Each closed micro-batch is committed once, under ids made from the
+    messages' broker coordinates, so a restart repeats no document.
+    """
+    root = _capture_dir(spark, "dashboard_documents_stream", data_dir)
+    index = f"{root}/documents"
+
+    def write_documents(stats: DataFrame, batch_id: int) -> None:
+        documents = stat_documents(
+            stats.withColumn("doc_id", message_document_id()), "doc_id", keep=["topic", "partition", "offset"]
+        )
+        commit_batch(documents, f"{index}/batch_id={batch_id}")
+
+    stream_detector.run_detector_stream(
+        spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True, document_writer=write_documents
+    )
+    return read_commits(spark, index, STREAM_DOCUMENT_SCHEMA)
+
+
 def detector_stream_watermark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch of the streaming detector: input rows and rows its
     watermark dropped because their window had already closed."""
@@ -257,6 +283,12 @@ FROM ({_DECODED_SQL})
 _STREAM_SQL = detector_sql("arrivals", "record_time", keep='topic, a.partition, a."offset"')
 FRAUD_DETECTION_STREAM_SQL = f"WITH arrivals AS ({_ARRIVALS_SQL}) SELECT * FROM ({_STREAM_SQL['fraud_alerts']})"
 ACTIVITY_STATS_STREAM_SQL = f"WITH arrivals AS ({_ARRIVALS_SQL}) SELECT * FROM ({_STREAM_SQL['activity_stats']})"
+DASHBOARD_DOCUMENTS_STREAM_SQL = f"""
+SELECT topic, partition, "offset", topic || '-' || partition || '-' || "offset" AS doc_id, event_time AS "timestamp",
+       event_type AS "eventType", uid, ip, impression_id AS "impressionId", CAST(ip_event_count AS INTEGER) AS "numIpByUid",
+       reaction_time AS "reactionTime", CAST(num_clicks AS INTEGER) AS "numClicks"
+FROM ({ACTIVITY_STATS_STREAM_SQL})
+"""
 IP_ALERTS_STREAM_SQL = f"WITH arrivals AS ({_ARRIVALS_SQL}) SELECT * FROM ({_STREAM_SQL['ip_alerts']})"
 CLICK_ALERTS_STREAM_SQL = f"WITH arrivals AS ({_ARRIVALS_SQL}) SELECT * FROM ({_STREAM_SQL['click_alerts']})"
 USER_CLICK_COUNTS_STREAM_SQL = f"WITH arrivals AS ({_ARRIVALS_SQL}) SELECT * FROM ({_STREAM_SQL['user_click_counts']})"

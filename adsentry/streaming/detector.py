@@ -4,8 +4,8 @@ Spark rejects analytic windows and exact distinct counts on streams, and the
 detector's outputs are per window anyway, so the job first *closes* windows
 and then runs the batch detector on each closed window:
 
-1. decode the broker records (accepted and rejected alike keep their broker
-   coordinates),
+1. decode the broker records and keep the accepted ones (a query of its own
+   quarantines the others, see :func:`run_quarantine_stream`),
 2. apply a watermark on broker time and group by (window, topic, partition,
    offset) in append mode. Every group holds exactly one message, so state is
    spread evenly whatever the key skew, and a group is emitted once, when the
@@ -13,9 +13,9 @@ and then runs the batch detector on each closed window:
    same micro-batch because the query has a single watermark;
 3. in ``foreachBatch``, run :func:`adsentry.operators.detector.detect` on
    the closed windows with arrival order ``(record_time, clicks after
-   displays, topic, partition, offset)``, and commit stats, alerts, alert log
-   lines and quarantined records under the batch id, so a replayed batch is
-   skipped rather than written twice.
+   displays, topic, partition, offset)``, and commit stats, alerts and alert
+   log lines under the batch id, so a replayed batch is skipped rather than
+   written twice.
 
 Plain per-key counters (address alerts, click alerts, click counts) need no
 closing step: they are windowed streaming aggregates written by the file
@@ -49,7 +49,7 @@ STREAM_STATS_COLUMNS = [
 ]
 _MESSAGE_FIELDS = [
     "topic", "partition", "offset", "record_time", "event_type", "uid", "event_time",
-    "ip", "impression_id", "reject_reason", "value",
+    "ip", "impression_id",
 ]
 
 
@@ -65,13 +65,8 @@ def arrival_order() -> Column:
     )
 
 
-def _messages(raw_stream: DataFrame) -> DataFrame:
-    """Decoded records; the raw value is kept only for rejected ones."""
-    parsed = parse_messages(raw_stream)
-    return parsed.select(
-        *[c for c in _MESSAGE_FIELDS if c != "value"],
-        F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"),
-    )
+def _decoded(raw_stream: DataFrame) -> DataFrame:
+    return parse_messages(raw_stream).where(F.col("reject_reason").isNull()).select(*_MESSAGE_FIELDS)
 
 
 def _with_end_of_input(spark: SparkSession, stream: DataFrame, control_dir: str) -> DataFrame:
@@ -81,10 +76,6 @@ def _with_end_of_input(spark: SparkSession, stream: DataFrame, control_dir: str)
     return stream.unionByName(control_stream(spark, control_dir, stream.schema))
 
 
-def _decoded(raw_stream: DataFrame) -> DataFrame:
-    return _messages(raw_stream).where(F.col("reject_reason").isNull()).drop("reject_reason", "value")
-
-
 @dataclass(frozen=True)
 class DetectorStreamPaths:
     """Folders of one detector stream (each holds ``batch_id=N`` commits)."""
@@ -95,6 +86,10 @@ class DetectorStreamPaths:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    @property
+    def quarantine_checkpoint(self) -> str:
+        return f"{self.root}/quarantine_checkpoint"
+
     @property
     def control(self) -> str:
         return f"{self.root}/control"
@@ -139,23 +134,19 @@ def _process_closed_batch(paths: DetectorStreamPaths, rules: DetectorRules, docu
                 # No window closed in this micro-batch: nothing to detect or commit.
                 return
             suffix = f"batch_id={batch_id}"
-            rejected = batch.where(F.col("reject_reason").isNotNull()).select(
-                "topic", "partition", "offset", "record_time", "value", F.col("reject_reason").alias("reason")
-            )
-            commit_batch(rejected, f"{paths.quarantine}/{suffix}")
-            accepted = batch.where(F.col("reject_reason").isNull()).drop("reject_reason", "value")
             # The window metrics feed alerts, alert lines and stats; keep them
             # (aggregates, far smaller than the events) for this batch only.
-            computed = detect(accepted, rules, "record_time", arrival_order())
+            computed = detect(batch, rules, "record_time", arrival_order())
             detection = Detection(computed.ip_counts.persist(), computed.user_stats.persist(), rules)
             try:
                 alerts = detection.alerts()
                 commit_batch(alerts, f"{paths.alerts}/{suffix}")
                 commit_batch(alert_messages(alerts).select("message"), f"{paths.alert_log}/{suffix}", fmt="text")
-                stats = enrich_activity_stats(accepted, rules, "record_time", arrival_order(), detection)
+                stats = enrich_activity_stats(batch, rules, "record_time", arrival_order(), detection)
                 commit_batch(stats.select(*STREAM_STATS_COLUMNS), f"{paths.stats}/{suffix}")
                 if document_writer is not None:
-                    document_writer(stats.select(*STREAM_STATS_COLUMNS), batch_id)
+                    committed = batch.sparkSession.read.schema(STREAM_STATS_SCHEMA).parquet(f"{paths.stats}/{suffix}")
+                    document_writer(committed, batch_id)
             finally:
                 detection.ip_counts.unpersist()
                 detection.user_stats.unpersist()
@@ -217,6 +208,26 @@ def _replay_to_end(
     return dropped + _run_available(spark, writer, progress_dir)
 
 
+def run_quarantine_stream(raw_stream: DataFrame, paths: DetectorStreamPaths, bounded: bool = True):
+    """Write every record that breaks the wire format to the quarantine.
+
+    The query has no watermark, so a record is kept however late it arrives.
+    With ``bounded=False`` it runs on, beside the continuous detector, and the
+    :class:`~pyspark.sql.streaming.StreamingQuery` is returned.
+    """
+    rejected = parse_messages(raw_stream).where(F.col("reject_reason").isNotNull()).select(
+        "topic", "partition", "offset", "record_time", "value", F.col("reject_reason").alias("reason")
+    )
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(batch, f"{paths.quarantine}/batch_id={batch_id}")
+
+    writer = rejected.writeStream.foreachBatch(commit).option("checkpointLocation", paths.quarantine_checkpoint)
+    if not bounded:
+        return writer.start()
+    return writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def run_detector_stream(
     spark: SparkSession,
     raw_stream: DataFrame,
@@ -236,13 +247,14 @@ def run_detector_stream(
     With ``bounded=True`` (replays of a capture) the query consumes all
     available input and then closes every window (see ``_replay_to_end``;
     ``input_in_one_batch`` declares that the source delivers everything in
-    its first micro-batch); it returns the folders. Otherwise it starts a
-    continuous query and returns the
-    :class:`~pyspark.sql.streaming.StreamingQuery`. A restart with the same
-    ``root`` resumes from the checkpoint.
+    its first micro-batch); it returns the folders, rejected records
+    quarantined among them. Otherwise it starts a continuous query and returns
+    the :class:`~pyspark.sql.streaming.StreamingQuery`; start
+    :func:`run_quarantine_stream` beside it. A restart with the same ``root``
+    resumes from the checkpoint.
     """
     paths = DetectorStreamPaths(root)
-    messages = _with_end_of_input(spark, _messages(raw_stream), paths.control)
+    messages = _with_end_of_input(spark, _decoded(raw_stream), paths.control)
     writer = (
         closed_windows(messages, rules)
         .writeStream.foreachBatch(_process_closed_batch(paths, rules, document_writer))
@@ -250,6 +262,7 @@ def run_detector_stream(
     )
     if not bounded:
         return writer.start()
+    run_quarantine_stream(raw_stream, paths)
     _replay_to_end(spark, writer, paths.control, messages.schema, paths.progress, input_in_one_batch)
     return paths
 
@@ -370,6 +383,7 @@ __all__ = [
     "run_click_alerts_stream",
     "run_detector_stream",
     "run_ip_alerts_stream",
+    "run_quarantine_stream",
     "run_user_click_counts_stream",
     "watermark_drops",
 ]

@@ -344,6 +344,30 @@ def test_detector_stream_hands_stats_to_a_document_writer(spark, scratch):
     assert sum(n for _, n in seen) == sd.read_stream_stats(spark, paths).count() > 0
 
 
+def test_late_rejected_records_are_quarantined(spark, scratch):
+    src = os.path.join(scratch, "src")
+    _late_data_files(src)
+    _write_file(src, 5, [("clicks", 0, 20, 10, "not json")])  # its window closed long ago
+    paths = sd.run_detector_stream(spark, _stream(spark, src), os.path.join(scratch, "job"))
+    sd.run_detector_stream(spark, _stream(spark, src), os.path.join(scratch, "job"))
+    rejected = sd.read_stream_quarantine(spark, paths).collect()
+    assert [(r.topic, r.offset, r.value, r.reason) for r in rejected] == [("clicks", 20, "not json", "malformed")]
+
+
+def test_dashboard_panels_run_on_streamed_documents(spark):
+    from adsentry.operators.dashboard import ctr_headline, metric_filter, top_ips
+    from adsentry.operators.documents import panel_documents
+    from adsentry.plans import messages
+    from tests.conftest import data_dir
+
+    documents = messages.dashboard_documents_stream(spark, data_dir("sf0.001"))
+    rows = sorted(map(str, documents.collect()))
+    assert rows == sorted(map(str, messages.dashboard_documents_stream(spark, data_dir("sf0.001")).collect()))
+    panels = metric_filter(panel_documents(documents))
+    assert ctr_headline(panels).count() == 1
+    assert top_ips(panels).count() > 0
+
+
 def test_stream_table_reads_a_table_folder(spark, scratch):
     from adsentry.sources.tables import read_table, stream_table
     from tests.conftest import data_dir
