@@ -11,13 +11,16 @@ import pytest
 from adsentry.__main__ import jobs
 from tests.conftest import data_dir
 
-# Jobs that run a stream or write a table before returning what they wrote.
+# Jobs that run a stream or write a table before returning what they wrote. The
+# strict log loader is among them: it refuses the stored tables' bad lines.
 _RUNS_BEFORE_RETURNING = ("stream", "raw_event_indexing", "activity_log_archive", "replay_detection_backfill",
-                          "watermark_drops")
+                          "watermark_drops", "activity_log_load_strict")
 # Windows without a partition that see a bounded number of rows: ranks over a
-# top-k result, and the running maximum over one row per block of seq values.
+# top-k result or over the 27 trials of cleaning limits, and the running maximum
+# over one row per block of seq values.
 _BOUNDED_GLOBAL_WINDOWS = {"top_ip_buckets", "dashboard_top_users_by_clicks", "dashboard_fastest_users",
-                           "dashboard_event_type_shares", "dashboard_top_ips", "late_event_audit"}
+                           "dashboard_event_type_shares", "dashboard_top_ips", "late_event_audit",
+                           "cleaning_limit_tuning"}
 
 
 def _batch_jobs():
