@@ -1,34 +1,30 @@
-"""Main text of web pages by wrappers inferred per host.
-
-Pages of one host mostly come from one template. Each page becomes a stream of
-block tags and text slots, with repeated groups folded into one. The streams
-of a host are aligned one after another into its wrapper, a regular expression
-without alternatives: what only some pages have becomes optional, what differs
-in a repeated group is aligned inside it, and differing texts fall into the
-same slot. Each slot is known by the elements around it, and the wrapper tells
-which slots hold the article. Pages are then read through their host's
-wrapper.
-
-Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-and comments are recognised by element, ARIA role, class or id.
-
-Only the distinct streams of a host are gathered, first in parts; pages of a
-busy host are split over tasks like all others.
+"""Main text of web pages, without what repeats on a host.
+
+Each page is read as lines of text, each with its place: the elements around
+it. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
+and comments are recognised by element, ARIA role, class or id. Of the rest,
+the lines inside an article or main element count, or all if there is none.
+
+Boilerplate without such marks shows by repeating: a text that stands in the
+same place on at least half of a host's pages, and on ``MIN_PAGES`` or more,
+belongs to the host's template and is left out. Exact copies of a page count
+once, so an article is not lost because it was fetched often.
+
+Only digests of the lines are counted, and never a whole host in one task.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
-import json
 import re
 from collections.abc import Iterable, Iterator
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsentry.llm.tables import groups
+from adsentry.llm.tables import materialize
 from adsentry.sources.tables import read_table
 
 _TOKEN = re.compile(
@@ -56,8 +52,11 @@ _NOISE_WORDS = frozenset(
     "footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted related replies share "
     "sidebar social sponsor sponsored subscribe topbar widget".split()
 )
-_ARTICLE = ("article", "main")
-LAYOUT_PARTS = 16
+_ARTICLE = frozenset(("article", "main"))
+# A text on fewer different pages of a host is no template.
+MIN_PAGES = 3
+# Stands for the page itself among the digests of its lines.
+_PAGE = 0
 
 
 def _is_noise(tag: str, attributes: str) -> bool:
@@ -73,11 +72,11 @@ def _is_noise(tag: str, attributes: str) -> bool:
     return False
 
 
-def page_events(page: str | None) -> Iterator[tuple[str, str]]:
-    """Block tags and lines of text in page order: ("+tag", path), ("-tag", path), ("#", path) with text after it.
+def page_lines(page: str | None) -> Iterator[tuple[str, str]]:
+    """Lines of text in page order, each with its place.
 
-    Text comes as ("text:..." , path); ``path`` names the open elements, with
-    a "!" before those that are no part of an article.
+    The place names the open elements, with a "!" before those that are no
+    part of an article.
     """
     stack: list[str] = []
     line: list[str] = []
@@ -86,7 +85,7 @@ def page_events(page: str | None) -> Iterator[tuple[str, str]]:
         text = " ".join("".join(line).split())
         line.clear()
         if text:
-            yield "text:" + text, "/".join(stack)
+            yield text, "/".join(stack)
 
     for found in _TOKEN.finditer(page or ""):
         if found["text"]:
@@ -102,103 +101,49 @@ def page_events(page: str | None) -> Iterator[tuple[str, str]]:
             if found["close"]:
                 at = max((i for i, name in enumerate(stack) if name.lstrip("!") == tag), default=None)
                 if at is not None:
-                    while len(stack) > at:
-                        yield "-" + stack.pop(), "/".join(stack)
+                    del stack[at:]
             elif tag not in _EMPTY:
                 if stack and stack[-1] in _SELF_CLOSING and stack[-1] in (tag, "p"):
-                    yield "-" + stack.pop(), "/".join(stack)
+                    stack.pop()
                 stack.append("!" + tag if noise or tag in _NOISE_TAGS else tag)
-                yield "+" + stack[-1], "/".join(stack)
     yield from finish()
 
 
-def fold(stream: list) -> list:
-    """Fold groups that repeat in a row into one node ["repeat", group]."""
-    for size in range(1, 13):
-        out, i = [], 0
-        while i < len(stream):
-            group, n = stream[i : i + size], 1
-            while len(group) == size and stream[i + n * size : i + (n + 1) * size] == group:
-                n += 1
-            if n > 1:
-                out.append([["repeat", [list(x) for x in group]], False])
-                i += n * size
-            else:
-                out.append(stream[i])
-                i += 1
-        stream = out
-    return stream
-
-
-def layout(page: str | None) -> list:
-    """The folded stream of a page: [node, optional] pairs; a node is a tag, a slot or a repeated group."""
-    return fold([["#" + path if event.startswith("text:") else event, False] for event, path in page_events(page)])
-
-
-def align(wrapper: list, stream: list) -> list:
-    """One wrapper that covers both; what stands in only one of them is optional."""
-    key = lambda node: ("repeat", str(node[0][1][0][0])) if isinstance(node[0], list) else node[0]
-    out = []
-    for kind, a, b, c, d in SequenceMatcher(None, [*map(key, wrapper)], [*map(key, stream)], autojunk=False).get_opcodes():
-        if kind == "equal":
-            for x, y in zip(wrapper[a:b], stream[c:d]):
-                node = ["repeat", align(x[0][1], y[0][1])] if isinstance(x[0], list) and x[0] != y[0] else x[0]
-                out.append([node, x[1] or y[1]])
-        else:
-            out += [[node, True] for node, _ in [*wrapper[a:b], *stream[c:d]]]
-    return out
-
-
-def slots(wrapper: list) -> Iterator[str]:
-    """The paths of all text slots of a wrapper."""
-    for node, _ in wrapper:
-        if isinstance(node, list):
-            yield from slots(node[1])
-        elif node[0] == "#":
-            yield node[1:]
-
-
-def article_slots(wrapper: list) -> list[str]:
-    """Slots that hold the article: inside an article or main element if the host has any, else all of the body's."""
-    clean = {path for path in slots(wrapper) if "!" not in path}
-    inside = {path for path in clean if set(path.split("/")) & set(_ARTICLE)}
-    return sorted(inside or clean)
-
-
-def extract(page: str | None, article: frozenset[str]) -> str:
-    """The lines in the article's slots; if the page uses none of them, in its own."""
-    lines = [(event[5:], path) for event, path in page_events(page) if event.startswith("text:")]
-    if not any(path in article for _, path in lines):
-        article = frozenset(article_slots([["#" + path, False] for _, path in lines]))
-    return "\n".join(text for text, path in lines if path in article)
-
-
-def _layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        seen = {(host, json.dumps(layout(page))) for host, page in zip(*(batch.column(c).to_pylist() for c in ("host", "html")))}
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (zip(*seen) if seen else ((), ()))], ["host", "layout"])
+def article_lines(page: str | None) -> list[tuple[str, int]]:
+    """Lines that may belong to the article, each with a digest of its text and place."""
+    clean = [(text, place) for text, place in page_lines(page) if "!" not in place]
+    inside = [(text, place) for text, place in clean if not _ARTICLE.isdisjoint(place.split("/"))]
+    return [(text, _digest(f"{place} {text}".encode("utf-8", "replace"))) for text, place in inside or clean]
 
 
-def _aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One wrapper from all layouts of the same part."""
-    for rows in groups(batches, "part"):
-        first, *others = sorted(rows.column("layout").to_pylist(), key=lambda x: (-len(x), x))
-        wrapper = json.loads(first)
-        for other in others:
-            wrapper = align(wrapper, json.loads(other))
-        yield pa.RecordBatch.from_arrays([rows.column("host").slice(0, 1).combine_chunks(), pa.array([json.dumps(wrapper)])], ["host", "layout"])
+def _digest(data: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per host of ``pages`` (host, html): host and its wrapper as JSON."""
-    found = pages.mapInArrow(_layouts, "host string, layout string").distinct()
-    part = F.concat_ws(" ", "host", F.pmod(F.xxhash64("layout"), F.lit(LAYOUT_PARTS)))
-    for key in (part, F.col("host")):
-        found = (
-            found.withColumn("part", key).repartition("part").sortWithinPartitions("part")
-            .select("part", "host", "layout").mapInArrow(_aligned, "host string, layout string")
-        )
-    return found
+def _seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line of every page, and the page itself, as digests."""
+    for batch in batches:
+        hosts, lines, pages = [], [], []
+        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+            found = [line for _, line in article_lines(page)]
+            if found:
+                distinct = {_PAGE, *found}
+                hosts += [host] * len(distinct)
+                lines += distinct
+                pages += [_digest(repr(found).encode())] * len(distinct)
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (hosts, lines, pages)], ["host", "line", "page"])
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """The digests of the lines in each host's template, from ``pages`` (host, html); hosts without any are left out.
+
+    A template has at most twice as many lines as the host's pages on average.
+    """
+    seen = pages.mapInArrow(_seen, "host long, line long, page long").distinct()
+    often = materialize(seen.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES), "page_lines")
+    totals = often.where(F.col("line") == _PAGE).select("host", F.col("n").alias("pages"))
+    repeated = often.where(F.col("line") != _PAGE).join(totals, "host").where("2 * n >= pages")
+    return repeated.groupBy("host").agg(F.collect_list("line").alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -206,30 +151,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Needs ``url`` and ``html``; an existing ``text`` is replaced, other columns
     stay. A null or empty page gives an empty text. Pages without a readable
-    host share one wrapper.
+    host count as one host.
     """
-    host = F.lower(F.coalesce(F.regexp_extract(F.col("url").cast("string"), r"^[^:/?#]+://([^/?#]*)", 1), F.lit("")))
-    source = F.col("html").cast("string")
-    wrappers = infer_wrappers(pages.select(host.alias("host"), source.alias("html")))
+    name = F.lower(F.coalesce(F.regexp_extract(F.col("url").cast("string"), r"^[^:/?#]+://([^/?#]*)", 1), F.lit("")))
+    host, source = F.xxhash64(name), F.col("html").cast("string")
+    templates = host_templates(pages.select(host.alias("host"), source.alias("html")))
 
     def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known: dict[str, frozenset[str]] = {}
-        for texts, layouts in batches:
+        for texts, known in batches:
             out = []
-            for page, wrapper in zip(texts, layouts.to_pylist()):
-                if wrapper not in known:
-                    if len(known) >= 1000:
-                        known.clear()
-                    known[wrapper] = frozenset(article_slots(json.loads(wrapper)))
-                out.append(extract(page.as_py(), known[wrapper]))
+            for page, template in zip(texts, known.to_pylist()):
+                out.append("\n".join(text for text, line in article_lines(page.as_py()) if line not in (template or ())))
             yield pa.array(out, pa.string())
 
     read.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     names = [f"p.`{c}`" for c in pages.columns if c != "text"]
     return (
         pages.withColumn("_host", host).alias("p")
-        .join(wrappers.alias("w"), F.col("p._host") == F.col("w.host"))
-        .select(*names, F.arrow_udf(read, "string")(F.col("p.html").cast("string"), "w.layout").alias("text"))
+        .join(templates.alias("t"), F.col("p._host") == F.col("t.host"), "left")
+        .select(*names, F.arrow_udf(read, "string")(F.col("p.html").cast("string"), "t.template").alias("text"))
     )
 
 

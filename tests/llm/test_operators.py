@@ -180,3 +180,13 @@ def test_main_text_of_pages(spark):
     start = "Head & line\nFirst bold text here\nSecond <p>"
     assert got == {1: start, 2: start + "\nx\ny", 3: "Plain\npage", 4: "", 5: ""}
     assert html_extraction.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_text_that_repeats_on_a_host_is_no_article(spark):
+    # Made-up pages whose menu and notice have no telling element, class or id.
+    page = "<body><div>Start Shop Contact</div><p>Story {0}</p><p>It happened in town {0}.</p><p>Write to us for offers.</p>"
+    rows = [(i, "http://a.example/x", page.format(i)) for i in range(4)] + [(i, "http://b.example/", page.format(9)) for i in range(4, 8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in html_extraction.extract_main_text(pages).collect()}
+    copied = "Start Shop Contact\nStory 9\nIt happened in town 9.\nWrite to us for offers."
+    assert got == {i: f"Story {i}\nIt happened in town {i}." if i < 4 else copied for i in range(8)}
