@@ -1,7 +1,8 @@
 """Search for benchmark passages in training texts by greedy string tiling.
 
-A benchmark item and a document are compared as word sequences (see
-:mod:`adsentry.llm.shingles`). Runs of five equal words are the seeds, found
+A benchmark item and a document are compared as word sequences. Case,
+punctuation and symbols do not count, so a copy that lost them is found too;
+spans are still those of the original text. Runs of five equal words are the seeds, found
 by running hashes. For each document and item that share a seed, the longest
 match is marked first, then the longest that is still free on both sides, and
 so on until no free match of five words is left. The marked share of the
@@ -15,8 +16,9 @@ tasks; documents are never shuffled.
 from __future__ import annotations
 
 import heapq
+import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,47 @@ MIN_COVERAGE = 0.5
 # Text bytes of the benchmark that one pass over the documents looks for.
 BENCHMARK_BYTES = 16 << 20
 _FILTER_BITS = 22
+# Characters from here on have neither case nor punctuation, but for invisible tags.
+_PLAIN_FROM = 0x20000
+
+
+@lru_cache(maxsize=1)
+def _plain() -> np.ndarray:
+    """For each character its lower case, a space for any white space, and 0 for punctuation, symbols and invisible ones."""
+    out = np.zeros(_PLAIN_FROM, np.uint32)
+    for c in range(_PLAIN_FROM):
+        char = chr(c)
+        if char.isspace():
+            out[c] = 32
+        elif unicodedata.category(char)[0] not in "PS" and unicodedata.category(char) not in ("Cf", "Cs"):
+            # Folding also joins the two small sigmas, of which lower case picks one by its place in the word.
+            folded = char.casefold()
+            out[c] = ord(folded if len(folded) == 1 else char.lower()[0])
+    return out
+
+
+def plain_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first character and end of every word without case and punctuation, and each text's first word.
+
+    Characters are counted from the start of ``data``.
+    """
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    plain = np.where(codes < _PLAIN_FROM, _plain()[np.minimum(codes, _PLAIN_FROM - 1)], codes)
+    kept = np.flatnonzero(plain)
+    plain = plain[kept]
+    # Byte offsets of the kept characters, and of the texts among them.
+    byte_at = np.zeros(len(plain) + 1, np.int64)
+    np.cumsum(1 + (plain >= 0x80) + (plain >= 0x800) + (plain >= 0x10000), out=byte_at[1:])
+    text_at = byte_at[np.searchsorted(kept, characters(data, starts))]
+    hashes, first, end, at = words(np.frombuffer(plain.tobytes().decode("utf-32-le").encode(), np.uint8), text_at)
+    return hashes, kept[np.searchsorted(byte_at, first)], kept[np.searchsorted(byte_at, end) - 1] + 1, at
+
+
+def characters(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Number of characters before each byte offset."""
+    before = np.zeros(len(data) + 1, np.int64)
+    np.cumsum((data & 0xC0) != 0x80, out=before[1:])
+    return before[places]
 
 
 class SeedIndex:
@@ -37,7 +80,7 @@ class SeedIndex:
 
     def __init__(self, item_ids: list[int | None], texts: list[str | None]):
         data, starts = utf8(pa.array(texts, pa.string()))
-        hashes, _, _, at = words(data, starts)
+        hashes, _, _, at = plain_words(data, starts)
         self.item_ids = item_ids
         self.lengths = np.diff(at)
         grams = runs(hashes, WORDS_PER_SHINGLE)
@@ -104,7 +147,8 @@ def _leaks(texts: pa.Array, index: SeedIndex, min_coverage: float) -> Iterator[t
     data, starts = utf8(texts)
     for a, b in blocks(starts):
         text = data[starts[a] : starts[b]]
-        hashes, first, end, at = words(text, starts[a : b + 1] - starts[a])
+        hashes, first, end, at = plain_words(text, starts[a : b + 1] - starts[a])
+        begins = characters(text, starts[a : b + 1] - starts[a])
         item, word, place = index.matches(runs(hashes, WORDS_PER_SHINGLE))
         doc = np.searchsorted(at, place, side="right") - 1
         inside = place + WORDS_PER_SHINGLE <= at[doc + 1]
@@ -117,12 +161,11 @@ def _leaks(texts: pa.Array, index: SeedIndex, min_coverage: float) -> Iterator[t
             matched = sum(n for _, _, n in found)
             coverage = matched / int(index.lengths[item[x]])
             if coverage >= min_coverage:
-                begin = int(starts[a + doc[x]] - starts[a])
-                chars = lambda byte: len(text[begin:byte].tobytes().decode())
+                begin = begins[doc[x]]
                 yield int(a + doc[x]), {
                     "item_id": index.item_ids[item[x]], "coverage": coverage, "matched_words": matched,
                     "tiles": [
-                        {"item_word": i, "start": chars(first[j]), "end": chars(end[j + n - 1])} for i, j, n in sorted(found)
+                        {"item_word": i, "start": int(first[j] - begin), "end": int(end[j + n - 1] - begin)} for i, j, n in sorted(found)
                     ],
                 }
 

@@ -52,6 +52,10 @@ _NOISE_WORDS = frozenset(
     "footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted related replies share "
     "sidebar social sponsor sponsored subscribe topbar widget".split()
 )
+# Those of them that never stand around the article itself.
+_REPLY_WORDS = frozenset("comment comments disqus related replies".split())
+# Words that make a class tell of a state, such as "has-sidebar" or "comments-open".
+_STATE_WORDS = frozenset("has have no not non with without is hide hidden open opened closed enabled disabled".split())
 _ARTICLE = frozenset(("article", "main"))
 # A text on fewer different pages of a host is no template.
 MIN_PAGES = 3
@@ -59,54 +63,123 @@ MIN_PAGES = 3
 _PAGE = 0
 
 
-def _is_noise(tag: str, attributes: str) -> bool:
-    if tag in _NOISE_TAGS:
-        return True
-    for name, value in _ATTRIBUTE.findall(attributes):
-        value = value.strip("\"'").lower()
-        if name.lower() == "role":
-            if value in _NOISE_ROLES:
-                return True
-        elif value == "header" or _NOISE_WORDS & set(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+class _Element:
+    """An open element; ``marked`` if only its class or id makes it noise."""
+
+    __slots__ = ("tag", "parent", "noise", "marked", "path")
+
+    def __init__(self, tag: str, parent: _Element | None, noise: bool, marked: bool):
+        self.tag, self.parent, self.noise, self.marked = tag, parent, noise, marked
+        self.path: str | None = None
+
+    def place(self) -> str:
+        if self.path is None:
+            name = "!" + self.tag if self.noise or self.marked else self.tag
+            self.path = f"{self.parent.place()}/{name}" if self.parent else name
+        return self.path
+
+    def chain(self) -> Iterator[_Element]:
+        """This element and those around it."""
+        element: _Element | None = self
+        while element:
+            yield element
+            element = element.parent
 
 
-def page_lines(page: str | None) -> Iterator[tuple[str, str]]:
+def _has_noise_role(attributes: str) -> bool:
+    return any(n.lower() == "role" and v.strip("\"'").lower() in _NOISE_ROLES for n, v in _ATTRIBUTE.findall(attributes))
+
+
+def _noise_words(attributes: str) -> set[str]:
+    """The words of classes and id that name a kind of boilerplate."""
+    out: set[str] = set()
+    for name, value in _ATTRIBUTE.findall(attributes):
+        value = value.strip("\"'").lower()
+        if name.lower() != "role":
+            for word in value.split():
+                parts = set(re.split(r"[^a-z]+", word))
+                if not parts & _STATE_WORDS:
+                    out |= parts & _NOISE_WORDS
+            if value == "header":
+                out.add(value)
+    return out
+
+
+def _free_article(lines: list[tuple[str, _Element | None]]) -> None:
+    """Drop the marks around the page's article if they would hide it.
+
+    That is so if no article or main element is free of marks, and the marked
+    element with the most text around one has more than all unmarked lines
+    together. On a page without unmarked lines, a first heading tells the same.
+    """
+    free, sizes, found = 0, {}, {}
+    for text, element in lines:
+        chain = list(element.chain()) if element else []
+        if any(e.noise for e in chain):
+            continue
+        article = next((e for e in chain if e.tag in _ARTICLE), None)
+        outer = next((e for e in reversed(chain) if e.marked), None)
+        if outer:
+            sizes[outer] = sizes.get(outer, 0) + len(text)
+            heading = next((e for e in chain if e.tag == "h1"), None)
+            if article or heading and outer not in found:
+                found[outer] = article or heading
+        elif article:
+            return
+        else:
+            free += len(text)
+    around = [e for e, inner in found.items() if sizes[e] > free and (inner.tag != "h1" or not free)]
+    if around:
+        for e in found[max(around, key=sizes.__getitem__)].chain():
+            e.marked = False
+
+
+def page_lines(page: str | None) -> list[tuple[str, str]]:
     """Lines of text in page order, each with its place.
 
     The place names the open elements, with a "!" before those that are no
-    part of an article.
+    part of an article. A class or id never marks html, body, main or an
+    article, unless that stands inside another one, as comments do.
     """
-    stack: list[str] = []
+    stack: list[_Element] = []
     line: list[str] = []
+    lines: list[tuple[str, _Element | None]] = []
+    marks = False
 
-    def finish() -> Iterator[tuple[str, str]]:
+    def finish() -> None:
         text = " ".join("".join(line).split())
         line.clear()
         if text:
-            yield text, "/".join(stack)
+            lines.append((text, stack[-1] if stack else None))
 
     for found in _TOKEN.finditer(page or ""):
         if found["text"]:
             line.append(html.unescape(found["text"]))
         elif found["tag"]:
-            tag = found["tag"].lower()
-            noise = not found["close"] and found["attributes"] and _is_noise(tag, found["attributes"])
+            tag, attributes = found["tag"].lower(), not found["close"] and found["attributes"]
+            noise = bool(attributes) and _has_noise_role(attributes)
+            marked = _noise_words(attributes) if attributes else set()
+            if marked and (tag in ("html", "body", "main") or tag == "article" and all(e.tag != "article" for e in stack)):
+                marked = set()
+            noise = noise or not marked.isdisjoint(_REPLY_WORDS)
             if tag == "br":
                 line.append(" ")
-            if tag == "br" or tag in _INLINE and not noise and "!" + tag not in stack:
+            if tag == "br" or tag in _INLINE and not (noise or marked) and all(e.tag != tag for e in stack):
                 continue
-            yield from finish()
+            finish()
             if found["close"]:
-                at = max((i for i, name in enumerate(stack) if name.lstrip("!") == tag), default=None)
+                at = max((i for i, e in enumerate(stack) if e.tag == tag), default=None)
                 if at is not None:
                     del stack[at:]
             elif tag not in _EMPTY:
-                if stack and stack[-1] in _SELF_CLOSING and stack[-1] in (tag, "p"):
+                if stack and stack[-1].tag in _SELF_CLOSING and stack[-1].tag in (tag, "p"):
                     stack.pop()
-                stack.append("!" + tag if noise or tag in _NOISE_TAGS else tag)
-    yield from finish()
+                stack.append(_Element(tag, stack[-1] if stack else None, noise or tag in _NOISE_TAGS, bool(marked)))
+                marks = marks or bool(marked)
+    finish()
+    if marks:
+        _free_article(lines)
+    return [(text, element.place() if element else "") for text, element in lines]
 
 
 def article_lines(page: str | None) -> list[tuple[str, int]]:
@@ -135,15 +208,16 @@ def _seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """The digests of the lines in each host's template, from ``pages`` (host, html); hosts without any are left out.
+    """The digests of the lines in each host's template, from ``pages`` (host, html).
 
-    A template has at most twice as many lines as the host's pages on average.
+    Hosts of fewer than ``MIN_PAGES`` different pages are left out. A template has at most twice as many lines as the host's pages on average.
     """
     seen = pages.mapInArrow(_seen, "host long, line long, page long").distinct()
     often = materialize(seen.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES), "page_lines")
     totals = often.where(F.col("line") == _PAGE).select("host", F.col("n").alias("pages"))
-    repeated = often.where(F.col("line") != _PAGE).join(totals, "host").where("2 * n >= pages")
-    return repeated.groupBy("host").agg(F.collect_list("line").alias("template"))
+    # Hosts with an empty template stay: joined with no rows at all, pages of a busy host would end up in one task.
+    repeated = F.when((F.col("line") != _PAGE) & F.expr("2 * n >= pages"), F.col("line"))
+    return often.join(totals, "host").groupBy("host").agg(F.collect_list(repeated).alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

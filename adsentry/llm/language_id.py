@@ -35,21 +35,26 @@ MIN_SCORE = 0.4
 UNKNOWN = "und"
 
 
+def _letter(c: int) -> int:
+    """The lower case of a character if it is a letter, else a space."""
+    return ord(chr(c).lower()[0]) if chr(c).isalpha() else 32
+
+
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """For each character up to U+FFFF, its lower case if it is a letter, else a space."""
-    out = np.full(1 << 16, 32, np.uint64)
-    for c in range(1 << 16):
-        if chr(c).isalpha():
-            out[c] = ord(chr(c).lower()[0])
-    return out
+    """:func:`_letter` of each character up to U+FFFF."""
+    return np.array([_letter(c) for c in range(1 << 16)], np.uint64)
 
 
 def ngrams(text: str | None) -> np.ndarray:
     """The feature of every n-gram occurrence; empty if the text has no letter."""
     codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
-    # Letters beyond U+FFFF count as they are; other such characters are rare.
-    codes = np.where(codes < 1 << 16, _letters()[codes & 0xFFFF], codes)
+    far = codes >= 1 << 16
+    rare = codes[far]
+    codes = _letters()[codes & 0xFFFF]
+    if len(rare):
+        distinct, at = np.unique(rare, return_inverse=True)
+        codes[far] = np.array([_letter(c) for c in distinct.tolist()], np.uint64)[at]
     space = codes == 32
     if space.all():
         return np.zeros(0, np.int64)

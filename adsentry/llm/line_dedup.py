@@ -3,10 +3,9 @@
 Every line of a text is a unit. Units are compared in a normal form: lower
 case, with every run of characters other than letters and digits as one space.
 Of all units with the same normal form, the first by doc_id and position
-stays, and the others are repeats. Repeats that follow one another in a text
-form a passage, and passages of at least ``min_words`` words are cut out with
-their line breaks. Shorter ones stay: they repeat by chance or as plain
-formulas, and carry little.
+stays, and the others are repeats, which are cut out with their line breaks.
+Repeats that follow one another in a text form a passage; to keep short
+formulas, ask for passages of at least ``min_words`` words only.
 
 Only digests and positions are grouped, so a line that a third of all
 documents share costs one running minimum per task. Spans are counted in
@@ -26,7 +25,8 @@ from pyspark.sql import functions as F
 from adsentry.llm.tables import materialize
 from adsentry.sources.tables import read_table
 
-MIN_WORDS = 25
+# Every repeat is at least this long.
+MIN_WORDS = 1
 _OTHER = re.compile(r"[\W_]+")
 
 _UNITS = "doc_id long, text_key long, unit long, n_words long, start long, end long, digest binary"

@@ -190,3 +190,15 @@ def test_text_that_repeats_on_a_host_is_no_article(spark):
     got = {r["page_id"]: r["text"] for r in html_extraction.extract_main_text(pages).collect()}
     copied = "Start Shop Contact\nStory 9\nIt happened in town 9.\nWrite to us for offers."
     assert got == {i: f"Story {i}\nIt happened in town {i}." if i < 4 else copied for i in range(8)}
+
+
+@pytest.mark.parametrize("around", [
+    "<body class='has-sidebar'><article>{}</article>", "<body id=menu><p>{}</p>", "<div class='content no-ads'><article>{}</article></div>",
+    "<div class='content no-ads'><p>{}</p></div>", "<article class='post comments-open'>{}</article>", "<main class=widget>{}</main>",
+    "<div class='social-page'><article>{}</article></div><p>(c)</p>", "<div id=share><h1>{}</h1></div>",
+])
+def test_class_names_around_the_article_do_not_hide_it(around):
+    # Made-up pages; the second part is boilerplate in any of them.
+    noise = "<div class=sidebar><p>Side</p></div><div id=comments><article class=comment>Me too</article></div>"
+    lines = [text for text, _ in html_extraction.article_lines(around.format("The story of the day") + noise)]
+    assert lines == ["The story of the day"]
