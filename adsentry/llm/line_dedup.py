@@ -1,7 +1,8 @@
 """Removal of lines that repeat across a corpus.
 
 Every line of a text is a unit. Units are compared in a normal form: lower
-case, with every run of characters other than letters and digits as one space.
+case, with every run of characters other than letters, digits and the marks on
+them (such as vowel signs) as one space.
 Of all units with the same normal form, the first by doc_id and position
 stays, and the others are repeats, which are cut out with their line breaks.
 Repeats that follow one another in a text form a passage; to keep short
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -27,7 +29,9 @@ from adsentry.sources.tables import read_table
 
 # Every repeat is at least this long.
 MIN_WORDS = 1
-_OTHER = re.compile(r"[\W_]+")
+# Marks change the letter they stand on; variation selectors only choose a glyph.
+_MARKS = "".join(c for c in map(chr, range(0x20000)) if unicodedata.category(c) in ("Mn", "Mc") and not "\ufe00" <= c <= "\ufe0f")
+_OTHER = re.compile(rf"[^\w{_MARKS}]+")
 
 _UNITS = "doc_id long, text_key long, unit long, n_words long, start long, end long, digest binary"
 
@@ -39,7 +43,7 @@ def _units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, text in enumerate(batch.column("text").to_pylist()):
             start = unit = 0
             for line in (text or "").split("\n"):
-                normal = _OTHER.sub(" ", line.lower()).strip()
+                normal = _OTHER.sub(" ", line.lower().replace("_", " ")).strip()
                 if normal:
                     rows.append(i)
                     units.append(unit)

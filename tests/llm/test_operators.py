@@ -88,11 +88,18 @@ def test_repeated_passages_keep_their_first_place(spark, nothing):
     short = "All rights reserved."
     rows = [(1, f"start\n{passage}\nend"), (2, f"{passage.upper()}\n{short}"), (3, f"{short}\nown words"), (4, None), (5, ""), (2, "other")]
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
-    got = sorted((r["doc_id"], r["text"] or "") for r in line_dedup.remove_repeated_lines(docs).collect())
-    assert got == [(1, rows[0][1]), (2, short), (2, "other"), (3, rows[2][1]), (4, ""), (5, "")]
+    cut = lambda *options: sorted((r["doc_id"], r["text"] or "") for r in line_dedup.remove_repeated_lines(docs, *options).collect())
+    assert cut() == [(1, rows[0][1]), (2, short), (2, "other"), (3, "own words"), (4, ""), (5, "")]
+    assert cut(25) == [(1, rows[0][1]), (2, short), (2, "other"), (3, rows[2][1]), (4, ""), (5, "")]
+    assert sorted((r["doc_id"], r["passage_words"]) for r in line_dedup.repeated_lines(docs).collect()) == [(2, 45)] * 3 + [(3, 3)]
     assert line_dedup.remove_repeated_lines(nothing).columns == nothing.columns
 
 
+def test_lines_that_differ_in_a_vowel_sign_are_no_repeats(spark):
+    docs = spark.createDataFrame([(1, "की बात"), (2, "का बात"), (3, "*की* बात!")], "doc_id long, text string")
+    assert [r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()] == [3]
+
+
 def test_reordered_benchmark_passages_are_found(spark, documents, nothing):
     item = [f"q{i}" for i in range(24)]
     bench = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "q1 q2")], "item_id long, text string")
