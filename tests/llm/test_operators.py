@@ -113,6 +113,18 @@ def test_reordered_benchmark_passages_are_found(spark, documents, nothing):
     assert decontamination.benchmark_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_copies_without_punctuation_are_found(spark):
+    # A made-up item, and a copy of it in another case and without punctuation.
+    item, copy = "Été, or – say – summer: who, then, likes ÉCLAIRS, “really”, (and) why?", "été or say summer who then likes éclairs really and why"
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"\U0001f600 Ça, {copy}?"), (2, f"So: {item} Yes.")], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in decontamination.benchmark_leaks(docs, bench).collect()}
+    assert {i: (r["coverage"], r["matched_words"]) for i, r in found.items()} == {1: (1.0, 11), 2: (1.0, 11)}
+    (tile,), text = found[1]["tiles"], docs.where("doc_id = 1").first()["text"]
+    assert text[tile["start"] : tile["end"]] == copy
+    assert decontamination.without_leaks(docs, bench).count() == 0
+
+
 def test_shards_have_exact_sizes_and_gapless_slots(documents, nothing):
     rows = sharding.shuffle_into_shards(documents.unionByName(documents), shards=5).collect()
     places = {}
