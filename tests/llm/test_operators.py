@@ -169,11 +169,15 @@ def test_language_of_held_out_rows(spark, nothing):
     syllables = {"aa": ["ka", "ti", "mo"], "bb": ["shr", "ung", "elt"]}
     write = lambda lang: " ".join("".join(draw.choices(syllables[lang], k=3)) for _ in range(40))
     rows = [(i, write(lang), lang, None, None) for i, lang in enumerate(["aa", "bb"] * 60)] + [(500, None, "aa", None, None), (501, "12 !", None, None, None)]
+    rows.append((502, "\U0001f600\U0001f389 \U0001f44d\U0001f3fd", None, None, None))
     docs = spark.createDataFrame(rows, SCHEMA)
     model = language_id.train(docs.where("doc_id < 80"))
     for row in language_id.with_language(docs, model).where("doc_id >= 80").collect():
         assert row["lang_pred"] == (row["lang"] if row["doc_id"] < 500 else "und") and 0 <= row["score"] <= 1
+        assert (row["score"] > 0) == (row["doc_id"] < 500)
+    assert len(language_id.ngrams("\U00010330\U00010331"))  # Gothic letters
     assert language_id.in_known_language(docs).columns == docs.columns
+    assert language_id.in_known_language(docs).where("doc_id >= 500").isEmpty()
     assert language_id.with_language(nothing, language_id.train(nothing)).count() == 0
 
 
