@@ -1,9 +1,11 @@
 """Training conversations from reply trees.
 
 Messages form trees: each names the message it answers. Self-joins that double
-the covered distance every round give every message its path from the root.
-The paths that end in an unanswered message are the branches; each tree's
+the covered distance every round give every message its total score from the
+root. The paths that end in an unanswered message are the branches; each tree's
 branches are ranked by their total score, and the best become conversations.
+Only for these are the messages listed, along the pointers of the same rounds,
+so a long conversation takes a few numbers for each message and round.
 
 A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Control strings
 inside a text (``<|``, ``<s>``, ``</s>``, ``<<SYS>>``, ``[INST]``, ``[/INST]``
@@ -33,52 +35,64 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, F.lit(r"(?s)\\(.)"), F.lit("$1"))
 
 
-def root_paths(messages: DataFrame) -> DataFrame:
-    """tree_id, message_id, path (message ids from the root) and total score.
+def root_scores(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Total score from the root of every message, and pointers up the trees.
 
-    A message whose parent is missing counts as a root. Messages that answer
-    each other in a ring have no root and no path.
+    The scores have tree_id, message_id and score. Table k of the pointers has
+    tree_id, message_id and top, the message 2**k steps above. A message whose
+    parent is missing counts as a root. Messages that answer each other in a
+    ring have no root and no score.
     """
     known = messages.select("tree_id", F.col("message_id").alias("top"), F.lit(True).alias("known"))
-    paths = materialize(
+    steps = materialize(
         messages.select(
-            "tree_id", "message_id", F.array("message_id").alias("path"),
-            F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"), F.col("parent_id").alias("top"),
+            "tree_id", "message_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
+            F.col("parent_id").alias("top"),
         )
         .join(known, ["tree_id", "top"], "left")
-        .select("tree_id", "message_id", "path", "score", F.when(F.col("known"), F.col("top")).alias("top")),
-        "paths",
+        .select("tree_id", "message_id", "score", F.when(F.col("known"), F.col("top")).alias("top")),
+        "steps",
     )
-    rows, covered = paths.count(), 1
-    finished, open_ = paths.where("top is null"), paths.where("top is not null")
-    while covered <= rows and not open_.isEmpty():
+    rows, pointers = steps.count(), []
+    finished, open_ = steps.where("top is null"), steps.where("top is not null")
+    while 1 << len(pointers) <= rows and not open_.isEmpty():
+        pointers.append(open_.drop("score"))
         above = finished.unionByName(open_).select(
-            "tree_id", F.col("message_id").alias("top"), F.col("path").alias("above"), F.col("score").alias("more"),
-            F.col("top").alias("next"),
+            "tree_id", F.col("message_id").alias("top"), F.col("score").alias("more"), F.col("top").alias("next")
         )
         longer = materialize(
             open_.join(above, ["tree_id", "top"]).select(
-                "tree_id", "message_id", F.concat("above", "path").alias("path"),
-                (F.col("score") + F.col("more")).alias("score"), F.col("next").alias("top"),
+                "tree_id", "message_id", (F.col("score") + F.col("more")).alias("score"), F.col("next").alias("top")
             ),
-            "paths",
+            "steps",
         )
         finished, open_ = finished.unionByName(longer.where("top is null")), longer.where("top is not null")
-        covered *= 2
-    return finished.drop("top")
+    return finished.drop("top"), pointers
 
 
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
-    """The ``per_tree`` branches of each tree with the highest total score."""
+    """The ``per_tree`` branches of each tree with the highest total score.
+
+    One row per message: tree_id, branch, score, message_id, and at, which is 0
+    at the end of the branch and one less with each step towards the root.
+    """
     answered = messages.where("parent_id is not null").select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("score"), "message_id"))
-    return (
-        root_paths(messages)
-        .join(answered, ["tree_id", "message_id"], "left_anti")
+    scores, pointers = root_scores(messages)
+    branches = (
+        scores.join(answered, ["tree_id", "message_id"], "left_anti")
         .withColumn("branch", rank)
         .where(F.col("branch") <= per_tree)
-        .select("tree_id", "branch", "path", "score")
+        .select("tree_id", "branch", "score", "message_id", F.lit(0).cast("long").alias("at"))
     )
+    # From the longest steps to the shortest, every message above is reached exactly once.
+    for k in reversed(range(len(pointers))):
+        here = F.struct("message_id", "at")
+        above = F.struct(F.col("top").alias("message_id"), (F.col("at") - (1 << k)).alias("at"))
+        branches = branches.join(pointers[k], ["tree_id", "message_id"], "left").select(
+            "tree_id", "branch", "score", F.inline(F.when(F.col("top").isNull(), F.array(here)).otherwise(F.array(here, above)))
+        )
+    return branches
 
 
 def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -91,7 +105,6 @@ def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """
     turns = (
         best_branches(messages, per_tree)
-        .select("tree_id", "branch", "score", F.posexplode("path").alias("at", "message_id"))
         .join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])
         .select(
             "tree_id", "branch", "score", "at", F.coalesce("role", F.lit("")).alias("role"),

@@ -156,6 +156,19 @@ def test_best_branch_of_a_reply_tree(spark):
     assert chat.format_conversations(messages.limit(0)).count() == 0
 
 
+def test_long_conversations_take_a_few_numbers_per_message(spark, monkeypatch):
+    # A made-up chat of 45 turns, with a worse answer to every fifth.
+    rows = [(1, i, i - 1 if i else None, "user", f"turn {i}", 1.0) for i in range(45)]
+    rows += [(1, 100 + i, i, "assistant", "no", 0.5) for i in range(0, 44, 5)]
+    messages = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    kept = []
+    monkeypatch.setattr(chat, "materialize", lambda df, name, keep=chat.materialize: kept.append(keep(df, name)) or kept[-1])
+    made = chat.format_conversations(messages, per_tree=2).orderBy("branch")
+    got = [(r["score"], [t["text"] for t in r["turns"]]) for r in made.select("score", chat.read_turns(F.col("conversation")).alias("turns")).collect()]
+    assert got == [(45.0, [f"turn {i}" for i in range(45)]), (41.5, [*(f"turn {i}" for i in range(41)), "no"])]
+    assert kept and all(kind not in ("array", "string") for df in kept for kind in (f.dataType.typeName() for f in df.schema))
+
+
 def test_fingerprints_estimate_the_jaccard_index(spark, documents):
     pairs = documents.select("doc_id", "text").withColumn("other", F.concat_ws(" ", "text", F.lit(" ".join(WORDS[:30]))))
     for row in fingerprints.with_fingerprints(pairs, "text", ["other"]).collect():
