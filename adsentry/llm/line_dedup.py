@@ -1,66 +1,112 @@
-"""Removal of lines that repeat across a corpus.
-
-Every line of a text is a unit. Units are compared in a normal form: lower
-case, with every run of characters other than letters, digits and the marks on
-them (such as vowel signs) as one space.
-Of all units with the same normal form, the first by doc_id and position
-stays, and the others are repeats, which are cut out with their line breaks.
-Repeats that follow one another in a text form a passage; to keep short
-formulas, ask for passages of at least ``min_words`` words only.
-
-Only digests and positions are grouped, so a line that a third of all
+"""Removal of passages that repeat across a corpus.
+
+A text is compared in units, as sequences of words without case, punctuation
+and symbols. Units are whole lines of at least ``min_words`` words, and pieces
+of the text: a piece starts where the text itself says so and ends at the next
+such place that is at least ``min_words`` words away. Those places are the
+words (with their successor) whose hash is the smallest within ``WINDOW``
+neighbours, so a copied passage is cut the same way wherever it stands, also
+in the middle of a line, and every passage of ``min_words + 30`` words holds
+whole pieces.
+
+Of all units with the same words, the first by doc_id and position stays, and
+the others are repeats. Repeats that touch form a passage, which is cut out of
+its text. A word next to a passage may stay when its piece reaches into text
+of its own; shorter repeats, such as common phrases, always stay.
+
+Only digests and positions are grouped, so a passage that a third of all
 documents share costs one running minimum per task. Spans are counted in
 characters of the original text.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-import unicodedata
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adsentry.llm.decontamination import characters, plain_words
+from adsentry.llm.shingles import blocks, mix, runs, span_hashes, utf8
 from adsentry.llm.tables import materialize
 from adsentry.sources.tables import read_table
 
-# Every repeat is at least this long.
-MIN_WORDS = 1
-# Marks change the letter they stand on; variation selectors only choose a glyph.
-_MARKS = "".join(c for c in map(chr, range(0x20000)) if unicodedata.category(c) in ("Mn", "Mc") and not "\ufe00" <= c <= "\ufe0f")
-_OTHER = re.compile(rf"[^\w{_MARKS}]+")
-
-_UNITS = "doc_id long, text_key long, unit long, n_words long, start long, end long, digest binary"
-
-
-def _units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line with a letter or digit, numbered in its text."""
+# Shorter repeats stay.
+MIN_WORDS = 20
+# Of so many neighbouring places, at least one may start or end a piece.
+WINDOW = 8
+
+_UNITS = "doc_id long, text_key long, start int, end int, digest long, check int"
+
+
+def _cuts(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Words that may start a piece: local minima, and the first word of every text."""
+    pairs = runs(hashes, 2)
+    inner = np.zeros(0, np.int64)
+    if len(pairs) >= WINDOW:
+        inner = np.arange(len(pairs) - WINDOW + 1)
+        text = np.searchsorted(at, inner, side="right")
+        inner = inner[inner + WINDOW + 1 <= at[text]]
+        inner = inner + np.lib.stride_tricks.sliding_window_view(pairs, WINDOW)[inner].argmin(axis=1)
+    return np.union1d(inner, at[:-1][np.diff(at) > 0])
+
+
+def _text_units(data: np.ndarray, starts: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """Text number, start, end and digests of every unit of some texts."""
+    hashes, first, _, at = plain_words(data, starts)
+    edges = characters(data, starts)
+    breaks = characters(data, np.flatnonzero(data == 10)) + 1
+    # Pieces, as first word and the word after the last.
+    cuts = _cuts(hashes, at)
+    ends = np.union1d(cuts, at[1:])
+    limit = at[np.searchsorted(at, cuts, side="right")]
+    fits = cuts + min_words <= limit
+    cuts = cuts[fits]
+    stops = ends[np.searchsorted(ends, cuts + min_words)]
+    digest = span_hashes(hashes, cuts, stops)
+    # A text that repeats itself, such as one word over and over, gives one piece
+    # many times in a row; all but the first are kept as one span.
+    text = np.searchsorted(at, cuts, side="right") - 1
+    new = np.ones(len(cuts), bool)
+    new[1:] = (digest[1:] != digest[:-1]) | (text[1:] != text[:-1])
+    opens = np.flatnonzero(new)
+    second = np.zeros(len(cuts) + 1, bool)
+    second[opens + 1] = True
+    keep = np.flatnonzero(new | second[:-1])
+    last = np.append(opens[1:], len(cuts)) - 1
+    stop_at = np.where(new[keep], keep, last[np.searchsorted(opens, keep, side="right") - 1] if len(opens) else keep)
+    cuts, stops, sample = cuts[keep], stops[stop_at], stops[keep]
+    # Whole lines.
+    line_at = np.union1d(np.searchsorted(first, breaks), at)
+    long = np.flatnonzero(np.diff(line_at) >= min_words)
+    line_from, line_to = line_at[long], line_at[long + 1]
+
+    begin = np.concatenate([cuts, line_from])
+    until = np.concatenate([sample, line_to])
+    text = np.searchsorted(at, begin, side="right") - 1
+    # A span reaches to the next word, or to the end of its text.
+    after = np.concatenate([stops, line_to])
+    end = np.where(after < at[text + 1], first[np.minimum(after, len(first) - 1)] if len(first) else after, edges[text + 1])
+    digests = span_hashes(hashes, begin, until), span_hashes(mix(hashes), begin, until)
+    return text, (first[begin] if len(first) else begin) - edges[text], end - edges[text], *digests
+
+
+def _units(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, units, lengths, starts, ends, digests = [], [], [], [], [], []
-        for i, text in enumerate(batch.column("text").to_pylist()):
-            start = unit = 0
-            for line in (text or "").split("\n"):
-                normal = _OTHER.sub(" ", line.lower().replace("_", " ")).strip()
-                if normal:
-                    rows.append(i)
-                    units.append(unit)
-                    lengths.append(normal.count(" ") + 1)
-                    unit += 1
-                    starts.append(start)
-                    ends.append(min(start + len(line) + 1, len(text)))
-                    digests.append(hashlib.blake2b(normal.encode(), digest_size=16).digest())
-                start += len(line) + 1
-        at = pa.array(rows, pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id").take(at), batch.column("text_key").take(at),
-                *(pa.array(v, pa.int64()) for v in (units, lengths, starts, ends)), pa.array(digests, pa.binary()),
-            ],
-            ["doc_id", "text_key", "unit", "n_words", "start", "end", "digest"],
-        )
+        data, starts = utf8(batch.column("text"))
+        for a, b in blocks(starts):
+            text, start, end, digest, check = _text_units(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], min_words)
+            at = pa.array(text + a)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").take(at), batch.column("text_key").take(at), pa.array(start.astype(np.int32)),
+                    pa.array(end.astype(np.int32)), pa.array(digest.view(np.int64)),
+                    pa.array((check >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                ],
+                ["doc_id", "text_key", "start", "end", "digest", "check"],
+            )
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
@@ -70,33 +116,44 @@ def _keyed(documents: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The units to remove: doc_id, text_key, start, end, kept_doc_id, kept_start, passage_words.
+def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The passages to remove: doc_id, text_key, start, end, kept_doc_id, kept_start.
 
     ``text_key`` tells apart rows with the same doc_id and different texts.
-    Rows with the same doc_id and text are one document. Null and empty texts
-    have no units.
+    Rows with the same doc_id and text are one document. Texts of fewer than
+    ``min_words`` words, null and empty ones among them, have no passages.
+    ``kept_doc_id`` and ``kept_start`` tell where the beginning of the passage
+    stands first.
     """
-    units = materialize(_keyed(documents).mapInArrow(_units, _UNITS), "units")
-    place = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), "start", "text_key", "doc_id")
-    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    units = materialize(_keyed(documents).mapInArrow(lambda batches: _units(batches, min_words), _UNITS), "units")
+    doc = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    place = F.struct(doc.alias("doc"), F.col("start"), F.col("text_key"), F.col("end"))
+    first = units.groupBy("digest", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # A repeat that overlaps its own first occurrence starts after it.
+    same = (doc == F.col("first.doc")) & (F.col("text_key") == F.col("first.text_key"))
+    start = F.when(same, F.greatest("start", "first.end")).otherwise(F.col("start"))
     repeats = (
-        units.join(first.where("first <> last").select("digest", "first"), "digest")
+        units.join(first.drop("n"), ["digest", "check"])
         .where(place != F.col("first"))
         .select(
-            "doc_id", "text_key", "unit", "n_words", "start", "end", F.col("first.doc_id").alias("kept_doc_id"),
+            "doc_id", "text_key", start.alias("start"), "end",
+            F.when(F.col("first.doc") != -(1 << 63), F.col("first.doc")).alias("kept_doc_id"),
             F.col("first.start").alias("kept_start"),
         )
+        .where("start < end")
         .distinct()
     )
-    # Units in a row differ from their rank among the text's repeats by the same number.
-    rank = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("unit"))
-    passage = Window.partitionBy("doc_id", "text_key", "passage")
+    text = Window.partitionBy("doc_id", "text_key").orderBy("start", "end", "kept_doc_id", "kept_start")
+    reached = F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        repeats.withColumn("passage", F.col("unit") - rank)
-        .withColumn("passage_words", F.sum("n_words").over(passage))
-        .where(F.col("passage_words") >= min_words)
-        .select("doc_id", "text_key", "start", "end", "kept_doc_id", "kept_start", "passage_words")
+        repeats.withColumn("opens", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))
+        .withColumn("passage", F.sum("opens").over(text))
+        .groupBy("doc_id", "text_key", "passage")
+        .agg(F.min(F.struct("start", "kept_doc_id", "kept_start")).alias("kept"), F.max("end").alias("end"))
+        .select(
+            "doc_id", "text_key", F.col("kept.start").cast("long").alias("start"), F.col("end").cast("long").alias("end"),
+            "kept.kept_doc_id", F.col("kept.kept_start").cast("long").alias("kept_start"),
+        )
     )
 
 
@@ -108,13 +165,13 @@ def without_spans(text: Column, spans: Column) -> Column:
     return F.array_join(F.zip_with(opens, shuts, piece), "")
 
 
-def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``documents`` with repeated lines cut out of ``text``; all rows and columns stay.
+def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``documents`` with repeated passages cut out of ``text``; all rows and columns stay.
 
     A text without repeats is unchanged; one made only of repeats becomes
     empty.
     """
-    spans = repeated_lines(documents, min_words).groupBy("doc_id", "text_key").agg(
+    spans = repeated_passages(documents, min_words).groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")
     )
     d, s = documents.alias("d"), spans.alias("s")
@@ -127,5 +184,5 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every repeated line to remove from ``documents``, and where its first occurrence stands."""
-    return repeated_lines(read_table(spark, data_dir, "documents")).drop("text_key")
+    """Every repeated passage to remove from ``documents``, and where it stands first."""
+    return repeated_passages(read_table(spark, data_dir, "documents")).drop("text_key")

@@ -103,6 +103,14 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def span_hashes(hashes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash for each run of values from ``first`` up to, but without, ``stop``."""
+    power, inverse = _powers(1 << max(21, int(len(hashes)).bit_length()))
+    sums = np.zeros(len(hashes) + 1, _U64)
+    np.cumsum(hashes * power[: len(hashes)], out=sums[1:])
+    return mix((sums[stop] - sums[first]) * inverse[first])
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """Per text, its distinct shingles' hashes in ascending order."""
     data, starts = utf8(texts)

@@ -83,21 +83,76 @@ def test_tokens_equal_the_tokenizers_library(documents, nothing):
     assert bpe.encode_and_decode(nothing, spec).count() == 0
 
 
-def test_repeated_passages_keep_their_first_place(spark, nothing):
-    passage = "\n".join(" ".join(WORDS[i : i + 15]) for i in (0, 20, 40))
-    short = "All rights reserved."
-    rows = [(1, f"start\n{passage}\nend"), (2, f"{passage.upper()}\n{short}"), (3, f"{short}\nown words"), (4, None), (5, ""), (2, "other")]
-    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
-    cut = lambda *options: sorted((r["doc_id"], r["text"] or "") for r in line_dedup.remove_repeated_lines(docs, *options).collect())
-    assert cut() == [(1, rows[0][1]), (2, short), (2, "other"), (3, "own words"), (4, ""), (5, "")]
-    assert cut(25) == [(1, rows[0][1]), (2, short), (2, "other"), (3, rows[2][1]), (4, ""), (5, "")]
-    assert sorted((r["doc_id"], r["passage_words"]) for r in line_dedup.repeated_lines(docs).collect()) == [(2, 45)] * 3 + [(3, 3)]
-    assert line_dedup.remove_repeated_lines(nothing).columns == nothing.columns
+def words_between(draw: random.Random, low: int, high: int) -> str:
+    return " ".join(draw.choices(WORDS, k=draw.randint(low, high)))
 
 
-def test_lines_that_differ_in_a_vowel_sign_are_no_repeats(spark):
-    docs = spark.createDataFrame([(1, "की बात"), (2, "का बात"), (3, "*की* बात!")], "doc_id long, text string")
-    assert [r["doc_id"] for r in line_dedup.repeated_lines(docs).collect()] == [3]
+def test_repeated_passages_keep_their_first_place(spark, nothing):
+    # Made-up texts; the passage stands in the middle of a line, over other line breaks and in another case.
+    draw = random.Random(8)
+    passage = [f"p{i}" for i in range(60)]
+    mark = " ".join(passage)
+    own = [words_between(draw, 30, 60) for _ in range(8)]
+    rows = [
+        (1, f"{own[0]} {mark} {own[1]}"), (2, f"{own[2]}, {mark.upper()}. {own[3]}"),
+        (3, f"{own[4]}\n{' '.join(passage[:25])}\n{'; '.join(passage[25:])} {own[5]}"),
+        (4, None), (5, ""), (6, "All rights reserved."), (7, "All rights reserved."), (2, "other"), (8, f"{own[6]}\n{mark}\n{own[7]}"),
+        (9, f"{own[7]}\n{mark}\n{own[6]}"),
+    ]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
+    got = sorted((r["doc_id"], r["text"]) for r in line_dedup.remove_repeated_passages(docs).collect() if r["text"] is not None)
+    cut = {i: t for i, t in got if t != "other"}
+    assert len(got) == len(rows) - 1 and [cut[i] for i in (1, 5, 6, 7)] == [rows[0][1], "", *["All rights reserved."] * 2]
+    for i, before, after in ((2, own[2], own[3]), (3, own[4], own[5]), (8, own[6], own[7])):
+        assert cut[i].startswith(before) and cut[i].endswith(after)
+        left = re.findall(r"p\d+", cut[i].lower())
+        assert len(left) <= 2 * line_dedup.WINDOW
+    # The ninth text repeats whole lines of the eighth.
+    assert cut[9] == ""
+    found = line_dedup.repeated_passages(docs).collect()
+    assert {(r["doc_id"], r["kept_doc_id"]) for r in found} >= {(2, 1), (3, 1), (8, 1)}
+    assert line_dedup.remove_repeated_passages(nothing).columns == nothing.columns
+
+
+def test_every_long_repeat_is_found_and_nothing_else(spark):
+    """Against a search for all runs of words that stand in an earlier text."""
+    draw = random.Random(9)
+    texts = [words_between(draw, 0, 200) for _ in range(40)]
+    for _ in range(30):
+        a, b = sorted(draw.sample(range(40), 2))
+        words = texts[a].split()
+        at = draw.randint(0, len(words))
+        taken = words[at : at + draw.randint(10, 90)]
+        into = texts[b].split()
+        at = draw.randint(0, len(into))
+        texts[b] = " ".join([*into[:at], *taken, *into[at:]])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for r in line_dedup.repeated_passages(docs).collect():
+        text = texts[r["doc_id"]]
+        first, stop = text[: r["start"]].count(" "), text[: r["end"]].rstrip().count(" ") + 1
+        found.setdefault(r["doc_id"], set()).update(range(first, stop))
+    split = [t.split() for t in texts]
+    runs = lambda words, n: {tuple(words[k : k + n]): k for k in range(len(words) - n + 1)}
+    for i, words in enumerate(split):
+        short = set().union(*(runs(w, line_dedup.MIN_WORDS) for w in split[:i])) if i else set()
+        long = set().union(*(runs(w, 50) for w in split[:i])) if i else set()
+        may = {k + j for r, k in runs(words, line_dedup.MIN_WORDS).items() if r in short for j in range(line_dedup.MIN_WORDS)}
+        must = [k for r, k in runs(words, 50).items() if r in long]
+        assert found.get(i, set()) <= may
+        assert all(len(found.get(i, set()) & set(range(k, k + 50))) >= line_dedup.MIN_WORDS for k in must)
+
+
+def test_one_word_over_and_over_stays_once(spark):
+    docs = spark.createDataFrame([(1, "spam " * 50_000), (2, "spam " * 300)], "doc_id long, text string")
+    left = [r["text"].count("spam") for r in line_dedup.remove_repeated_passages(docs).orderBy("doc_id").collect()]
+    assert line_dedup.MIN_WORDS <= left[0] <= line_dedup.MIN_WORDS + line_dedup.WINDOW and left[1] == 0
+
+
+def test_passages_that_differ_in_a_vowel_sign_are_no_repeats(spark):
+    line = " ".join(f"की{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, line), (2, line.replace("की", "का")), (3, line.replace(" ", "! *"))], "doc_id long, text string")
+    assert [r["doc_id"] for r in line_dedup.repeated_passages(docs).collect()] == [3]
 
 
 def test_reordered_benchmark_passages_are_found(spark, documents, nothing):
