@@ -2,12 +2,11 @@
 
 A text is compared in units, as sequences of words without case, punctuation
 and symbols. Units are whole lines of at least ``min_words`` words, and pieces
-of the text: a piece starts where the text itself says so and ends at the next
-such place that is at least ``min_words`` words away. Those places are the
+of ``min_words`` words, which start where the text itself says so: at the
 words (with their successor) whose hash is the smallest within ``WINDOW``
-neighbours, so a copied passage is cut the same way wherever it stands, also
-in the middle of a line, and every passage of ``min_words + 30`` words holds
-whole pieces.
+neighbours. A copied passage is therefore cut the same way wherever it stands,
+also in the middle of a line, and each passage of ``min_words + WINDOW`` words
+holds at least one whole piece.
 
 Of all units with the same words, the first by doc_id and position stays, and
 the others are repeats. Repeats that touch form a passage, which is cut out of
@@ -34,37 +33,33 @@ from adsentry.llm.tables import materialize
 from adsentry.sources.tables import read_table
 
 # Shorter repeats stay.
-MIN_WORDS = 20
-# Of so many neighbouring places, at least one may start or end a piece.
-WINDOW = 8
+MIN_WORDS = 25
+# Of so many neighbouring places, at least one starts a piece.
+WINDOW = 16
 
 _UNITS = "doc_id long, text_key long, start int, end int, digest long, check int"
 
 
-def _cuts(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Words that may start a piece: local minima, and the first word of every text."""
+def _starts(hashes: np.ndarray, at: np.ndarray, min_words: int) -> np.ndarray:
+    """Words that start a piece: local minima, and the ends of each text."""
     pairs = runs(hashes, 2)
-    inner = np.zeros(0, np.int64)
+    minima = np.zeros(0, np.int64)
     if len(pairs) >= WINDOW:
-        inner = np.arange(len(pairs) - WINDOW + 1)
-        text = np.searchsorted(at, inner, side="right")
-        inner = inner[inner + WINDOW + 1 <= at[text]]
-        inner = inner + np.lib.stride_tricks.sliding_window_view(pairs, WINDOW)[inner].argmin(axis=1)
-    return np.union1d(inner, at[:-1][np.diff(at) > 0])
+        window = np.arange(len(pairs) - WINDOW + 1)
+        window = window[window + WINDOW + 1 <= at[np.searchsorted(at, window, side="right")]]
+        minima = window + np.lib.stride_tricks.sliding_window_view(pairs, WINDOW)[window].argmin(axis=1)
+    long = np.diff(at) >= min_words
+    found = np.unique(np.concatenate([minima, at[:-1][long], at[1:][long] - min_words]))
+    return found[found + min_words <= at[np.searchsorted(at, found, side="right")]] if len(found) else found
 
 
 def _text_units(data: np.ndarray, starts: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """Text number, start, end and digests of every unit of some texts."""
+    """Text number, start, end and two digests of every unit of some texts."""
     hashes, first, _, at = plain_words(data, starts)
     edges = characters(data, starts)
     breaks = characters(data, np.flatnonzero(data == 10)) + 1
-    # Pieces, as first word and the word after the last.
-    cuts = _cuts(hashes, at)
-    ends = np.union1d(cuts, at[1:])
-    limit = at[np.searchsorted(at, cuts, side="right")]
-    fits = cuts + min_words <= limit
-    cuts = cuts[fits]
-    stops = ends[np.searchsorted(ends, cuts + min_words)]
+    cuts = _starts(hashes, at, min_words)
+    stops = cuts + min_words
     digest = span_hashes(hashes, cuts, stops)
     # A text that repeats itself, such as one word over and over, gives one piece
     # many times in a row; all but the first are kept as one span.

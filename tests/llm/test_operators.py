@@ -146,7 +146,7 @@ def test_every_long_repeat_is_found_and_nothing_else(spark):
 def test_one_word_over_and_over_stays_once(spark):
     docs = spark.createDataFrame([(1, "spam " * 50_000), (2, "spam " * 300)], "doc_id long, text string")
     left = [r["text"].count("spam") for r in line_dedup.remove_repeated_passages(docs).orderBy("doc_id").collect()]
-    assert line_dedup.MIN_WORDS <= left[0] <= line_dedup.MIN_WORDS + line_dedup.WINDOW and left[1] == 0
+    assert left == [line_dedup.MIN_WORDS, 0]
 
 
 def test_passages_that_differ_in_a_vowel_sign_are_no_repeats(spark):
