@@ -32,11 +32,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    """A random value per byte; A-Z share those of a-z."""
+@lru_cache(maxsize=2)
+def _byte_values(fold: bool = True) -> np.ndarray:
+    """A random value per byte; with ``fold``, A-Z share those of a-z."""
     values = mix(np.arange(1, 257, dtype=_U64))
-    values[65:91] = values[97:123]
+    if fold:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -74,7 +75,9 @@ def blocks(starts: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(
+    data: np.ndarray, starts: np.ndarray, fold: bool = True
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and end of every word, and each text's first word."""
     inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
     opens = inside.copy()
@@ -87,7 +90,7 @@ def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     first, end = np.flatnonzero(opens), np.flatnonzero(shuts) + 1
     power, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, _U64)
-    np.cumsum(_byte_values()[data] * power[: len(data)], out=sums[1:])
+    np.cumsum(_byte_values(fold)[data] * power[: len(data)], out=sums[1:])
     hashes = mix((sums[end] - sums[first]) * inverse[first])
     return hashes, first, end, np.searchsorted(first, starts)
 
