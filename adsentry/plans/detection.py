@@ -16,9 +16,10 @@ from adsentry.operators import detector as det
 from adsentry.operators import buckets, distributions, impressions, lateness, profiles, rings
 from adsentry.operators.documents import STAT_DOCUMENT_WIRE_COLUMNS, stat_documents
 from adsentry.sinks.tables import read_commits, upsert_by_key, write_new_table, write_text_lines
-from adsentry.sources.tables import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, read_activities, stream_table, table_path
+from adsentry.sources.tables import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, read_activities, table_path
 from adsentry.storage import input_digest, run_dir, state_dir
 from adsentry.streaming import replay
+from adsentry.streaming.slices import replay_table
 
 log = logging.getLogger(__name__)
 
@@ -169,7 +170,7 @@ def replay_detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     stream in arrival order, rows a one-second watermark would drop removed
     first; the number of dropped rows is logged."""
     root = state_dir(spark, "replay_detection_backfill", data_dir, input_digest(spark, table_path(data_dir, "activities")))
-    archive = stream_table(spark, data_dir, "activities")
+    archive, _ = replay_table(spark, data_dir, "activities", "seq")
     replay.run_replay_backfill(spark, archive, root)
     log.info("replay dropped %d late rows", replay.late_rows_dropped(spark, root))
     return replay.backfill_alerts(spark, root, ACTIVITY_SCHEMA)

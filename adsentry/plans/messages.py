@@ -21,6 +21,7 @@ from adsentry.sinks.tables import commit_batch, read_commits, write_new_table
 from adsentry.sources.tables import read_raw_messages, read_text_lines, stream_table, table_path
 from adsentry.storage import input_digest, run_dir, state_dir
 from adsentry.streaming import detector as stream_detector
+from adsentry.streaming import slices
 from adsentry.streaming.raw import (
     read_archive_ledger,
     read_raw_index,
@@ -31,6 +32,9 @@ from adsentry.streaming.text import current_counts, run_sql_word_count_stream, r
 
 log = logging.getLogger(__name__)
 
+# Files that jobs without windows read in one micro-batch.
+MICRO_BATCH_BYTES = 64 << 30
+
 STREAM_DOCUMENT_SCHEMA = (
     "topic STRING, partition INT, offset BIGINT, doc_id STRING, timestamp TIMESTAMP, eventType STRING, uid STRING, "
     "ip STRING, impressionId STRING, numIpByUid INT, reactionTime DOUBLE, numClicks INT"
@@ -93,26 +97,33 @@ def dedupe_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.dedupe_raw_messages(read_raw_messages(spark, data_dir))
 
 
-def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored topics as a file stream.
-
-    All files arrive in one micro-batch: they are stored by topic, partition
-    and offset, so a watermark that moved from file to file would drop on-time
-    messages of later files.
-    """
-    return stream_table(spark, data_dir, "raw_messages")
+def _replay(spark: SparkSession, data_dir: str) -> dict:
+    """The stored topics as a stream in broker-time order, as arguments of the windowed jobs."""
+    stream, in_one_batch = slices.replay_table(spark, data_dir, "raw_messages", "record_time")
+    return {"raw_stream": stream, "input_in_one_batch": in_one_batch}
 
 
 def _capture_dir(spark: SparkSession, job: str, data_dir: str, name: str = "raw_messages") -> str:
-    """State folder of a replay; a capture that changed gets a new one."""
-    return state_dir(spark, job, data_dir, input_digest(spark, table_path(data_dir, name)))
+    """State folder of a replay; a capture that changed, or that is read in other slices, gets a new one."""
+    return state_dir(spark, job, data_dir, input_digest(spark, table_path(data_dir, name)), slices.SLICE_ROWS)
 
 
 def _detector_paths(spark: SparkSession, data_dir: str) -> stream_detector.DetectorStreamPaths:
+    """Run the detector over the capture, or resume it.
+
+    Each closed micro-batch is also committed as the dashboard's documents,
+    under ids made from the messages' broker coordinates, so a restart repeats
+    no document.
+    """
     root = _capture_dir(spark, "fraud_detection_stream", data_dir)
-    return stream_detector.run_detector_stream(
-        spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True
-    )
+
+    def write_documents(stats: DataFrame, batch_id: int) -> None:
+        documents = stat_documents(
+            stats.withColumn("doc_id", message_document_id()), "doc_id", keep=["topic", "partition", "offset"]
+        )
+        commit_batch(documents, f"{root}/documents/batch_id={batch_id}")
+
+    return stream_detector.run_detector_stream(spark, root=root, document_writer=write_documents, **_replay(spark, data_dir))
 
 
 def fraud_detection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,24 +137,8 @@ def activity_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming detector's events as the documents the dashboard reads.
-
-    Each closed micro-batch is committed once, under ids made from the
-    messages' broker coordinates, so a restart repeats no document.
-    """
-    root = _capture_dir(spark, "dashboard_documents_stream", data_dir)
-    index = f"{root}/documents"
-
-    def write_documents(stats: DataFrame, batch_id: int) -> None:
-        documents = stat_documents(
-            stats.withColumn("doc_id", message_document_id()), "doc_id", keep=["topic", "partition", "offset"]
-        )
-        commit_batch(documents, f"{index}/batch_id={batch_id}")
-
-    stream_detector.run_detector_stream(
-        spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True, document_writer=write_documents
-    )
-    return read_commits(spark, index, STREAM_DOCUMENT_SCHEMA)
+    """The streaming detector's events as the documents the dashboard reads."""
+    return read_commits(spark, f"{_detector_paths(spark, data_dir).root}/documents", STREAM_DOCUMENT_SCHEMA)
 
 
 def detector_stream_watermark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,35 +150,35 @@ def detector_stream_watermark_drops(spark: SparkSession, data_dir: str) -> DataF
 def ip_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address alerts of the topic stream, appended as windows close."""
     root = _capture_dir(spark, "ip_alerts_stream", data_dir)
-    out = stream_detector.run_ip_alerts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
+    out = stream_detector.run_ip_alerts_stream(spark, root=root, **_replay(spark, data_dir))
     return spark.read.parquet(out).select("window_start", "window_end", "ip", "ip_event_count", "pattern")
 
 
 def click_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click alerts of the topic stream, appended as windows close."""
     root = _capture_dir(spark, "click_alerts_stream", data_dir)
-    out = stream_detector.run_click_alerts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
+    out = stream_detector.run_click_alerts_stream(spark, root=root, **_replay(spark, data_dir))
     return spark.read.parquet(out).select("window_start", "window_end", "uid", "num_clicks", "pattern")
 
 
 def user_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final click count per user and closed window of the topic stream."""
     root = _capture_dir(spark, "user_click_counts_stream", data_dir)
-    out = stream_detector.run_user_click_counts_stream(spark, _raw_stream(spark, data_dir), root, input_in_one_batch=True)
+    out = stream_detector.run_user_click_counts_stream(spark, root=root, **_replay(spark, data_dir))
     return spark.read.parquet(out).select("window_start", "window_end", "uid", "num_clicks")
 
 
 def raw_event_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw topic values as comma-fragment documents, resumable, with a reject count."""
     root = _capture_dir(spark, "raw_event_indexing", data_dir)
-    run_raw_event_indexing(_raw_stream(spark, data_dir), root)
+    run_raw_event_indexing(stream_table(spark, data_dir, "raw_messages", max_bytes_per_trigger=MICRO_BATCH_BYTES), root)
     return read_raw_index(spark, root)
 
 
 def activity_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the non-null raw topic values of a capture as text lines, resumable."""
     root = _capture_dir(spark, "activity_log_archive", data_dir)
-    run_activity_log_archive(_raw_stream(spark, data_dir), root)
+    run_activity_log_archive(stream_table(spark, data_dir, "raw_messages", max_bytes_per_trigger=MICRO_BATCH_BYTES), root)
     return read_archive_ledger(spark, root)
 
 
@@ -200,7 +195,7 @@ def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of space-separated tokens over a text stream."""
     root = _capture_dir(spark, "word_count_stream", data_dir, "text_lines")
-    lines = stream_table(spark, data_dir, "text_lines")
+    lines = stream_table(spark, data_dir, "text_lines", max_bytes_per_trigger=MICRO_BATCH_BYTES)
     updates = run_word_count_stream(lines, root)
     return current_counts(spark, updates)
 
@@ -208,7 +203,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running SQL word count with the registered word-splitting table function."""
     root = _capture_dir(spark, "word_count_sql", data_dir, "text_lines")
-    lines = stream_table(spark, data_dir, "text_lines")
+    lines = stream_table(spark, data_dir, "text_lines", max_bytes_per_trigger=MICRO_BATCH_BYTES)
     updates = run_sql_word_count_stream(spark, lines, root)
     return current_counts(spark, updates)
 

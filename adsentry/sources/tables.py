@@ -76,9 +76,13 @@ def read_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Read a stored table as a file stream (a replay of its files).
 
+    All files come in the first micro-batch unless one of the limits is given.
+
     A table stored as a folder of part files is streamed from that folder; a
     table stored as one file is streamed from the data folder, filtered to
     its name.
@@ -86,6 +90,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     path = table_path(data_dir, name)
     if is_dir(spark, path):
         return reader.parquet(path)

@@ -109,3 +109,29 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (kept if it already exists)."""
     fs, hadoop_path = _hadoop_path(spark, path)
     fs.create(hadoop_path, True).close()
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing it if it exists."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    out = fs.create(hadoop_path, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def order_files(spark: SparkSession, folder: str) -> bool:
+    """Give the files of a folder modification times in the order of their names.
+
+    Returns whether the file system keeps them (object stores may not).
+    """
+    fs, hadoop_path = _hadoop_path(spark, folder)
+    files = {status.getPath().getName(): status for status in fs.listStatus(hadoop_path)}
+    names = sorted(name for name in files if not name.startswith(("_", ".")))
+    if not names:
+        return True
+    # Whole seconds, the last one not after the newest file.
+    newest = max(files[name].getModificationTime() for name in names) // 1000
+    times = {name: (newest - len(names) + 1 + i) * 1000 for i, name in enumerate(names)}
+    for name, time in times.items():
+        fs.setTimes(files[name].getPath(), time, -1)
+    return all(fs.getFileStatus(files[name].getPath()).getModificationTime() == times[name] for name in {names[0], names[-1]})

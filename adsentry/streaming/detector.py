@@ -17,6 +17,11 @@ and then runs the batch detector on each closed window:
    log lines under the batch id, so a replayed batch is skipped rather than
    written twice.
 
+Topic partitions may lag behind one another. Given one stream per partition
+(:func:`adsentry.sources.kafka.read_partition_streams`), each gets a watermark
+of its own, and Spark closes windows by the slowest, so a partition that is
+far behind loses nothing.
+
 Plain per-key counters (address alerts, click alerts, click counts) need no
 closing step: they are windowed streaming aggregates written by the file
 sink, which is exactly-once with its checkpoint.
@@ -24,7 +29,9 @@ sink, which is exactly-once with its checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +49,7 @@ from adsentry.rules import DETECTOR, DetectorRules
 from adsentry.sinks.tables import commit_batch, read_commits
 from adsentry.sources.wire import parse_messages
 from adsentry.streaming.control import control_stream, signal_end_of_input
+from adsentry.streaming.progress import read_progress, run_logged, start_logged
 
 STREAM_STATS_COLUMNS = [
     "topic", "partition", "offset", "event_type", "uid", "event_time", "ip", "impression_id",
@@ -69,11 +77,28 @@ def _decoded(raw_stream: DataFrame) -> DataFrame:
     return parse_messages(raw_stream).where(F.col("reject_reason").isNull()).select(*_MESSAGE_FIELDS)
 
 
-def _with_end_of_input(spark: SparkSession, stream: DataFrame, control_dir: str) -> DataFrame:
-    """The stream plus its control folder. Continuous runs read the control
-    folder too (it stays empty), so a stopped continuous query can be resumed
-    and finished as a bounded replay from the same checkpoint."""
-    return stream.unionByName(control_stream(spark, control_dir, stream.schema))
+def _raw_streams(raw: DataFrame | Sequence[DataFrame]) -> list[DataFrame]:
+    return [raw] if isinstance(raw, DataFrame) else list(raw)
+
+
+def watermarked_messages(
+    spark: SparkSession, raw: DataFrame | Sequence[DataFrame], control_dir: str, rules: DetectorRules = DETECTOR
+) -> DataFrame:
+    """Accepted messages of one or more raw streams, each with its own watermark.
+
+    Windows close when the slowest stream has passed them (Spark's default
+    policy for several watermarks), so every stream must go on delivering.
+
+    Each stream also reads the control folder. Continuous runs do so too (it
+    stays empty), so a stopped continuous query can be resumed and finished as
+    a bounded replay from the same checkpoint.
+    """
+    decoded = [_decoded(stream) for stream in _raw_streams(raw)]
+    marked = [
+        messages.unionByName(control_stream(spark, control_dir, messages.schema)).withWatermark("record_time", rules.watermark_delay)
+        for messages in decoded
+    ]
+    return reduce(DataFrame.unionByName, marked)
 
 
 @dataclass(frozen=True)
@@ -116,11 +141,10 @@ class DetectorStreamPaths:
 
 
 def closed_windows(messages: DataFrame, rules: DetectorRules = DETECTOR) -> DataFrame:
-    """Messages re-emitted once their broker-time window has closed."""
+    """Messages with a watermark, re-emitted once their broker-time window has closed."""
     fields = [c for c in messages.columns if c not in ("topic", "partition", "offset")]
     return (
-        messages.withWatermark("record_time", rules.watermark_delay)
-        .groupBy(F.window("record_time", rules.window_duration).alias("_window"), "topic", "partition", "offset")
+        messages.groupBy(F.window("record_time", rules.window_duration).alias("_window"), "topic", "partition", "offset")
         .agg(F.first(F.struct(*fields)).alias("_m"))
         .select("topic", "partition", "offset", *[F.col(f"_m.{c}").alias(c) for c in fields])
     )
@@ -156,41 +180,11 @@ def _process_closed_batch(paths: DetectorStreamPaths, rules: DetectorRules, docu
     return process
 
 
-PROGRESS_SCHEMA = "batch_id BIGINT, num_input_rows BIGINT, rows_dropped_by_watermark BIGINT, watermark STRING"
-
+def _query_name(root: str) -> str:
+    return f"stream under {root}"
 
-def record_progress(spark: SparkSession, query, folder: str) -> int:
-    """Commit the run's micro-batches (input rows, rows dropped by the
-    watermark because their window had already closed, watermark) as one
-    small table under ``folder``, and return the rows dropped in this run.
 
-    Progress comes from the query's recent progress, which holds the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` micro-batches of a run.
-    """
-    rows = []
-    for progress in query.recentProgress:
-        operators = progress.get("stateOperators") or []
-        rows.append((
-            int(progress["batchId"]),
-            int(progress.get("numInputRows", 0)),
-            sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in operators),
-            (progress.get("eventTime") or {}).get("watermark"),
-        ))
-    if rows:
-        first, last = rows[0][0], rows[-1][0]
-        commit_batch(spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1), f"{folder}/batches={first}-{last}")
-    return sum(row[2] for row in rows)
-
-
-def _run_available(spark: SparkSession, writer, folder: str) -> int:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return record_progress(spark, query, folder)
-
-
-def _replay_to_end(
-    spark: SparkSession, writer, control_dir: str, schema, progress_dir: str, input_in_one_batch: bool
-) -> int:
+def _replay_to_end(spark: SparkSession, writer, root: str, schema, input_in_one_batch: bool) -> int:
     """Consume the available input, then close every window; returns the rows
     dropped by the watermark.
 
@@ -199,23 +193,22 @@ def _replay_to_end(
     micro-batch (a file source without a per-trigger limit), the marker can
     ride along in that batch and one run suffices.
     """
-    times = ["record_time", "event_time"]
-    if input_in_one_batch:
-        signal_end_of_input(spark, control_dir, schema, times)
-        return _run_available(spark, writer, progress_dir)
-    dropped = _run_available(spark, writer, progress_dir)
-    signal_end_of_input(spark, control_dir, schema, times)
-    return dropped + _run_available(spark, writer, progress_dir)
+    writer = writer.trigger(availableNow=True)
+    run = lambda: run_logged(spark, writer, f"{root}/progress", _query_name(root))
+    dropped = 0 if input_in_one_batch else run()
+    signal_end_of_input(spark, f"{root}/control", schema, ["record_time", "event_time"])
+    return dropped + run()
 
 
-def run_quarantine_stream(raw_stream: DataFrame, paths: DetectorStreamPaths, bounded: bool = True):
+def run_quarantine_stream(raw_stream: DataFrame | Sequence[DataFrame], paths: DetectorStreamPaths, bounded: bool = True):
     """Write every record that breaks the wire format to the quarantine.
 
     The query has no watermark, so a record is kept however late it arrives.
     With ``bounded=False`` it runs on, beside the continuous detector, and the
     :class:`~pyspark.sql.streaming.StreamingQuery` is returned.
     """
-    rejected = parse_messages(raw_stream).where(F.col("reject_reason").isNotNull()).select(
+    raw = reduce(DataFrame.unionByName, _raw_streams(raw_stream))
+    rejected = parse_messages(raw).where(F.col("reject_reason").isNotNull()).select(
         "topic", "partition", "offset", "record_time", "value", F.col("reject_reason").alias("reason")
     )
 
@@ -230,14 +223,15 @@ def run_quarantine_stream(raw_stream: DataFrame, paths: DetectorStreamPaths, bou
 
 def run_detector_stream(
     spark: SparkSession,
-    raw_stream: DataFrame,
+    raw_stream: DataFrame | Sequence[DataFrame],
     root: str,
     rules: DetectorRules = DETECTOR,
     bounded: bool = True,
     input_in_one_batch: bool = False,
     document_writer=None,
 ):
-    """Run the detector over a stream of raw broker records.
+    """Run the detector over a stream of raw broker records, or over one
+    stream per topic partition (see :func:`watermarked_messages`).
 
     ``document_writer(stats, batch_id)``, when given, also receives each
     micro-batch's enriched events, for example to index them in a search
@@ -254,16 +248,16 @@ def run_detector_stream(
     resumes from the checkpoint.
     """
     paths = DetectorStreamPaths(root)
-    messages = _with_end_of_input(spark, _decoded(raw_stream), paths.control)
+    messages = watermarked_messages(spark, raw_stream, paths.control, rules)
     writer = (
         closed_windows(messages, rules)
         .writeStream.foreachBatch(_process_closed_batch(paths, rules, document_writer))
         .option("checkpointLocation", paths.checkpoint)
     )
     if not bounded:
-        return writer.start()
+        return start_logged(spark, writer, paths.progress, _query_name(root))[0]
     run_quarantine_stream(raw_stream, paths)
-    _replay_to_end(spark, writer, paths.control, messages.schema, paths.progress, input_in_one_batch)
+    _replay_to_end(spark, writer, root, messages.schema, input_in_one_batch)
     return paths
 
 
@@ -288,8 +282,8 @@ def read_stream_alerts(spark: SparkSession, paths: DetectorStreamPaths) -> DataF
 
 
 def watermark_drops(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:
-    """Per micro-batch: input rows and rows dropped as late by the watermark."""
-    return read_commits(spark, paths.progress, PROGRESS_SCHEMA)
+    """Per micro-batch, over all runs: input rows, rows dropped as late, watermark and rows kept in state."""
+    return read_progress(spark, paths.progress)
 
 
 def read_stream_quarantine(spark: SparkSession, paths: DetectorStreamPaths) -> DataFrame:
@@ -300,16 +294,15 @@ def read_stream_quarantine(spark: SparkSession, paths: DetectorStreamPaths) -> D
 
 def _run_windowed_sink(
     spark: SparkSession,
-    raw_stream: DataFrame,
+    raw_stream: DataFrame | Sequence[DataFrame],
     root: str,
     build,
     rules: DetectorRules,
     bounded: bool,
     input_in_one_batch: bool,
 ):
-    control = f"{root}/control"
-    decoded = _with_end_of_input(spark, _decoded(raw_stream), control)
-    result = build(decoded.withWatermark("record_time", rules.watermark_delay))
+    decoded = watermarked_messages(spark, raw_stream, f"{root}/control", rules)
+    result = build(decoded)
     writer = (
         result.writeStream.format("parquet")
         .option("path", f"{root}/output")
@@ -317,8 +310,8 @@ def _run_windowed_sink(
         .outputMode("append")
     )
     if not bounded:
-        return writer.start()
-    _replay_to_end(spark, writer, control, decoded.schema, f"{root}/progress", input_in_one_batch)
+        return start_logged(spark, writer, f"{root}/progress", _query_name(root))[0]
+    _replay_to_end(spark, writer, root, decoded.schema, input_in_one_batch)
     return f"{root}/output"
 
 
@@ -386,4 +379,5 @@ __all__ = [
     "run_quarantine_stream",
     "run_user_click_counts_stream",
     "watermark_drops",
+    "watermarked_messages",
 ]

@@ -50,6 +50,14 @@ def test_stream_reader(spark):
     assert got == {9: ("u1", None), 1: (None, "malformed")}
 
 
+def test_one_stream_per_partition(spark):
+    session = Session(broker_frame(spark))
+    asked = []
+    session.readStream.load = lambda: asked.append(session.readStream.asked["assign"]) or session.readStream.rows
+    streams = kafka.read_partition_streams(session, "broker:9092", {"clicks": 2, "displays": 1})
+    assert len(streams) == 3 and asked == ['{"clicks": [0]}', '{"clicks": [1]}', '{"displays": [0]}']
+
+
 def test_bounded_reader_stops_at_the_present_end(spark):
     session = Session(broker_frame(spark))
     assert kafka.read_topics_bounded(session, "broker:9092", ["clicks"]).count() == 2
