@@ -30,17 +30,26 @@ def metric_filter(documents: DataFrame, ranges: dict[str, tuple[float, float]] |
     return documents.where(condition)
 
 
-def _utc_literal(moment: datetime | str) -> Column:
+def _in_utc(moment: datetime | str) -> datetime:
     if isinstance(moment, str):
         moment = datetime.fromisoformat(moment)
-    if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=timezone.utc)
+    return moment.replace(tzinfo=timezone.utc) if moment.tzinfo is None else moment.astimezone(timezone.utc)
+
+
+def _utc_literal(moment: datetime) -> Column:
     micros = int(moment.timestamp()) * 1_000_000 + moment.microsecond
     return F.timestamp_micros(F.lit(micros))
 
 
 def time_filter(documents: DataFrame, start: datetime | str, end: datetime | str, time_col: str = "event_time") -> DataFrame:
-    """Documents with ``start <= time <= end`` (naive datetimes are UTC)."""
+    """Documents with ``start <= time <= end`` (naive datetimes are UTC).
+
+    The written index is partitioned by ``event_date``, the UTC date of the
+    time; where that column exists, only the days in range are read.
+    """
+    start, end = _in_utc(start), _in_utc(end)
+    if "event_date" in documents.columns:
+        documents = documents.where(F.col("event_date").between(F.lit(start.date()), F.lit(end.date())))
     return documents.where(F.col(time_col).between(_utc_literal(start), _utc_literal(end)))
 
 

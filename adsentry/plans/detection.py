@@ -15,9 +15,9 @@ from adsentry.operators import alerts as alert_ops
 from adsentry.operators import detector as det
 from adsentry.operators import buckets, distributions, impressions, lateness, profiles, rings
 from adsentry.operators.documents import STAT_DOCUMENT_WIRE_COLUMNS, stat_documents
-from adsentry.sinks.tables import read_commits, upsert_by_key, write_new_table, write_text_lines
+from adsentry.sinks.tables import append_text_log, read_commits, upsert_by_key, write_new_table
 from adsentry.sources.tables import ACTIVITY_COLUMNS, ACTIVITY_SCHEMA, read_activities, table_path
-from adsentry.storage import input_digest, run_dir, state_dir
+from adsentry.storage import input_digest, run_dir, shared_dir, state_dir
 from adsentry.streaming import replay
 from adsentry.streaming.slices import replay_table
 
@@ -77,15 +77,18 @@ def activity_stats_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert log lines, also appended to a new alert text folder.
+    """Alert log lines, also appended to the alert text log.
 
-    The lines are materialized once (a reliable checkpoint), so writing the
-    log and returning the rows do not run the detector twice.
+    The log is one folder that grows with every capture; running the job again
+    on the same capture adds nothing. The lines are materialized once (a
+    reliable checkpoint), so writing the log and returning the rows do not run
+    the detector twice.
     """
     lines = alert_ops.alert_messages(det.fraud_alerts(read_activities(spark, data_dir))).checkpoint(eager=True)
-    folder = run_dir(spark, "alert_log", data_dir)
-    write_text_lines(lines, "message", folder)
-    log.info("alert log written to %s", folder)
+    folder = f"{shared_dir(spark)}/adsentry/alert_text_log"
+    run = input_digest(spark, table_path(data_dir, "activities"))
+    if append_text_log(lines, "message", folder, run):
+        log.info("alerts appended to %s", folder)
     return lines
 
 

@@ -26,12 +26,15 @@ from adsentry.streaming.raw import (
     read_archive_ledger,
     read_raw_index,
     run_activity_log_archive,
+    run_console_echo,
     run_raw_event_indexing,
 )
 from adsentry.streaming.text import current_counts, run_sql_word_count_stream, run_word_count_stream
 
 log = logging.getLogger(__name__)
 
+# Whether raw values are also printed.
+ECHO_SETTING = "spark.adsentry.echo"
 # Files that jobs without windows read in one micro-batch.
 MICRO_BATCH_BYTES = 64 << 30
 
@@ -169,9 +172,16 @@ def user_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_event_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw topic values as comma-fragment documents, resumable, with a reject count."""
+    """Raw topic values as comma-fragment documents, resumable, with a reject count.
+
+    A query of its own also prints every value, unless the setting
+    ``spark.adsentry.echo`` is ``false``.
+    """
     root = _capture_dir(spark, "raw_event_indexing", data_dir)
-    run_raw_event_indexing(stream_table(spark, data_dir, "raw_messages", max_bytes_per_trigger=MICRO_BATCH_BYTES), root)
+    read = lambda: stream_table(spark, data_dir, "raw_messages", max_bytes_per_trigger=MICRO_BATCH_BYTES)
+    run_raw_event_indexing(read(), root)
+    if spark.conf.get(ECHO_SETTING, "true") == "true":
+        run_console_echo(read(), root)
     return read_raw_index(spark, root)
 
 

@@ -1,5 +1,5 @@
 """Table writers: new tables, idempotent per-batch commits and keyed upserts."""
 
-from adsentry.sinks.tables import commit_batch, upsert_by_key, write_new_table, write_text_lines
+from adsentry.sinks.tables import append_text_log, commit_batch, upsert_by_key, write_new_table
 
-__all__ = ["commit_batch", "upsert_by_key", "write_new_table", "write_text_lines"]
+__all__ = ["append_text_log", "commit_batch", "upsert_by_key", "write_new_table"]

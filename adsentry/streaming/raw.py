@@ -1,13 +1,15 @@
-"""Stateless jobs over the raw topic stream: the raw-document index and the
-text archive of a bounded capture.
+"""Stateless jobs over the raw topic stream: the raw-document index, an echo
+of its values, and the text archive of a bounded capture.
 
-Both commit each micro-batch under its batch id, so a restart resumes after
+Index and archive commit each micro-batch under its batch id, so a restart resumes after
 the last committed offsets and a replayed batch is skipped, not duplicated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adsentry.operators.documents import raw_documents
@@ -19,12 +21,27 @@ ARCHIVE_COLUMNS = ["topic", "partition", "offset", "value"]
 ARCHIVE_SCHEMA = "topic STRING, partition INT, offset BIGINT, value STRING"
 
 
-def run_raw_event_indexing(raw_stream: DataFrame, root: str, echo_rows: int = 20, bounded: bool = True):
+def print_value(row: Row) -> None:
+    print(row["value"])
+
+
+def run_console_echo(raw_stream: DataFrame, root: str, bounded: bool = True, show: Callable[[Row], None] = print_value):
+    """Print every raw value once, on the console of the task that reads it.
+
+    Values do not pass through the driver, so look for them in the executors'
+    output. ``show`` may send them elsewhere.
+    """
+    writer = raw_stream.select("value").writeStream.foreach(show).option("checkpointLocation", f"{root}/echo_checkpoint")
+    if not bounded:
+        return writer.start()
+    return writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def run_raw_event_indexing(raw_stream: DataFrame, root: str, bounded: bool = True):
     """Index every raw value as a document of comma fragments.
 
-    Per batch: documents go to ``index``, the number of records that make no
-    document goes to ``rejects`` and the first ``echo_rows`` raw values are
-    echoed to the console (0 turns the echo off).
+    Per batch: documents go to ``index``, and the number of records that make
+    no document goes to ``rejects``.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -36,8 +53,6 @@ def run_raw_event_indexing(raw_stream: DataFrame, root: str, echo_rows: int = 20
                 "batch_id", F.lit(batch_id)
             )
             commit_batch(rejected, f"{root}/rejects/{suffix}")
-            if echo_rows > 0:
-                docs.select("value").show(echo_rows, truncate=False)
         finally:
             docs.unpersist()
 

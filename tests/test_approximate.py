@@ -71,8 +71,24 @@ def test_disagreement_covers_both_sides(spark):
     assert alerted_ips == {r["entity"] for r in rows if r["entity_type"] == "ip" and r["detector_windows"] > 0}
 
 
-@pytest.mark.parametrize("accuracy", [10_000, 40, 7])
-def test_exact_quantiles_match_percentile_for_any_bracket_width(spark, accuracy):
+def test_large_groups_are_narrowed_in_several_passes(spark, monkeypatch):
+    from adsentry.operators import distributions
+
+    widths = []
+    narrowed = distributions._narrowed
+    monkeypatch.setattr(distributions, "_narrowed", lambda *args: widths.append(narrowed(*args)) or widths[-1])
+    # Distinct values and a heavy one in one group, only equal values in the other.
+    value = F.when(F.col("id") % 3 == 0, 0.5).otherwise(F.sin("id"))
+    values = spark.range(120_000).select((F.col("id") % 2).alias("g"), F.when(F.col("id") % 2 == 0, value).otherwise(7.0).alias("x"))
+    probs = [0.25, 0.5, 0.75]
+    got = {r[0]: list(r[1:]) for r in distributions.exact_quantiles(values, "g", "x", probs, ["a", "b", "c"], 20).collect()}
+    exact = values.groupBy("g").agg(F.count("*").alias("n"), F.percentile("x", probs).alias("q")).collect()
+    assert got == {r["g"]: [r["n"], *map(pytest.approx, r["q"])] for r in exact}
+    assert len(widths) == 2 and widths[-1].agg(F.max("distinct_values")).first()[0] <= 20
+
+
+@pytest.mark.parametrize("max_values", [10_000, 40, 7])
+def test_exact_quantiles_match_percentile_for_any_list_length(spark, max_values):
     from adsentry.operators.distributions import exact_quantiles
 
     folder = data_dir("sf0.01")
@@ -81,7 +97,7 @@ def test_exact_quantiles_match_percentile_for_any_bracket_width(spark, accuracy)
     for values, column in ((profiles, "num_events"), (means, "avg_reaction_time")):
         probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
         names = [f"p{i}" for i in range(len(probs))]
-        got = {r["time_bucket"]: r for r in exact_quantiles(values, "time_bucket", column, probs, names, accuracy).collect()}
+        got = {r["time_bucket"]: r for r in exact_quantiles(values, "time_bucket", column, probs, names, max_values).collect()}
         exact = values.where(F.col(column).isNotNull()).groupBy("time_bucket").agg(
             F.count(F.lit(1)).alias("n"), F.percentile(F.col(column).cast("double"), probs).alias("q")
         ).collect()

@@ -245,10 +245,10 @@ def test_raw_index_resumes_and_counts_rejects(spark, scratch):
     root = os.path.join(scratch, "job")
     for name in files[:2]:
         _move(staging, src, name)
-    run_raw_event_indexing(_stream(spark, src), root, echo_rows=0)
+    run_raw_event_indexing(_stream(spark, src), root)
     for name in files[2:]:
         _move(staging, src, name)
-    run_raw_event_indexing(_stream(spark, src), root, echo_rows=0)
+    run_raw_event_indexing(_stream(spark, src), root)
     index = read_raw_index(spark, root)
     assert index.select("topic", "partition", "offset").distinct().count() == index.count()
     assert index.count() + rejected_record_count(spark, root) == len(raw)
