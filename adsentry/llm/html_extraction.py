@@ -18,6 +18,8 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -64,26 +66,30 @@ _PAGE = 0
 
 
 class _Element:
-    """An open element; ``marked`` if only its class or id makes it noise."""
+    """An open element, with what is known of those around it.
 
-    __slots__ = ("tag", "parent", "noise", "marked", "path")
+    ``noise`` holds if it is boilerplate for sure, ``marked`` if only its class
+    or id says so. ``article``, ``heading`` and ``outer`` are the nearest
+    article, the nearest first heading and the outermost marked element of
+    this one and those around it. :func:`_settle` fills in the rest.
+    """
+
+    __slots__ = ("tag", "parent", "noise", "marked", "article", "heading", "outer", "hidden", "place")
 
     def __init__(self, tag: str, parent: _Element | None, noise: bool, marked: bool):
-        self.tag, self.parent, self.noise, self.marked = tag, parent, noise, marked
-        self.path: str | None = None
+        self.tag, self.parent, self.marked = tag, parent, marked
+        self.noise = noise or parent is not None and parent.noise
+        self.article = self if tag in _ARTICLE else parent and parent.article
+        self.heading = self if tag == "h1" else parent and parent.heading
+        self.outer = parent and parent.outer or (self if marked else None)
 
-    def place(self) -> str:
-        if self.path is None:
-            name = "!" + self.tag if self.noise or self.marked else self.tag
-            self.path = f"{self.parent.place()}/{name}" if self.parent else name
-        return self.path
 
-    def chain(self) -> Iterator[_Element]:
-        """This element and those around it."""
-        element: _Element | None = self
-        while element:
-            yield element
-            element = element.parent
+def _settle(elements: list[_Element]) -> None:
+    """Whether each element is hidden, and a checksum of its path; parents come first."""
+    for e in elements:
+        above = e.parent
+        e.hidden = e.noise or e.marked or above is not None and above.hidden
+        e.place = zlib.crc32(f"/{e.tag}".encode(), above.place if above else 0)
 
 
 def _has_noise_role(attributes: str) -> bool:
@@ -114,34 +120,37 @@ def _free_article(lines: list[tuple[str, _Element | None]]) -> None:
     """
     free, sizes, found = 0, {}, {}
     for text, element in lines:
-        chain = list(element.chain()) if element else []
-        if any(e.noise for e in chain):
+        if element is None:
+            free += len(text)
+        elif element.noise:
             continue
-        article = next((e for e in chain if e.tag in _ARTICLE), None)
-        outer = next((e for e in reversed(chain) if e.marked), None)
-        if outer:
+        elif element.outer:
+            outer = element.outer
             sizes[outer] = sizes.get(outer, 0) + len(text)
-            heading = next((e for e in chain if e.tag == "h1"), None)
-            if article or heading and outer not in found:
-                found[outer] = article or heading
-        elif article:
+            if element.article or element.heading and outer not in found:
+                found[outer] = element.article or element.heading
+        elif element.article:
             return
         else:
             free += len(text)
     around = [e for e, inner in found.items() if sizes[e] > free and (inner.tag != "h1" or not free)]
     if around:
-        for e in found[max(around, key=sizes.__getitem__)].chain():
-            e.marked = False
+        inner = found[max(around, key=sizes.__getitem__)]
+        while inner:
+            inner.marked = False
+            inner = inner.parent
 
 
-def page_lines(page: str | None) -> list[tuple[str, str]]:
-    """Lines of text in page order, each with its place.
+def page_lines(page: str | None) -> list[tuple[str, _Element | None]]:
+    """Lines of text in page order, each with the innermost element around it.
 
-    The place names the open elements, with a "!" before those that are no
-    part of an article. A class or id never marks html, body, main or an
-    article, unless that stands inside another one, as comments do.
+    A class or id never marks html, body, main or an article, unless that
+    stands inside another one, as comments do. A header inside an article
+    belongs to it. Elements may be nested to any depth.
     """
     stack: list[_Element] = []
+    depth: Counter[str] = Counter()
+    elements: list[_Element] = []
     line: list[str] = []
     lines: list[tuple[str, _Element | None]] = []
     marks = False
@@ -159,34 +168,41 @@ def page_lines(page: str | None) -> list[tuple[str, str]]:
             tag, attributes = found["tag"].lower(), not found["close"] and found["attributes"]
             noise = bool(attributes) and _has_noise_role(attributes)
             marked = _noise_words(attributes) if attributes else set()
-            if marked and (tag in ("html", "body", "main") or tag == "article" and all(e.tag != "article" for e in stack)):
+            if marked and (tag in ("html", "body", "main") or tag == "article" and not depth["article"]):
                 marked = set()
             noise = noise or not marked.isdisjoint(_REPLY_WORDS)
             if tag == "br":
                 line.append(" ")
-            if tag == "br" or tag in _INLINE and not (noise or marked) and all(e.tag != tag for e in stack):
+            if tag == "br" or tag in _INLINE and not (noise or marked) and not depth[tag]:
                 continue
             finish()
             if found["close"]:
-                at = max((i for i, e in enumerate(stack) if e.tag == tag), default=None)
-                if at is not None:
-                    del stack[at:]
+                while depth[tag]:
+                    closed = stack.pop().tag
+                    depth[closed] -= 1
+                    if closed == tag:
+                        break
             elif tag not in _EMPTY:
                 if stack and stack[-1].tag in _SELF_CLOSING and stack[-1].tag in (tag, "p"):
-                    stack.pop()
-                stack.append(_Element(tag, stack[-1] if stack else None, noise or tag in _NOISE_TAGS, bool(marked)))
+                    depth[stack.pop().tag] -= 1
+                noise = noise or tag in _NOISE_TAGS and not (tag == "header" and depth["article"])
+                stack.append(_Element(tag, stack[-1] if stack else None, noise, bool(marked)))
+                depth[tag] += 1
+                elements.append(stack[-1])
                 marks = marks or bool(marked)
     finish()
     if marks:
         _free_article(lines)
-    return [(text, element.place() if element else "") for text, element in lines]
+    _settle(elements)
+    return lines
 
 
 def article_lines(page: str | None) -> list[tuple[str, int]]:
     """Lines that may belong to the article, each with a digest of its text and place."""
-    clean = [(text, place) for text, place in page_lines(page) if "!" not in place]
-    inside = [(text, place) for text, place in clean if not _ARTICLE.isdisjoint(place.split("/"))]
-    return [(text, _digest(f"{place} {text}".encode("utf-8", "replace"))) for text, place in inside or clean]
+    clean = [(text, element) for text, element in page_lines(page) if element is None or not element.hidden]
+    inside = [(text, element) for text, element in clean if element and element.article]
+    place = lambda element: element.place if element else 0
+    return [(text, _digest(f"{place(element)} {text}".encode("utf-8", "replace"))) for text, element in inside or clean]
 
 
 def _digest(data: bytes) -> int:

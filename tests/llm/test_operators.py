@@ -293,3 +293,16 @@ def test_class_names_around_the_article_do_not_hide_it(around):
     noise = "<div class=sidebar><p>Side</p></div><div id=comments><article class=comment>Me too</article></div>"
     lines = [text for text, _ in html_extraction.article_lines(around.format("The story of the day") + noise)]
     assert lines == ["The story of the day"]
+
+
+def test_an_article_keeps_its_own_header():
+    page = "<header><p>Site</p></header><article><header><h1>Title</h1></header><p>Story</p><footer>Tags</footer></article>"
+    assert [text for text, _ in html_extraction.article_lines(page)] == ["Title", "Story"]
+
+
+def test_deeply_nested_pages(spark):
+    # Made-up pages with elements nested 100,000 deep, text at every depth, and a mark around them.
+    deep = "<div>x" * 100_000
+    rows = [(1, "http://a.example/", deep + "</div>" * 100_000), (2, None, f"<div class=promo>{deep}<article>Story</article>"), (3, None, "<b>" * 100_000 + "end")]
+    got = {r["page_id"]: r["text"] for r in html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "\n".join("x" * 100_000), 2: "Story", 3: "end"}
