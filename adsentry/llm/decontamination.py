@@ -5,7 +5,9 @@ punctuation and symbols do not count, so a copy that lost them is found too;
 spans are still those of the original text. Runs of five equal words are the seeds, found
 by running hashes. For each document and item that share a seed, the longest
 match is marked first, then the longest that is still free on both sides, and
-so on until no free match of five words is left. The marked share of the
+so on until no free match of five words is left. Texts that repeat themselves
+share seeds in very many ways; for them, the longest match is searched by
+running hashes of the whole length, so memory grows with the texts only. The marked share of the
 item's words is its coverage. Tiles may lie in any order, so a reordered
 passage is found too.
 
@@ -25,13 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsentry.llm.shingles import WORDS_PER_SHINGLE, blocks, runs, utf8, words
+from adsentry.llm.shingles import WORDS_PER_SHINGLE, blocks, runs, span_hashes, utf8, words
 from adsentry.sources.tables import read_table
 
 MIN_COVERAGE = 0.5
 # Text bytes of the benchmark that one pass over the documents looks for.
 BENCHMARK_BYTES = 16 << 20
 _FILTER_BITS = 22
+# Pairs of common seeds for each word of a text, up to which they are listed.
+PAIRS_PER_WORD = 16
 # Characters from here on have neither case nor punctuation, but for invisible tags.
 _PLAIN_FROM = 0x20000
 
@@ -82,6 +86,7 @@ class SeedIndex:
         data, starts = utf8(pa.array(texts, pa.string()))
         hashes, _, _, at = plain_words(data, starts)
         self.item_ids = item_ids
+        self.words, self.at = hashes, at
         self.lengths = np.diff(at)
         grams = runs(hashes, WORDS_PER_SHINGLE)
         rows = [np.arange(a, b - WORDS_PER_SHINGLE + 1) for a, b in zip(at, at[1:]) if b - a >= WORDS_PER_SHINGLE]
@@ -95,12 +100,16 @@ class SeedIndex:
         self.filter[self.seeds >> np.uint64(64 - _FILTER_BITS)] = True
 
     def matches(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Item, word in the item, and position in ``grams`` of every common seed."""
+        """Position in ``grams`` of every common seed, and where its places start and how many they are."""
         at = np.flatnonzero(self.filter[grams >> np.uint64(64 - _FILTER_BITS)])
         low = np.searchsorted(self.seeds, grams[at], side="left")
         n = np.searchsorted(self.seeds, grams[at], side="right") - low
-        hit = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return self.item[hit], self.word[hit], np.repeat(at, n)
+        return at[n > 0], low[n > 0], n[n > 0]
+
+
+def ranges(low: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """All numbers from each ``low`` on, ``n`` of them."""
+    return np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
 def tiles(item_at: np.ndarray, doc_at: np.ndarray) -> list[tuple[int, int, int]]:
@@ -136,6 +145,53 @@ def tiles(item_at: np.ndarray, doc_at: np.ndarray) -> list[tuple[int, int, int]]
     return out
 
 
+def _free_windows(words: np.ndarray, free: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every run of ``length`` free words."""
+    taken = np.zeros(len(words) + 1, np.int64)
+    np.cumsum(~free, out=taken[1:])
+    start = np.flatnonzero(taken[length:] == taken[: len(taken) - length])
+    return start, span_hashes(words, start, start + length)
+
+
+def tiles_by_search(item: np.ndarray, doc: np.ndarray) -> list[tuple[int, int, int]]:
+    """The same tiling as :func:`tiles`, from the hashed words of both texts."""
+    free_item, free_doc = np.ones(len(item), bool), np.ones(len(doc), bool)
+    out = []
+    high = min(len(item), len(doc))
+    while True:
+        # If runs of some length match, so do shorter ones.
+        low = WORDS_PER_SHINGLE - 1
+        while low < high:
+            middle = (low + high + 1) // 2
+            if np.isin(_free_windows(item, free_item, middle)[1], _free_windows(doc, free_doc, middle)[1]).any():
+                low = middle
+            else:
+                high = middle - 1
+        if low < WORDS_PER_SHINGLE:
+            return out
+        places: dict[int, list[int]] = {}
+        for start, value in zip(*(x[::-1].tolist() for x in _free_windows(item, free_item, low))):
+            places.setdefault(value, []).append(start)
+        done = 0
+        for at, value in zip(*(x.tolist() for x in _free_windows(doc, free_doc, low))):
+            if at < done or value not in places:
+                continue
+            starts = places[value]
+            while starts and not free_item[starts[-1] : starts[-1] + low].all():
+                starts.pop()
+            if starts:
+                start = starts.pop()
+                free_item[start : start + low] = False
+                free_doc[at : at + low] = False
+                out.append((start, at, low))
+                done = at + low
+            else:
+                del places[value]
+                if not places:
+                    break
+        high = low - 1
+
+
 _LEAKS = (
     "doc_id long, item_id long, coverage double, matched_words long, "
     "tiles array<struct<item_word:long,start:long,end:long>>"
@@ -149,23 +205,35 @@ def _leaks(texts: pa.Array, index: SeedIndex, min_coverage: float) -> Iterator[t
         text = data[starts[a] : starts[b]]
         hashes, first, end, at = plain_words(text, starts[a : b + 1] - starts[a])
         begins = characters(text, starts[a : b + 1] - starts[a])
-        item, word, place = index.matches(runs(hashes, WORDS_PER_SHINGLE))
+        place, low, n = index.matches(runs(hashes, WORDS_PER_SHINGLE))
         doc = np.searchsorted(at, place, side="right") - 1
         inside = place + WORDS_PER_SHINGLE <= at[doc + 1]
-        item, word, place, doc = item[inside], word[inside], place[inside], doc[inside]
+        place, low, n, doc = place[inside], low[inside], n[inside], doc[inside]
+        often = np.bincount(doc, n, b - a) > PAIRS_PER_WORD * np.diff(at)
+        found: list[tuple[int, int, list[tuple[int, int, int]]]] = []
+        for row in np.flatnonzero(often).tolist():
+            seeds = np.unique(low[doc == row], return_index=True)
+            for item in np.unique(index.item[ranges(seeds[0], n[doc == row][seeds[1]])]).tolist():
+                item_words = index.words[index.at[item] : index.at[item + 1]]
+                found.append((row, item, tiles_by_search(item_words, hashes[at[row] : at[row + 1]])))
+        few = ~often[doc]
+        hit, place, doc = ranges(low[few], n[few]), np.repeat(place[few], n[few]), np.repeat(doc[few], n[few])
+        item, word = index.item[hit], index.word[hit]
         order = np.lexsort((item, doc))
         item, word, place, doc = item[order], word[order], place[order], doc[order]
         cuts = np.flatnonzero((np.diff(item) != 0) | (np.diff(doc) != 0)) + 1
         for x, y in zip([0, *cuts.tolist()], [*cuts.tolist(), len(item)]) if len(item) else ():
-            found = tiles(word[x:y], place[x:y])
-            matched = sum(n for _, _, n in found)
-            coverage = matched / int(index.lengths[item[x]])
+            found.append((int(doc[x]), int(item[x]), tiles(word[x:y], place[x:y] - at[doc[x]])))
+        for row, item, tiling in found:
+            matched = sum(length for _, _, length in tiling)
+            coverage = matched / int(index.lengths[item])
             if coverage >= min_coverage:
-                begin = begins[doc[x]]
-                yield int(a + doc[x]), {
-                    "item_id": index.item_ids[item[x]], "coverage": coverage, "matched_words": matched,
+                begin, words_at = begins[row], at[row]
+                yield a + row, {
+                    "item_id": index.item_ids[item], "coverage": coverage, "matched_words": matched,
                     "tiles": [
-                        {"item_word": i, "start": int(first[j] - begin), "end": int(end[j + n - 1] - begin)} for i, j, n in sorted(found)
+                        {"item_word": i, "start": int(first[words_at + j] - begin), "end": int(end[words_at + j + k - 1] - begin)}
+                        for i, j, k in sorted(tiling)
                     ],
                 }
 

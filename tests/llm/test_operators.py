@@ -168,6 +168,48 @@ def test_reordered_benchmark_passages_are_found(spark, documents, nothing):
     assert decontamination.benchmark_leaks(docs, bench.limit(0)).count() == 0
 
 
+def greedy_tiles(item: list, doc: list) -> list[tuple[int, int, int]]:
+    """Marks the longest free match of five words or more, the first in the document, again and again."""
+    used_item, used_doc, out = set(), set(), []
+    while True:
+        best = (4, 0, 0)
+        for j in range(len(doc)):
+            for i in range(len(item)):
+                k = 0
+                while i + k < len(item) and j + k < len(doc) and item[i + k] == doc[j + k] and i + k not in used_item and j + k not in used_doc:
+                    k += 1
+                best = max(best, (k, -j, -i))
+        k, j, i = best[0], -best[1], -best[2]
+        if k < 5:
+            return sorted(out)
+        out.append((i, j, k))
+        used_item.update(range(i, i + k))
+        used_doc.update(range(j, j + k))
+
+
+def test_tiles_equal_a_plain_greedy_tiling(spark):
+    draw = random.Random(11)
+    pairs = []
+    for letters in (1, 2, 3, 5, 40):
+        for _ in range(8):
+            item = [f"w{draw.randrange(letters)}" for _ in range(draw.randint(5, 30))]
+            doc = [f"w{draw.randrange(letters)}" for _ in range(draw.randint(0, 25))] + item[draw.randint(0, 9) :] + item[: draw.randint(0, 15)]
+            pairs.append((item, doc))
+    for n, (item, doc) in enumerate(pairs):
+        index = decontamination.SeedIndex([7], [" ".join(item)])
+        found = decontamination._leaks(decontamination.pa.array([" ".join(doc)]), index, 0.0)
+        got = [(t["item_word"], " ".join(doc)[: t["start"]].count(" "), " ".join(doc)[t["start"] : t["end"]].count(" ") + 1) for _, r in found for t in r["tiles"]]
+        hashed = [decontamination.plain_words(*decontamination.utf8(decontamination.pa.array([" ".join(x)])))[0] for x in (item, doc)]
+        assert sorted(got) == greedy_tiles(item, doc) == sorted(decontamination.tiles_by_search(*hashed)), n
+
+
+def test_texts_of_one_repeated_word_take_bounded_memory(spark):
+    bench = spark.createDataFrame([(7, "spam " * 2000), (8, "spam spam spam spam spam eggs")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "spam " * 1_000_000), (2, "no leak")], "doc_id long, text string")
+    found = [(r["doc_id"], r["item_id"], r["matched_words"]) for r in decontamination.benchmark_leaks(docs, bench).collect()]
+    assert sorted(found) == [(1, 7, 2000), (1, 8, 5)]
+
+
 def test_benchmark_copies_without_punctuation_are_found(spark):
     # A made-up item, and a copy of it in another case and without punctuation.
     item, copy = "Été, or – say – summer: who, then, likes ÉCLAIRS, “really”, (and) why?", "été or say summer who then likes éclairs really and why"
