@@ -28,6 +28,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adsentry.llm.tables import unused_name
 from adsentry.sources.tables import read_table
 
 CACHED_WORDS = 250_000
@@ -244,7 +245,8 @@ def encode_and_decode(documents: DataFrame, spec: str) -> DataFrame:
 
     names = [f"`{c}`" for c in documents.columns if c not in ("token_ids", "decoded")]
     coded = F.arrow_udf(both, "token_ids array<int>, decoded string")(F.col("text").cast("string"))
-    return documents.select(*names, coded.alias("_coded")).select(*names, "_coded.token_ids", "_coded.decoded")
+    made = unused_name(documents, "coded")
+    return documents.select(*names, coded.alias(made)).select(*names, f"{made}.token_ids", f"{made}.decoded")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

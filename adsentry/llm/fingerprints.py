@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsentry.llm.shingles import mix, shingle_sets
+from adsentry.llm.tables import unused_name
 
 BIN_BITS = 9
 BINS = 1 << BIN_BITS
@@ -103,4 +104,5 @@ def with_fingerprints(df: DataFrame, text: str, others: list[str] | None = None)
     kinds = ", ".join(f"{name} {'string' if kind == pa.string() else 'double'}" for name, kind in fields)
     compared = F.arrow_udf(compare, kinds)(*[F.col(c).cast("string") for c in columns])
     kept = [f"`{c}`" for c in df.columns if c not in dict(fields)]
-    return df.select(*kept, compared.alias("_compared")).select(*kept, "_compared.*")
+    made = unused_name(df, "compared")
+    return df.select(*kept, compared.alias(made)).select(*kept, f"{made}.*")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsentry.llm.tables import materialize
+from adsentry.llm.tables import materialize, unused_name
 from adsentry.sources.tables import read_table
 
 _TOKEN = re.compile(
@@ -256,9 +256,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     read.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     names = [f"p.`{c}`" for c in pages.columns if c != "text"]
+    key = unused_name(pages, "host_key")
     return (
-        pages.withColumn("_host", host).alias("p")
-        .join(templates.alias("t"), F.col("p._host") == F.col("t.host"), "left")
+        pages.withColumn(key, host).alias("p")
+        .join(templates.alias("t"), F.col(f"p.{key}") == F.col("t.host"), "left")
         .select(*names, F.arrow_udf(read, "string")(F.col("p.html").cast("string"), "t.template").alias("text"))
     )
 

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from adsentry.llm.components import components
 from adsentry.llm.shingles import shingle_sets
-from adsentry.llm.tables import groups, materialize
+from adsentry.llm.tables import groups, materialize, unused_name
 from adsentry.sources.tables import read_table
 
 SKETCH = 32
@@ -50,6 +50,8 @@ SKETCH_OVERLAP = 9
 PROBE_COST = 1.0
 # Shingle hashes held by one block of a list or family (8 bytes each).
 BLOCK_VALUES = 1_000_000
+# Sizes of one band differ by less than this factor; a little more than 1 / 0.8.
+SIZE_BAND = 1.2501
 
 
 def required_overlap(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
@@ -135,11 +137,18 @@ def links_within(members: DataFrame, overlap: Callable[..., np.ndarray | int]) -
     """Links between sets of the same ``meeting``; columns as in ``members``.
 
     ``members``: meeting, set_key, size, hashes. A meeting larger than a block
-    is cut into c parts, and each two parts meet in one block.
+    is first divided by size: sets link only if neither is more than a quarter
+    larger, so only neighbouring bands of sizes meet. What is still larger than
+    a block is cut into c parts, and each two parts meet in one block.
     """
-    parts = members.groupBy("meeting").agg(
-        F.count("*").alias("n"), F.ceil(F.sum(F.size("hashes")) / BLOCK_VALUES).cast("int").alias("parts")
+    n_parts = F.ceil(F.sum(F.size("hashes")) / BLOCK_VALUES).cast("int").alias("parts")
+    large = members.groupBy("meeting").agg(n_parts).where("parts > 1").select("meeting", F.lit(True).alias("large"))
+    band = F.floor(F.log("size") / F.log(F.lit(SIZE_BAND)))
+    bands = F.when(F.col("large"), F.array(band, band + 1)).otherwise(F.array(F.lit(-1).cast("long")))
+    members = members.join(large, "meeting", "left").withColumn("band", F.explode(bands)).select(
+        F.xxhash64("meeting", "band").alias("meeting"), "set_key", "size", "hashes"
     )
+    parts = members.groupBy("meeting").agg(F.count("*").alias("n"), n_parts)
     part = F.pmod(F.xxhash64("set_key"), "parts").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     blocks = (
@@ -250,8 +259,9 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     Exact repeats of a row count once. Texts without words have no duplicates
     and all stay. Columns stay as they are.
     """
-    keep = near_duplicate_components(documents).where("component_id <=> doc_id").select(F.col("doc_id").alias("_kept"))
-    kept = documents.join(keep.distinct(), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    name = unused_name(documents, "kept")
+    keep = near_duplicate_components(documents).where("component_id <=> doc_id").select(F.col("doc_id").alias(name))
+    kept = documents.join(keep.distinct(), F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])
 
 

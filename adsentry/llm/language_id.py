@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adsentry.llm.tables import unused_name
 from adsentry.sources.tables import read_table
 
 FEATURES = 1 << 16
@@ -148,8 +149,15 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def train(labelled: DataFrame) -> LanguageModel:
-    """Fit a model on rows with ``text`` and ``lang``; rows without either are left out."""
-    labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where(
+    """Fit a model on rows with ``text`` and ``lang``; rows without either are left out.
+
+    The weights are fitted on about ``ROWS_PER_LANGUAGE`` random rows of each
+    language. A column ``doc_id``, if there is one, only tells copies of a text
+    apart when those are drawn.
+    """
+    number = F.col("doc_id").cast("string") if "doc_id" in labelled.columns else F.lit(None)
+    pick = F.pmod(F.xxhash64("text", number), F.lit(1_000_003)).alias("pick")
+    labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"), pick).where(
         "text is not null and lang is not null"
     )
     rows = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -162,8 +170,7 @@ def train(labelled: DataFrame) -> LanguageModel:
         frequency[r["feature"]] = r["n"]
     idf = np.log((1 + sum(rows.values())) / (1 + frequency)) + 0.1
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, ROWS_PER_LANGUAGE / rows[lang]))])
-    pick = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
-    picked = labelled.withColumn("pick", pick).where(F.col("pick") < share[F.col("lang")] * 1_000_003)
+    picked = labelled.where(F.col("pick") < share[F.col("lang")] * 1_000_003)
     found = picked.mapInArrow(_examples, "lang string, pick long, features binary, shares binary").collect()
     found.sort(key=lambda r: (r["pick"], r["features"]))
     examples = []
@@ -193,8 +200,9 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     predicted = F.arrow_udf(predict, "lang string, score double")(F.col("text").cast("string"))
     names = [f"`{c}`" for c in documents.columns if c not in ("lang_pred", "score")]
-    rows = documents.select(*names, predicted.alias("_predicted"))
-    return rows.select(*names, F.col("_predicted.lang").alias("lang_pred"), F.col("_predicted.score").alias("score"))
+    made = unused_name(documents, "predicted")
+    rows = documents.select(*names, predicted.alias(made))
+    return rows.select(*names, F.col(f"{made}.lang").alias("lang_pred"), F.col(f"{made}.score").alias("score"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -26,6 +26,8 @@ from adsentry.sources.tables import read_table
 SHARDS = 24
 # Rows that one task orders at a time, about.
 ROWS_PER_CELL = 20_000
+# Rows of the communication matrix; beyond, cells take more rows.
+MAX_CELLS = 10_000
 
 
 def communication_matrix(cells: list[int], shards: int, seed: int) -> np.ndarray:
@@ -52,7 +54,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 7) ->
     rows = rows.drop("shard", "slot")
     own = rows.columns
     spark = rows.sparkSession
-    cells = max(1, -(-rows.count() // ROWS_PER_CELL))
+    cells = min(MAX_CELLS, max(1, -(-rows.count() // ROWS_PER_CELL)))
     key = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in own])
     keyed = rows.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), key.alias("key")).withColumn(
         "cell", F.pmod("key", F.lit(cells)).cast("int")

@@ -348,3 +348,39 @@ def test_deeply_nested_pages(spark):
     rows = [(1, "http://a.example/", deep + "</div>" * 100_000), (2, None, f"<div class=promo>{deep}<article>Story</article>"), (3, None, "<b>" * 100_000 + "end")]
     got = {r["page_id"]: r["text"] for r in html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: "\n".join("x" * 100_000), 2: "Story", 3: "end"}
+
+
+def test_columns_of_any_name_stay(spark):
+    # Names that the operators might use themselves.
+    names = ["coded", "predicted", "compared", "kept", "host_key", "host", "row", "key", "size", "units", "template"]
+    row = spark.createDataFrame([(1, "one two three", "aa", "http://a.example/", "<p>Hi")], "doc_id long, text string, lang string, url string, html string")
+    docs = row.select("*", *[F.lit(name).alias(name) for name in names])
+    model = language_id.train(docs)
+    made = [
+        bpe.encode_and_decode(docs, bpe.read_spec()), language_id.with_language(docs, model), fingerprints.with_fingerprints(docs, "text"),
+        jaccard_join.drop_near_duplicates(docs), html_extraction.extract_main_text(docs), line_dedup.remove_repeated_passages(docs),
+        sharding.shuffle_into_shards(docs, 2),
+    ]
+    for result in made:
+        assert [result.first()[name] for name in names] == names
+
+
+def test_large_lists_meet_by_size(spark, monkeypatch):
+    """Sets of very different sizes that share a phrase."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_VALUES", 60)
+    draw = random.Random(2)
+    phrase = " ".join(f"s{i}" for i in range(8))
+    rows = []
+    for i in range(0, 60, 2):
+        text = f"{phrase} {' '.join(draw.choices(WORDS, k=draw.choice([5, 20, 80, 300])))}"
+        rows += [(i, text), (i + 1, f"{text} end")]
+    sets = [shingles(text) for _, text in rows]
+    linked = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    root = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if linked(sets[i], sets[j]):
+                old, new = sorted((root[i], root[j]), reverse=True)
+                root = [new if r == old else r for r in root]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicate_components(docs).collect()} == dict(enumerate(root))
