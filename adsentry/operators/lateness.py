@@ -46,6 +46,26 @@ def mark_late_events(
 ) -> DataFrame:
     """Add ``window_start`` (of ``time_col``) and ``is_late``.
 
+    See :func:`with_lateness`.
+    """
+    timed = with_lateness(activities, rules, time_col, order_col, block_size, seen_before_micros)
+    late = F.col("late_by") >= F.lit(_delay_micros(rules.watermark_delay))
+    return timed.select(*activities.columns, "window_start", F.coalesce(late, F.lit(False)).alias("is_late"))
+
+
+def with_lateness(
+    activities: DataFrame,
+    rules: DetectorRules = DETECTOR,
+    time_col: str = "event_time",
+    order_col: str = "seq",
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    seen_before_micros: int | None = None,
+) -> DataFrame:
+    """Add ``window_start`` (of ``time_col``) and ``late_by``: the microseconds
+    by which the largest time seen before the row lies past its window's end
+    (null for the first rows). A watermark drops the row if its delay is not
+    longer than that.
+
     Rows with equal ``order_col`` arrive together: none sees the others.
     ``seen_before_micros`` is the largest event time (epoch microseconds) of
     rows that arrived before this input, when it continues an earlier part of
@@ -69,12 +89,8 @@ def mark_late_events(
         .withColumn("_seen_max", F.greatest(earlier, F.col("_prior_max"), F.max(time_col).over(in_block)))
     )
     window = F.window(time_col, rules.window_duration)
-    watermark_micros = F.unix_micros("_seen_max") - F.lit(_delay_micros(rules.watermark_delay))
-    return seen.select(
-        *activities.columns,
-        window.start.alias("window_start"),
-        F.coalesce(F.unix_micros(window.end) <= watermark_micros, F.lit(False)).alias("is_late"),
-    )
+    late_by = F.unix_micros("_seen_max") - F.unix_micros(window.end)
+    return seen.select(*activities.columns, window.start.alias("window_start"), late_by.alias("late_by"))
 
 
 def late_event_audit(activities: DataFrame, rules: DetectorRules = DETECTOR, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -143,6 +159,46 @@ def replay_detection_backfill(
     return fraud_alerts(on_time, rules, time_col="event_time")
 
 
+# Watermark delays in seconds to choose from.
+TRIED_DELAYS = (1, 10, 60, 300, 600, 1800, 3600, 10800)
+
+
+def watermark_delay_tuning(
+    activities: DataFrame, delays: tuple[int, ...] = TRIED_DELAYS, rules: DetectorRules = DETECTOR, block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
+    """Per watermark delay: rows a replay drops as late, its alerts, and those it misses or invents.
+
+    Alerts are compared with those of a replay that drops nothing. The detector
+    runs once for all replays: a row takes part in each replay that keeps it,
+    under names of users and addresses that belong to that replay alone.
+    """
+    timed = with_lateness(activities, rules, block_size=block_size).checkpoint(eager=True)
+    # Delay 0 stands for the replay that drops nothing.
+    replays = F.array(F.lit(0), *[F.when(F.coalesce(F.col("late_by") < d * 1_000_000, F.lit(True)), F.lit(d)) for d in delays])
+    own = lambda name: F.concat(F.col("replay").cast("string"), F.lit(":"), F.col(name)).alias(name)
+    kept = timed.withColumn("replay", F.explode(F.array_compact(replays)))
+    kept = kept.select(*[own(c) if c in ("uid", "ip") else F.col(c) for c in activities.columns])
+    alerts = fraud_alerts(kept, rules, time_col="event_time")
+    actor = F.coalesce("uid", "ip")
+    name = lambda column: F.substring_index(column, ":", 1).cast("int")
+    rest = lambda column: F.expr(f"substring({column}, instr({column}, ':') + 1)")
+    raised = alerts.groupBy("window_start", "pattern", rest("uid").alias("uid"), rest("ip").alias("ip")).agg(
+        F.collect_set(name(actor)).alias("replays")  # as many as there are delays, at most
+    )
+    has = lambda replay: F.array_contains("replays", replay)
+    counts = raised.agg(*[
+        F.struct(
+            F.count_if(has(d)).alias("num_alerts"), F.count_if(has(0) & ~has(d)).alias("missed_alerts"),
+            F.count_if(has(d) & ~has(0)).alias("false_alerts"),
+        ).alias(f"d{d}") for d in delays
+    ])
+    late = timed.agg(*[F.count_if(F.col("late_by") >= d * 1_000_000).alias(f"late{d}") for d in delays])
+    by_delay = lambda df, prefix, name: df.select(
+        F.inline(F.array(*[F.struct(F.lit(d).alias("delay_seconds"), F.col(f"{prefix}{d}").alias(name)) for d in delays]))
+    )
+    return by_delay(late, "late", "late_rows").join(by_delay(counts, "d", "a"), "delay_seconds").select("delay_seconds", "late_rows", "a.*")
+
+
 # Reference SQL (DuckDB, over a view named ``activities``) for the tests.
 LATE_EVENT_AUDIT_SQL = """
 WITH s AS (SELECT seq, max(event_time) AS mx FROM activities GROUP BY seq),

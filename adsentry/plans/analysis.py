@@ -4,15 +4,28 @@ traffic cleaner, over ``activities`` (and ``holdout_activities``) in
 
 from __future__ import annotations
 
+import logging
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adsentry.operators import buckets, cleaning, ctr as ctr_ops, distributions as dist, profiles
-from adsentry.operators import comparison, rings, tuning
+from adsentry.operators import comparison, pseudonyms, rings, spikes, tuning
 from adsentry.operators.detector import FRAUD_ALERTS_SQL
 from adsentry.sinks.tables import write_new_table
 from adsentry.sources.tables import read_activities
 from adsentry.storage import run_dir
 
+log = logging.getLogger(__name__)
+
+# Environment variable with the secret behind the pseudonyms of shared captures.
+SECRET_VARIABLE = "ADSENTRY_SECRET"
+
+
+SHARED_COLUMNS = ["seq", "event_type", "uid", "event_time", "ip", "impression_id", "record_time"]
+
 
 def _complete_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.complete_buckets(read_activities(spark, data_dir))
@@ -45,6 +58,28 @@ def ctr_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctr_ops.ctr_by_window(read_activities(spark, data_dir))
 
 
+def ctr_spike_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest addresses, and the fewest users, that explain each bucket's abnormal click-through."""
+    return spikes.ctr_spike_sources(_complete_buckets(spark, data_dir))
+
+
+def shareable_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both captures with pseudonyms for users, addresses and impressions, written as a table.
+
+    The secret comes from the environment variable ``ADSENTRY_SECRET``. Without
+    it a new one is made up and forgotten, so that nobody can link this run's
+    pseudonyms with another's.
+    """
+    secret = os.environ.get(SECRET_VARIABLE) or secrets.token_hex(32)
+    captures = [
+        pseudonyms.with_pseudonyms(read_activities(spark, data_dir, table), secret).select(F.lit(name).alias("capture"), *SHARED_COLUMNS)
+        for name, table in (("development", "activities"), ("holdout", "holdout_activities"))
+    ]
+    folder = write_new_table(captures[0].unionByName(captures[1]), run_dir(spark, "shareable_captures", data_dir))
+    log.info("captures to share written to %s", folder)
+    return spark.read.parquet(folder)
+
+
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of each stored type per time bucket."""
     return ctr_ops.event_type_counts(_complete_buckets(spark, data_dir))
@@ -222,6 +257,7 @@ USER_REACTION_DRIFT_SQL = profiles.USER_REACTION_DRIFT_SQL.format(
     dev=_over_complete_buckets(profiles.CLICK_DELAYS_BY_TIME_SQL),
     holdout=_over_complete_buckets(profiles.CLICK_DELAYS_BY_TIME_SQL, "holdout_activities"),
 )
+CTR_SPIKE_SOURCES_SQL = _over_complete_buckets(spikes.CTR_SPIKE_SOURCES_SQL)
 IP_EVENT_DISTRIBUTION_SQL = _box_stats_over(IP_PROFILES_SQL, "num_events")
 REACTION_DISTRIBUTION_SQL = _box_stats_over(USER_REACTION_PROFILES_SQL, "avg_reaction_time")
 REACTION_HISTOGRAM_SQL = (

@@ -179,6 +179,12 @@ def replay_detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.backfill_alerts(spark, root, ACTIVITY_SCHEMA)
 
 
+def watermark_delay_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per watermark delay from one second to three hours, the rows a replay
+    drops as late and the alerts it misses or invents."""
+    return lateness.watermark_delay_tuning(read_activities(spark, data_dir))
+
+
 def approx_distinct_users_per_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and estimated distinct users per address and window (HyperLogLog)."""
     return distributions.approx_distinct_users_per_ip(read_activities(spark, data_dir))
@@ -253,13 +259,30 @@ FROM ({det.ACTIVITY_STATS_SQL})
 """
 LATE_EVENT_AUDIT_SQL = lateness.LATE_EVENT_AUDIT_SQL
 ARRIVAL_LAG_PROFILE_SQL = lateness.ARRIVAL_LAG_PROFILE_SQL
-REPLAY_DETECTION_BACKFILL_SQL = f"""
+
+
+def _replayed_sql(delay_seconds: int) -> str:
+    """The detector over the rows that a watermark with this delay keeps."""
+    return f"""
 WITH s AS (SELECT seq, max(event_time) AS mx FROM activities GROUP BY seq),
 w AS (SELECT seq, max(mx) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM s),
 on_time AS (
   SELECT a.* FROM activities a JOIN w USING (seq)
   WHERE NOT coalesce(epoch_us(a.event_time) // 600000000 * 600000000 + 600000000
-                     <= epoch_us(w.seen) - 1000000, false)
+                     <= epoch_us(w.seen) - {delay_seconds}000000, false)
 )
 SELECT * FROM ({det.detector_sql("on_time", "event_time")["fraud_alerts"]})
 """
+
+
+REPLAY_DETECTION_BACKFILL_SQL = _replayed_sql(1)
+_KEY = "window_start, pattern, uid, ip"
+WATERMARK_DELAY_TUNING_SQL = f"WITH full_alerts AS (SELECT {_KEY} FROM ({det.detector_sql(time_col='event_time')['fraud_alerts']}))" + " UNION ALL ".join(
+    f"""
+SELECT {delay} AS delay_seconds,
+  (SELECT count(*) FROM activities) - (SELECT count(*) FROM ({_replayed_sql(delay).rsplit("SELECT * FROM (", 1)[0]} SELECT * FROM on_time)) AS late_rows,
+  (SELECT count(*) FROM ({_replayed_sql(delay)})) AS num_alerts,
+  (SELECT count(*) FROM (FROM full_alerts EXCEPT SELECT {_KEY} FROM ({_replayed_sql(delay)}))) AS missed_alerts,
+  (SELECT count(*) FROM (SELECT {_KEY} FROM ({_replayed_sql(delay)}) EXCEPT FROM full_alerts)) AS false_alerts
+""" for delay in lateness.TRIED_DELAYS
+)

@@ -22,6 +22,7 @@ from adsentry.sources.tables import read_raw_messages, read_text_lines, stream_t
 from adsentry.storage import input_digest, run_dir, state_dir
 from adsentry.streaming import detector as stream_detector
 from adsentry.streaming import slices
+from adsentry.streaming.blocking import read_judged_messages, run_blocking_stream
 from adsentry.streaming.raw import (
     read_archive_ledger,
     read_raw_index,
@@ -171,6 +172,12 @@ def user_click_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("window_start", "window_end", "uid", "num_clicks")
 
 
+def live_traffic_blocking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted message, and since when its user or address was blocked by an alert."""
+    root = _capture_dir(spark, "live_traffic_blocking", data_dir)
+    return read_judged_messages(spark, run_blocking_stream(spark, root=root, **_replay(spark, data_dir)))
+
+
 def raw_event_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw topic values as comma-fragment documents, resumable, with a reject count.
 
@@ -294,6 +301,15 @@ SELECT topic, partition, "offset", topic || '-' || partition || '-' || "offset"
        reaction_time AS "reactionTime", CAST(num_clicks AS INTEGER) AS "numClicks"
 FROM ({ACTIVITY_STATS_STREAM_SQL})
 """
+LIVE_TRAFFIC_BLOCKING_SQL = f"""
+WITH decoded AS ({_DECODED_SQL}), alerts AS ({FRAUD_DETECTION_STREAM_SQL}),
+u AS (SELECT uid, min(window_end) AS t FROM alerts WHERE uid IS NOT NULL GROUP BY uid),
+i AS (SELECT ip, min(window_end) AS t FROM alerts WHERE ip IS NOT NULL GROUP BY ip),
+j AS (SELECT d.*, least(u.t, i.t) AS since FROM decoded d LEFT JOIN u USING (uid) LEFT JOIN i USING (ip))
+SELECT topic, partition, "offset", record_time, event_type, uid, event_time, ip, impression_id,
+       coalesce(since <= record_time, false) AS blocked, CASE WHEN since <= record_time THEN since END AS blocked_since
+FROM j
+"""
 IP_ALERTS_STREAM_SQL = f"WITH arrivals AS ({_ARRIVALS_SQL}) SELECT * FROM ({_STREAM_SQL['ip_alerts']})"
 CLICK_ALERTS_STREAM_SQL = f"WITH arrivals AS ({_ARRIVALS_SQL}) SELECT * FROM ({_STREAM_SQL['click_alerts']})"
 USER_CLICK_COUNTS_STREAM_SQL = f"WITH arrivals AS ({_ARRIVALS_SQL}) SELECT * FROM ({_STREAM_SQL['user_click_counts']})"

@@ -180,11 +180,11 @@ def _process_closed_batch(paths: DetectorStreamPaths, rules: DetectorRules, docu
     return process
 
 
-def _query_name(root: str) -> str:
+def query_name(root: str) -> str:
     return f"stream under {root}"
 
 
-def _replay_to_end(spark: SparkSession, writer, root: str, schema, input_in_one_batch: bool) -> int:
+def replay_to_end(spark: SparkSession, writer, root: str, schema, input_in_one_batch: bool) -> int:
     """Consume the available input, then close every window; returns the rows
     dropped by the watermark.
 
@@ -194,7 +194,7 @@ def _replay_to_end(spark: SparkSession, writer, root: str, schema, input_in_one_
     ride along in that batch and one run suffices.
     """
     writer = writer.trigger(availableNow=True)
-    run = lambda: run_logged(spark, writer, f"{root}/progress", _query_name(root))
+    run = lambda: run_logged(spark, writer, f"{root}/progress", query_name(root))
     dropped = 0 if input_in_one_batch else run()
     signal_end_of_input(spark, f"{root}/control", schema, ["record_time", "event_time"])
     return dropped + run()
@@ -239,7 +239,7 @@ def run_detector_stream(
     partition, offset), so that a replayed batch overwrites its documents.
 
     With ``bounded=True`` (replays of a capture) the query consumes all
-    available input and then closes every window (see ``_replay_to_end``;
+    available input and then closes every window (see ``replay_to_end``;
     ``input_in_one_batch`` declares that the source delivers everything in
     its first micro-batch); it returns the folders, rejected records
     quarantined among them. Otherwise it starts a continuous query and returns
@@ -255,9 +255,9 @@ def run_detector_stream(
         .option("checkpointLocation", paths.checkpoint)
     )
     if not bounded:
-        return start_logged(spark, writer, paths.progress, _query_name(root))[0]
+        return start_logged(spark, writer, paths.progress, query_name(root))[0]
     run_quarantine_stream(raw_stream, paths)
-    _replay_to_end(spark, writer, root, messages.schema, input_in_one_batch)
+    replay_to_end(spark, writer, root, messages.schema, input_in_one_batch)
     return paths
 
 
@@ -310,8 +310,8 @@ def _run_windowed_sink(
         .outputMode("append")
     )
     if not bounded:
-        return start_logged(spark, writer, f"{root}/progress", _query_name(root))[0]
-    _replay_to_end(spark, writer, root, decoded.schema, input_in_one_batch)
+        return start_logged(spark, writer, f"{root}/progress", query_name(root))[0]
+    replay_to_end(spark, writer, root, decoded.schema, input_in_one_batch)
     return f"{root}/output"
 
 
