@@ -365,7 +365,7 @@ def test_columns_of_any_name_stay(spark):
         assert [result.first()[name] for name in names] == names
 
 
-def test_large_lists_meet_by_size(spark, monkeypatch):
+def test_parts_of_large_lists_still_meet(spark, monkeypatch):
     """Sets of very different sizes that share a phrase."""
     monkeypatch.setattr(jaccard_join, "BLOCK_VALUES", 60)
     draw = random.Random(2)
