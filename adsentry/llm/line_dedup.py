@@ -35,9 +35,9 @@ from adsentry.sources.tables import read_table
 # Shorter repeats stay.
 MIN_WORDS = 25
 # Of so many neighbouring places, at least one starts a piece.
-WINDOW = 16
+WINDOW = 18
 
-_UNITS = "doc_id long, text_key long, start int, end int, digest long, check int"
+_UNITS = "doc_id long, text_key int, start int, end int, digest long, check int"
 
 
 def _starts(hashes: np.ndarray, at: np.ndarray, min_words: int) -> np.ndarray:
@@ -104,9 +104,14 @@ def _units(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.Rec
             )
 
 
+def _text_key(text: Column) -> Column:
+    """Tells apart texts with the same doc_id; short, because every unit carries it."""
+    return F.shiftrightunsigned(F.xxhash64(text), 40).cast("int")
+
+
 def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_key"),
+        F.col("doc_id").cast("long").alias("doc_id"), _text_key(F.col("text").cast("string")).alias("text_key"),
         F.col("text").cast("string").alias("text"),
     )
 
@@ -171,7 +176,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     )
     d, s = documents.alias("d"), spans.alias("s")
     text = F.col("d.text").cast("string")
-    same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.xxhash64(text) == F.col("s.text_key"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (_text_key(text) == F.col("s.text_key"))
     cut = F.when(F.col("s.spans").isNull(), text).otherwise(without_spans(text, F.col("s.spans")))
     return d.join(s, same, "left").select(
         *[cut.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in documents.columns]
