@@ -32,7 +32,7 @@ from adsentry.llm.tables import unused_name
 from adsentry.sources.tables import read_table
 
 CACHED_WORDS = 250_000
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 300_000
 # Stands for the end of a word inside token strings; a private-use character
 # that the byte alphabet never gives.
 _END = ""

@@ -46,8 +46,12 @@ def _starts(hashes: np.ndarray, at: np.ndarray, min_words: int) -> np.ndarray:
     minima = np.zeros(0, np.int64)
     if len(pairs) >= WINDOW:
         window = np.arange(len(pairs) - WINDOW + 1)
-        window = window[window + WINDOW + 1 <= at[np.searchsorted(at, window, side="right")]]
-        minima = window + np.lib.stride_tricks.sliding_window_view(pairs, WINDOW)[window].argmin(axis=1)
+        least, step = pairs[: len(window)].copy(), np.zeros(len(window), np.int8)
+        for k in range(1, WINDOW):
+            later = pairs[k : k + len(window)]
+            step[later < least] = k
+            np.minimum(least, later, out=least)
+        minima = (window + step)[window + WINDOW + 1 <= at[np.searchsorted(at, window, side="right")]]
     long = np.diff(at) >= min_words
     found = np.unique(np.concatenate([minima, at[:-1][long], at[1:][long] - min_words]))
     return found[found + min_words <= at[np.searchsorted(at, found, side="right")]] if len(found) else found
