@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsentry.llm.shingles import mix, shingle_sets
@@ -86,6 +86,15 @@ def likeness(a: str, b: str) -> float:
     return max(0.0, (same - chance) / (1 - chance))
 
 
+def likeness_between(a: str, b: str) -> Column:
+    """:func:`likeness` of two columns of fingerprints; a null is like the fingerprint of no words."""
+
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([likeness(x or "", y or "") for x, y in zip(left.to_pylist(), right.to_pylist())], pa.float64())
+
+    return F.arrow_udf(compare, "double")(F.col(a), F.col(b))
+
+
 def with_fingerprints(df: DataFrame, text: str, others: list[str] | None = None) -> DataFrame:
     """Add ``<text>_fingerprint``, and for each other text column its fingerprint and ``<other>_likeness`` to ``text``.
 
