@@ -150,6 +150,17 @@ def closed_windows(messages: DataFrame, rules: DetectorRules = DETECTOR) -> Data
     )
 
 
+def enrich_closed_batch(batch: DataFrame, detection: Detection) -> DataFrame:
+    """The events of a batch with their window's metrics, where those are cached.
+
+    Cached tables are planned by their compressed size, by which metrics many
+    times as large would be broadcast through the driver. They are shuffled
+    instead, whatever their size.
+    """
+    shuffled = Detection(detection.ip_counts.hint("merge"), detection.user_stats.hint("merge"), detection.rules)
+    return enrich_activity_stats(batch, detection.rules, "record_time", arrival_order(), shuffled).select(*STREAM_STATS_COLUMNS)
+
+
 def _process_closed_batch(paths: DetectorStreamPaths, rules: DetectorRules, document_writer=None):
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -166,8 +177,7 @@ def _process_closed_batch(paths: DetectorStreamPaths, rules: DetectorRules, docu
                 alerts = detection.alerts()
                 commit_batch(alerts, f"{paths.alerts}/{suffix}")
                 commit_batch(alert_messages(alerts).select("message"), f"{paths.alert_log}/{suffix}", fmt="text")
-                stats = enrich_activity_stats(batch, rules, "record_time", arrival_order(), detection)
-                commit_batch(stats.select(*STREAM_STATS_COLUMNS), f"{paths.stats}/{suffix}")
+                commit_batch(enrich_closed_batch(batch, detection), f"{paths.stats}/{suffix}")
                 if document_writer is not None:
                     committed = batch.sparkSession.read.schema(STREAM_STATS_SCHEMA).parquet(f"{paths.stats}/{suffix}")
                     document_writer(committed, batch_id)

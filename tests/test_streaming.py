@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from adsentry.operators.detector import enrich_activity_stats, fraud_alerts
+from adsentry.operators.detector import Detection, detect, enrich_activity_stats, fraud_alerts
 from adsentry.rules import DetectorRules
 from adsentry.sinks.tables import commit_batch, upsert_by_key
 from adsentry.sources.tables import RAW_MESSAGE_SCHEMA, TEXT_LINE_SCHEMA
@@ -380,3 +380,20 @@ def test_stream_table_reads_a_table_folder(spark, scratch):
     assert sorted(map(tuple, current_counts(spark, updates).collect())) == sorted(
         map(tuple, word_count(lines).collect())
     )
+
+
+def test_cached_metrics_of_a_batch_are_never_broadcast(spark):
+    arrived = [F.lit("displays").alias("topic"), F.lit(0).alias("partition"), F.col("seq").alias("offset")]
+    batch = reaction_case(spark).select("*", *arrived).drop("seq").persist()
+    found = detect(batch, DetectorRules(), "record_time", sd.arrival_order())
+    cached = Detection(found.ip_counts.persist(), found.user_stats.persist(), found.rules)
+    assert cached.ip_counts.count() == 3 and cached.user_stats.count() == 1  # their sizes are known now
+    enriched = sd.enrich_closed_batch(batch, cached)
+    nodes = json.loads(enriched._jdf.queryExecution().sparkPlan().toJSON())
+    joins = [node["class"].rsplit(".", 1)[-1] for node in nodes if "Join" in node["class"].rsplit(".", 1)[-1]]
+    assert joins == ["SortMergeJoinExec", "SortMergeJoinExec"]
+    assert {(r.offset, r.ip_event_count, r.reaction_time, r.num_clicks) for r in enriched.collect()} == {
+        (1, 3, 1.75, 4), (2, 3, 1.75, 4), (3, 3, 1.75, 4), (4, 2, 1.75, 4), (5, 2, 1.75, 4), (6, 2, 1.75, 4), (7, 2, 1.75, 4),
+    }
+    for table in (batch, cached.ip_counts, cached.user_stats):
+        table.unpersist()
