@@ -10,7 +10,7 @@ compatible neighbours is exactly what merging gives. Decoding copies byte
 ranges out of one table of all tokens by their offsets.
 
 The tokenizer file is read where the job starts, and its text goes to all
-tasks; words are remembered in a cache of bounded size.
+tasks; words are remembered in a cache of bounded size, until the task ends.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -28,7 +29,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsentry.llm.tables import unused_name
+from adsentry.llm.tables import PIECE_ROWS, unused_name
 from adsentry.sources.tables import read_table
 
 CACHED_WORDS = 250_000
@@ -70,6 +71,10 @@ class _Words(dict):
         self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
+
 
 class Tokenizer:
     """Encoder and decoder for one tokenizer file."""
@@ -171,6 +176,12 @@ class Tokenizer:
                 tries.append(len(at[place]))
         return tuple([self.ids[t] for t in tokens])
 
+    def forget(self) -> None:
+        """Free what was remembered of the texts so far."""
+        self.words.forget()
+        self.compatible.clear()
+        self.edges.clear()
+
     def encode(self, text: str) -> list[int]:
         out: list[int] = []
         for piece in self.special_pattern.split(text) if self.special_pattern else [text]:
@@ -202,6 +213,22 @@ def read_spec(path: str | None = None) -> str:
         return file.read()
 
 
+def _task(spec: str, convert: Callable[[Tokenizer, pa.Array], pa.Array], batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Convert the batches of one task.
+
+    Results leave in small pieces, so neither side holds those of a whole
+    batch. Workers outlive their tasks and go on to other jobs, so they keep
+    the tokenizer only, not the words it has met.
+    """
+    tokenizer = _tokenizer(spec)
+    try:
+        for batch in batches:
+            for at in range(0, len(batch), PIECE_ROWS):
+                yield convert(tokenizer, batch.slice(at, PIECE_ROWS))
+    finally:
+        tokenizer.forget()
+
+
 def _ids_array(lists: list[np.ndarray]) -> pa.Array:
     starts = np.cumsum([0, *map(len, lists)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate([*lists, np.zeros(0, np.int32)])))
@@ -210,10 +237,12 @@ def _ids_array(lists: list[np.ndarray]) -> pa.Array:
 def encoded(text: Column | str, spec: str) -> Column:
     """Token ids of a text column (array of int); a null text has none."""
 
-    def encode(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(spec)
+    def ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
         return _ids_array([np.array(tokenizer.encode(t.as_py() or ""), np.int32) for t in texts])
 
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _task(spec, ids, batches)
+
     return F.arrow_udf(encode, "array<int>")(text)
 
 
@@ -236,15 +265,17 @@ def encode_and_decode(documents: DataFrame, spec: str) -> DataFrame:
     tokens and decodes to an empty text.
     """
 
-    def both(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(spec)
+    def both(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
         ids = [np.array(tokenizer.encode(t.as_py() or ""), np.int32) for t in texts]
         return pa.StructArray.from_arrays(
             [_ids_array(ids), pa.array([tokenizer.decode(i) for i in ids], pa.string())], ["token_ids", "decoded"]
         )
 
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _task(spec, both, batches)
+
     names = [f"`{c}`" for c in documents.columns if c not in ("token_ids", "decoded")]
-    coded = F.arrow_udf(both, "token_ids array<int>, decoded string")(F.col("text").cast("string"))
+    coded = F.arrow_udf(code, "token_ids array<int>, decoded string")(F.col("text").cast("string"))
     made = unused_name(documents, "coded")
     return documents.select(*names, coded.alias(made)).select(*names, f"{made}.token_ids", f"{made}.decoded")
 

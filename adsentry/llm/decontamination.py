@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsentry.llm.shingles import WORDS_PER_SHINGLE, blocks, runs, span_hashes, utf8, words
+from adsentry.llm.tables import PIECE_ROWS
 from adsentry.sources.tables import read_table
 
 MIN_COVERAGE = 0.5
@@ -252,9 +253,11 @@ def _findings(batches: Iterable[pa.RecordBatch], index: SeedIndex, min_coverage:
 
 def _clean(batches: Iterable[pa.RecordBatch], at: int, index: SeedIndex, min_coverage: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = np.ones(batch.num_rows, bool)
-        keep[[row for row, _ in _leaks(batch.column(at), index, min_coverage)]] = False
-        yield batch.filter(pa.array(keep))
+        for row in range(0, batch.num_rows, PIECE_ROWS):
+            piece = batch.slice(row, PIECE_ROWS)
+            keep = np.ones(piece.num_rows, bool)
+            keep[[row for row, _ in _leaks(piece.column(at), index, min_coverage)]] = False
+            yield piece.filter(pa.array(keep))
 
 
 def indexes(benchmark: DataFrame) -> Iterator[SeedIndex]:

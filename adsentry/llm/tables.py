@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 
 from adsentry.storage import run_dir
 
+# Rows that Python code turns into results at a time; batches of whole texts are larger.
+PIECE_ROWS = 500
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write a table under the shared folder and read it back.

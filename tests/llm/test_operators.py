@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -384,3 +385,15 @@ def test_parts_of_large_lists_still_meet(spark, monkeypatch):
                 root = [new if r == old else r for r in root]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicate_components(docs).collect()} == dict(enumerate(root))
+
+
+def test_whole_texts_are_worked_on_in_small_pieces():
+    spec, texts = bpe.read_spec(), pa.array([f"word{i} of a made-up text" for i in range(1200)])
+    encode = lambda tokenizer, piece: pa.array([len(tokenizer.encode(t)) for t in piece.to_pylist()])
+    pieces = list(bpe._task(spec, encode, iter([texts])))
+    assert [len(p) for p in pieces] == [500, 500, 200]
+    assert not bpe._tokenizer(spec).words and not bpe._tokenizer(spec).words.older  # nothing stays after the task
+    index = decontamination.SeedIndex([1], ["one two three four five six seven"])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1200)), texts], ["doc_id", "text"])
+    kept = list(decontamination._clean([batch], 1, index, 0.5))
+    assert [k.num_rows for k in kept] == [500, 500, 200] and pa.Table.from_batches(kept).equals(pa.Table.from_batches([batch]))
