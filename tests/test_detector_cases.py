@@ -3,6 +3,8 @@ matching edge cases and threshold edges."""
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +132,12 @@ def test_repartitioning_changes_nothing(spark):
     a = sorted(map(tuple, det.fraud_alerts(acts).collect()))
     b = sorted(map(tuple, det.fraud_alerts(acts.repartition(7, F.col("seq"))).collect()))
     assert a == b
+
+
+def test_matching_clicks_broadcasts_neither_side(spark):
+    acts = reaction_case(spark).persist()
+    assert acts.count() == 7  # its size is known now
+    execution = det.click_delays_by_arrival(acts)._jdf.queryExecution()
+    classes = [node["class"].rsplit(".", 1)[-1] for node in json.loads(execution.sparkPlan().toJSON())]
+    acts.unpersist()
+    assert [c for c in classes if "Join" in c] == ["SortMergeJoinExec"]
